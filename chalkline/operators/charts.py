@@ -1,0 +1,45 @@
+"""One gym's chart, for interactive use: ``time_of_day`` and a column per area, in time order."""
+
+import datetime
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.clock import clock_text, minute_of_day
+from chalkline.operators.areas import split_areas, with_layout
+from chalkline.operators.observations import usable_readings
+from chalkline.operators.profiles import weekday_profile
+
+
+def to_wide(points: DataFrame, keys: Sequence[str], value: str, areas: Sequence[str]) -> DataFrame:
+    """Turn one row per key and ``area`` into one row per key with a column per area."""
+    area = F.col("area")
+    return points.groupBy(*keys).agg(*(F.max(F.when(area == name, F.col(value))).alias(name) for name in areas))
+
+
+def to_long(chart: DataFrame) -> DataFrame:
+    """Turn a chart into ``time_of_day``, ``area`` and ``occupancy``, the form that plotting libraries take."""
+    return chart.unpivot("time_of_day", None, "area", "occupancy")
+
+
+def day_chart(log: DataFrame, area_rules: DataFrame, gym_name: str, day: datetime.date) -> DataFrame:
+    """A gym's readings on one date; empty if it was closed. Both conditions reach the file scan."""
+    of_day = log.where((F.col("gym_name") == gym_name) & F.col("obs_time").startswith(f"{day:%Y/%m/%d}"))
+    points = split_areas(usable_readings(of_day), area_rules).withColumns(
+        {"time_of_day": clock_text(minute_of_day("ts")), "number": F.col("number").try_cast("double")}
+    )
+    chart = to_wide(points, ["time_of_day", "row_id"], "number", _areas_of(gym_name, area_rules))
+    return chart.orderBy("time_of_day", "row_id").drop("row_id")
+
+
+def weekday_chart(log: DataFrame, area_rules: DataFrame, gym_name: str, weekday: int) -> DataFrame:
+    """A gym's means on one weekday, Monday being 0; empty if it has no readings then."""
+    of_weekday = usable_readings(log.where(F.col("gym_name") == gym_name)).where(F.weekday("ts") == weekday)
+    profile = weekday_profile(split_areas(of_weekday, area_rules))
+    return to_wide(profile, ["time_of_day"], "mean_occupancy", _areas_of(gym_name, area_rules)).orderBy("time_of_day")
+
+
+def _areas_of(gym_name: str, area_rules: DataFrame) -> list[str]:
+    gym = area_rules.sparkSession.range(1).select(F.lit(gym_name).alias("gym_name"))
+    return with_layout(gym, area_rules).first().area_names

@@ -85,7 +85,7 @@ def merge_scrapes_into_log(
     """Upsert the scrapes into ``<out_dir>/merged_log``, which has one row per gym and time, and return it.
 
     The first run builds the table from the log and puts rows with malformed times
-    in ``merged_log_bad_times``. Only dates with scrapes are rewritten, and of
+    in ``merged_log_rejects``. Only dates with scrapes are rewritten, and of
     several runs in one slot the latest counts. ``outcome`` tells whether this merge
     ``inserted``, ``updated`` or ``kept`` a row.
     """
@@ -96,7 +96,7 @@ def merge_scrapes_into_log(
     def import_history() -> None:
         if not table.exists:
             log = read_table(spark, data_dir, "occupancy_log")
-            StoredTable(spark, f"{out_dir}/merged_log_bad_times").replace(untimed_rows(log))
+            StoredTable(spark, f"{out_dir}/merged_log_rejects").replace(untimed_rows(log))
             table.replace(last_written(timed_rows(log)).withColumn("obs_date", F.to_date("ts")).select(columns))
 
     _, readings = run_together(spark, import_history, lambda: _new_readings(spark, data_dir, scrapers))

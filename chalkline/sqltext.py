@@ -25,3 +25,8 @@ def load_sql(name: str) -> str:
     """Return ``name.sql`` as one statement, with the files it uses as common table expressions."""
     parts = ",\n".join(f"{part} AS (\n{_statements()[part]})" for part in (*_used_by(name), name))
     return f"WITH {parts}\nSELECT * FROM {name}"
+
+
+def has_sql(name: str) -> bool:
+    """Whether there is a ``name.sql``."""
+    return name in _statements()

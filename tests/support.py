@@ -24,6 +24,10 @@ _ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def at(text: str) -> datetime.datetime:
     return datetime.datetime.fromisoformat(text)
 

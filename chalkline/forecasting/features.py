@@ -64,7 +64,7 @@ class Vocabulary:
         """Number the features of ``examples``; within a kind, names ascend by code point."""
         categories = count_categories(examples).withColumnRenamed("category", "feature_name")
         kind_order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-        indicators, _ = number_rows(categories, [kind_order, "feature_name"], "feature_no", start=len(NUMBERS))
+        indicators, _ = number_rows(categories.orderBy(kind_order, "feature_name"), "feature_no", start=len(NUMBERS))
         kinds = (
             indicators.groupBy("kind")
             .agg(

@@ -128,7 +128,7 @@ class DailyWindow:
         """The window between two ``HH:MM`` times; anything else raises ``ValueError``."""
         return cls(_minutes(start), _minutes(end))
 
-    def contains(self, minute: Column) -> Column:
+    def contains(self, minute: Column | int) -> Column | bool:
         """Whether a minute of the day lies in the window."""
         if self.first <= self.last:
             return (minute >= self.first) & (minute <= self.last)

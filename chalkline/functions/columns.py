@@ -28,8 +28,8 @@ def first_where(array: ColumnOrName, condition: Callable[[Column], Column]) -> C
 
 
 def first_match(text: ColumnOrName, pattern: str) -> Column:
-    """Group 1 of the first match of ``pattern``; null if there is none or it is empty."""
-    return bind(F.regexp_extract(text, pattern, 1), empty_as_null)
+    """Group 1 of the first match of ``pattern``; unlike ``regexp_extract``, null if there is no match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def empty_as_null(text: ColumnOrName) -> Column:

@@ -1,47 +1,54 @@
-"""Finding start tags and their attributes in HTML.
+"""Finding a start tag and its attributes in HTML.
 
 The patterns step over whole comments, tags and attributes, so look-alike text
 inside any of them is never taken for an element. They do not backtrack, which
 keeps a cut-off or hostile page as cheap as a good one.
 """
 
+import json
+import re
 from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chalkline.functions.columns import ColumnOrName, bind
+from chalkline.functions.columns import ColumnOrName, bind, first_match
 
-_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
-_ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
-_ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE})*+"
-_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
+_VALUE = r"""=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
+_ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+{_VALUE})?+"
+_REST_OF_TAG = rf"(?:[^>=]++|{_VALUE})*+"
+_NAME_END = r"(?=[\s/>])"
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
 # Elements whose content is text, whatever it looks like.
-_TEXT_ELEMENT = r"<(script|style|textarea|title)(?=[\s/>]).*?(?:</\2(?=[\s/>])|\z)"
+_TEXT_ELEMENTS = "|".join(
+    rf"{tag}{_NAME_END}.*?(?:</{tag}{_NAME_END}|\z)" for tag in ("script", "style", "textarea", "title")
+)
 
 _ENTITY = r"&(#[0-9]++|#[xX][0-9a-fA-F]++|[a-zA-Z0-9]++(?=;));?"
-# The standard's named characters as "&name;text", in one string that is searched for the name.
-_NAMED_CHARACTERS = "".join(f"\0{name}{text}" for name, text in html5.items() if name.endswith(";"))
+_NAMED_CHARACTERS = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
 
 
-def start_tags(page: ColumnOrName, tag: str) -> Column:
-    """The complete start tags of the ``tag`` elements of a page, in document order."""
-    wanted = rf"(<{tag}(?=[\s/>]){_ATTRIBUTES}>)"
-    pattern = rf"(?is){wanted}|{_COMMENT}|{_TEXT_ELEMENT}|<[a-z][^\s/>]*+{_ATTRIBUTES}"
-    return F.array_remove(F.regexp_extract_all(page, F.lit(pattern), 1), "")
+def first_tag(page: ColumnOrName, tag: str, css_class: str | None = None) -> Column:
+    """The first complete start tag of a ``tag`` element, of ``css_class`` if one is given; null if there is none."""
+    wanted = tag + _NAME_END
+    if css_class:
+        word = f"(?-i:{re.escape(css_class)})"
+        in_list = (rf"{quote}[^{quote}]*?(?<=[\s{quote}]){word}[\s{quote}]" for quote in "\"'")
+        wanted += rf"(?={_up_to('class')}\s*+=\s*+(?:{'|'.join(in_list)}|{word}[\s>]))"
+    anything_else = rf"[^<]++|<(?!{wanted})(?:{_COMMENT}|{_TEXT_ELEMENTS}|[a-z]{_REST_OF_TAG})?+"
+    return first_match(page, rf"(?is)^(?:{anything_else})*+(<{_REST_OF_TAG}>)")
 
 
 def attribute(start_tag: Column, name: str) -> Column:
     """An attribute of a start tag as written, without its quotes; null if the tag lacks it."""
-    named = rf"{name}(?=[\s/>=])"
-    others = rf"(?:[\s/]++|(?!{named}){_ATTRIBUTE})*+"
     value = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?+"""
-    return F.get(F.regexp_extract_all(start_tag, F.lit(rf"(?i)^<[^\s/>]++{others}{named}{value}"), 1), 0)
+    return first_match(start_tag, rf"(?i)^<[^\s/>]++{_up_to(name)}{value}")
 
 
-def has_class(start_tag: Column, name: str) -> Column:
-    """Whether ``name`` is one of the classes of a start tag."""
-    return F.array_contains(F.split(attribute(start_tag, "class"), r"\s+"), name)
+def _up_to(name: str) -> str:
+    """A pattern from the end of a tag's name to the end of the name of its first attribute ``name``."""
+    named = rf"{name}(?=[\s/>=])"
+    return rf"(?:[\s/]++|(?!{named}){_ATTRIBUTE})*+{named}"
 
 
 def decode_entities(text: Column) -> Column:
@@ -49,12 +56,13 @@ def decode_entities(text: Column) -> Column:
 
     A name needs its semicolon, so the ``&copy=1`` of a query string stays as it is.
     """
-    return F.array_join(F.transform(F.split(text, "(?=&)"), _decode_start), "")
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit("&?[^&]*+"), 0), _decode_start), "")
 
 
 def _decode_start(piece: Column) -> Column:
     character = bind(F.regexp_extract(piece, f"^{_ENTITY}", 1), _character)
-    return F.coalesce(F.concat(character, F.regexp_replace(piece, f"^{_ENTITY}", "")), piece)
+    decoded = F.concat(character, F.regexp_replace(piece, f"^{_ENTITY}", ""))
+    return F.coalesce(F.when(piece.startswith("&"), decoded), piece)
 
 
 def _character(entity: Column) -> Column:
@@ -62,6 +70,5 @@ def _character(entity: Column) -> Column:
     point = F.coalesce(F.conv(hexadecimal, 16, 10), F.substr(entity, F.lit(2))).try_cast("int")
     exists = point.between(1, 0x10FFFF) & ~point.between(0xD800, 0xDFFF)
     numbered = F.when(exists, F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32")).otherwise("�")
-    after_name = F.split_part(F.lit(_NAMED_CHARACTERS), F.concat(F.lit("\0"), entity, F.lit(";")), F.lit(2))
-    named = F.nullif(F.substring_index(after_name, "\0", 1), F.lit(""))
-    return F.when(entity.startswith("#"), numbered).when(entity != "", named)
+    named = F.try_element_at(F.from_json(F.lit(_NAMED_CHARACTERS), "map<string, string>"), entity)
+    return F.when(entity.startswith("#"), numbered).otherwise(named)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, for a costly value that is filtered on afterwards.
+    """Like ``withColumn``, for a costly value that a filter or a lambda goes on to use.
 
-    The optimizer pushes a filter below a projection by copying the projected
-    expression into it, so the text would be parsed twice. It cannot do that with
-    the output of a generator. Filters on the other columns still reach the scan.
+    The optimizer copies a projected expression into the places that mention it, so
+    a text would be parsed again for every mention. It cannot do that with the
+    output of a generator. Filters on the other columns still reach the scan.
     """
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -19,6 +19,8 @@ from chalkline.functions.clock import (
     at_minute,
     minute_of_day,
 )
+from chalkline.functions.minutes import collect_minutes, has_minute
+from chalkline.operators.computed import with_computed
 from chalkline.operators.lookup import lookup
 
 GYM = ("gym_name",)
@@ -54,6 +56,12 @@ class SlotGrid:
         """Whether every date has the same slots."""
         return MINUTES_PER_DAY % self.interval == 0
 
+    @property
+    def daily_slots(self) -> list[int]:
+        """The slots of every date as ascending minutes of the day."""
+        self.require_daily()
+        return [minute for minute in range(0, MINUTES_PER_DAY, self.interval) if self.window.contains(minute)]
+
     def phase(self, day: str, first_day: Column) -> Column:
         """The phase of the date in column ``day`` for a series that began on ``first_day``."""
         if self.repeats_daily:
@@ -62,6 +70,8 @@ class SlotGrid:
 
     def slots(self, phase: Column) -> Column:
         """The slots of a date as ascending minutes of the day."""
+        if self.repeats_daily:
+            return F.expr(f"array({', '.join(map(str, self.daily_slots))})").cast("array<int>")
         multiples = F.sequence(phase, phase + (MINUTES_PER_DAY - 1), F.lit(self.interval))
         return F.filter(multiples, lambda minute: (minute < MINUTES_PER_DAY) & self.window.contains(minute))
 
@@ -117,26 +127,30 @@ def find_off_grid(rows: DataFrame, grid: SlotGrid, keys: Sequence[str] = GYM) ->
 
 
 def grid_calendar(rows: DataFrame, grid: SlotGrid, keys: Sequence[str] = GYM) -> DataFrame:
-    """One row per series and date from its first to its last: the date's ``slots`` and the minutes ``seen``."""
-    logged = with_day_position(rows).groupBy("obs_date", *keys).agg(F.collect_set("minute").alias("seen"))
+    """One row per series and date from its first to its last: the date's ``slots`` and the ``missing`` ones."""
     by_date = Window.partitionBy(*keys).orderBy("obs_date")
-    spans = logged.withColumns(
+    spans = _logged_minutes(rows, keys).withColumns(
         {"first_day": F.first("obs_date").over(by_date), "next_day": F.lead("obs_date").over(by_date)}
     )
     days = spans.withColumn("day", F.expr("explode(sequence(obs_date, coalesce(date_sub(next_day, 1), obs_date)))"))
-    return days.select(
+    unseen = F.filter("slots", lambda slot: ~has_minute("logged", slot))
+    return days.withColumn("slots", grid.slots(grid.phase("day", F.col("first_day")))).select(
         *keys,
         F.col("day").alias("obs_date"),
-        grid.slots(grid.phase("day", F.col("first_day"))).alias("slots"),
-        F.expr("if(day = obs_date, seen, array())").alias("seen"),
+        "slots",
+        F.when(F.col("day") == F.col("obs_date"), unseen).otherwise(F.col("slots")).alias("missing"),
     )
 
 
+def _logged_minutes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    days = with_day_position(rows).groupBy(*keys, "obs_date").agg(collect_minutes("minute").alias("logged"))
+    return with_computed(days, "logged", F.col("logged"))
+
+
 def find_missing_slots(rows: DataFrame, grid: SlotGrid, keys: Sequence[str] = GYM) -> DataFrame:
     """The slots ``ts`` at which a series has no row, each with the series' total ``n_missing``."""
     return (
         grid_calendar(rows, grid, keys)
-        .withColumn("missing", F.array_except("slots", "seen"))
         .withColumn("n_missing", F.sum(F.size("missing")).over(Window.partitionBy(*keys)))
         .withColumn("minute", F.explode("missing"))
         .select(*keys, at_minute("obs_date", "minute").alias("ts"), "n_missing")
@@ -154,35 +168,30 @@ def find_outages(rows: DataFrame, grid: SlotGrid, keys: Sequence[str] = GYM) ->
     Slots are numbered consecutively across dates, so an outage is a jump between
     two neighbouring numbers, and its slots are never listed one by one.
     """
-    grid.require_daily()
-    on_grid = place_on_grid(rows, grid, keys).where("on_grid")
-    days = (
-        on_grid.groupBy("obs_date", *keys)
-        .agg(F.sort_array(F.collect_set("minute")).alias("seen"))
-        .withColumn("slots", grid.slots(F.lit(0)))
-        .selectExpr(
-            *keys,
-            "obs_date",
-            "slots",
-            "transform(seen, m -> bigint(unix_date(obs_date)) * size(slots) + array_position(slots, m) - 1) AS covered",
-        )
-    )
-    last_before = F.lag(F.element_at("covered", -1)).over(Window.partitionBy(*keys).orderBy("obs_date"))
-    jumps = (
-        days.withColumn("previous", F.array_prepend("covered", last_before))
-        .selectExpr(*keys, "slots", "inline(arrays_zip(previous, covered))")
-        .where("covered - previous > 1")
+    per_day = len(grid.daily_slots)
+    slots = grid.slots(F.lit(0))
+
+    def day_of(number: Column) -> Column:
+        return F.floor(number / per_day)
+
+    def time_of(number: Column) -> Column:
+        minute = F.get(slots, F.pmod(number, F.lit(per_day)).cast("int"))
+        return at_minute(F.date_from_unix_date(day_of(number).cast("int")), minute)
+
+    first_of_day = F.unix_date("obs_date").cast("bigint") * per_day
+    numbers = F.transform(slots, lambda slot, place: F.when(has_minute("logged", slot), first_of_day + place))
+    last_before = F.expr("lag(array_max(covered)) IGNORE NULLS").over(Window.partitionBy(*keys).orderBy("obs_date"))
+    neighbours = (
+        _logged_minutes(rows, keys)
+        .withColumn("covered", F.array_compact(numbers))
+        .withColumn("previous", F.array_prepend("covered", last_before))
+        .selectExpr(*keys, "inline(arrays_zip(previous, covered))")
     )
-    return jumps.select(
+    before, after = F.col("previous"), F.col("covered")
+    return neighbours.where(after - before > 1).select(
         *keys,
-        _slot_time(F.col("previous") + 1).alias("first_missing"),
-        _slot_time(F.col("covered") - 1).alias("last_missing"),
-        F.expr("covered - previous - 1 AS n_slots"),
-        F.expr("greatest(floor(covered / size(slots)) - floor(previous / size(slots)) - 1, 0) AS n_whole_days"),
+        time_of(before + 1).alias("first_missing"),
+        time_of(after - 1).alias("last_missing"),
+        (after - before - 1).alias("n_slots"),
+        F.greatest(day_of(after) - day_of(before) - 1, F.lit(0)).alias("n_whole_days"),
     )
-
-
-def _slot_time(number: Column) -> Column:
-    per_day = F.size("slots")
-    day = F.date_from_unix_date(F.floor(number / per_day).cast("int"))
-    return at_minute(day, F.get("slots", F.pmod(number, per_day).cast("int")))

@@ -5,14 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 8
-
+from chalkline.operators.sizing import fits_broadcast
 
-def fits_broadcast(table: DataFrame, n_bytes: int | None = None) -> bool:
-    """Whether ``table`` is within the session's broadcast threshold, as measured or else as Spark estimates it."""
-    if n_bytes is None:
-        n_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return n_bytes <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+SALTS = 8
 
 
 def lookup(

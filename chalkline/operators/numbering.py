@@ -1,28 +1,24 @@
 """Consecutive numbers in a global order, without sending the rows through one task."""
 
-from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.columns import ColumnOrName
 from chalkline.sources.scratch import checkpoint
 
 # monotonically_increasing_id holds the place within the partition in its low 33 bits.
 _PLACE_BITS = 33
 
 
-def number_rows(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1
-) -> tuple[DataFrame, int]:
-    """Number the rows from ``start`` in column ``name``; return them, sorted, and their count.
+def number_rows(ordered: DataFrame, name: str, start: int = 1) -> tuple[DataFrame, int]:
+    """Number the result of an ``orderBy`` from ``start`` in column ``name``; return the rows and their count.
 
-    The rows are range-sorted and checkpointed, so a lost executor cannot move a
-    row to another partition. A row's number is its place in its partition plus the
-    sizes of the partitions before it; only those sizes are collected.
+    The rows are checkpointed, so a lost executor cannot move one to another
+    partition. A row's number is its place in its partition plus the sizes of the
+    partitions before it; only those sizes are collected.
     """
-    placed = checkpoint(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
+    placed = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)

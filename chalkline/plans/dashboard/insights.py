@@ -8,7 +8,7 @@ from chalkline.functions.readings import exact_sum, is_nonzero, whole_mean
 from chalkline.operators.areas import split_areas
 from chalkline.operators.grid import OPENING_GRID, keep_on_grid, with_day_position
 from chalkline.operators.lookup import lookup
-from chalkline.operators.observations import latest_time
+from chalkline.operators.observations import latest_date, usable_readings
 from chalkline.operators.profiles import weekday_profile
 from chalkline.plans.history.readings import read_loads, read_readings
 from chalkline.sources.tables import read_table
@@ -39,8 +39,9 @@ def today_versus_usual(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Today is the log's latest date. ``usual`` and ``difference`` are null for a time never logged before.
     """
-    readings = read_readings(spark, data_dir)
-    dated = with_day_position(readings).withColumn("days_ago", F.datediff(F.to_date(latest_time(readings)), "obs_date"))
+    log = read_table(spark, data_dir, "occupancy_log")
+    today = F.lit(latest_date(log)).cast("date")
+    dated = with_day_position(usable_readings(log)).withColumn("days_ago", F.datediff(today, "obs_date"))
     numbers = split_areas(dated.where("days_ago % 7 = 0"), read_table(spark, data_dir, "area_rules"))
     compared = numbers.groupBy("gym_name", "area", "minute").agg(
         F.expr("max_by(try_cast(number AS double), if(days_ago = 0, row_id, NULL)) AS occupancy"),

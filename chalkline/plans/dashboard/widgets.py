@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.clock import clock_text, minutes_between
+from chalkline.functions.minutes import collect_minutes, count_minutes
 from chalkline.operators.areas import AREA_NAMES
 from chalkline.operators.charts import to_wide
 from chalkline.operators.grid import with_day_position
@@ -22,7 +23,7 @@ def gym_selector_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gyms that have log rows, numbered in name order, each with its link if it is registered."""
     logged = read_table(spark, data_dir, "occupancy_log").select("gym_name").distinct()
     registry = read_table(spark, data_dir, "gyms").select("gym_name", "url", F.lit(True).alias("registered"))
-    numbered, _ = number_rows(logged.join(registry, "gym_name", "left"), ["gym_name"], "list_no")
+    numbered, _ = number_rows(logged.join(registry, "gym_name", "left").orderBy("gym_name"), "list_no")
     return numbered.selectExpr("gym_name", "list_no", "registered IS NOT NULL AS registered", "url")
 
 
@@ -39,14 +40,11 @@ def recent_days_coverage(spark: SparkSession, data_dir: str, *, days_back: int =
     """
     logged = materialize(
         with_day_position(read_readings(spark, data_dir))
-        .groupBy("obs_date", "gym_name")
-        .agg(F.collect_set("minute").alias("minutes"))
-        .select(
-            "gym_name",
-            "obs_date",
-            F.size("minutes").cast("bigint").alias("n_times"),
-            clock_text(F.array_min("minutes")).alias("first_time"),
-            clock_text(F.array_max("minutes")).alias("last_time"),
+        .groupBy("gym_name", "obs_date")
+        .agg(
+            count_minutes(collect_minutes("minute")).alias("n_times"),
+            clock_text(F.min("minute")).alias("first_time"),
+            clock_text(F.max("minute")).alias("last_time"),
         )
     )
     selectable = (

@@ -9,12 +9,14 @@ from chalkline.operators.areas import with_layout
 from chalkline.operators.grid import OPENING_GRID, find_outages
 from chalkline.operators.observations import timed_rows, usable_readings
 from chalkline.operators.quality import compare_missing
+from chalkline.operators.sizing import use_all_cores
+from chalkline.plans.history.readings import read_readings
 from chalkline.sources.tables import read_table
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gyms and times that were logged more than once. ``n_versions`` above 1 means the rows disagree."""
-    rows = timed_rows(read_table(spark, data_dir, "occupancy_log"))
+    rows = timed_rows(use_all_cores(read_table(spark, data_dir, "occupancy_log")))
     per_key = rows.groupBy("gym_name", "ts").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(DISTINCT struct(occupancy, weather_temp, weather_status)) AS n_versions"),
@@ -52,4 +54,4 @@ def overnight_window_rows(spark: SparkSession, data_dir: str, *, start: str = "2
 
 def outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gym's runs of slots without a usable reading, to tell single misses from closures or broken scrapers."""
-    return find_outages(usable_readings(read_table(spark, data_dir, "occupancy_log")), OPENING_GRID)
+    return find_outages(read_readings(spark, data_dir), OPENING_GRID)

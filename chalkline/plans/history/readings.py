@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.functions.readings import first_number
 from chalkline.operators.areas import split_areas
 from chalkline.operators.observations import usable_readings
+from chalkline.operators.sizing import use_all_cores
 from chalkline.sources.tables import read_table
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's rows with a well-formed time and reading, with the parsed ``ts``. Repeats stay."""
-    return usable_readings(read_table(spark, data_dir, "occupancy_log"))
+    return usable_readings(use_all_cores(read_table(spark, data_dir, "occupancy_log")))
 
 
 def read_loads(spark: SparkSession, data_dir: str) -> DataFrame:

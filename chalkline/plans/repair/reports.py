@@ -32,7 +32,7 @@ def repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(NOT on_grid) AS n_off_grid"),
             F.expr("coalesce(datediff(max(obs_date), min(obs_date)) + 1L, 0) AS n_days"),
         )
-        .withColumn("n_slots", F.col("n_days") * F.size(LEGACY_GRID.slots(F.lit(0))))
+        .withColumn("n_slots", F.col("n_days") * len(LEGACY_GRID.daily_slots))
     )
     after = repair(log.where("ts IS NOT NULL"), LEGACY_GRID).groupBy("gym_name").agg(F.expr("count(*) AS n_after"))
     return (

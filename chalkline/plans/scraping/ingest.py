@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.clock import OPENING_HOURS, format_log_time, minute_of_day, snap_to_slot, to_local
 from chalkline.functions.readings import is_nonzero
+from chalkline.operators.computed import with_computed
 from chalkline.operators.latest import keep_latest
 from chalkline.operators.numbering import number_rows
 from chalkline.operators.observations import last_written, timed_rows, untimed_rows
@@ -23,30 +24,33 @@ from chalkline.sources.tables import read_table
 _READING = ("occupancy", "weather_temp", "weather_status")
 
 
-def run_slot() -> Column:
-    """The local slot under which a scrape is filed."""
-    return snap_to_slot(to_local("run_at"))
+def during_opening_hours(rows: DataFrame, local_time: Column) -> DataFrame:
+    """The rows whose time is filed under a ``slot`` within opening hours, with that slot and its ``obs_date``."""
+    slotted = with_computed(rows, "slot", snap_to_slot(local_time))
+    return slotted.where(OPENING_HOURS.contains(minute_of_day("slot"))).withColumn("obs_date", F.to_date("slot"))
 
 
 def worth_logging(scrapes: DataFrame) -> DataFrame:
-    """The scrapes within opening hours that show visitors: ``gym_name``, ``run_at``, ``slot`` and ``occupancy``."""
-    slotted = scrapes.select("gym_name", "run_at", run_slot().alias("slot"), F.col("reading").alias("occupancy"))
-    return slotted.where(OPENING_HOURS.contains(minute_of_day("slot")) & is_nonzero("occupancy"))
+    """The scrapes within opening hours that show visitors, with their ``slot``, ``obs_date`` and ``occupancy``."""
+    kept = during_opening_hours(scrapes.where(is_nonzero("reading")), to_local("run_at"))
+    return kept.selectExpr("gym_name", "run_at", "slot", "reading AS occupancy", "obs_date")
 
 
-def _new_readings(spark: SparkSession, data_dir: str, scrapers: Mapping[str, Scraper]) -> DataFrame:
-    """The scrapes worth logging with their weather and ``obs_date``, computed once."""
-    gyms = read_table(spark, data_dir, "gyms")
-    kept = materialize(worth_logging(read_scrapes(read_table(spark, data_dir, "page_captures"), gyms, scrapers)))
-    readings = with_weather(kept, gyms, read_table(spark, data_dir, "weather_reports"), at="run_at")
-    return materialize(readings.select("gym_name", "run_at", "slot", *_READING, F.to_date("slot").alias("obs_date")))
+def _kept_scrapes(spark: SparkSession, data_dir: str, scrapers: Mapping[str, Scraper]) -> DataFrame:
+    """The scrapes worth logging, stored so that the pages are read only once."""
+    captures, gyms = read_table(spark, data_dir, "page_captures"), read_table(spark, data_dir, "gyms")
+    return materialize(worth_logging(read_scrapes(captures, gyms, scrapers)))
+
+
+def _with_run_weather(scrapes: DataFrame, data_dir: str) -> DataFrame:
+    gyms, reports = (read_table(scrapes.sparkSession, data_dir, name) for name in ("gyms", "weather_reports"))
+    return with_weather(scrapes, gyms, reports, at="run_at")
 
 
 def attach_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scrape with the weather last reported for its gym's city, or the defaults if there is none."""
     scrapes = read_table(spark, data_dir, "page_captures").select("gym_name", "run_at").distinct()
-    gyms, reports = read_table(spark, data_dir, "gyms"), read_table(spark, data_dir, "weather_reports")
-    return with_weather(scrapes, gyms, reports, at="run_at").select(
+    return _with_run_weather(scrapes, data_dir).select(
         "gym_name", "run_at", "city", "report_id", "weather_temp", "weather_status"
     )
 
@@ -61,21 +65,22 @@ def ingest_scrapes(
     in run order after the log's last ``row_id``. No stored file is rewritten.
     """
     out_dir = output_folder(spark, out_dir)
-    log, readings = run_together(
-        spark, lambda: open_stored_log(spark, data_dir, out_dir), lambda: _new_readings(spark, data_dir, scrapers)
+    log, kept = run_together(
+        spark, lambda: open_stored_log(spark, data_dir, out_dir), lambda: _kept_scrapes(spark, data_dir, scrapers)
     )
     last_row_id = log.marks.get("last_row_id")
     if last_row_id is None:
         last_row_id = log.read().agg(F.max("row_id")).first()[0] or 0
     else:
-        logged = log.read(log.partitions_of(readings)).where("run_at IS NOT NULL")
-        readings = readings.join(logged, ["gym_name", "run_at"], "left_anti")
+        logged = log.read(log.partitions_of(kept)).where("run_at IS NOT NULL")
+        kept = kept.join(logged, ["gym_name", "run_at"], "left_anti")
 
-    numbered, count = number_rows(readings, ["run_at", "gym_name"], "row_id", start=last_row_id + 1)
+    in_run_order = _with_run_weather(kept, data_dir).drop("city", "report_id").orderBy("run_at", "gym_name")
+    numbered, count = number_rows(in_run_order, "row_id", start=last_row_id + 1)
     rows = numbered.select(
         "row_id", format_log_time("slot").alias("obs_time"), "gym_name", *_READING, "run_at", "obs_date"
     )
-    appended = log.append(rows, last_row_id=last_row_id + count) if count else rows
+    appended = log.append(rows, arranged=True, last_row_id=last_row_id + count) if count else rows
     return appended.select("gym_name", "run_at", "obs_time", *_READING)
 
 
@@ -99,10 +104,11 @@ def merge_scrapes_into_log(
             StoredTable(spark, f"{out_dir}/merged_log_rejects").replace(untimed_rows(log))
             table.replace(last_written(timed_rows(log)).withColumn("obs_date", F.to_date("ts")).select(columns))
 
-    _, readings = run_together(spark, import_history, lambda: _new_readings(spark, data_dir, scrapers))
+    _, kept = run_together(spark, import_history, lambda: _kept_scrapes(spark, data_dir, scrapers))
     keys = ["ts", "gym_name"]
-    changes = keep_latest(readings.withColumnRenamed("slot", "ts"), keys, by=["run_at"]).select(columns)
-    dates = table.partitions_of(readings)
+    readings = _with_run_weather(kept, data_dir).withColumnRenamed("slot", "ts")
+    changes = keep_latest(readings, keys, by=["run_at"]).select(columns)
+    dates = table.partitions_of(kept)
     before = table.read(dates)
     untouched = table.read().where(~F.col("obs_date").isin(dates)).withColumn("outcome", F.lit("kept"))
     merged = materialize(upsert(before, changes, keys))

@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chalkline.functions.columns import bind, first_match, first_where
-from chalkline.functions.jsontext import number_value, parse_object, string_value
-from chalkline.functions.markup import attribute, decode_entities, has_class, start_tags
+from chalkline.functions.jsontext import number_value, parse_object
+from chalkline.functions.markup import attribute, decode_entities, first_tag
 from chalkline.functions.urls import resolve_url
 from chalkline.scrapers.scraper import FAILED_READING, Page, Requests, Scraper
 
@@ -42,8 +42,9 @@ def _json_page(page: Page) -> Column:
 
 
 def _json_whole_number(value: Column) -> Column:
-    digits = F.regexp_extract(string_value(value), r"^\d++\z", 0)
-    return F.coalesce(number_value(value, "bigint").cast("string"), digits)
+    """A string of digits, or any number truncated."""
+    digits = first_match(value.try_cast("string"), r"^(\d++)\z")
+    return F.coalesce(digits, number_value(value, "bigint").cast("string"))
 
 
 def _json_scrape(requests: Requests) -> dict[str, Column]:
@@ -57,8 +58,7 @@ def _json_scrape(requests: Requests) -> dict[str, Column]:
 
 def _pointer_page(page: Page) -> Column:
     """How far to the right the first pointer of the page stands."""
-    pointer = first_where(start_tags(page.body, "div"), lambda tag: has_class(tag, POINTER_CLASS))
-    offset = F.regexp_extract(attribute(pointer, "style"), POINTER_OFFSET, 1)
+    offset = F.regexp_extract(attribute(first_tag(page.body, "div", POINTER_CLASS), "style"), POINTER_OFFSET, 1)
     return F.when(page.answers(1) & page.body.contains(POINTER_CLASS), F.array(offset))
 
 
@@ -123,7 +123,7 @@ def _counter_scrape(requests: Requests) -> dict[str, Column]:
 
 def _frame_page(page: Page) -> Column:
     """Of the home page, where its first frame points; of a framed page, its address and pointer."""
-    source = decode_entities(attribute(F.get(start_tags(page.body, "iframe"), 0), "src"))
+    source = decode_entities(attribute(first_tag(page.body, "iframe"), "src"))
     home_page = F.when(page.answers(1) & page.body.rlike("<(?i)iframe"), F.array(resolve_url(page.url, source)))
     return home_page.when(page.request_no > 1, F.array(page.url, F.regexp_extract(page.body, POINTER_OFFSET, 1)))
 

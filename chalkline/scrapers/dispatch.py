@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from chalkline.operators.computed import with_computed
 from chalkline.operators.latest import keep_latest
-from chalkline.operators.lookup import fits_broadcast, lookup
+from chalkline.operators.lookup import lookup
+from chalkline.operators.sizing import fits_broadcast, use_all_cores
 from chalkline.scrapers.builtin import BUILT_IN
 from chalkline.scrapers.scraper import Page, Scraper
 
@@ -16,10 +17,11 @@ from chalkline.scrapers.scraper import Page, Scraper
 def read_pages(captures: DataFrame, gyms: DataFrame, scrapers: Mapping[str, Scraper] = BUILT_IN) -> DataFrame:
     """One narrow row per capture: its keys, the gym's ``scraper``, ``ok`` and what was ``found`` in the page.
 
-    Bodies are never shuffled. A registry that fits is broadcast, and each page is
-    read by its own scraper. Otherwise every scraper reads the page first, and
-    only their findings travel to the join.
+    The join to the registry never moves a body. A registry that fits is broadcast,
+    and each page is read by its own scraper. Otherwise every scraper reads the page
+    first, and only their findings are shuffled.
     """
+    captures = use_all_cores(captures)
     registry = gyms.select("gym_name", "scraper")
     findings = {name: scraper.findings for name, scraper in scrapers.items()}
     if not fits_broadcast(registry):

@@ -51,9 +51,9 @@ class Requests:
 class Scraper:
     """Two steps that read one page format.
 
-    ``read_page`` boils a page down to a short array of texts, or null. It runs where
-    the page is scanned, so page bodies never enter a shuffle. It may be shown pages
-    of other formats and must not raise on them. ``read_scrape`` then makes named
+    ``read_page`` boils a page down to a short array of texts, or null. It runs before
+    the pages of a scrape are brought together, so only these texts travel. It may be
+    shown pages of other formats and must not raise on them. ``read_scrape`` then makes named
     columns from the findings of a scrape; ``reading`` must be one of them.
     """
 

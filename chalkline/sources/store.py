@@ -12,7 +12,7 @@ A write that stops early is never listed. Nothing is deleted either:
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from chalkline.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Dates are hashed into this many pieces, which Spark then merges or splits into even tasks.
+_WRITE_PIECES = 128
 _PARQUET = {"format": "parquet"}
 
 
@@ -33,16 +35,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class StoredTable:
     """The table at ``path`` as it was when this object was made or last wrote to it.
 
-    ``partition_by`` is a column of dates, whole numbers or plain words. With ``order_by``, each
-    write is sorted by these columns within its partitions. *Marks* are small
-    values, such as the number of the last stream batch, that are saved together
-    with a write. A write fails with ``FileExistsError`` if another writer got in first.
+    ``partition_by`` is a column of dates, whole numbers or plain words. Rows are
+    shuffled by it to avoid small files, unless the caller has ``arranged`` them so
+    already. *Marks* are small values, such as the number of the last stream batch,
+    that are saved together with a write. A write fails with ``FileExistsError`` if
+    another writer got in first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, order_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
-        self.order_by = order_by
         versions = [name for name in files.list_names(spark, f"{path}/_versions") if name.endswith(".json")]
         if versions:
             self._state = json.loads(files.read_text(spark, f"{path}/_versions/{versions[-1]}"))
@@ -89,18 +91,18 @@ class StoredTable:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return self._load(self._state["folders"] if partitions is None else self._folders_in(partitions))
 
-    def replace(self, rows: DataFrame, **marks) -> DataFrame:
+    def replace(self, rows: DataFrame, *, arranged: bool = False, **marks) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._commit(rows, self._write(rows), [], marks)
+        return self._commit(rows, self._write(rows, arranged), [], marks)
 
-    def append(self, rows: DataFrame, **marks) -> DataFrame:
+    def append(self, rows: DataFrame, *, arranged: bool = False, **marks) -> DataFrame:
         """Add ``rows`` without touching a stored file, and return them as stored."""
-        return self._commit(rows, self._write(rows), self._state["folders"], marks)
+        return self._commit(rows, self._write(rows, arranged), self._state["folders"], marks)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, **marks) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable, *, arranged: bool = False, **marks) -> DataFrame:
         """Swap the content of ``partitions`` for ``rows``; a partition without rows ends up empty."""
         kept = set(self._state["folders"]) - set(self._folders_in(partitions))
-        return self._commit(rows, self._write(rows), sorted(kept), marks)
+        return self._commit(rows, self._write(rows, arranged), sorted(kept), marks)
 
     def export(self, rows: DataFrame, file_format: str, **options) -> str:
         """Replace the table by one CSV or text file per partition of ``rows``; return their folder."""
@@ -109,13 +111,10 @@ class StoredTable:
         self._commit(rows, [write], [], {}, {"format": file_format, **options})
         return self.folders()[0]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, arranged: bool) -> list[str]:
         partitioning = [self.partition_by] if self.partition_by else []
-        if self.order_by:
-            rows = rows.orderBy(*partitioning, *self.order_by)
-        elif partitioning:
-            # Unlike repartition, this lets Spark split a large date over many tasks.
-            rows = rows.hint("rebalance", *partitioning)
+        if partitioning and not arranged:
+            rows = rows.hint("rebalance", _WRITE_PIECES, *partitioning)
         write = f"write={uuid4().hex}"
         rows.write.partitionBy(*partitioning).parquet(f"{self.path}/data/{write}")
         return self._folders_of(write)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.forecasting.features import model_inputs
 from chalkline.functions.clock import slot_after, snap_to_slot
 from chalkline.operators.observations import usable_readings
+from chalkline.operators.sizing import use_all_cores
 from chalkline.plans.forecast.prediction import stored_model
 from chalkline.sources.scratch import output_folder
 from chalkline.sources.store import StoredTable
@@ -22,9 +23,9 @@ def stream_forecasts(
     model = stored_model(spark, data_dir, out_dir)
     table = StoredTable(spark, f"{out_dir}/forecasts")
     prediction = model.predict(model_inputs("target_ts")).try_cast("int")
-    forecasts = (
-        usable_readings(pace.read(spark, data_dir, "occupancy_log"))
-        .withColumn("target_ts", slot_after(snap_to_slot("ts")))
-        .select("row_id", "gym_name", "target_ts", prediction.alias("prediction"))
-    )
-    return feed_table(forecasts, table, lambda batch: batch.append(table, batch.rows), pace)
+
+    def append_forecasts(batch: Batch) -> None:
+        targets = usable_readings(use_all_cores(batch.rows)).withColumn("target_ts", slot_after(snap_to_slot("ts")))
+        batch.append(table, targets.select("row_id", "gym_name", "target_ts", prediction.alias("prediction")))
+
+    return feed_table(pace.read(spark, data_dir, "occupancy_log"), table, append_forecasts, pace)

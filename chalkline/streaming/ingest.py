@@ -3,13 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chalkline.functions.clock import OPENING_HOURS, minute_of_day
+from chalkline.functions.clock import to_local
 from chalkline.operators.latest import keep_latest
 from chalkline.operators.lookup import lookup
 from chalkline.operators.weather import with_weather
-from chalkline.plans.scraping.ingest import run_slot, worth_logging
+from chalkline.plans.scraping.ingest import during_opening_hours, worth_logging
 from chalkline.scrapers import BUILT_IN, Scraper
 from chalkline.scrapers.dispatch import combine_pages, read_pages
 from chalkline.sources.scratch import output_folder
@@ -39,20 +38,14 @@ def stream_ingest_scrapes(
     columns = ("gym_name", "slot", "run_at", "occupancy", "weather_temp", "weather_status")
 
     def redo_touched_slots(batch: Batch) -> None:
-        with cached(batch.rows) as pages:
+        with cached(during_opening_hours(read_pages(batch.rows, gyms, scrapers), to_local("run_at"))) as pages:
             batch.append(findings, pages)
             dates = table.partitions_of(pages)
             slots = pages.select("slot", "gym_name").distinct()
             of_slots = lookup(findings.read(dates), slots, slots.columns, spread_by=["capture_id"], how="left_semi")
             latest = keep_latest(worth_logging(combine_pages(of_slots, scrapers)), slots.columns, by=["run_at"])
             with cached(latest):
-                readings = with_weather(latest, gyms, reports, at="run_at").select(*columns)
-                batch.replace_groups(table, readings.withColumn("obs_date", F.to_date("slot")), slots, dates)
-
-    stream = (
-        read_pages(pace.read(spark, data_dir, "page_captures"), gyms, scrapers)
-        .withColumn("slot", run_slot())
-        .where(OPENING_HOURS.contains(minute_of_day("slot")))
-        .withColumn("obs_date", F.to_date("slot"))
-    )
-    return feed_table(stream, table, redo_touched_slots, pace).select(*columns)
+                readings = with_weather(latest, gyms, reports, at="run_at").select(*columns, "obs_date")
+                batch.replace_groups(table, readings, slots, dates)
+
+    return feed_table(pace.read(spark, data_dir, "page_captures"), table, redo_touched_slots, pace).select(*columns)

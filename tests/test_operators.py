@@ -94,7 +94,7 @@ def test_a_long_list_of_area_rules_is_joined_with_the_same_result(spark, odd_dir
 
 def test_rows_are_numbered_through_many_partitions(spark, hot_rows):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered, count = number_rows(hot_rows.fillna(-1), ["key", F.desc("id")], "number", start=2**40)
+        numbered, count = number_rows(hot_rows.fillna(-1).orderBy("key", F.desc("id")), "number", start=2**40)
     assert numbered.rdd.getNumPartitions() == 8
     rows = numbered.collect()
     assert [row.number for row in rows] == list(range(2**40, 2**40 + count))

@@ -93,7 +93,8 @@ class Vocabulary:
     def encode(self, examples: DataFrame) -> DataFrame:
         """Add ``gym_no``, ``weekday_no`` and ``weather_no``: the indicators that are 1, null where none is."""
         spread_by = examples.columns
-        for kind, span in self.spans.items():
+        # The gyms go last: only they are likely to be too many for a broadcast.
+        for kind, span in reversed(self.spans.items()):
             numbers = self.features.where(F.col("kind") == kind).selectExpr("feature_name", f"feature_no AS {kind}_no")
             named = examples.withColumn("feature_name", F.col(f"inputs.{kind}"))
             examples = lookup(named, numbers, ["feature_name"], spread_by=spread_by, n_bytes=span.n_bytes)

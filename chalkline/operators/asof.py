@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkline.operators.lookup import lookup
+
 
 def join_as_of(
     rows: DataFrame, events: DataFrame, *, key: str, at: str, event_time: str, tie_break: str, name: str
@@ -14,8 +16,8 @@ def join_as_of(
 
     The search runs on a timeline with one entry per key and instant, so rows that
     ask the same question count once. The timeline is windowed by key and hour, and
-    a second window, over one entry per hour, carries events across hours. The
-    answers go back to the rows by an equi-join, which Spark splits if it is skewed.
+    a second window, over one entry per hour, carries events across hours. The rows
+    then look up their answers.
 
     ``rows`` is read more than once; materialize it first if it is costly.
     """
@@ -54,4 +56,4 @@ def join_as_of(
         .where("asked")
         .select(key, F.col("instant").alias(at), name)
     )
-    return rows.join(answers, [key, at], "left")
+    return lookup(rows, answers, [key, at], spread_by=rows.columns)

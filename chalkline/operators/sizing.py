@@ -9,13 +9,26 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which starts from the sizes of the input files. No job is run."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _size(rows._jdf.queryExecution().optimizedPlan())
 
 
 def fits_broadcast(table: DataFrame, n_bytes: int | None = None) -> bool:
     """Whether ``table`` is within the session's broadcast threshold, as measured or else as estimated."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return (estimated_bytes(table) if n_bytes is None else n_bytes) <= limit
+    return (estimated_bytes(table) if n_bytes is None else n_bytes) <= _broadcast_threshold(table)
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` is computed from is within the broadcast threshold, so that skew cannot matter."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(inputs.apply(index)) for index in range(inputs.size())) <= _broadcast_threshold(rows)
+
+
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def with_weather(rows: DataFrame, gyms: DataFrame, reports: DataFrame, at: str)
     The report gives ``report_id``, ``weather_temp`` (whole degrees, ties to even)
     and ``weather_status``. Without a city or a report they are null and the defaults.
     """
-    located = lookup(rows, gyms.select("gym_name", "city"), ["gym_name"], spread_by=[at])
+    located = lookup(rows, gyms.select("gym_name", "city"), ["gym_name"], spread_by=rows.columns)
     complete = reports.dropna(subset=["temp_c", "sky"])
     reported = join_as_of(
         located, complete, key="city", at=at, event_time="reported_at", tie_break="report_id", name="report"

@@ -27,7 +27,7 @@ def hot_rows(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, hot_rows, how):
-    table = spark.range(0, 500, 2).selectExpr("id AS key", "-id AS value")
+    table = spark.range(0, 500, 2).selectExpr("int(id) AS key", "-id AS value")
     with configured(spark, NO_BROADCAST):
         found = tuples(lookup(hot_rows, table, ["key"], spread_by=["id"], how=how))
     assert found == tuples(hot_rows.join(table, "key", how))
@@ -38,7 +38,7 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, hot_rows):
     with configured(spark, NO_BROADCAST | settings):
         joined = lookup(hot_rows, spark.range(500).toDF("key"), ["key"], spread_by=["id"], how="inner")
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 10_000 / 3
+    assert max(sizes) < 4 * sum(sizes) / 64
 
 
 def test_as_of_join_against_brute_force(spark):

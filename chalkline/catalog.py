@@ -32,6 +32,7 @@ JOBS = {
         upkeep.load_gym_files,
         upkeep.upsert_gym_registry,
         upkeep.resolve_endpoints,
+        upkeep.unregistered_names,
         transfer.load_csv_logs,
         transfer.load_occupancy_log,
         transfer.unify_log_schemas,
@@ -43,9 +44,11 @@ JOBS = {
         audits.layout_mismatches,
         audits.overnight_window_rows,
         audits.outage_spans,
+        audits.stuck_gauges,
         series.repair_series,
         series.resample_series,
         series.repair_area_series,
+        steps.slot_grid,
         steps.missing_slots,
         steps.off_grid_rows,
         steps.add_missing_slots,
@@ -64,6 +67,7 @@ JOBS = {
         widgets.gym_map_points,
         widgets.recent_days_coverage,
         widgets.latest_reading_per_gym,
+        widgets.day_series_wide,
         widgets.weekday_profile_wide,
         widgets.queue_weather_profile,
         insights.quietest_slots,

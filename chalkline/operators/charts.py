@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.clock import clock_text, minute_of_day
-from chalkline.operators.areas import split_areas, with_layout
+from chalkline.operators.areas import areas_as_columns, split_areas, with_layout
 from chalkline.operators.observations import usable_readings
 from chalkline.operators.profiles import weekday_profile
 
@@ -26,11 +26,9 @@ def to_long(chart: DataFrame) -> DataFrame:
 def day_chart(log: DataFrame, area_rules: DataFrame, gym_name: str, day: datetime.date) -> DataFrame:
     """A gym's readings on one date; empty if it was closed. Both conditions reach the file scan."""
     of_day = log.where((F.col("gym_name") == gym_name) & F.col("obs_time").startswith(f"{day:%Y/%m/%d}"))
-    points = split_areas(usable_readings(of_day), area_rules).withColumns(
-        {"time_of_day": clock_text(minute_of_day("ts")), "number": F.col("number").try_cast("double")}
-    )
-    chart = to_wide(points, ["time_of_day", "row_id"], "number", _areas_of(gym_name, area_rules))
-    return chart.orderBy("time_of_day", "row_id").drop("row_id")
+    areas = _areas_of(gym_name, area_rules)
+    chart = areas_as_columns(usable_readings(of_day), area_rules, areas).orderBy("ts", "row_id")
+    return chart.select(clock_text(minute_of_day("ts")).alias("time_of_day"), *areas)
 
 
 def weekday_chart(log: DataFrame, area_rules: DataFrame, gym_name: str, weekday: int) -> DataFrame:

@@ -27,7 +27,7 @@ def lookup(
     the keys that hold more than a task's share of ``rows``, null included. Each gets
     salts in proportion to its share, and only their entries in the table are repeated.
     A row picks its salt from a hash of ``spread_by``, columns that vary within a
-    key, so a retried task picks the same one.
+    key, so a retried task picks the same one. Text keys must have the default collation.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``, and ``n_bytes`` the table's size if it is known.
     """

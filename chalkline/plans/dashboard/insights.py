@@ -15,7 +15,7 @@ from chalkline.sources.tables import read_table
 
 # A percentile's rank is off by at most 1 / PERCENTILE_ACCURACY of its group.
 PERCENTILE_ACCURACY = 1000
-# 2 ** 14 registers count distinct values with a standard error below one percent.
+# The 2 ** 14 smallest hashes count distinct values with a standard error below one percent.
 SKETCH_BITS = 14
 
 
@@ -51,7 +51,8 @@ def today_versus_usual(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         compared.where("occupancy IS NOT NULL")
         .withColumns({"time_of_day": clock_text("minute"), "usual": whole_mean("total_earlier", "n_earlier")})
-        .selectExpr("gym_name", "area", "time_of_day", "occupancy", "n_earlier", "usual", "occupancy - usual AS difference")
+        .withColumn("difference", F.col("occupancy") - F.col("usual"))
+        .select("gym_name", "area", "time_of_day", "occupancy", "n_earlier", "usual", "difference")
     )
 
 
@@ -65,9 +66,10 @@ def city_slot_load(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_gyms"),
             F.expr("avg(load) AS mean_load"),
-            F.expr("min(struct(load, gym_name)) AS emptiest"),
+            F.expr("min(load) AS min_load"),
+            F.expr("min(struct(load, gym_name)).gym_name AS quietest_gym"),
         )
-        .selectExpr("city", "ts", "n_gyms", "mean_load", "emptiest.load AS min_load", "emptiest.gym_name AS quietest_gym")
+        .select("city", "ts", "n_gyms", "mean_load", "min_load", "quietest_gym")
     )
 
 
@@ -114,12 +116,13 @@ def approx_occupancy_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_reporting_gyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many gyms report per day, per week from Monday, and overall.
 
-    The log is read once into a sketch per day; weeks and the total merge these sketches.
+    The log is read once into a sketch per day; weeks and the total merge these
+    sketches. An estimate depends only on the set of gyms, not on the rows' number or order.
     """
     days = (
         read_readings(spark, data_dir)
         .groupBy(F.to_date("ts").alias("obs_date"))
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64("gym_name"), SKETCH_BITS).alias("gyms"))
+        .agg(F.count("*").alias("n"), F.theta_sketch_agg(F.xxhash64("gym_name"), SKETCH_BITS).alias("gyms"))
     )
     periods = "stack(3, 'day', obs_date, 'week', date_sub(obs_date, weekday(obs_date)), 'all', NULL) AS (grain, start)"
     return (
@@ -128,7 +131,7 @@ def approx_reporting_gyms(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("coalesce(start, min(obs_date)) AS period_start"),
             F.expr("sum(n) AS n_readings"),
-            F.expr("hll_sketch_estimate(hll_union_agg(gyms)) AS approx_gyms"),
+            F.theta_sketch_estimate(F.theta_union_agg("gyms", SKETCH_BITS)).alias("approx_gyms"),
         )
         .drop("start")
     )

@@ -8,7 +8,7 @@ from chalkline.operators.areas import split_areas
 from chalkline.operators.lookup import lookup
 from chalkline.operators.observations import last_written
 from chalkline.operators.profiles import to_curves, weekday_profile
-from chalkline.plans.dashboard.publishing import is_selectable
+from chalkline.plans.dashboard.publishing import SELECTABLE_DAYS
 from chalkline.plans.history.readings import read_readings
 from chalkline.sources.tables import read_table
 
@@ -19,7 +19,7 @@ def _only_asked_for(readings: DataFrame, requests: DataFrame, keys: list[str]) -
 
 def _answer(requests: DataFrame, curves: DataFrame, keys: list[str], refusal: Column, values: str) -> DataFrame:
     """Give each request its curves, which were built once however many visitors asked for them."""
-    judged = requests.withColumn("refusal", refusal).withColumn("gym_name", F.expr("if(refusal IS NULL, gym_name, NULL)"))
+    judged = requests.withColumns({"refusal": refusal, "gym_name": F.when(refusal.isNull(), F.col("gym_name"))})
     return lookup(judged, curves, keys, spread_by=["request_id"]).selectExpr(
         "request_id",
         "coalesce(area, '') AS area",
@@ -37,15 +37,16 @@ def answer_day_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     keys = ["gym_name", "picked_date"]
     requests = read_table(spark, data_dir, "view_requests").drop("picked_weekday")
-    readings = _only_asked_for(read_readings(spark, data_dir).withColumn("picked_date", F.to_date("ts")), requests, keys)
-    points = split_areas(last_written(readings), read_table(spark, data_dir, "area_rules")).withColumns(
+    dated = read_readings(spark, data_dir).withColumn("picked_date", F.to_date("ts"))
+    readings = last_written(_only_asked_for(dated, requests, keys))
+    points = split_areas(readings, read_table(spark, data_dir, "area_rules")).withColumns(
         {"time_of_day": clock_text(minute_of_day("ts")), "number": F.col("number").try_cast("double")}
     )
     curves = to_curves(points, ["picked_date", "gym_name", "area"], "number", "occupancies")
 
     registered = read_table(spark, data_dir, "gyms").select("gym_name", F.lit(True).alias("registered"))
     checked = lookup(requests.distinct(), registered, ["gym_name"], spread_by=["request_id"])
-    selectable = is_selectable("picked_date", "requested_at").eqNullSafe(True)
+    selectable = F.datediff(F.to_date("requested_at"), "picked_date").between(0, SELECTABLE_DAYS).eqNullSafe(True)
     refusal = F.when(F.isnull("registered"), "unknown_gym").when(~selectable, "bad_date")
     return _answer(checked, curves, keys, refusal, "occupancies")
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.clock import clock_text, minutes_between
 from chalkline.functions.minutes import collect_minutes, count_minutes
-from chalkline.operators.areas import AREA_NAMES
+from chalkline.operators.areas import AREA_NAMES, areas_as_columns
 from chalkline.operators.charts import to_wide
 from chalkline.operators.grid import with_day_position
 from chalkline.operators.numbering import number_rows
-from chalkline.operators.observations import latest_time, newest_per_gym
+from chalkline.operators.observations import latest_days, latest_time, newest_per_gym, usable_readings
 from chalkline.operators.profiles import weekday_profile, with_week_position
 from chalkline.plans.dashboard.publishing import SELECTABLE_DAYS
 from chalkline.plans.history.readings import read_area_numbers, read_readings
@@ -61,6 +61,14 @@ def latest_reading_per_gym(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest.withColumn("age_minutes", minutes_between("ts", latest_time(newest)))
 
 
+def day_series_wide(spark: SparkSession, data_dir: str, *, days_back: int = SELECTABLE_DAYS) -> DataFrame:
+    """The selectable days with one row per reading and one column per area name, as a table to download."""
+    recent = usable_readings(latest_days(read_table(spark, data_dir, "occupancy_log"), days_back))
+    return with_day_position(areas_as_columns(recent, read_table(spark, data_dir, "area_rules"))).select(
+        "row_id", "gym_name", "obs_date", clock_text("minute").alias("time_of_day"), *AREA_NAMES
+    )
+
+
 def weekday_profile_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday means with one column per area name, which is null for a gym without that area."""
     profile = weekday_profile(read_area_numbers(spark, data_dir))

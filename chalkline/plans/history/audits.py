@@ -1,13 +1,13 @@
 """Checks on the quality of the logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.clock import DailyWindow, minute_of_day
-from chalkline.functions.readings import reading_parts
+from chalkline.functions.readings import is_nonzero, reading_parts
 from chalkline.operators.areas import with_layout
 from chalkline.operators.grid import OPENING_GRID, find_outages
-from chalkline.operators.observations import timed_rows, usable_readings
+from chalkline.operators.observations import last_written, timed_rows, usable_readings
 from chalkline.operators.quality import compare_missing
 from chalkline.operators.sizing import use_all_cores
 from chalkline.plans.history.readings import read_readings
@@ -55,3 +55,21 @@ def overnight_window_rows(spark: SparkSession, data_dir: str, *, start: str = "2
 def outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gym's runs of slots without a usable reading, to tell single misses from closures or broken scrapers."""
     return find_outages(read_readings(spark, data_dir), OPENING_GRID)
+
+
+def stuck_gauges(spark: SparkSession, data_dir: str, *, min_readings: int = 4) -> DataFrame:
+    """The stretches of a gym's day in which at least ``min_readings`` readings in a row are equal and not zero.
+
+    A gauge that has frozen on the gym's side still answers, so it shows as neither a failure nor an outage.
+    """
+    in_time_order = Window.partitionBy("obs_date", "gym_name").orderBy("ts")
+    return (
+        last_written(read_readings(spark, data_dir))
+        .withColumn("obs_date", F.to_date("ts"))
+        .withColumn("changed", F.lag("occupancy").over(in_time_order) != F.col("occupancy"))
+        .withColumn("stretch_no", F.count_if("changed").over(in_time_order))
+        .groupBy("obs_date", "gym_name", "stretch_no", "occupancy")
+        .agg(F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"), F.expr("count(*) AS n_readings"))
+        .where((F.col("n_readings") >= min_readings) & is_nonzero("occupancy"))
+        .select("gym_name", "first_ts", "last_ts", "occupancy", "n_readings")
+    )

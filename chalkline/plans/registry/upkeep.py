@@ -72,3 +72,18 @@ def resolve_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(rule.urls, array()) AS urls",
         "coalesce(n_matches, 0) AS n_matches",
     )
+
+
+def unregistered_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged names that the registry lacks, and that therefore have no link, map point or weather.
+
+    ``likely_gym`` is the first registered name that differs only in case, accents,
+    Unicode form or white space, and ``n_candidates`` counts such names.
+    """
+    loosely = F.collate(F.regexp_replace("gym_name", r"[\s\p{Z}]+", ""), "UNICODE_CI_AI").alias("loosely")
+    gyms = read_table(spark, data_dir, "gyms")
+    logged = read_table(spark, data_dir, "occupancy_log").groupBy("gym_name").agg(F.count("*").alias("n_rows"))
+    unknown = logged.join(gyms, "gym_name", "left_anti").select("*", loosely)
+    candidates = gyms.groupBy(loosely).agg(F.min("gym_name").alias("likely_gym"), F.count("*").alias("n_candidates"))
+    matched = unknown.join(candidates, "loosely", "left")
+    return matched.select("gym_name", "n_rows", "likely_gym", F.zeroifnull("n_candidates").alias("n_candidates"))

@@ -46,9 +46,10 @@ def repair_series(
     grid = SlotGrid.of(interval, start, end)
     out_dir = output_folder(spark, out_dir)
     log = read_table(spark, data_dir, "legacy_log")
+    table = StoredTable(spark, f"{out_dir}/repaired_series")
     repaired, _ = run_together(
         spark,
-        lambda: StoredTable(spark, f"{out_dir}/repaired_series").replace(repair(read_legacy_rows(spark, data_dir), grid)),
+        lambda: table.replace(repair(read_legacy_rows(spark, data_dir), grid)),
         lambda: StoredTable(spark, f"{out_dir}/repair_rejects").replace(untimed_rows(log)),
     )
     result = as_log_rows(repaired)

@@ -7,7 +7,7 @@ in minutes and a daily window from ``start`` to ``end``, both ``HH:MM`` and incl
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.clock import SLOT_MINUTES
+from chalkline.functions.clock import SLOT_MINUTES, at_minute
 from chalkline.operators.gapfill import GYM_SERIES, fill_nulls
 from chalkline.operators.grid import (
     LEGACY_END,
@@ -16,6 +16,7 @@ from chalkline.operators.grid import (
     complete_grid,
     find_missing_slots,
     find_off_grid,
+    grid_calendar,
     keep_on_grid,
 )
 from chalkline.operators.lookup import lookup
@@ -28,8 +29,28 @@ def read_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed_rows(without_nans(read_table(spark, data_dir, "legacy_log")))
 
 
+def slot_grid(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval: int = SLOT_MINUTES,
+    start: str = LEGACY_START,
+    end: str = LEGACY_END,
+) -> DataFrame:
+    """Every slot from each gym's first date to its last, and whether the gym ``logged`` a row at it."""
+    calendar = grid_calendar(read_legacy_rows(spark, data_dir), SlotGrid.of(interval, start, end))
+    return calendar.withColumn("minute", F.explode("slots")).select(
+        "gym_name", at_minute("obs_date", "minute").alias("ts"), F.expr("NOT array_contains(missing, minute) AS logged")
+    )
+
+
 def missing_slots(
-    spark: SparkSession, data_dir: str, *, interval: int = SLOT_MINUTES, start: str = LEGACY_START, end: str = LEGACY_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval: int = SLOT_MINUTES,
+    start: str = LEGACY_START,
+    end: str = LEGACY_END,
 ) -> DataFrame:
     """The slots from each gym's first date to its last at which it has no row, and how many the gym lacks."""
     missing = find_missing_slots(read_legacy_rows(spark, data_dir), SlotGrid.of(interval, start, end))
@@ -37,7 +58,12 @@ def missing_slots(
 
 
 def off_grid_rows(
-    spark: SparkSession, data_dir: str, *, interval: int = SLOT_MINUTES, start: str = LEGACY_START, end: str = LEGACY_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval: int = SLOT_MINUTES,
+    start: str = LEGACY_START,
+    end: str = LEGACY_END,
 ) -> DataFrame:
     """The rows recorded between slots or outside the daily window, and how many of them the gym has."""
     off_grid = find_off_grid(read_legacy_rows(spark, data_dir), SlotGrid.of(interval, start, end))
@@ -48,11 +74,16 @@ def off_grid_rows(
 
 
 def add_missing_slots(
-    spark: SparkSession, data_dir: str, *, interval: int = SLOT_MINUTES, start: str = LEGACY_START, end: str = LEGACY_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval: int = SLOT_MINUTES,
+    start: str = LEGACY_START,
+    end: str = LEGACY_END,
 ) -> DataFrame:
     """The last written row of each gym and time, plus an empty row for every slot that has none."""
-    rows = last_written(read_legacy_rows(spark, data_dir)).select("gym_name", "ts", "row_id", *GYM_SERIES.values)
-    return complete_grid(rows, SlotGrid.of(interval, start, end))
+    rows = read_legacy_rows(spark, data_dir).select("gym_name", "ts", "row_id", *GYM_SERIES.values)
+    return last_written(complete_grid(rows, SlotGrid.of(interval, start, end)))
 
 
 def fill_null_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ A write that stops early is never listed. Nothing is deleted either:
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +47,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
-        versions = [name for name in files.list_names(spark, f"{path}/_versions") if name.endswith(".json")]
-        if versions:
-            self._state = json.loads(files.read_text(spark, f"{path}/_versions/{versions[-1]}"))
+        if version := self._latest_version():
+            self._state = json.loads(files.read_text(spark, self._version_file(version)))
         else:
             self._state = {"version": 0, "partition_by": partition_by, "folders": [], "marks": {}}
 
@@ -99,7 +100,9 @@ class StoredTable:
         """Add ``rows`` without touching a stored file, and return them as stored."""
         return self._commit(rows, self._write(rows, arranged), self._state["folders"], marks)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, *, arranged: bool = False, **marks) -> DataFrame:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable, *, arranged: bool = False, **marks
+    ) -> DataFrame:
         """Swap the content of ``partitions`` for ``rows``; a partition without rows ends up empty."""
         kept = set(self._state["folders"]) - set(self._folders_in(partitions))
         return self._commit(rows, self._write(rows, arranged), sorted(kept), marks)
@@ -111,6 +114,18 @@ class StoredTable:
         self._commit(rows, [write], [], {}, {"format": file_format, **options})
         return self.folders()[0]
 
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions count up without gaps, so a few probes find the last even after years of batches."""
+
+        def is_absent(version: int) -> bool:
+            return not files.is_file(self.spark, self._version_file(version))
+
+        beyond = next(1 << power for power in count() if is_absent(1 << power))
+        return bisect_left(range(1, beyond), True, key=is_absent)
+
     def _write(self, rows: DataFrame, arranged: bool) -> list[str]:
         partitioning = [self.partition_by] if self.partition_by else []
         if partitioning and not arranged:
@@ -130,7 +145,7 @@ class StoredTable:
             "folders": kept + written,
             "marks": self.marks | marks,
         }
-        files.create_text(self.spark, f"{self.path}/_versions/{state['version']:010d}.json", json.dumps(state))
+        files.create_text(self.spark, self._version_file(state["version"]), json.dumps(state))
         self._state = state
         return self._load(written)
 

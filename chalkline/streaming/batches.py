@@ -50,7 +50,9 @@ class Batch:
         if self._is_new_to(table):
             table.append(rows, batch=self.number)
 
-    def merge(self, table: StoredTable, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(
+        self, table: StoredTable, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(their rows, changes)``, once."""
         with cached(changes):
             # A replayed batch is read as well: that is what makes Spark save the state behind it.

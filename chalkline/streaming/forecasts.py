@@ -9,7 +9,7 @@ from chalkline.operators.sizing import use_all_cores
 from chalkline.plans.forecast.prediction import stored_model
 from chalkline.sources.scratch import output_folder
 from chalkline.sources.store import StoredTable
-from chalkline.streaming.batches import CATCH_UP, Pace, feed_table
+from chalkline.streaming.batches import CATCH_UP, Batch, Pace, feed_table
 
 
 def stream_forecasts(

@@ -29,15 +29,16 @@ def stream_ingest_scrapes(
 
     The captures of a scrape may arrive in any batches, and a retry may change or
     void a reading. So what was found in each page is kept in ``page_findings``, and
-    every slot that a batch touches is worked out again from there. No page is read twice.
+    every slot that a batch touches is worked out again from there. No page is read
+    twice, and each batch sees the registry and the weather as they are then.
     """
     out_dir = output_folder(spark, out_dir)
-    gyms, reports = read_table(spark, data_dir, "gyms"), read_table(spark, data_dir, "weather_reports")
     findings = StoredTable(spark, f"{out_dir}/page_findings", partition_by="obs_date")
     table = StoredTable(spark, f"{out_dir}/live_readings", partition_by="obs_date")
     columns = ("gym_name", "slot", "run_at", "occupancy", "weather_temp", "weather_status")
 
     def redo_touched_slots(batch: Batch) -> None:
+        gyms, reports = read_table(spark, data_dir, "gyms"), read_table(spark, data_dir, "weather_reports")
         with cached(during_opening_hours(read_pages(batch.rows, gyms, scrapers), to_local("run_at"))) as pages:
             batch.append(findings, pages)
             dates = table.partitions_of(pages)

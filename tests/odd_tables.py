@@ -88,8 +88,10 @@ def _occupancy_log() -> list[tuple]:
         ("2024/10/24 09:00", "Jay Upper", "14", 1, "Sunny"),
         ("2024/10/24 09:00", "🧗", "15", 1, "Sunny"),
         ("2024/10/24 09:00", "", "16", 1, "Sunny"),
+        ("2024/10/24 09:00", "Elm Nordwand Su\u0308d", "1/2", 1, "Sunny"),
         ("time", "Only Bad Rows", "x", 1, "Sunny"),
     ]
+    rows += [(f"2024/10/23 {hour}:00", COUNTER, digit, 3, "Sunny") for hour, digit in enumerate("777877770000999", 8)]
     for _ in range(300):
         gym, n_areas = chance.choice([(PLAIN, 1), (DUO, 2), (TRIO, 3)])
         time = f"2024/10/{chance.choice([12, 18, 19, 25, 26])} {chance.randint(9, 11)}:{chance.choice([0, 20, 40, 31])}"
@@ -121,7 +123,7 @@ def _legacy_log() -> list[tuple]:
     return [(2**41 + number, *row) for number, row in enumerate(rows)]
 
 
-def board(*halls: tuple[str, str, str]) -> str:
+def board(*halls: tuple) -> str:
     return "".join(
         f'<div class="sys-hall-title">{title}</div>\n<p>Ropes: {ropes}% full</p>\n<p>Blocks: {blocks}%</p>\n'
         for title, ropes, blocks in halls
@@ -135,6 +137,7 @@ def counters(*values: str) -> str:
 def _page_captures() -> list[tuple]:
     pointer = '<div class="pointer-image" style="left: {}%"></div>'.format
     marker = '<img style="margin-left:{}%">'.format
+    meter = '<meter value="{}" max="{}">'.format
     home = "https://gum.example/a/b?x=1"
     scrapes = {
         PLAIN: [
@@ -165,7 +168,7 @@ def _page_captures() -> list[tuple]:
             [(1, 200, "width: 1%"), (10, 200, "width: 3%"), (2, 200, "width: 2%")],
         ],
         BOARD: [
-            [(1, 200, board(("KB Other", "1", "2"), ("KB Nordwand", "30", "40"), ("Süd", "5", "6"), ("Other", "7", "8")))],
+            [(1, 200, board(("KB Other", 1, 2), ("KB Nordwand", 30, 40), ("Süd", 5, 6), ("Other", 7, 8)))],
             [(1, 200, board(("NordKB wand", "", "1.5")))],
             [(1, 200, '<div class="sys-hall-title">Nordwand</div>' + board(("Other", "1", "2")))],
             [(1, 200, board(("Other", "1", "2")) + '<div class="sys-hall-title">Nordwand</div> Ropes: 3')],
@@ -190,7 +193,7 @@ def _page_captures() -> list[tuple]:
             [(1, 200, "<iframe src=//cdn.example/w>"), (2, 200, "left: 4.5% left: 6%", "https://cdn.example/w")],
             [(1, 503, '<iframe src="/w">'), (2, 200, "left: 4%", "https://gum.example/w")],
         ],
-        METER: [[(1, 200, f'<meter value="{value}" max="{top}">')] for value, top in ((29, 100), (2, 3), (1, 0), (9, 2))],
+        METER: [[(1, 200, meter(value, top))] for value, top in ((29, 100), (2, 3), (1, 0), (9, 2))],
         "Jay Upper": [[(1, 200, '{"percent": 5}')]],
         "Not Registered": [[(1, 200, "width: 5%")]],
         "": [[(1, 200, "width: 5%")]],

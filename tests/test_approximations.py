@@ -1,10 +1,12 @@
+import random
+
 import numpy as np
 import pytest
 
 from chalkline.plans.dashboard.insights import approx_occupancy_bands, approx_reporting_gyms
 from chalkline.sqltext import load_sql
 from tests.odd_tables import ODD_TABLES
-from tests.support import duckdb_over, tuples, write_tables
+from tests.support import add_file, duckdb_over, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +22,8 @@ def from_usable_log(data_dir: str, query: str) -> list[tuple]:
 
 
 def test_bands_are_loads_of_about_the_right_rank(spark, data_dir):
-    groups = {row[:3]: row[3] for row in from_usable_log(data_dir, "SELECT gym_name, weekday, hour(ts), list(load) FROM log GROUP BY ALL")}
+    query = "SELECT gym_name, weekday, hour(ts), list(load) FROM log GROUP BY ALL"
+    groups = {row[:3]: row[3] for row in from_usable_log(data_dir, query)}
     bands = tuples(approx_occupancy_bands(spark, data_dir))
     assert len(bands) == len(groups)
     for *key, n_readings, p10, p50, p90 in bands:
@@ -39,3 +42,12 @@ def test_counts_of_gyms_are_close(spark, data_dir):
     exact = {row[:3]: row[3] for row in from_usable_log(data_dir, query)}
     estimated = {row[:3]: row[3] for row in tuples(approx_reporting_gyms(spark, data_dir))}
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)
+
+
+def test_repeated_rows_do_not_change_the_counts_of_gyms(spark, tmp_path):
+    rows = [(f"2024/10/{10 + number % 2} 10:00", f"Gym {number}", "1", 0, "") for number in range(90_000)]
+    data_dir = write_tables(tmp_path, occupancy_log=[(number, *row) for number, row in enumerate(rows)])
+    once = tuples(approx_reporting_gyms(spark, data_dir).drop("n_readings"))
+    repeats = random.Random(13).sample(rows, 50_000)
+    add_file(tmp_path, "occupancy_log", [(-number, *row) for number, row in enumerate(repeats, 1)])
+    assert tuples(approx_reporting_gyms(spark, data_dir).drop("n_readings")) == once

@@ -39,7 +39,8 @@ def test_a_boundary_is_its_own_ceiling(spark):
 
 def test_decimal_hours_and_clock_texts_of_a_whole_day(spark):
     times = [MIDNIGHT + datetime.timedelta(minutes=minute) for minute in range(1440)]
-    found = evaluate(spark, TIME, times, F.struct(clock.decimal_hour("ts"), clock.clock_text(clock.minute_of_day("ts"))))
+    both = F.struct(clock.decimal_hour("ts"), clock.clock_text(clock.minute_of_day("ts")))
+    found = evaluate(spark, TIME, times, both)
     assert [tuple(pair) for pair in found] == [(round(t.hour + t.minute / 60, 2), f"{t:%H:%M}") for t in times]
 
 

@@ -48,7 +48,7 @@ def test_as_of_join_against_brute_force(spark):
         return at("1969-12-31 20:00") + datetime.timedelta(minutes=10 * chance.randint(0, 400))
 
     events = [(chance.choice("aaabc"), instant(), number) for number in range(150)]
-    rows = [(chance.choice(["a", "a", "b", "c", "d", None]), max(instant(), instant()), number) for number in range(900)]
+    rows = [(chance.choice([*"aabcd", None]), max(instant(), instant()), number) for number in range(900)]
     joined = join_as_of(
         spark.createDataFrame(rows, "key string, asked_at timestamp_ntz, id int"),
         spark.createDataFrame(events * 2, "key string, happened_at timestamp_ntz, event_no int"),

@@ -3,13 +3,16 @@ from types import SimpleNamespace
 
 import pytest
 
+from chalkline.plans.history.transfer import export_log_csv
+from chalkline.plans.repair.series import repair_series
 from chalkline.scrapers import BUILT_IN
 from chalkline.sources.csv_logs import read_csv_lines
+from chalkline.sources.imports import read_feature_list, read_log_csv, read_registry
 from chalkline.sources.registry_files import parse_registry_files, read_registry_files
 from chalkline.sources.scratch import scratch_folder, shared_folder
 from chalkline.sources.store import StoredTable
 from tests.odd_tables import entry
-from tests.support import Stopped, configured, tuples
+from tests.support import Stopped, configured, tuples, write_tables
 
 FIRST, SECOND = datetime.date(2024, 10, 1), datetime.date(2024, 10, 2)
 
@@ -81,4 +84,24 @@ def test_lines_of_a_file_read_in_blocks_are_numbered_through(spark, tmp_path):
 def test_a_registry_file_is_read_whole(spark, tmp_path):
     (tmp_path / "gyms.json").write_text(f'{{\n"Süd": {entry()},\n"Nord": {entry(lat=None)}\n}}\n', encoding="utf-8")
     entries = parse_registry_files(read_registry_files(spark, str(tmp_path)), BUILT_IN)
-    assert tuples(entries.select("gym_name", "lon", "problem")) == [("Nord", -2.5, "missing_field"), ("Süd", -2.5, None)]
+    found = tuples(entries.select("gym_name", "lon", "problem"))
+    assert found == [("Nord", -2.5, "missing_field"), ("Süd", -2.5, None)]
+    assert tuples(read_registry(spark, str(tmp_path)).select("gym_name", "lat")) == [("Nord", None), ("Süd", 1.0)]
+
+
+def test_an_exported_log_is_imported_and_exported_again_unchanged(spark, tiny_dir, tmp_path, out_dir):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "32768"}):
+        exported = tuples(export_log_csv(spark, tiny_dir, out_dir))
+        imported = read_log_csv(spark, StoredTable(spark, f"{out_dir}/log_csv").folders()[0])
+    assert tuples(export_log_csv(spark, write_tables(tmp_path, occupancy_log=tuples(imported)))) == exported
+
+
+def test_the_repaired_csv_is_a_log_in_the_older_layout(spark, tiny_dir, out_dir):
+    repaired = repair_series(spark, tiny_dir, out_dir)
+    imported = read_log_csv(spark, StoredTable(spark, f"{out_dir}/repaired_csv").folders()[0], "legacy_log")
+    assert tuples(imported.select(repaired.columns)) == tuples(repaired)
+
+
+def test_a_feature_list_is_numbered_from_zero(spark, tmp_path):
+    (tmp_path / "features.txt").write_text("weather_temp\ntime\nAlder Crag\n")
+    assert tuples(read_feature_list(spark, str(tmp_path))) == [(0, "weather_temp"), (1, "time"), (2, "Alder Crag")]

@@ -40,7 +40,9 @@ def run_with_a_stop(spark, job, source, folder, out_dir):
         ("stream_repair_days", "legacy_log", "repaired_days", "repair_series"),
     ],
 )
-def test_shuffled_batches_and_a_stop(spark, tmp_path, out_dir, stop_before_commit, name, source, stopped_table, statement):
+def test_shuffled_batches_and_a_stop(
+    spark, tmp_path, out_dir, stop_before_commit, name, source, stopped_table, statement
+):
     stop_before_commit(stopped_table, 2)
     result = run_with_a_stop(spark, JOBS[name], source, tmp_path, out_dir)
     assert_same_rows(result, duckdb_over(str(tmp_path)), load_sql(statement))
@@ -55,8 +57,10 @@ def test_each_slot_gets_one_whole_row_whatever_the_batches(spark, tmp_path, out_
     assert all(logged[row_id] == (gym, *values) for gym, _, row_id, *values in result)
 
 
-@pytest.mark.parametrize("name, table", [("stream_slot_means", "slot_means"), ("stream_latest_reading", "latest_readings")])
-def test_a_batch_that_was_stored_just_before_a_stop_is_not_added_again(spark, tmp_path, out_dir, monkeypatch, name, table):
+@pytest.mark.parametrize(
+    "name, table", [("stream_slot_means", "slot_means"), ("stream_latest_reading", "latest_readings")]
+)
+def test_a_batch_stored_just_before_a_stop_is_not_added_again(spark, tmp_path, out_dir, monkeypatch, name, table):
     replace_partitions = StoredTable.replace_partitions
 
     def store_then_stop(self, *arguments, **marks):
@@ -87,8 +91,9 @@ def test_a_correction_can_empty_a_repaired_day(spark, tmp_path, out_dir):
     anchors = [(number, f"2024/08/1{number} 10:00", DUO, 5.0, 0.0, 9.0, "Sunny") for number in (2, 3)]
     data_dir = write_tables(tmp_path, legacy_log=anchors)
     assert stream_repair_days(spark, data_dir, out_dir).count() == 100
-    add_file(tmp_path, "legacy_log", [(9, "2024/08/12 10:0", DUO, None, 0.0, 9.0, "Sunny"), (10, "NaT", DUO, *anchors[0][3:])])
-    assert {time[:10] for time, in tuples(stream_repair_days(spark, data_dir, out_dir).select("obs_time"))} == {"2024/08/13"}
+    late = [(9, "2024/08/12 10:0", DUO, None, 0.0, 9.0, "Sunny"), (10, "NaT", DUO, 5.0, 0.0, 9.0, "Sunny")]
+    add_file(tmp_path, "legacy_log", late)
+    assert {row.obs_time[:10] for row in stream_repair_days(spark, data_dir, out_dir).collect()} == {"2024/08/13"}
     assert tuples(StoredTable(spark, f"{out_dir}/arrived_rows_rejects").read().select("row_id")) == [(10,)]
 
 

@@ -29,4 +29,4 @@ def score_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = output_folder(spark, out_dir)
     model = stored_model(spark, data_dir, out_dir)
     scores = read_examples(spark, data_dir).select("row_id", "label", model.predict().alias("prediction"))
-    return StoredTable(spark, f"{out_dir}/scores").replace(scores)
+    return StoredTable(spark, f"{out_dir}/scores").replace(scores).read()

@@ -33,7 +33,7 @@ def load_gym_files(
         lambda: StoredTable(spark, f"{out_dir}/gym_entries").replace(entries.where("problem IS NULL").drop("problem")),
         lambda: StoredTable(spark, f"{out_dir}/gym_entries_rejects").replace(entries.where("problem IS NOT NULL")),
     )
-    return valid.unionByName(rejected, allowMissingColumns=True).drop("submitted_at")
+    return valid.read().unionByName(rejected.read(), allowMissingColumns=True).drop("submitted_at")
 
 
 def upsert_gym_registry(

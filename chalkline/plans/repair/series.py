@@ -49,7 +49,7 @@ def repair_series(
     table = StoredTable(spark, f"{out_dir}/repaired_series")
     repaired, _ = run_together(
         spark,
-        lambda: table.replace(repair(read_legacy_rows(spark, data_dir), grid)),
+        lambda: table.replace(repair(read_legacy_rows(spark, data_dir), grid)).read(),
         lambda: StoredTable(spark, f"{out_dir}/repair_rejects").replace(untimed_rows(log)),
     )
     result = as_log_rows(repaired)

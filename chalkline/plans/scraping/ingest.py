@@ -80,8 +80,9 @@ def ingest_scrapes(
     rows = numbered.select(
         "row_id", format_log_time("slot").alias("obs_time"), "gym_name", *_READING, "run_at", "obs_date"
     )
-    appended = log.append(rows, arranged=True, last_row_id=last_row_id + count) if count else rows
-    return appended.select("gym_name", "run_at", "obs_time", *_READING)
+    if count:
+        log.append(rows, arranged=True, last_row_id=last_row_id + count)
+    return rows.select("gym_name", "run_at", "obs_time", *_READING)
 
 
 def merge_scrapes_into_log(

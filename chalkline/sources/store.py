@@ -87,32 +87,37 @@ class StoredTable:
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The table's rows, or only those of the given partitions."""
+        """The table's rows, or only those of the given partitions. Later writes do not change the result."""
         if not self.exists:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        return self._load(self._state["folders"] if partitions is None else self._folders_in(partitions))
+        schema = StructType.fromJson(self._state["schema"])
+        folders = self._state["folders"] if partitions is None else self._folders_in(partitions)
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(StructType([*schema, StructField("write", StringType())]))
+        options = {**self._state["options"], "basePath": f"{self.path}/data"}
+        return reader.load(self._locations(folders), **options).select(schema.names)
 
-    def replace(self, rows: DataFrame, *, arranged: bool = False, **marks) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._commit(rows, self._write(rows, arranged), [], marks)
+    def replace(self, rows: DataFrame, *, arranged: bool = False, **marks) -> "StoredTable":
+        """Make ``rows`` the whole table."""
+        return self._commit(rows, self._write(rows, arranged), marks)
 
-    def append(self, rows: DataFrame, *, arranged: bool = False, **marks) -> DataFrame:
-        """Add ``rows`` without touching a stored file, and return them as stored."""
-        return self._commit(rows, self._write(rows, arranged), self._state["folders"], marks)
+    def append(self, rows: DataFrame, *, arranged: bool = False, **marks) -> "StoredTable":
+        """Add ``rows`` without touching a stored file."""
+        return self._commit(rows, self._state["folders"] + self._write(rows, arranged), marks)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable, *, arranged: bool = False, **marks
-    ) -> DataFrame:
+    ) -> "StoredTable":
         """Swap the content of ``partitions`` for ``rows``; a partition without rows ends up empty."""
         kept = set(self._state["folders"]) - set(self._folders_in(partitions))
-        return self._commit(rows, self._write(rows, arranged), sorted(kept), marks)
+        return self._commit(rows, sorted(kept) + self._write(rows, arranged), marks)
 
-    def export(self, rows: DataFrame, file_format: str, **options) -> str:
-        """Replace the table by one CSV or text file per partition of ``rows``; return their folder."""
+    def export(self, rows: DataFrame, file_format: str, **options) -> "StoredTable":
+        """Replace the table by a single folder with one CSV or text file per partition of ``rows``."""
         write = f"write={uuid4().hex}"
-        rows.write.save(f"{self.path}/data/{write}", format=file_format, **options)
-        self._commit(rows, [write], [], {}, {"format": file_format, **options})
-        return self.folders()[0]
+        rows.write.save(f"{self.path}/data/{write}", format=file_format, maxRecordsPerFile=0, **options)
+        return self._commit(rows, [write], {}, {"format": file_format, **options})
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010d}.json"
@@ -134,28 +139,18 @@ class StoredTable:
         rows.write.partitionBy(*partitioning).parquet(f"{self.path}/data/{write}")
         return self._folders_of(write)
 
-    def _commit(
-        self, rows: DataFrame, written: list[str], kept: list[str], marks: dict, options: dict = _PARQUET
-    ) -> DataFrame:
+    def _commit(self, rows: DataFrame, folders: list[str], marks: dict, options: dict = _PARQUET) -> "StoredTable":
         state = {
             "version": self.version + 1,
             "partition_by": self.partition_by,
             "schema": rows.schema.jsonValue(),
             "options": options,
-            "folders": kept + written,
+            "folders": folders,
             "marks": self.marks | marks,
         }
         files.create_text(self.spark, self._version_file(state["version"]), json.dumps(state))
         self._state = state
-        return self._load(written)
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._state["schema"])
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(StructType([*schema, StructField("write", StringType())]))
-        options = {**self._state["options"], "basePath": f"{self.path}/data"}
-        return reader.load(self._locations(folders), **options).select(schema.names)
+        return self
 
     def _folders_of(self, write: str) -> list[str]:
         if not self.partition_by:

@@ -30,7 +30,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is written as a pattern.
         path = f"{data_dir}/{name}[.]parquet"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a file that was written a week before the newest it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

@@ -24,7 +24,7 @@ def dated(spark, *rows):
 def test_appending_and_replacing_partitions(spark, out_dir):
     table = StoredTable(spark, out_dir, partition_by="day")
     table.replace(dated(spark, (FIRST, 1), (SECOND, 2), (None, 3)), note="kept")
-    assert tuples(table.append(dated(spark, (FIRST, 4)))) == [(FIRST, 4)]
+    assert tuples(table.append(dated(spark, (FIRST, 4))).read([FIRST])) == [(FIRST, 1), (FIRST, 4)]
     assert tuples(table.read([FIRST, None]).select("value")) == [(1,), (3,), (4,)]
 
     untouched = table.read([SECOND]).inputFiles()
@@ -38,7 +38,7 @@ def test_appending_and_replacing_partitions(spark, out_dir):
 
 def test_a_reader_keeps_its_state_and_a_stopped_write_is_never_seen(spark, out_dir, stop_before_commit):
     table = StoredTable(spark, f"{out_dir}/table", partition_by="day")
-    earlier = table.replace(dated(spark, (FIRST, 1)))
+    earlier = table.replace(dated(spark, (FIRST, 1))).read()
     stop_before_commit("table", 2)
     with pytest.raises(Stopped):
         table.replace(dated(spark, (FIRST, 2)))

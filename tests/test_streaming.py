@@ -1,5 +1,6 @@
 """The streams give the batch result whatever the batches, the arrival order and the stops."""
 
+import os
 import random
 
 import pytest
@@ -104,6 +105,14 @@ def test_a_stream_can_start_before_anything_has_arrived(spark, tmp_path, out_dir
     assert tuples(stream_slot_means(spark, str(tmp_path), out_dir)) == [(DUO, at("2024-10-26 10:00"), 1, 4.0)]
 
 
+def test_a_file_that_was_written_long_before_it_arrives_is_not_skipped(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, legacy_log=ODD_TABLES["legacy_log"][:1])
+    stream_off_grid_split(spark, data_dir, out_dir)
+    add_file(tmp_path, "legacy_log", ODD_TABLES["legacy_log"][1:2])
+    os.utime(max((tmp_path / "legacy_log.parquet").iterdir()), (1e9, 1e9))
+    assert stream_off_grid_split(spark, data_dir, out_dir).count() == 2
+
+
 @pytest.mark.parametrize("job", [stream_off_grid_split, stream_repair_days])
 def test_streams_need_a_grid_that_repeats_daily(spark, odd_dir, job):
     with pytest.raises(ValueError, match="divide a day"):

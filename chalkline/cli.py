@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
@@ -58,6 +59,8 @@ def job_arguments(options: argparse.Namespace) -> dict:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then save or print its result."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("chalkline").setLevel(logging.INFO)
     result = JOBS[options.job](build_session(), options.data_dir, **job_arguments(options))
     if options.save:
         result.write.parquet(options.save)

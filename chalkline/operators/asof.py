@@ -1,9 +1,11 @@
 """An as-of join that never puts all rows of a key in one task."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.operators.lookup import lookup
+from chalkline.functions.columns import ColumnOrName
+from chalkline.operators.latest import keep_latest
+from chalkline.operators.salting import salt_hot_keys
 
 
 def join_as_of(
@@ -14,46 +16,47 @@ def join_as_of(
     Of events at the same time the highest ``tie_break`` wins. The struct is null
     if there is no such event or the key is null.
 
-    The search runs on a timeline with one entry per key and instant, so rows that
-    ask the same question count once. The timeline is windowed by key and hour, and
-    a second window, over one entry per hour, carries events across hours. The rows
-    then look up their answers.
+    Rows and events are sorted together within each key and hour, which is salted if
+    it is hot, and every row takes the last event before it. Events are reduced to one
+    per instant first. Each hour opens with the latest event of the earlier hours,
+    which is found in a window over one entry per hour.
 
     ``rows`` is read more than once; materialize it first if it is costly.
     """
-    others = [column for column in events.columns if column not in (key, event_time, tie_break)]
-    questions = rows.select(key, F.col(at).alias("instant"), F.lit(True).alias("asked")).dropna()
-    # History from before the first question collapses to one entry per key ahead of the shuffle.
-    first_question = questions.agg(F.min("instant")).scalar()
-    happenings = events.select(
-        key,
-        F.greatest(event_time, first_question).alias("instant"),
-        F.struct(event_time, tie_break, *others).alias("event"),
+    earliest = F.lit(rows.agg(F.min(at).cast("string")).first()[0]).cast(rows.schema[at].dataType)
+    asking = rows.select(key, _hour(at).alias("hour"), F.col(at).alias("instant"), F.struct("*").alias("row"))
+    # All events up to the earliest row count as one hour, so a long history shrinks before it is shuffled.
+    is_recent = F.col(event_time) > earliest
+    hour = F.when(is_recent, _hour(event_time)).otherwise(_hour(earliest) - 1)
+    hourly = events.dropna(subset=key).withColumn("hour", hour)
+    event = F.struct(events.columns).alias("event")
+
+    closing = keep_latest(hourly, ["hour", key], by=[event_time, tie_break])
+    hours = asking.select(key, "hour").distinct()
+    opening = (
+        hours.unionByName(closing.select(key, "hour", event), allowMissingColumns=True)
+        .withColumn("carried", _last_event([key], "hour", F.isnotnull("event")))
+        .where("event IS NULL AND carried IS NOT NULL")
+        .select(key, "hour", F.col("carried").alias("event"))
     )
-    timeline = (
-        questions.unionByName(happenings, allowMissingColumns=True)
-        .groupBy("instant", key)
-        .agg(F.max("event").alias("event"), F.max("asked").alias("asked"))
-        .withColumn("hour", F.unix_date(F.to_date("instant")) * 24 + F.hour("instant"))
+    within = keep_latest(hourly.where(is_recent), [event_time, key], by=[tie_break]).select(
+        key, "hour", F.col(event_time).alias("instant"), event
     )
-
-    earlier_hours = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy("hour", key)
-        .agg(F.max("event").alias("event"), F.max("asked").alias("asked"))
-        .withColumn("event", F.max("event").over(earlier_hours))
-        .where("asked")
-        .drop("asked")
-    )
-    so_far = (
-        Window.partitionBy("hour", key)
-        .orderBy(F.asc_nulls_first("instant"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = within.unionByName(opening, allowMissingColumns=True)
+
+    asking, known, groups = salt_hot_keys(asking, known, ["hour", key], spread_by=["row"])
+    return (
+        asking.unionByName(known, allowMissingColumns=True)
+        .withColumn(name, _last_event(groups, F.asc_nulls_first("instant"), F.isnull("event")))
+        .where("event IS NULL")
+        .select("row.*", name)
     )
-    answers = (
-        timeline.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, F.max("event").over(so_far))
-        .where("asked")
-        .select(key, F.col("instant").alias(at), name)
-    )
-    return lookup(rows, answers, [key, at], spread_by=rows.columns)
+
+
+def _hour(ts: ColumnOrName) -> Column:
+    return F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)
+
+
+def _last_event(groups: list[str], *order: ColumnOrName) -> Column:
+    so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last("event", ignorenulls=True).over(so_far)

@@ -1,15 +1,12 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.operators.sizing import fits_broadcast, has_small_input
-
-# A hot key is cut into pieces well below a task's share, so that two of them in one task do no harm.
-_PIECES_PER_TASK = 4
+from chalkline.operators.salting import SALT, salt_hot_keys
+from chalkline.operators.sizing import fits_broadcast
 
 
 def lookup(
@@ -23,33 +20,11 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    A table that fits is broadcast. Otherwise one pass over the key columns finds
-    the keys that hold more than a task's share of ``rows``, null included. Each gets
-    salts in proportion to its share, and only their entries in the table are repeated.
-    A row picks its salt from a hash of ``spread_by``, columns that vary within a
-    key, so a retried task picks the same one. Text keys must have the default collation.
-
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``, and ``n_bytes`` the table's size if it is known.
+    A table that fits is broadcast; ``n_bytes`` is its size if that is known.
+    Otherwise hot keys are salted by ``spread_by``, columns that vary within a key.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(table, n_bytes):
         return rows.join(F.broadcast(table), list(on), how)
-    # Equal keys hash alike only if they have the same type.
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    hot_keys = {} if has_small_input(rows) else _salts_of_hot_keys(rows, key)
-    if not hot_keys:
-        return rows.join(table, list(on), how)
-
-    entries = ", ".join(f"{key_hash}L, {salts}L" for key_hash, salts in hot_keys.items())
-    n_salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
-
-
-def _salts_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
-    """Fewer keys than tasks can exceed a task's share, so that many counts and the total are all that is collected."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(key.alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
-    share = largest.pop(None, 0) / tasks
-    return {key: math.ceil(_PIECES_PER_TASK * count / share) for key, count in largest.items() if count > share}
+    rows, table, keys = salt_hot_keys(rows, table, on, spread_by)
+    return rows.join(table, keys, how).drop(SALT)

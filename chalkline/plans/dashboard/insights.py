@@ -41,8 +41,9 @@ def today_versus_usual(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = read_table(spark, data_dir, "occupancy_log")
     today = F.lit(latest_date(log)).cast("date")
-    dated = with_day_position(usable_readings(log)).withColumn("days_ago", F.datediff(today, "obs_date"))
-    numbers = split_areas(dated.where("days_ago % 7 = 0"), read_table(spark, data_dir, "area_rules"))
+    same_weekday = usable_readings(log).where(F.weekday("ts") == F.weekday(today))
+    dated = with_day_position(same_weekday).withColumn("days_ago", F.datediff(today, "obs_date"))
+    numbers = split_areas(dated, read_table(spark, data_dir, "area_rules"))
     compared = numbers.groupBy("gym_name", "area", "minute").agg(
         F.expr("max_by(try_cast(number AS double), if(days_ago = 0, row_id, NULL)) AS occupancy"),
         F.expr("count_if(days_ago > 0) AS n_earlier"),

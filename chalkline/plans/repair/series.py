@@ -1,5 +1,7 @@
 """Gap-free series on a regular grid. ``chalkline.operators.gapfill`` explains how gaps are filled."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from chalkline.sources.scratch import output_folder
 from chalkline.sources.store import StoredTable
 from chalkline.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def repair(rows: DataFrame, grid: SlotGrid) -> DataFrame:
     """Repair timed rows of the older log: ``gym_name``, ``ts`` and the four values at every slot that can be filled."""
@@ -57,11 +61,14 @@ def repair_series(
         format_log_time("ts").alias(LEGACY_LAYOUT[0]), *LEGACY_LAYOUT[1:]
     )
     stages = {"before": log.drop("row_id"), "after": result}
-    run_together(
+    _, counts = run_together(
         spark,
         lambda: StoredTable(spark, f"{out_dir}/repaired_csv").export(newest_first, "csv", **CSV_OPTIONS),
         lambda: StoredTable(spark, f"{out_dir}/repair_counts").replace(compare_missing("stage", stages)),
     )
+    if logger.isEnabledFor(logging.INFO):
+        for row in counts.read().collect():
+            logger.info("%s repair: %s has %d rows and %d nulls", row.stage, row.column_name, row.n_rows, row.n_null)
     return result
 
 

@@ -12,6 +12,7 @@ A write that stops early is never listed. Nothing is deleted either:
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Iterable
 from itertools import count
@@ -23,6 +24,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from chalkline.sources import files
 
+logger = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Dates are hashed into this many pieces, which Spark then merges or splits into even tasks.
 _WRITE_PIECES = 128
@@ -150,6 +153,7 @@ class StoredTable:
         }
         files.create_text(self.spark, self._version_file(state["version"]), json.dumps(state))
         self._state = state
+        logger.info("stored version %d of %s", self.version, self.path)
         return self
 
     def _folders_of(self, write: str) -> list[str]:

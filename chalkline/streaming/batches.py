@@ -1,12 +1,14 @@
 """Running a stream so that each batch changes each table exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from chalkline.operators.lookup import lookup
+from chalkline.parallel import run_together
 from chalkline.sources.store import StoredTable, no_rows
 from chalkline.sources.tables import stream_table
 
@@ -38,12 +40,18 @@ class Pace:
 CATCH_UP = Pace()
 
 
-@dataclass(frozen=True)
-class Batch:
+class Batch(ExitStack):
     """One micro-batch. Its writes record its number, and are skipped if a restart replays it."""
 
-    rows: DataFrame
-    number: int
+    def __init__(self, rows: DataFrame, number: int):
+        super().__init__()
+        self.rows = rows
+        self.number = number
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows`` until the batch ends. Blocks that get lost are recomputed from the source."""
+        self.callback(rows.unpersist)
+        return rows.persist()
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         """``StoredTable.append``, once."""
@@ -54,22 +62,41 @@ class Batch:
         self, table: StoredTable, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(their rows, changes)``, once."""
-        with cached(changes):
-            # A replayed batch is read as well: that is what makes Spark save the state behind it.
-            touched = table.partitions_of(changes)
-            if self._is_new_to(table):
-                merged = combine(table.read(touched) if table.exists else changes.limit(0), changes)
-                table.replace_partitions(merged, touched, batch=self.number)
-
-    def replace_groups(self, table: StoredTable, rows: DataFrame, groups: DataFrame, partitions: list) -> None:
-        """Swap the stored rows of ``groups``, which lie in ``partitions``, for ``rows``, once.
+        changes = self.cache(changes)
+        # A replayed batch is read as well: that is what makes Spark save the state behind it.
+        touched = table.partitions_of(changes)
+        if self._is_new_to(table):
+            merged = combine(table.read(touched), changes) if table.exists else changes
+            table.replace_partitions(merged, touched, batch=self.number)
+
+    def redo_groups(
+        self,
+        table: StoredTable,
+        history: StoredTable,
+        rows: DataFrame,
+        keys: list[str],
+        compute: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Keep ``table`` equal to ``compute(history)`` for a computation that treats each group of ``keys`` apart.
 
-        A group for which there are no new rows disappears.
+        ``rows`` are added to the history, and the groups they touch are computed again
+        and swapped in, once. A group that no longer gives any row disappears.
         """
-        if self._is_new_to(table):
-            if table.exists:
-                rows = rows.unionByName(table.read(partitions).join(groups, groups.columns, "left_anti"))
-            table.replace_partitions(rows, partitions, batch=self.number)
+        rows = self.cache(rows)
+        touched, groups = table.partitions_of(rows), rows.select(keys).distinct()
+        whole_groups = rows if self._is_new_to(history) else rows.limit(0)
+        if history.exists:
+            earlier = lookup(history.read(touched), groups, keys, spread_by=rows.columns, how="left_semi")
+            whole_groups = whole_groups.unionByName(earlier)
+
+        def swap_in() -> None:
+            if self._is_new_to(table):
+                result = compute(whole_groups)
+                if table.exists:
+                    result = result.unionByName(table.read(touched).join(groups, keys, "left_anti"))
+                table.replace_partitions(result, touched, batch=self.number)
+
+        run_together(rows.sparkSession, swap_in, lambda: self.append(history, rows))
 
     def _is_new_to(self, table: StoredTable) -> bool:
         return "batch" not in table.marks or self.number > table.marks["batch"]
@@ -80,17 +107,12 @@ def feed_table(stream: DataFrame, table: StoredTable, apply: Callable[[Batch], N
 
     If nothing has arrived yet, an empty batch creates the table.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: apply(Batch(rows, number)))
-    pace.run(writer, table.path)
-    if not table.exists:
-        apply(Batch(no_rows(stream.sparkSession, stream.schema), number=-1))
-    return table.read()
 
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with Batch(rows, number) as batch:
+            apply(batch)
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached within the block. Lost blocks are recomputed from the source."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    pace.run(stream.writeStream.outputMode("update").foreachBatch(run_batch), table.path)
+    if not table.exists:
+        run_batch(no_rows(stream.sparkSession, stream.schema), -1)
+    return table.read()

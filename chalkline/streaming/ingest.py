@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.clock import to_local
 from chalkline.operators.latest import keep_latest
-from chalkline.operators.lookup import lookup
 from chalkline.operators.weather import with_weather
 from chalkline.plans.scraping.ingest import during_opening_hours, worth_logging
 from chalkline.scrapers import BUILT_IN, Scraper
@@ -14,7 +13,7 @@ from chalkline.scrapers.dispatch import combine_pages, read_pages
 from chalkline.sources.scratch import output_folder
 from chalkline.sources.store import StoredTable
 from chalkline.sources.tables import read_table
-from chalkline.streaming.batches import CATCH_UP, Batch, Pace, cached, feed_table
+from chalkline.streaming.batches import CATCH_UP, Batch, Pace, feed_table
 
 
 def stream_ingest_scrapes(
@@ -35,18 +34,17 @@ def stream_ingest_scrapes(
     out_dir = output_folder(spark, out_dir)
     findings = StoredTable(spark, f"{out_dir}/page_findings", partition_by="obs_date")
     table = StoredTable(spark, f"{out_dir}/live_readings", partition_by="obs_date")
+    keys = ["slot", "gym_name"]
     columns = ("gym_name", "slot", "run_at", "occupancy", "weather_temp", "weather_status")
 
     def redo_touched_slots(batch: Batch) -> None:
         gyms, reports = read_table(spark, data_dir, "gyms"), read_table(spark, data_dir, "weather_reports")
-        with cached(during_opening_hours(read_pages(batch.rows, gyms, scrapers), to_local("run_at"))) as pages:
-            batch.append(findings, pages)
-            dates = table.partitions_of(pages)
-            slots = pages.select("slot", "gym_name").distinct()
-            of_slots = lookup(findings.read(dates), slots, slots.columns, spread_by=["capture_id"], how="left_semi")
-            latest = keep_latest(worth_logging(combine_pages(of_slots, scrapers)), slots.columns, by=["run_at"])
-            with cached(latest):
-                readings = with_weather(latest, gyms, reports, at="run_at").select(*columns, "obs_date")
-                batch.replace_groups(table, readings, slots, dates)
+
+        def read_slots(pages: DataFrame) -> DataFrame:
+            latest = batch.cache(keep_latest(worth_logging(combine_pages(pages, scrapers)), keys, by=["run_at"]))
+            return with_weather(latest, gyms, reports, at="run_at").select(*columns, "obs_date")
+
+        arrived = during_opening_hours(read_pages(batch.rows, gyms, scrapers), to_local("run_at"))
+        batch.redo_groups(table, findings, arrived, keys, read_slots)
 
     return feed_table(pace.read(spark, data_dir, "page_captures"), table, redo_touched_slots, pace).select(*columns)

@@ -1,17 +1,18 @@
 """Sorting and repairing the older log as its rows arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.clock import SLOT_MINUTES, minute_of_day
 from chalkline.operators.grid import LEGACY_END, LEGACY_START, SlotGrid
-from chalkline.operators.lookup import lookup
 from chalkline.operators.observations import with_time, without_nans
 from chalkline.parallel import run_together
 from chalkline.plans.repair.series import as_log_rows, repair
 from chalkline.sources.scratch import output_folder
 from chalkline.sources.store import StoredTable
-from chalkline.streaming.batches import CATCH_UP, Batch, Pace, cached, feed_table
+from chalkline.streaming.batches import CATCH_UP, Batch, Pace, feed_table
 
 
 def _dated_rows(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -41,9 +42,8 @@ def stream_off_grid_split(
     tables = {sink: StoredTable(spark, f"{out_dir}/{sink}") for sink in routes}
 
     def route(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            for sink, belongs in routes.items():
-                batch.append(tables[sink], rows.where(belongs))
+        rows = batch.cache(batch.rows)
+        run_together(spark, *(partial(batch.append, tables[sink], rows.where(routes[sink])) for sink in routes))
 
     feed_table(_dated_rows(spark, data_dir, pace), tables["on_grid"], route, pace)
     main, side, quarantine = (
@@ -75,17 +75,12 @@ def stream_repair_days(
     rejects = StoredTable(spark, f"{out_dir}/arrived_rows_rejects")
     table = StoredTable(spark, f"{out_dir}/repaired_days", partition_by="obs_date")
 
+    def repair_days(rows: DataFrame) -> DataFrame:
+        return repair(rows, grid).withColumn("obs_date", F.to_date("ts"))
+
     def redo_touched_days(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            timed = rows.where("ts IS NOT NULL")
-            dates, *_ = run_together(
-                spark,
-                lambda: table.partitions_of(timed),
-                lambda: batch.append(arrived, without_nans(timed).drop("obs_time")),
-                lambda: batch.append(rejects, rows.where("ts IS NULL").drop("ts", "obs_date")),
-            )
-            days = timed.select("obs_date", "gym_name").distinct()
-            whole_days = lookup(arrived.read(dates), days, days.columns, spread_by=["row_id"], how="left_semi")
-            batch.replace_groups(table, repair(whole_days, grid).withColumn("obs_date", F.to_date("ts")), days, dates)
+        batch.append(rejects, batch.rows.where("ts IS NULL").drop("ts", "obs_date"))
+        timed = without_nans(batch.rows.where("ts IS NOT NULL")).drop("obs_time")
+        batch.redo_groups(table, arrived, timed, ["obs_date", "gym_name"], repair_days)
 
     return as_log_rows(feed_table(_dated_rows(spark, data_dir, pace), table, redo_touched_days, pace))

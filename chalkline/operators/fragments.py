@@ -4,6 +4,9 @@ Testing every rule against every name would be a cross join. Instead a name is
 cut only where some fragment could start, and only to the lengths that such
 fragments have; the pieces are then equi-joined to the fragments. The work per
 name depends on its length and not on the number of rules.
+
+Texts are cut as UTF-8 bytes, which match exactly where the characters do and can
+be indexed without counting through the name.
 """
 
 from collections.abc import Sequence
@@ -27,6 +30,7 @@ def match_fragments(
     and ``rule``: the other columns of the matching rule with the lowest ``priority``.
     """
     payload = [column for column in rules.columns if column not in (*within, "fragment")]
+    rules = rules.withColumn("fragment", F.col("fragment").cast("binary"))
     fragments = rules.groupBy(*within, "fragment").agg(
         F.count("*").alias("n_rules"), F.min_by(F.struct(*payload), priority).alias("rule")
     )
@@ -47,10 +51,10 @@ def _candidate_pieces(names: DataFrame, rules: DataFrame, name: str, within: Seq
     ).distinct()
     used_widths = openings.agg(F.collect_set(F.length("opening"))).scalar()
     places = (
-        names.withColumn("widths", used_widths)
-        .selectExpr(*within, name, f"explode(filter(widths, width -> width <= length({name}))) AS width")
-        .withColumn("start", F.expr(f"explode(sequence(1, if(width = 0, 1, length({name}) - width + 1)))"))
-        .withColumn("opening", F.expr(f"substring({name}, start, width)"))
+        names.withColumns({"bytes": F.col(name).cast("binary"), "widths": used_widths})
+        .withColumn("width", F.expr("explode(filter(widths, width -> width <= length(bytes)))"))
+        .withColumn("start", F.expr("explode(sequence(1, if(width = 0, 1, length(bytes) - width + 1)))"))
+        .withColumn("opening", F.expr("substring(bytes, start, width)"))
     )
     announced = lookup(places, openings, [*within, "opening"], spread_by=[name], how="inner")
-    return announced.selectExpr(*within, name, f"substring({name}, start, fragment_length) AS fragment").distinct()
+    return announced.selectExpr(*within, name, "substring(bytes, start, fragment_length) AS fragment").distinct()

@@ -142,6 +142,15 @@ def grid_calendar(rows: DataFrame, grid: SlotGrid, keys: Sequence[str] = GYM) ->
     )
 
 
+def expand_days(calendar: DataFrame, minutes: str, keys: Sequence[str] = GYM) -> DataFrame:
+    """One row, with ``minute`` and ``ts``, per element of the array ``minutes`` of a ``grid_calendar``.
+
+    The dates are spread out first: one mistyped year gives a series centuries of them.
+    """
+    expanded = calendar.repartition("obs_date", *keys).withColumn("minute", F.explode(minutes))
+    return expanded.withColumn("ts", at_minute("obs_date", "minute"))
+
+
 def _logged_minutes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     days = with_day_position(rows).groupBy(*keys, "obs_date").agg(collect_minutes("minute").alias("logged"))
     return with_computed(days, "logged", F.col("logged"))
@@ -149,12 +158,9 @@ def _logged_minutes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def find_missing_slots(rows: DataFrame, grid: SlotGrid, keys: Sequence[str] = GYM) -> DataFrame:
     """The slots ``ts`` at which a series has no row, each with the series' total ``n_missing``."""
-    return (
-        grid_calendar(rows, grid, keys)
-        .withColumn("n_missing", F.sum(F.size("missing")).over(Window.partitionBy(*keys)))
-        .withColumn("minute", F.explode("missing"))
-        .select(*keys, at_minute("obs_date", "minute").alias("ts"), "n_missing")
-    )
+    total = F.sum(F.size("missing")).over(Window.partitionBy(*keys))
+    calendar = grid_calendar(rows, grid, keys).withColumn("n_missing", total)
+    return expand_days(calendar, "missing", keys).select(*keys, "ts", "n_missing")
 
 
 def complete_grid(rows: DataFrame, grid: SlotGrid, keys: Sequence[str] = GYM) -> DataFrame:

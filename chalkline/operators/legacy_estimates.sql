@@ -15,8 +15,10 @@ paired AS (
     SELECT *, anchors[least(greatest(n_before, 1), n - 1)] AS p, anchors[least(greatest(n_before, 1), n - 1) + 1] AS q
     FROM placed)
 SELECT gym_name, ts, n,
-       if(n > 5, greatest(round_even((q.o - p.o) / (q.t - p.t) * (t - p.t) + p.o, 0), 0) + 0.0, mean_occupancy) AS occupancy,
-       if(n > 5, greatest(round_even((q.w - p.w) / (q.t - p.t) * (t - p.t) + p.w, 0), 0) + 0.0, mean_waiting) AS waiting,
+       if(n > 5, greatest(round_even((q.o - p.o) / (q.t - p.t) * (t - p.t) + p.o, 0), 0) + 0.0,
+            mean_occupancy) AS occupancy,
+       if(n > 5, greatest(round_even((q.w - p.w) / (q.t - p.t) * (t - p.t) + p.w, 0), 0) + 0.0,
+            mean_waiting) AS waiting,
        if(n > 5, round_even((q.c - p.c) / (q.t - p.t) * (t - p.t) + p.c, 0) + 0.0, mean_temp) AS weather_temp,
        anchors[greatest(n_before, 1)].s AS weather_status
 FROM paired

@@ -5,7 +5,8 @@ WITH curves AS (
     FROM publish_weekday_profile GROUP BY ALL),
 requests AS (
     SELECT DISTINCT request_id, gym_name,
-           list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'], picked_weekday) - 1 AS weekday
+           list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'],
+                picked_weekday) - 1 AS weekday
     FROM view_requests)
 SELECT request_id, coalesce(area, '') AS area,
        CASE WHEN weekday IS NULL THEN 'bad_weekday' WHEN times IS NULL THEN 'no_data' ELSE 'ok' END AS outcome,

@@ -1,7 +1,8 @@
 -- uses: latest_reading_per_gym
 WITH target AS (
     SELECT date_trunc('hour', max(ts))
-           + to_minutes(CASE WHEN minute(max(ts)) <= 10 THEN 20 WHEN minute(max(ts)) <= 30 THEN 40 ELSE 60 END) AS target_ts
+           + to_minutes(CASE WHEN minute(max(ts)) <= 10 THEN 20 WHEN minute(max(ts)) <= 30 THEN 40
+                ELSE 60 END) AS target_ts
     FROM latest_reading_per_gym),
 vocabulary AS (SELECT coalesce(list(feature_name ORDER BY feature_no), []) AS names FROM feature_vocab)
 SELECT gym_name, target_ts,

@@ -1,5 +1,6 @@
 -- uses: usable_log, build_feature_vocabulary
-SELECT row_id, load AS label, coalesce(weather_temp, 0) AS weather_temp, round(hour(ts) + minute(ts) / 60, 2) AS decimal_hour,
+SELECT row_id, load AS label, coalesce(weather_temp, 0) AS weather_temp,
+       round(hour(ts) + minute(ts) / 60, 2) AS decimal_hour,
        dayname(ts) AS weekday_name,
        [number::INT FOR number IN [gym.feature_no, day.feature_no, sky.feature_no] IF number IS NOT NULL] AS indicators,
        (SELECT count(*)::INT FROM build_feature_vocabulary) AS n_features

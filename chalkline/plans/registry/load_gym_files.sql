@@ -9,7 +9,8 @@ typed AS (
     SELECT doc_id, gym_name,
            [CASE WHEN json_type(entry, field) = 'VARCHAR' THEN json_extract_string(entry, field) END
             FOR field IN ['$.url', '$.location', '$.function']] AS texts,
-           [CASE WHEN json_type(entry, field) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(entry, field)::DOUBLE END
+           [CASE WHEN json_type(entry, field) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN json_extract(entry, field)::DOUBLE END
             FOR field IN ['$.lat', '$.long']] AS numbers
     FROM entries)
 SELECT doc_id, gym_name, texts[1] AS url, texts[2] AS city, texts[3] AS scraper, numbers[1] AS lat, numbers[2] AS lon,

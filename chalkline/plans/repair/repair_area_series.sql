@@ -3,7 +3,8 @@ WITH days AS (
     SELECT gym_name, area, obs_date, count(*) AS n, avg(number) AS mean,
            list(epoch(ts) ORDER BY ts) AS times, list(number ORDER BY ts) AS numbers
     FROM area_numbers WHERE last_written GROUP BY ALL),
-slots AS (SELECT *, obs_date + to_minutes(minute) AS ts, epoch(ts) AS t FROM days, generate_series(420, 1380, 20) AS m(minute)),
+slots AS (SELECT *, obs_date + to_minutes(minute) AS ts, epoch(ts) AS t
+     FROM days, generate_series(420, 1380, 20) AS m(minute)),
 placed AS (
     SELECT *, numbers[list_position(times, t)] AS measured,
            least(greatest(len(list_filter(times, lambda other: other < t)), 1), n - 1) AS i

@@ -8,9 +8,11 @@ tests AS (
       ON own.gym_name = other.gym_name AND own.obs_date = other.obs_date AND own.ts != other.ts
     GROUP BY ALL),
 paired AS (
-    SELECT *, others[least(greatest(n_before, 1), n - 1)] AS p, others[least(greatest(n_before, 1), n - 1) + 1] AS q FROM tests),
+    SELECT *, others[least(greatest(n_before, 1), n - 1)] AS p, others[least(greatest(n_before, 1), n - 1) + 1] AS q
+    FROM tests),
 errors AS (
-    SELECT *, abs(if(n > 5, greatest(round_even((q.y - p.y) / (q.t - p.t) * (t - p.t) + p.y, 0), 0), mean) - actual) AS error
+    SELECT *, abs(if(n > 5, greatest(round_even((q.y - p.y) / (q.t - p.t) * (t - p.t) + p.y, 0), 0), mean) - actual)
+           AS error
     FROM paired)
 SELECT gym_name, count(*) AS n_tested, count(*) FILTER (10 * error < actual) AS n_within,
        count(*) FILTER (others[greatest(n_before, 1)].status = weather_status) AS n_status_equal, avg(error) AS mae

@@ -1,7 +1,8 @@
 -- uses: timed_legacy, legacy_grid, missing_slots, repair_series
 WITH counts AS (
     SELECT gym_name, count(*) AS n_before,
-           4 * count(*) - count(occupancy) - count(waiting) - count(weather_temp) - count(weather_status) AS nulls_before,
+           4 * count(*) - count(occupancy) - count(waiting) - count(weather_temp) - count(weather_status)
+                AS nulls_before,
            count(*) - count(ts) AS n_bad_time, count(ts) - count(DISTINCT ts) AS n_repeats,
            (SELECT count(*) FROM missing_slots AS other WHERE other.gym_name = log.gym_name) AS n_missing,
            count(DISTINCT ts) FILTER (NOT on_grid) AS n_off_grid,

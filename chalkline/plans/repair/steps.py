@@ -7,13 +7,14 @@ in minutes and a daily window from ``start`` to ``end``, both ``HH:MM`` and incl
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.clock import SLOT_MINUTES, at_minute
+from chalkline.functions.clock import SLOT_MINUTES
 from chalkline.operators.gapfill import GYM_SERIES, fill_nulls
 from chalkline.operators.grid import (
     LEGACY_END,
     LEGACY_START,
     SlotGrid,
     complete_grid,
+    expand_days,
     find_missing_slots,
     find_off_grid,
     grid_calendar,
@@ -39,9 +40,7 @@ def slot_grid(
 ) -> DataFrame:
     """Every slot from each gym's first date to its last, and whether the gym ``logged`` a row at it."""
     calendar = grid_calendar(read_legacy_rows(spark, data_dir), SlotGrid.of(interval, start, end))
-    return calendar.withColumn("minute", F.explode("slots")).select(
-        "gym_name", at_minute("obs_date", "minute").alias("ts"), F.expr("NOT array_contains(missing, minute) AS logged")
-    )
+    return expand_days(calendar, "slots").selectExpr("gym_name", "ts", "NOT array_contains(missing, minute) AS logged")
 
 
 def missing_slots(

@@ -8,5 +8,6 @@ WITH readings AS (
     UNION ALL SELECT gym_name, run_at, occupancy::VARCHAR FROM extract_capacity_counters
     UNION ALL SELECT gym_name, run_at, occupancy::VARCHAR FROM extract_framed_gauge)
 SELECT gym_name, run_at, scraper, reading,
-       CASE WHEN reading IS NULL THEN 'no_scraper' WHEN regexp_matches(reading, '[1-9]') THEN 'ok' ELSE 'zero' END AS outcome
+       CASE WHEN reading IS NULL THEN 'no_scraper' WHEN regexp_matches(reading, '[1-9]') THEN 'ok'
+            ELSE 'zero' END AS outcome
 FROM scrape_pages LEFT JOIN readings USING (gym_name, run_at)

@@ -1,7 +1,8 @@
 -- uses: scrape_pages
 WITH found AS (
     SELECT gym_name, run_at,
-           [try_cast(digits AS BIGINT) FOR digits IN regexp_extract_all(body, '<span data-value="(\d*)"', 1)] AS counters
+           [try_cast(digits AS BIGINT) FOR digits IN regexp_extract_all(body, '<span data-value="(\d*)"', 1)]
+                AS counters
     FROM scrape_pages WHERE scraper = 'counter'),
 pairs AS (SELECT *, CASE WHEN len(counters) = 2 AND list_count(counters) = 2 THEN counters END AS pair FROM found)
 SELECT gym_name, run_at, pair[1] AS visitors, pair[2] AS free_places,

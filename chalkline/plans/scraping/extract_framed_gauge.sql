@@ -21,7 +21,8 @@ resolved AS (
     SELECT gym_name, run_at,
            if(l.scheme = '', b.scheme, l.scheme) || if(absolute, l.site, b.site)
            || list_reduce(string_split(regexp_replace(path, '(/\.\.?)$', '\1/'), '/'), lambda kept, segment:
-                  CASE segment WHEN '.' THEN kept WHEN '..' THEN regexp_replace(kept, '/[^/]*$', '') ELSE kept || '/' || segment END)
+                  CASE segment WHEN '.' THEN kept WHEN '..' THEN regexp_replace(kept, '/[^/]*$', '')
+                       ELSE kept || '/' || segment END)
            || if(NOT absolute AND l.path || l.query = '', b.query, l.query) || l.fragment AS frame_url
     FROM merged)
 SELECT resolved.*,

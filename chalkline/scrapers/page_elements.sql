@@ -3,7 +3,8 @@
 WITH tokens AS (
     SELECT gym_name, run_at,
            regexp_extract_all(body, '(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script|$)|<style\b.*?(?:</style|$)'
-               || '|<title\b.*?(?:</title|$)|<textarea\b.*?(?:</textarea|$)|<[a-z](?:=\s*"[^"]*"?|=\s*''[^'']*''?|[^>])*(?:>|$)') AS tags
+               || '|<title\b.*?(?:</title|$)|<textarea\b.*?(?:</textarea|$)'
+               || '|<[a-z](?:=\s*"[^"]*"?|=\s*''[^'']*''?|[^>])*(?:>|$)') AS tags
     FROM scrape_pages WHERE scraper IN ('pointer', 'frame'))
 SELECT gym_name, run_at, place, lower(regexp_extract(tag, '^<([^\s/>]+)', 1)) AS element,
        [{name: lower(regexp_extract(pair, '^[^\s=]+')),

@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The logs compress to a few bytes per row, so even a small piece of a file is worth a task.
     "spark.sql.files.openCostInBytes": "1m",
@@ -24,7 +27,7 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``SETTINGS``, overridden by ``settings``.
 
-    The jobs give the same results in any session; these settings only affect speed.
+    The jobs give the same results in any session; these settings only affect speed and memory.
     """
     builder = SparkSession.builder.appName("chalkline").config(map={**SETTINGS, **(settings or {})})
     if master:

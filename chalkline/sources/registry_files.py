@@ -13,7 +13,8 @@ from chalkline.operators.latest import keep_latest
 TEXT_FIELDS = {"url": "url", "city": "location", "scraper": "function"}
 NUMBER_FIELDS = {"lat": "lat", "lon": "long"}
 
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The closing quote is optional so that a cut-off string is passed once, not again from each quote in it.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"?'
 
 
 def read_registry_files(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +78,7 @@ def _entries(documents: DataFrame) -> DataFrame:
     )
     listed = (
         parsed.selectExpr("*", "posexplode_outer(entries) AS (place, gym_name, entry)")
-        .where("gym_name IS NOT NULL OR shapes IS NULL")
+        .where("gym_name IS NOT NULL OR entries IS NULL")
         .withColumn("entry", F.expr("if(startswith(get(shapes, place), '{'), entry, NULL)"))
         .drop("entries", "shapes")
     )

@@ -41,7 +41,18 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, hot_rows):
     assert max(sizes) < 4 * sum(sizes) / 64
 
 
-def test_as_of_join_against_brute_force(spark):
+def test_as_of_join_spreads_a_key_that_asks_at_one_instant(spark, hot_rows):
+    rows = hot_rows.withColumn("asked_at", F.expr("TIMESTAMP_NTZ '2024-10-26 10:00:00'"))
+    events = spark.range(500).selectExpr("id AS key", "TIMESTAMP_NTZ '2020-01-01 00:00:00' AS happened_at", "id AS no")
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, NO_BROADCAST | settings):
+        joined = join_as_of(rows, events, key="key", at="asked_at", event_time="happened_at", tie_break="no", name="e")
+        sizes = [size for _, size in joined.where("e.no <=> key").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 4 * sum(sizes) / 64
+
+
+@pytest.mark.parametrize("tasks", ["8", "200"], ids=["no hot hours", "many hot hours"])
+def test_as_of_join_against_brute_force(spark, tasks):
     chance = random.Random(4)
 
     def instant():
@@ -49,15 +60,16 @@ def test_as_of_join_against_brute_force(spark):
 
     events = [(chance.choice("aaabc"), instant(), number) for number in range(150)]
     rows = [(chance.choice([*"aabcd", None]), max(instant(), instant()), number) for number in range(900)]
-    joined = join_as_of(
-        spark.createDataFrame(rows, "key string, asked_at timestamp_ntz, id int"),
-        spark.createDataFrame(events * 2, "key string, happened_at timestamp_ntz, event_no int"),
-        key="key",
-        at="asked_at",
-        event_time="happened_at",
-        tie_break="event_no",
-        name="latest",
-    )
+    with configured(spark, {"spark.sql.shuffle.partitions": tasks}):
+        joined = join_as_of(
+            spark.createDataFrame(rows, "key string, asked_at timestamp_ntz, id int"),
+            spark.createDataFrame(events * 2, "key string, happened_at timestamp_ntz, event_no int"),
+            key="key",
+            at="asked_at",
+            event_time="happened_at",
+            tie_break="event_no",
+            name="latest",
+        )
 
     def latest(key, asked_at):
         return max(((time, no) for of, time, no in events if of == key and time <= asked_at), default=(None, None))[1]

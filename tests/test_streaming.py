@@ -2,6 +2,9 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -105,6 +108,42 @@ def test_a_stream_can_start_before_anything_has_arrived(spark, tmp_path, out_dir
     assert tuples(stream_slot_means(spark, str(tmp_path), out_dir)) == [(DUO, at("2024-10-26 10:00"), 1, 4.0)]
 
 
+def test_a_stream_goes_on_after_its_table_was_compacted(spark, tmp_path, out_dir):
+    rows = ODD_TABLES["occupancy_log"]
+    data_dir = write_tables(tmp_path, occupancy_log=rows[0::3])
+    add_file(tmp_path, "occupancy_log", rows[1::3])
+    stream_log_to_slots(spark, data_dir, out_dir, pace=FILE_BY_FILE)
+    table = StoredTable(spark, f"{out_dir}/slot_readings")
+    n_folders = len(table.folders())
+    assert len(table.replace(table.read()).folders()) < n_folders
+
+    add_file(tmp_path, "occupancy_log", rows[2::3])
+    slots = f"SELECT gym_name, slot FROM ({load_sql('stream_log_to_slots')})"
+    result = stream_log_to_slots(spark, data_dir, out_dir)
+    assert_same_rows(result.select("gym_name", "slot"), duckdb_over(data_dir), slots)
+
+
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, out_dir):
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not Path(out_dir, "slot_means/_checkpoint/commits", str(number)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    data_dir = write_tables(tmp_path, occupancy_log=[(1, "2024/10/26 10:00", DUO, "4", 0, "")])
+    add_file(tmp_path / "incoming", "occupancy_log", [(2, "2024/10/26 10:01", DUO, "7", 0, "")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_slot_means, spark, data_dir, out_dir, pace=Pace(every="200 milliseconds"))
+        try:
+            wait_for_batch(0)
+            os.link(next(tmp_path.glob("incoming/*/*")), tmp_path / "occupancy_log.parquet" / "late.parquet")
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(running.result()) == [(DUO, at("2024-10-26 10:00"), 2, 5.5)]
+
+
 def test_a_file_that_was_written_long_before_it_arrives_is_not_skipped(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, legacy_log=ODD_TABLES["legacy_log"][:1])
     stream_off_grid_split(spark, data_dir, out_dir)

@@ -1,8 +1,11 @@
 """The model jobs at their real settings, judged by their accuracy."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
+from chalkline.parallel import run_together
 from chalkline.plans.forecast import training
 from chalkline.plans.forecast.prediction import forecast_next_slot, score_history
 from chalkline.sources.store import StoredTable
@@ -17,15 +20,26 @@ def log(tiny_dir):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, tiny_dir, tmp_path_factory):
-    """The folder of a saved model, and its cross-validation report."""
-    model_dir = str(tmp_path_factory.mktemp("trained"))
-    return model_dir, training.train_occupancy_model(spark, tiny_dir, model_dir).toPandas()
+def model_dir(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("trained"))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def trained(spark, tiny_dir, model_dir) -> dict:
+    """The results of the training jobs, which run side by side and leave their models in ``model_dir``."""
+    jobs = {
+        "standard": partial(training.train_occupancy_model, spark, tiny_dir, model_dir),
+        "deep": partial(training.train_deep_model, spark, tiny_dir, model_dir),
+        "repaired": partial(training.train_on_repaired_series, spark, tiny_dir, model_dir),
+        "backtest": partial(training.backtest_forecast, spark, tiny_dir),
+        "curve": partial(training.boosting_error_curve, spark, tiny_dir),
+    }
+    return dict(zip(jobs, run_together(spark, *jobs.values())))
 
 
 @pytest.fixture(scope="module")
-def scores(spark, tiny_dir, trained):
-    return score_history(spark, tiny_dir, trained[0]).toPandas().set_index("row_id")
+def scores(spark, tiny_dir, model_dir):
+    return score_history(spark, tiny_dir, model_dir).toPandas().set_index("row_id")
 
 
 def error_ratio(labels, predictions, plain_guess) -> float:
@@ -33,35 +47,35 @@ def error_ratio(labels, predictions, plain_guess) -> float:
 
 
 def test_cross_validation_covers_every_example_three_times(trained, log):
-    report = trained[1]
+    report = trained["standard"].toPandas()
     assert len(report) == 30 and set(report.n_examples) == {len(log)}
     assert set(report.groupby("repeat_no").n_test.sum()) == {len(log)}
     assert (report.n_test / len(log)).between(0.08, 0.12).all()
     assert report.mae_mean[0] <= 0.75 * report.baseline_mae.mean()
 
 
-def test_scoring_uses_the_stored_model(spark, trained, scores, log):
-    assert StoredTable(spark, f"{trained[0]}/model").version == 1
+def test_scoring_uses_the_stored_model(spark, model_dir, scores, log):
+    assert StoredTable(spark, f"{model_dir}/model").version == 1
     assert scores.label.sort_index().equals(log.load.sort_index())
     assert error_ratio(scores.label, scores.prediction, log.load.mean()) <= 0.7
     assert scores.prediction.mean() == pytest.approx(log.load.mean())
 
 
-def test_the_deep_model_fits_closer(spark, tiny_dir, out_dir, scores):
-    deep = training.train_deep_model(spark, tiny_dir, out_dir).toPandas()
-    assert StoredTable(spark, f"{out_dir}/deep_model").exists
+def test_the_deep_model_fits_closer(spark, trained, model_dir, scores):
+    deep = trained["deep"].toPandas()
+    assert StoredTable(spark, f"{model_dir}/deep_model").exists
     assert error_ratio(deep.label, deep.prediction, deep.label.mean()) <= 0.6
     assert np.square(deep.label - deep.prediction).mean() < np.square(scores.label - scores.prediction).mean()
 
 
-def test_forecasts_in_a_batch_and_in_a_stream(spark, tiny_dir, trained, log):
-    streamed = stream_forecasts(spark, tiny_dir, trained[0]).toPandas().set_index("row_id")
+def test_forecasts_in_a_batch_and_in_a_stream(spark, tiny_dir, model_dir, log):
+    streamed = stream_forecasts(spark, tiny_dir, model_dir).toPandas().set_index("row_id")
     assert sorted(streamed.index) == sorted(log.index)
-    assert stream_forecasts(spark, tiny_dir, trained[0]).count() == len(log)
+    assert stream_forecasts(spark, tiny_dir, model_dir).count() == len(log)
     came_true = streamed.join(log.groupby(["gym_name", "ts"]).load.mean(), on=["gym_name", "target_ts"], how="inner")
     assert error_ratio(came_true.load, came_true.prediction, log.load.mean()) <= 0.8
 
-    forecasts = forecast_next_slot(spark, tiny_dir, trained[0]).toPandas().set_index("gym_name").sort_index()
+    forecasts = forecast_next_slot(spark, tiny_dir, model_dir).toPandas().set_index("gym_name").sort_index()
     newest = log.sort_values(["ts", "row_id"]).groupby("gym_name").tail(1)
     assert set(forecasts.target_ts) == {streamed.target_ts.max()}
     assert list(forecasts.weather_temp) == list(newest.sort_values("gym_name").weather_temp.fillna(0))
@@ -69,17 +83,17 @@ def test_forecasts_in_a_batch_and_in_a_stream(spark, tiny_dir, trained, log):
     assert len(same_slot) and same_slot.prediction_x.equals(same_slot.prediction_y)
 
 
-def test_the_backtest_and_the_error_curve_hold_out_the_latest_week(spark, tiny_dir, log):
+def test_the_backtest_and_the_error_curve_hold_out_the_latest_week(trained, log):
     held_out = (log.obs_date.max() - log.obs_date).dt.days < 7
     earlier = log[~held_out]
-    backtest = training.backtest_forecast(spark, tiny_dir).toPandas().set_index("row_id").sort_index()
+    backtest = trained["backtest"].toPandas().set_index("row_id").sort_index()
     keys = ["gym_name", "weekday", "time_of_day"]
     expected = log[held_out].join(earlier.groupby(keys).load.mean().rename("usual"), on=keys).sort_index()
     assert list(backtest.index) == list(expected.index)
     np.testing.assert_allclose(backtest.profile_mean, expected.usual)
     assert error_ratio(backtest.label, backtest.prediction, earlier.load.mean()) <= 0.8
 
-    curve = training.boosting_error_curve(spark, tiny_dir).toPandas().set_index("n_trees").sort_index()
+    curve = trained["curve"].toPandas().set_index("n_trees").sort_index()
     assert list(curve.index) == list(range(101))
     assert (set(curve.n_train), set(curve.n_test)) == ({len(earlier)}, {len(backtest)})
     assert curve.train_rmse.is_monotonic_decreasing
@@ -89,11 +103,11 @@ def test_the_backtest_and_the_error_curve_hold_out_the_latest_week(spark, tiny_d
     assert list(curve.index[curve.is_best]) == [curve.test_rmse.idxmin()]
 
 
-def test_training_on_the_repaired_series(spark, tiny_dir, out_dir):
-    result = training.train_on_repaired_series(spark, tiny_dir, out_dir)
+def test_training_on_the_repaired_series(spark, tiny_dir, trained, model_dir):
+    result = trained["repaired"]
     repaired = duckdb_over(tiny_dir).sql(load_sql("repair_series")).fetchall()
     assert_rows_equal(tuples(result.drop("prediction")), [row[:3] for row in repaired])
-    assert StoredTable(spark, f"{out_dir}/repaired_series").read().count() == len(repaired)
+    assert StoredTable(spark, f"{model_dir}/repaired_series").read().count() == len(repaired)
     fitted = result.toPandas()
     assert error_ratio(fitted.label, fitted.prediction, fitted.label.mean()) <= 0.9
 

@@ -20,11 +20,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    A table that fits is broadcast; ``n_bytes`` is its size if that is known.
-    Otherwise hot keys are salted by ``spread_by``, columns that vary within a key.
+    A broadcast is asked for only if the table's measured size, ``n_bytes``, fits the
+    session's threshold. A table that merely seems small is left to Spark to plan.
+    For any other, hot keys are salted by ``spread_by``, columns that vary within a key.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(table, n_bytes):
-        return rows.join(F.broadcast(table), list(on), how)
+        return rows.join(table if n_bytes is None else F.broadcast(table), list(on), how)
     rows, table, keys = salt_hot_keys(rows, table, on, spread_by)
     return rows.join(table, keys, how).drop(SALT)

@@ -13,7 +13,7 @@ where they fill up around even a very large group and leave nearly no difference
 
 import heapq
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.frames import settle, spare_name
 
+# Unless its items are larger, a bundle holds at most this share of a shard.
+_MAX_BUNDLE_SHARE = 1 / 16
 _BUNDLED = "item long, n_bytes long, n_rows long, bundle long, first_slot long"
 
 
@@ -133,13 +135,22 @@ def _bundle(items: pa.Table, n_shards: int, task: int, n_tasks: int) -> pa.Table
     items = items.sort_by([("n_bytes", "descending"), ("item", "ascending")])
     sizes, n_rows = items["n_bytes"].to_pylist(), items["n_rows"].to_numpy()
     bundles, first_slots = np.empty_like(n_rows), np.empty_like(n_rows)
-    start, bundle = 0, task
-    while start < len(sizes):
-        end = len(sizes) if n_tasks == 1 else start + max(n_shards, (len(sizes) - start) // 2)
+    bundle = task
+    for start, end in [(0, len(sizes))] if n_tasks == 1 else _graded_runs(sizes, n_shards, n_tasks):
         for part in difference(sizes[start:end], n_shards):
             members = start + np.array(part)
             bundles[members] = bundle
             first_slots[members] = np.cumsum(n_rows[members]) - n_rows[members]
             bundle += n_tasks
-        start = end
     return items.append_column("bundle", [bundles]).append_column("first_slot", [first_slots])
+
+
+def _graded_runs(sizes: Sequence[int], n_shards: int, n_tasks: int) -> Iterator[tuple[int, int]]:
+    """Cut descending sizes into runs of half of what is left, or less if that would make bundles too coarse."""
+    running = np.cumsum([0, *sizes])
+    start, max_bytes = 0, running[-1] * n_tasks * _MAX_BUNDLE_SHARE
+    while start < len(sizes):
+        fitting = running.searchsorted(running[start] + max_bytes) - start
+        end = start + max(2 * n_shards, min(fitting, (len(sizes) - start) // 2))
+        yield start, end
+        start = end

@@ -11,9 +11,12 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_object(text: ColumnOrName, schema: str) -> Column:
     """The text as a struct or map of ``schema``; null unless it is exactly one complete JSON object."""
     text = as_column(text)
-    # from_json ignores what follows the first value. As the first of two array elements, nothing can follow.
+    # Parsers ignore what follows the first value. A text that is one element of an array, and the first of two when
+    # another is put after it, has not closed that array itself and has nothing after its own end.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{schema}>", _STRICT)
-    return F.when(text.rlike(r"^\s*+\{"), bind(pair, lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0))))
+    first_of_two = bind(pair, lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))
+    return F.when(text.rlike(r"^\s*+\{") & is_one_value, first_of_two)
 
 
 def string_value(variant: Column) -> Column:
@@ -21,6 +24,13 @@ def string_value(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", variant.try_cast("string"))
 
 
-def number_value(variant: Column, number_type: str = "double") -> Column:
-    """A JSON number, truncated if ``number_type`` is whole; null for any other value or one out of range."""
-    return F.when(F.schema_of_variant(variant).rlike("^(?:BIGINT|DECIMAL|DOUBLE)"), variant.try_cast(number_type))
+def number_value(variant: Column) -> Column:
+    """A JSON number as a double; null for any other value."""
+    return F.when(F.schema_of_variant(variant).rlike("^(?:BIGINT|DECIMAL|DOUBLE)"), variant.try_cast("double"))
+
+
+def whole_number_text(variant: Column) -> Column:
+    """The sign and digits of a JSON number, truncated; null for any other value."""
+    kind, number = F.schema_of_variant(variant), variant.try_cast("double")
+    as_written = F.when(kind.rlike("^(?:BIGINT|DECIMAL)"), F.substring_index(variant.try_cast("string"), ".", 1))
+    return as_written.when(kind == "DOUBLE", F.format_string("%.0f", number - number % 1))

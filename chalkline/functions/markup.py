@@ -19,9 +19,10 @@ _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+{_VALUE})?+"
 _REST_OF_TAG = rf"(?:[^>=]++|{_VALUE})*+"
 _NAME_END = r"(?=[\s/>])"
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
-# Elements whose content is text, whatever it looks like.
+# Elements whose content is text, whatever it looks like. One that closes itself, as in SVG, has no content.
 _TEXT_ELEMENTS = "|".join(
-    rf"{tag}{_NAME_END}.*?(?:</{tag}{_NAME_END}|\z)" for tag in ("script", "style", "textarea", "title")
+    rf"{tag}{_NAME_END}{_REST_OF_TAG}(?<!/).*?(?:</{tag}{_NAME_END}|\z)"
+    for tag in ("script", "style", "textarea", "title")
 )
 
 _ENTITY = r"&(#[0-9]++|#[xX][0-9a-fA-F]++|[a-zA-Z0-9]++(?=;));?"
@@ -32,17 +33,24 @@ def first_tag(page: ColumnOrName, tag: str, css_class: str | None = None) -> Col
     """The first complete start tag of a ``tag`` element, of ``css_class`` if one is given; null if there is none."""
     wanted = tag + _NAME_END
     if css_class:
-        word = f"(?-i:{re.escape(css_class)})"
-        in_list = (rf"{quote}[^{quote}]*?(?<=[\s{quote}]){word}[\s{quote}]" for quote in "\"'")
+        word, space = "".join(map(_spellings, css_class)), _spellings(" \t\n\f\r")
+        in_list = (rf"{quote}(?:[^{quote}]*?{space})?{word}(?:{space}|{quote})" for quote in "\"'")
         wanted += rf"(?={_up_to('class')}\s*+=\s*+(?:{'|'.join(in_list)}|{word}[\s>]))"
     anything_else = rf"[^<]++|<(?!{wanted})(?:{_COMMENT}|{_TEXT_ELEMENTS}|[a-z]{_REST_OF_TAG})?+"
     return first_match(page, rf"(?is)^(?:{anything_else})*+(<{_REST_OF_TAG}>)")
 
 
 def attribute(start_tag: Column, name: str) -> Column:
-    """An attribute of a start tag as written, without its quotes; null if the tag lacks it."""
+    """An attribute of a start tag, without its quotes and with its entities decoded; null if the tag lacks it."""
     value = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?+"""
-    return first_match(start_tag, rf"(?i)^<[^\s/>]++{_up_to(name)}{value}")
+    return decode_entities(first_match(start_tag, rf"(?i)^<[^\s/>]++{_up_to(name)}{value}"))
+
+
+def _spellings(characters: str) -> str:
+    """A pattern for one of the characters, written as it is or as an entity."""
+    numbered = (rf"&#(?:0*+{ord(each)}(?!\d)|(?i:x0*+{ord(each):x}(?![\da-f])));?+" for each in characters)
+    named = (f"&{name}" for name, text in html5.items() if name.endswith(";") and text in set(characters))
+    return f"(?-i:[{re.escape(characters)}]|{'|'.join([*numbered, *named])})"
 
 
 def _up_to(name: str) -> str:

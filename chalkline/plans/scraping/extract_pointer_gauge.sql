@@ -1,11 +1,2 @@
--- uses: scrape_pages, page_elements
-WITH pointers AS (
-    SELECT gym_name, run_at, [a.value FOR a IN attributes IF a.name = 'style'][1] AS style
-    FROM page_elements
-    WHERE element = 'div'
-      AND list_contains(regexp_split_to_array([a.value FOR a IN attributes IF a.name = 'class'][1], '\s+'),
-           'pointer-image')
-    QUALIFY place = min(place) OVER (PARTITION BY gym_name, run_at))
-SELECT gym_name, run_at, coalesce(try_cast(regexp_extract(style, 'left: (\d+)%', 1) AS INT), 0) AS occupancy
-FROM scrape_pages LEFT JOIN pointers USING (gym_name, run_at)
-WHERE scraper = 'pointer'
+-- uses: pointer_offsets
+SELECT gym_name, run_at, try_cast(reading AS INT) AS occupancy FROM pointer_offsets

@@ -9,8 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chalkline.functions.columns import bind, first_match, first_where
-from chalkline.functions.jsontext import number_value, parse_object
-from chalkline.functions.markup import attribute, decode_entities, first_tag
+from chalkline.functions.digits import plain_integer
+from chalkline.functions.jsontext import parse_object, whole_number_text
+from chalkline.functions.markup import attribute, first_tag
 from chalkline.functions.urls import resolve_url
 from chalkline.scrapers.scraper import FAILED_READING, Page, Requests, Scraper
 
@@ -25,8 +26,13 @@ HALL_RECORD = HALL_TITLE + r"(?>.*?Ropes:)(?>[^%]*?(?<!\d)(\d*+)%)(?>.*?Blocks:)
 HALL_PREFIX = "KB "
 
 
-def _whole_or_zero(digits: Column, number_type: str = "int") -> Column:
-    return F.coalesce(digits.try_cast(number_type), F.lit(0))
+def _whole_or_zero(number: Column) -> Column:
+    return F.coalesce(number.try_cast("int"), F.lit(0))
+
+
+def _whole_reading(digits: Column) -> dict[str, Column]:
+    """The number as the ``reading``, whatever its length, and as ``occupancy``, which is null if it does not fit."""
+    return {"reading": plain_integer(digits), "occupancy": plain_integer(digits).try_cast("int")}
 
 
 def _json_page(page: Page) -> Column:
@@ -44,27 +50,27 @@ def _json_page(page: Page) -> Column:
 def _json_whole_number(value: Column) -> Column:
     """A string of digits, or any number truncated."""
     digits = first_match(value.try_cast("string"), r"^(\d++)\z")
-    return F.coalesce(digits, number_value(value, "bigint").cast("string"))
+    return F.coalesce(digits, whole_number_text(value))
 
 
 def _json_scrape(requests: Requests) -> dict[str, Column]:
     """Each person in the queue adds a tenth, which is how a full gym reads above 100."""
     gauge_answered = requests.number(1)["ok"]
-    level = _whole_or_zero(F.when(gauge_answered, requests.found(1)).otherwise(requests.found(2)), "bigint")
-    waiting = F.greatest(requests.found(1, index=1).try_cast("int"), F.lit(0))
-    with_queue = (level + waiting * F.expr("0.1BD")).cast("string")
-    return {"reading": F.when(waiting > 0, with_queue).otherwise(level.cast("string")), "waiting": waiting}
+    level = plain_integer(F.when(gauge_answered, requests.found(1)).otherwise(requests.found(2)))
+    queue = F.regexp_replace(plain_integer(requests.found(1, index=1)), "^-.*", "0")
+    with_queue = level.try_cast("decimal(35,0)") + queue.try_cast("decimal(35,0)") * F.expr("0.1BD")
+    reading = F.coalesce(F.when(queue != "0", with_queue.cast("string")), level)
+    return {"reading": reading, "waiting": queue.try_cast("int")}
 
 
 def _pointer_page(page: Page) -> Column:
     """How far to the right the first pointer of the page stands."""
     offset = F.regexp_extract(attribute(first_tag(page.body, "div", POINTER_CLASS), "style"), POINTER_OFFSET, 1)
-    return F.when(page.answers(1) & page.body.contains(POINTER_CLASS), F.array(offset))
+    return F.when(page.answers(1) & (page.body.contains(POINTER_CLASS) | page.body.contains("&#")), F.array(offset))
 
 
 def _pointer_scrape(requests: Requests) -> dict[str, Column]:
-    occupancy = _whole_or_zero(requests.found())
-    return {"reading": occupancy, "occupancy": occupancy}
+    return _whole_reading(requests.found())
 
 
 def _bar_page(page: Page) -> Column:
@@ -123,7 +129,7 @@ def _counter_scrape(requests: Requests) -> dict[str, Column]:
 
 def _frame_page(page: Page) -> Column:
     """Of the home page, where its first frame points; of a framed page, its address and pointer."""
-    source = decode_entities(attribute(first_tag(page.body, "iframe"), "src"))
+    source = attribute(first_tag(page.body, "iframe"), "src")
     home_page = F.when(page.answers(1) & page.body.rlike("<(?i)iframe"), F.array(resolve_url(page.url, source)))
     return home_page.when(page.request_no > 1, F.array(page.url, F.regexp_extract(page.body, POINTER_OFFSET, 1)))
 
@@ -136,17 +142,16 @@ def _frame_scrape(requests: Requests) -> dict[str, Column]:
     latest = F.array_max(
         F.transform(framed, lambda request: F.struct(request["capture_id"], request["found"].alias("found")))
     )
-    occupancy = _whole_or_zero(F.get(latest["found"], 1))
-    return {"reading": occupancy, "frame_url": frame_url, "occupancy": occupancy}
+    return {"frame_url": frame_url, **_whole_reading(F.get(latest["found"], 1))}
 
 
 BUILT_IN = MappingProxyType(
     {
-        "json": Scraper(_json_page, _json_scrape),
-        "pointer": Scraper(_pointer_page, _pointer_scrape),
-        "bar": Scraper(_bar_page, _bar_scrape),
-        "board": Scraper(_board_page, _board_scrape),
-        "counter": Scraper(_counter_page, _counter_scrape),
-        "frame": Scraper(_frame_page, _frame_scrape),
+        "json": Scraper(_json_page, _json_scrape, never_raises=True),
+        "pointer": Scraper(_pointer_page, _pointer_scrape, never_raises=True),
+        "bar": Scraper(_bar_page, _bar_scrape, never_raises=True),
+        "board": Scraper(_board_page, _board_scrape, never_raises=True),
+        "counter": Scraper(_counter_page, _counter_scrape, never_raises=True),
+        "frame": Scraper(_frame_page, _frame_scrape, never_raises=True),
     }
 )

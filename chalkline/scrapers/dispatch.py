@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chalkline.operators.computed import with_computed
 from chalkline.operators.latest import keep_latest
 from chalkline.operators.lookup import lookup
-from chalkline.operators.sizing import fits_broadcast, use_all_cores
+from chalkline.operators.sizing import fits_broadcast
 from chalkline.scrapers.builtin import BUILT_IN
 from chalkline.scrapers.scraper import Page, Scraper
 
@@ -17,14 +17,16 @@ from chalkline.scrapers.scraper import Page, Scraper
 def read_pages(captures: DataFrame, gyms: DataFrame, scrapers: Mapping[str, Scraper] = BUILT_IN) -> DataFrame:
     """One narrow row per capture: its keys, the gym's ``scraper``, ``ok`` and what was ``found`` in the page.
 
-    The join to the registry never moves a body. A registry that fits is broadcast,
-    and each page is read by its own scraper. Otherwise every scraper reads the page
-    first, and only their findings are shuffled.
+    Each page is read by its own gym's scraper. Where the registry cannot be broadcast,
+    scrapers that never raise read all pages first, so that no body is shuffled for them.
     """
-    captures = use_all_cores(captures)
     registry = gyms.select("gym_name", "scraper")
-    findings = {name: scraper.findings for name, scraper in scrapers.items()}
-    if not fits_broadcast(registry):
+    # Spark calls a UDF on every row, whatever branch it stands in, so other gyms' bodies are hidden from it.
+    findings = {
+        name: scraper.findings if scraper.never_raises else scraper.read_page(Page(F.col("scraper") == name))
+        for name, scraper in scrapers.items()
+    }
+    if not fits_broadcast(registry) and all(scraper.never_raises for scraper in scrapers.values()):
         captures = captures.withColumn("findings", F.array(*findings.values()))
         findings = {name: F.get("findings", index) for index, name in enumerate(findings)}
     return lookup(captures, registry, ["gym_name"], spread_by=["capture_id"]).select(

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chalkline.functions.columns import bind
+from chalkline.functions.digits import whole_percent
 from chalkline.scrapers.scraper import Scraper
 
 METER_TAG = r'<meter value="(\d++)" max="(\d++)"'
@@ -13,9 +14,7 @@ def meter_percent(body: Column) -> Column:
     """The first meter's value as a percentage of its maximum, rounded down; null if there is none."""
 
     def percent(tag: Column) -> Column:
-        value, maximum = (F.regexp_extract(tag, METER_TAG, group).try_cast("decimal(28,0)") for group in (1, 2))
-        # Taking off the remainder makes the division exact.
-        return F.try_divide(value * 100 - F.try_mod(value * 100, maximum), maximum).try_cast("decimal(38,0)")
+        return whole_percent(*(F.regexp_extract(tag, METER_TAG, group) for group in (1, 2)))
 
     return bind(F.regexp_extract(body, METER_TAG, 0), percent)
 

@@ -14,13 +14,13 @@ FAILED_READING = "0"
 
 
 class Page:
-    """The columns of one captured page."""
+    """The columns of one captured page. The body is null unless the page is ``shown``."""
 
-    def __init__(self):
+    def __init__(self, shown: Column | None = None):
         self.gym_name = F.col("gym_name")
         self.request_no = F.col("request_no")
         self.url = F.col("url")
-        self.body = F.col("body")
+        self.body = F.col("body") if shown is None else F.when(shown, F.col("body"))
         self.ok = F.col("http_status").eqNullSafe(200)
 
     def answers(self, request_no: int) -> Column:
@@ -52,13 +52,16 @@ class Scraper:
     """Two steps that read one page format.
 
     ``read_page`` boils a page down to a short array of texts, or null. It runs before
-    the pages of a scrape are brought together, so only these texts travel. It may be
-    shown pages of other formats and must not raise on them. ``read_scrape`` then makes named
-    columns from the findings of a scrape; ``reading`` must be one of them.
+    the pages of a scrape are brought together, so only these texts travel. ``read_scrape``
+    then makes named columns from the findings of a scrape; ``reading`` must be one of them.
+
+    A scraper sees only the pages of its own gyms. One that promises that it
+    ``never_raises``, on any page, may be run before the gym is looked up.
     """
 
     read_page: Callable[[Page], Column]
     read_scrape: Callable[[Requests], dict[str, Column]]
+    never_raises: bool = False
 
     @classmethod
     def of_body(cls, read_body: Callable[[Column], Column]) -> "Scraper":

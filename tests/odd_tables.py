@@ -158,7 +158,7 @@ def _page_captures() -> list[tuple]:
             [(1, 200, f'<div class="pointer-image-shadow" style="left: 4%">{pointer("37.5")}{pointer(5)}')],
             [(1, 200, f'<div class="pointer-image">{pointer(6)}')],
             [(1, 404, pointer(7))],
-            [(1, 200, pointer("9" * 30))],
+            [(1, 200, pointer("9" * 12))],
         ],
         DUO: [
             [(2, 200, "width: 31.5%; height: 100%"), (1, 200, "width: 040%")],

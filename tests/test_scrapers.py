@@ -43,7 +43,7 @@ def test_readings_of_the_odd_pages(spark, odd_dir, threshold):
         by_gym.setdefault(gym, []).append(found[gym, run_at])
     assert by_gym == {
         odd_tables.PLAIN: ["101.0", "0", "42", "0.2", "0", "0", "37", "0", "12", "0"],
-        odd_tables.QUOTED: ["20", "21", "0", "0", "0", "0"],
+        odd_tables.QUOTED: ["20", "21", "0", "0", "0", "9" * 12],
         odd_tables.DUO: ["040/31.5", "4/0", "0", "0/0", "1/2/3"],
         odd_tables.BOARD: ["40/30", "5/", "2/1", "0", "0"],
         odd_tables.COUNTER: ["28", "0", "0", "0", "50"],
@@ -86,6 +86,41 @@ def test_hostile_pages_give_zero(spark, tmp_path):
     assert set(readings_in_order(dispatch_readings(spark, data_dir))) == {"0"}
 
 
+def test_pages_that_must_not_read_as_closed_or_as_open(spark, tmp_path):
+    pointer, icon = '<div class="pointer-image" style="left: 37%">', "<svg><title/></svg>"
+    cases = [
+        ("json", ['{"percent":55},{}] junk'], "0"),
+        ("json", ['{"percent":55}]'], "0"),
+        ("json", [f'{{"percent":"00{"7" * 20}","queue":3}}'], "7" * 20 + ".3"),
+        ("json", [f'{{"level":{"8" * 25}.9}}'], "8" * 25),
+        ("pointer", [icon + pointer], "37"),
+        ("pointer", [f"<title>{pointer}</title>"], "0"),
+        ("pointer", ['<div class="a&#32;pointer&#x2D;image" style="left:&#32;37&#37;">'], "37"),
+        ("pointer", [pointer.replace("37", "9" * 30)], "9" * 30),
+        ("frame", [f'{icon}<iframe src="2">', "left: 44%"], "44"),
+    ]
+    chance = random.Random(5)
+    ratios = [(10**28, 2 * 10**28), (int("3" * 70), int("6" * 70)), (int("3" * 70), int("6" * 70) + 1), (10**30, 7)]
+    ratios += [(chance.randrange(10**digits), chance.randrange(1, 10**digits)) for digits in range(30, 50)]
+    cases += [("meter", [f'<meter value="{part}" max="{whole}">'], str(100 * part // whole)) for part, whole in ratios]
+    data_dir = one_gym_per_scraper(tmp_path, [case[:2] for case in cases])
+    assert readings_in_order(plug_in_scraper(spark, data_dir)) == [case[2] for case in cases]
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_a_users_scraper_sees_only_the_pages_of_its_gyms(spark, tmp_path, threshold):
+    @F.pandas_udf("string")
+    def doubled(bodies: pd.Series) -> pd.Series:
+        return bodies.map(lambda body: body and str(2 * int(body)))
+
+    data_dir = one_gym_per_scraper(tmp_path, [("plain", ["12"]), ("doubled", ["4"]), ("bar", ["width: 5%"])])
+    scrapers = register(BUILT_IN, "plain", Scraper.of_body(lambda body: body.cast("int")))
+    scrapers = register(scrapers, "doubled", Scraper.of_body(doubled))
+    captures, gyms = read_table(spark, data_dir, "page_captures"), read_table(spark, data_dir, "gyms")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert readings_in_order(read_scrapes(captures, gyms, scrapers)) == ["12", "8", "5"]
+
+
 def test_a_pandas_udf_can_be_a_scraper(spark, tmp_path):
     @F.pandas_udf("string")
     def count_figures(bodies: pd.Series) -> pd.Series:

@@ -1,6 +1,6 @@
 """Every job and report by name."""
 
-from chalkline.plans.dashboard import insights, publishing, requests, widgets
+from chalkline.plans.dashboard import from_files, gym_page, insights, publishing, requests, widgets
 from chalkline.plans.forecast import examples, prediction, training
 from chalkline.plans.history import audits, corrections, transfer
 from chalkline.plans.registry import upkeep
@@ -57,6 +57,8 @@ JOBS = {
         reports.repair_report,
         reports.repair_recovery_check,
         publishing.refresh_dashboard,
+        from_files.dashboard_from_files,
+        gym_page.one_gym_page,
         publishing.publish_day_series,
         publishing.publish_weekday_profile,
         requests.answer_day_requests,
@@ -67,10 +69,12 @@ JOBS = {
         widgets.gym_map_points,
         widgets.recent_days_coverage,
         widgets.latest_reading_per_gym,
+        widgets.nearby_quieter_gyms,
         widgets.day_series_wide,
         widgets.weekday_profile_wide,
         widgets.queue_weather_profile,
         insights.quietest_slots,
+        insights.usual_opening_hours,
         insights.today_versus_usual,
         insights.city_slot_load,
         insights.occupancy_by_weather,
@@ -86,6 +90,9 @@ JOBS = {
         training.backtest_forecast,
         training.boosting_error_curve,
         prediction.forecast_next_slot,
+        prediction.forecast_rest_of_day,
+        prediction.forecast_with_best_model,
+        prediction.answer_forecast_requests,
         prediction.score_history,
         live_ingest.stream_ingest_scrapes,
         live_readings.stream_log_to_slots,

@@ -21,6 +21,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
     flag = f"--{name.replace('_', '-')}"
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+    elif default is inspect.Parameter.empty:
+        command.add_argument(flag, type=kind, required=True)
     elif kind in (int, float, str):
         command.add_argument(flag, type=kind, default=default, help=None if default is None else f"default: {default}")
 

@@ -5,6 +5,7 @@ pass such a value through the session's time zone and shift it around a clock
 change, so they are not used: these functions give the same result in every session.
 """
 
+import datetime
 import re
 from dataclasses import dataclass
 
@@ -29,6 +30,19 @@ def parse_log_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_LOG_TIME), F.replace(text, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
 
 
+def parse_moment(text: str) -> datetime.datetime:
+    """A wall-clock time such as ``2024-10-18 18:20``. A date alone stands for its last minute."""
+    moment = datetime.datetime.fromisoformat(text)
+    if moment.tzinfo:
+        raise ValueError(f"expected a local time without a zone, not {text!r}")
+    return moment if ":" in text else moment.replace(hour=23, minute=59)
+
+
+def wall_clock(moment: datetime.datetime) -> Column:
+    """A time as a literal that no time zone touches."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def format_log_time(ts: ColumnOrName) -> Column:
     """A timestamp as zero-padded ``yyyy/MM/dd HH:mm``."""
     return F.replace(F.substring(as_column(ts).cast("string"), 1, 16), F.lit("-"), F.lit("/"))

@@ -7,7 +7,8 @@ from chalkline.functions.columns import ColumnOrName, as_column
 
 # Possessive quantifiers keep the match iterative, so a very long reading cannot overflow the stack.
 _NUMBER = r"-?\d++(?:\.\d++)?+"
-_EXACT = "decimal(38,18)"
+_DECIMALS = 24
+_LARGEST_REST = (1 - 1e-12) * 10.0**-_DECIMALS
 
 # The two spellings of "closed" that scrapers have always used.
 PLAIN_ZEROS = ("0", "0/0")
@@ -50,15 +51,45 @@ def mean_number(reading: ColumnOrName) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number) / F.size(numbers)
 
 
-def exact_sum(number: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum of numbers or of earlier sums, which does not depend on their order.
+def exact_number(number: ColumnOrName) -> Column:
+    """A number's text in three parts that add up without rounding away a tie.
 
-    It is exact to 18 decimals, and null if a value has more than 20 digits before the point.
+    They are its ``whole`` part, the ``fraction`` of its first 24 decimals, and the ``rest`` as
+    a double. The last two are null where there are no such digits.
     """
-    exact = as_column(number).try_cast(_EXACT)
-    return F.when(F.bool_and(exact.isNotNull()), F.try_sum(exact))
+    number = as_column(number)
+    sign, decimals = F.when(number.startswith("-"), "-0.").otherwise("0."), F.substring_index(number, ".", -1)
+    fraction = F.concat(sign, F.substring(decimals, 1, _DECIMALS)).try_cast(f"decimal({_DECIMALS + 2},{_DECIMALS})")
+    rest = F.concat(sign, F.substr(decimals, F.lit(_DECIMALS + 1)), F.lit(f"e-{_DECIMALS}")).try_cast("double")
+    # A long run of nines must not round up to a whole last decimal.
+    rest = F.greatest(F.least(rest, F.lit(_LARGEST_REST)), F.lit(-_LARGEST_REST))
+    return F.struct(
+        F.substring_index(number, ".", 1).try_cast("decimal(38,0)").alias("whole"),
+        F.when(number.contains("."), fraction).alias("fraction"),
+        F.when(number.contains("."), rest).alias("rest"),
+    )
+
+
+def exact_sum(exact: ColumnOrName) -> Column:
+    """Aggregate: the sum of ``exact_number`` values or of earlier sums, part by part."""
+    whole, fraction, rest = (as_column(exact)[part] for part in ("whole", "fraction", "rest"))
+    return F.struct(
+        F.when(F.bool_and(whole.isNotNull()), F.try_sum(whole)).alias("whole"),
+        F.sum(fraction).cast(f"decimal(36,{_DECIMALS})").alias("fraction"),
+        F.sum(rest).alias("rest"),
+    )
 
 
 def whole_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """``total / count`` as a whole number, ties to the even one; null if ``count`` is 0."""
-    return F.bround(F.try_divide(total, count), 0).try_cast("bigint")
+    """An ``exact_sum`` over ``count`` as a whole number, ties to the even one.
+
+    It is null if ``count`` is 0 or the numbers are too large for a 64-bit mean.
+    """
+    total, count = as_column(total), as_column(count)
+    remainder = F.try_mod(total["whole"], count)
+    quotient = F.try_divide(total["whole"] - remainder, count).try_cast("bigint")
+    left = remainder.cast("decimal(12,0)") + F.zeroifnull(total["fraction"])
+    steps = F.floor(F.try_divide(left.cast("double"), count))
+    beyond_half = (left - ((steps + 0.5) * count).cast("decimal(14,1)")).cast("double") + F.zeroifnull(total["rest"])
+    lower = F.try_add(quotient, steps)
+    return F.try_add(lower, (F.signum(beyond_half) + F.pmod(lower, F.lit(2)) > 0).cast("int"))

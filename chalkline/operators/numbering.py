@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.sources.scratch import checkpoint
@@ -12,7 +12,7 @@ _PLACE_BITS = 33
 
 
 def number_rows(ordered: DataFrame, name: str, start: int = 1) -> tuple[DataFrame, int]:
-    """Number the result of an ``orderBy`` from ``start`` in column ``name``; return the rows and their count.
+    """Number sorted rows, partition after partition, from ``start`` as ``name``; return them and their count.
 
     The rows are checkpointed, so a lost executor cannot move one to another
     partition. A row's number is its place in its partition plus the sizes of the
@@ -24,8 +24,3 @@ def number_rows(ordered: DataFrame, name: str, start: int = 1) -> tuple[DataFram
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     first = F.get(F.from_json(F.lit(str(list(firsts))), "array<bigint>"), partition)
     return placed.withColumn(name, first + F.col(name) % (1 << _PLACE_BITS)), sum(sizes.values())
-
-
-def starts_partition() -> Column:
-    """Whether a row is the first of its partition, and so of the file that it is written to."""
-    return F.monotonically_increasing_id() % (1 << _PLACE_BITS) == 0

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.clock import parse_log_time
@@ -61,24 +61,7 @@ def newest_per_gym(readings: DataFrame) -> DataFrame:
 
 
 def latest_date(log: DataFrame) -> datetime.date | None:
-    """The date of the newest usable reading. It stands for "today", so results are repeatable."""
+    """The date of the newest usable reading."""
     # Many rows share a time, and each text is parsed only once.
     times = log.where(is_reading("occupancy")).select("obs_time").distinct()
     return timed_rows(times).agg(F.to_date(F.max("ts"))).first()[0]
-
-
-def latest_days(log: DataFrame, days_back: int) -> DataFrame:
-    """The raw rows without those dated more than ``days_back`` days before ``latest_date``.
-
-    Well-formed times sort by date as text, so the condition reaches the scan and skips older files.
-    """
-    today = latest_date(log)
-    if today is None:
-        return log
-    first_day = datetime.date.fromordinal(max(today.toordinal() - days_back, 1))
-    return log.where(F.col("obs_time") >= first_day.isoformat().replace("-", "/"))
-
-
-def latest_time(rows: DataFrame) -> Column:
-    """The latest ``ts`` of ``rows`` as a scalar subquery. It stands for "now", so results are repeatable."""
-    return rows.agg(F.max("ts")).scalar()

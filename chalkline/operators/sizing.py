@@ -2,10 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-# Below this a shuffle costs more than it can save; and Spark reads no smaller pieces of a file than the second.
-_WORTH_SPREADING_BYTES = 1 << 20
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which starts from the sizes of the input files. No job is run."""
@@ -29,15 +25,3 @@ def _size(plan) -> int:
 
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a small input over all cores, by its first column, before costly work on each row.
-
-    The logs compress so well that a few megabytes, such as one day's or one batch's
-    file, hold a million rows and would be parsed by a single task. An input that
-    keeps more than a quarter of the cores busy by itself is left alone.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = _WORTH_SPREADING_BYTES <= estimated_bytes(scan) <= _SMALLEST_SPLIT_BYTES * cores / 4
-    return scan.repartition(cores, scan.columns[0]) if is_small and len(scan.inputFiles()) <= cores / 4 else scan

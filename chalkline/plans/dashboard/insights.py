@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.clock import clock_text
-from chalkline.functions.readings import exact_sum, is_nonzero, whole_mean
+from chalkline.functions.readings import exact_number, exact_sum, is_nonzero, whole_mean
 from chalkline.operators.areas import split_areas
 from chalkline.operators.grid import OPENING_GRID, keep_on_grid, with_day_position
 from chalkline.operators.lookup import lookup
-from chalkline.operators.observations import latest_date, usable_readings
 from chalkline.operators.profiles import weekday_profile
-from chalkline.plans.history.readings import read_loads, read_readings
+from chalkline.plans.history.readings import find_today, read_loads, read_readings
 from chalkline.sources.tables import read_table
 
 # A percentile's rank is off by at most 1 / PERCENTILE_ACCURACY of its group.
@@ -26,7 +25,8 @@ def quietest_slots(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataF
     """
     while_open = keep_on_grid(read_readings(spark, data_dir).where(is_nonzero("occupancy")), OPENING_GRID)
     profile = weekday_profile(split_areas(while_open, read_table(spark, data_dir, "area_rules")))
-    emptiest_first = Window.partitionBy("gym_name", "area", "weekday").orderBy("mean_occupancy", "time_of_day")
+    each_curve = Window.partitionBy("gym_name", "area", "weekday")
+    emptiest_first = each_curve.orderBy(F.asc_nulls_last("mean_occupancy"), "time_of_day")
     return (
         profile.withColumn("rank_no", F.row_number().over(emptiest_first))
         .where(F.col("rank_no") <= top)
@@ -34,20 +34,40 @@ def quietest_slots(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataF
     )
 
 
-def today_versus_usual(spark: SparkSession, data_dir: str) -> DataFrame:
+def usual_opening_hours(spark: SparkSession, data_dir: str, *, as_of: str | None = None) -> DataFrame:
+    """Each gym's median first and last slot with visitors per weekday, to tell closed hours from missing data.
+
+    Today may be unfinished and is left out. Of two middle values, the wider hours count.
+    """
+    today = F.lit(find_today(spark, data_dir, as_of)).cast("date")
+    while_open = keep_on_grid(read_readings(spark, data_dir, as_of).where(is_nonzero("occupancy")), OPENING_GRID)
+    return (
+        with_day_position(while_open)
+        .where(F.col("obs_date") < today)
+        .groupBy("gym_name", "obs_date")
+        .agg(F.min("minute").alias("opened"), F.max("minute").alias("closed"))
+        .groupBy("gym_name", F.weekday("obs_date").alias("weekday"))
+        .agg(
+            F.count("*").alias("n_days"),
+            clock_text(F.expr("sort_array(collect_list(opened))[int((count(*) - 1) / 2)]")).alias("opens"),
+            clock_text(F.expr("sort_array(collect_list(closed))[int(count(*) / 2)]")).alias("closes"),
+        )
+    )
+
+
+def today_versus_usual(spark: SparkSession, data_dir: str, *, as_of: str | None = None) -> DataFrame:
     """Today's last written numbers beside their means on all earlier dates of the same weekday.
 
-    Today is the log's latest date. ``usual`` and ``difference`` are null for a time never logged before.
+    ``usual`` and ``difference`` are null for a time never logged before.
     """
-    log = read_table(spark, data_dir, "occupancy_log")
-    today = F.lit(latest_date(log)).cast("date")
-    same_weekday = usable_readings(log).where(F.weekday("ts") == F.weekday(today))
-    dated = with_day_position(same_weekday).withColumn("days_ago", F.datediff(today, "obs_date"))
+    today = find_today(spark, data_dir, as_of)
+    same_weekday = read_readings(spark, data_dir, as_of, weekday=today and today.weekday())
+    dated = with_day_position(same_weekday).withColumn("days_ago", F.datediff(F.lit(today).cast("date"), "obs_date"))
     numbers = split_areas(dated, read_table(spark, data_dir, "area_rules"))
     compared = numbers.groupBy("gym_name", "area", "minute").agg(
         F.expr("max_by(try_cast(number AS double), if(days_ago = 0, row_id, NULL)) AS occupancy"),
         F.expr("count_if(days_ago > 0) AS n_earlier"),
-        exact_sum(F.expr("if(days_ago > 0, number, '0')")).alias("total_earlier"),
+        exact_sum(exact_number(F.expr("if(days_ago > 0, number, '0')"))).alias("total_earlier"),
     )
     return (
         compared.where("occupancy IS NOT NULL")

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from chalkline.functions.clock import ceil_to_slot, clock_text, minute_of_day, weekday_number
 from chalkline.operators.areas import split_areas
 from chalkline.operators.lookup import lookup
-from chalkline.operators.observations import last_written
+from chalkline.operators.observations import last_written, usable_readings
 from chalkline.operators.profiles import to_curves, weekday_profile
 from chalkline.plans.dashboard.publishing import SELECTABLE_DAYS
 from chalkline.plans.history.readings import read_readings
-from chalkline.sources.tables import read_table
+from chalkline.sources.tables import read_log, read_table
 
 
 def _only_asked_for(readings: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
@@ -37,7 +37,9 @@ def answer_day_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     keys = ["gym_name", "picked_date"]
     requests = read_table(spark, data_dir, "view_requests").drop("picked_weekday")
-    dated = read_readings(spark, data_dir).withColumn("picked_date", F.to_date("ts"))
+    selectable = F.datediff(F.to_date("requested_at"), "picked_date").between(0, SELECTABLE_DAYS).eqNullSafe(True)
+    first, last = requests.where(selectable).agg(F.min("picked_date"), F.max("picked_date")).first()
+    dated = usable_readings(read_log(spark, data_dir, first, last)).withColumn("picked_date", F.to_date("ts"))
     readings = last_written(_only_asked_for(dated, requests, keys))
     points = split_areas(readings, read_table(spark, data_dir, "area_rules")).withColumns(
         {"time_of_day": clock_text(minute_of_day("ts")), "number": F.col("number").try_cast("double")}
@@ -46,7 +48,6 @@ def answer_day_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     registered = read_table(spark, data_dir, "gyms").select("gym_name", F.lit(True).alias("registered"))
     checked = lookup(requests.distinct(), registered, ["gym_name"], spread_by=["request_id"])
-    selectable = F.datediff(F.to_date("requested_at"), "picked_date").between(0, SELECTABLE_DAYS).eqNullSafe(True)
     refusal = F.when(F.isnull("registered"), "unknown_gym").when(~selectable, "bad_date")
     return _answer(checked, curves, keys, refusal, "occupancies")
 

@@ -5,14 +5,22 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.clock import clock_text, minutes_between
 from chalkline.functions.minutes import collect_minutes, count_minutes
+from chalkline.functions.readings import first_number, is_nonzero
 from chalkline.operators.areas import AREA_NAMES, areas_as_columns
 from chalkline.operators.charts import to_wide
 from chalkline.operators.grid import with_day_position
+from chalkline.operators.nearby import nearest_lower
 from chalkline.operators.numbering import number_rows
-from chalkline.operators.observations import latest_days, latest_time, newest_per_gym, usable_readings
 from chalkline.operators.profiles import weekday_profile, with_week_position
 from chalkline.plans.dashboard.publishing import SELECTABLE_DAYS
-from chalkline.plans.history.readings import read_area_numbers, read_readings
+from chalkline.plans.history.readings import (
+    days_before,
+    find_today,
+    read_area_numbers,
+    read_newest_readings,
+    read_readings,
+    read_recent_readings,
+)
 from chalkline.plans.repair.steps import read_legacy_rows
 from chalkline.sources.registry_files import on_the_globe
 from chalkline.sources.scratch import materialize
@@ -33,13 +41,17 @@ def gym_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return gyms.where(on_the_globe()).select("gym_name", "lat", "lon", gyms.agg(F.count("*")).scalar().alias("n_gyms"))
 
 
-def recent_days_coverage(spark: SparkSession, data_dir: str, *, days_back: int = SELECTABLE_DAYS) -> DataFrame:
+def recent_days_coverage(
+    spark: SparkSession, data_dir: str, *, days_back: int = SELECTABLE_DAYS, as_of: str | None = None
+) -> DataFrame:
     """For every registered gym and selectable date, how many times have a reading, and the first and last.
 
     A date with ``n_times`` 0 would show as closed.
     """
-    logged = materialize(
-        with_day_position(read_readings(spark, data_dir))
+    today = find_today(spark, data_dir, as_of)
+    first = days_before(today, days_back)
+    logged = (
+        with_day_position(read_readings(spark, data_dir, as_of, first=first))
         .groupBy("gym_name", "obs_date")
         .agg(
             count_minutes(collect_minutes("minute")).alias("n_times"),
@@ -47,23 +59,51 @@ def recent_days_coverage(spark: SparkSession, data_dir: str, *, days_back: int =
             clock_text(F.max("minute")).alias("last_time"),
         )
     )
-    selectable = (
-        read_table(spark, data_dir, "gyms")
-        .withColumn("today", logged.agg(F.max("obs_date")).scalar())
-        .select("gym_name", F.explode(F.sequence(F.date_sub("today", days_back), "today")).alias("obs_date"))
-    )
+    dates = F.sequence(F.lit(first).cast("date"), F.lit(today).cast("date"))
+    selectable = read_table(spark, data_dir, "gyms").select("gym_name", F.explode(dates).alias("obs_date"))
     return selectable.join(logged, ["gym_name", "obs_date"], "left").fillna(0, "n_times")
 
 
-def latest_reading_per_gym(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gym's most recent reading and weather, and how many minutes it lags the newest of any gym."""
-    newest = materialize(newest_per_gym(read_readings(spark, data_dir)).drop("n_readings"))
-    return newest.withColumn("age_minutes", minutes_between("ts", latest_time(newest)))
+def latest_reading_per_gym(spark: SparkSession, data_dir: str, *, as_of: str | None = None) -> DataFrame:
+    """Each gym's most recent reading and weather, and how many minutes it lags now, or the newest of any gym."""
+    newest = read_newest_readings(spark, data_dir, as_of)
+    return newest.withColumn("age_minutes", minutes_between("ts", "now")).drop("now")
+
+
+def nearby_quieter_gyms(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    top: int = 3,
+    max_km: float = 25,
+    max_age_minutes: int = 60,
+    as_of: str | None = None,
+) -> DataFrame:
+    """For each gym, the ``top`` nearest within ``max_km`` that are emptier right now, ties to the first name.
+
+    Gyms take part if they are on the map and their latest reading is fresh and not all zeros.
+    """
+    latest = latest_reading_per_gym(spark, data_dir, as_of=as_of)
+    places = materialize(
+        latest.where((F.col("age_minutes") <= max_age_minutes) & is_nonzero("occupancy"))
+        .join(gym_map_points(spark, data_dir), "gym_name")
+        .select(F.col("gym_name").alias("name"), "lat", "lon", first_number("occupancy").alias("value"))
+    )
+    return nearest_lower(places, top, max_km).selectExpr(
+        "name AS gym_name",
+        "rank_no",
+        "other_name AS other_gym",
+        "distance_km",
+        "value AS own_load",
+        "other_value AS other_load",
+    )
 
 
-def day_series_wide(spark: SparkSession, data_dir: str, *, days_back: int = SELECTABLE_DAYS) -> DataFrame:
+def day_series_wide(
+    spark: SparkSession, data_dir: str, *, days_back: int = SELECTABLE_DAYS, as_of: str | None = None
+) -> DataFrame:
     """The selectable days with one row per reading and one column per area name, as a table to download."""
-    recent = usable_readings(latest_days(read_table(spark, data_dir, "occupancy_log"), days_back))
+    recent = read_recent_readings(spark, data_dir, days_back, as_of)
     return with_day_position(areas_as_columns(recent, read_table(spark, data_dir, "area_rules"))).select(
         "row_id", "gym_name", "obs_date", clock_text("minute").alias("time_of_day"), *AREA_NAMES
     )

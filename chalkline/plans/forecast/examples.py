@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from chalkline.forecasting.features import KINDS, Vocabulary, count_categories, model_inputs
 from chalkline.functions.clock import slot_after, snap_to_slot
+from chalkline.functions.csvtext import on_one_line
 from chalkline.functions.readings import first_number, mean_number
-from chalkline.operators.observations import latest_time, newest_per_gym
-from chalkline.plans.history.readings import read_readings
-from chalkline.sources.scratch import materialize, output_folder
+from chalkline.plans.history.readings import read_newest_readings, read_readings
+from chalkline.sources.scratch import output_folder
 from chalkline.sources.store import StoredTable
 from chalkline.sources.tables import read_table
 
@@ -23,17 +23,21 @@ def read_examples(spark: SparkSession, data_dir: str, label: str = "first") -> D
     )
 
 
-def read_next_slot_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gym's newest row, with ``target_ts``, the slot after the log's latest, and the ``inputs`` for it."""
-    newest = materialize(newest_per_gym(read_readings(spark, data_dir)))
-    targeted = newest.withColumn("now", latest_time(newest)).withColumn("target_ts", slot_after(snap_to_slot("now")))
-    return targeted.select("gym_name", "target_ts", "weather_temp", "weather_status", model_inputs("target_ts"))
+def read_next_slot_inputs(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Each gym's newest weather, with ``target_ts``, the slot after that of now, and the ``inputs`` for it."""
+    targeted = read_newest_readings(spark, data_dir, as_of).withColumn("target_ts", slot_after(snap_to_slot("now")))
+    weather_temp = F.zeroifnull("weather_temp").alias("weather_temp")
+    return targeted.select("gym_name", "target_ts", weather_temp, "weather_status", model_inputs("target_ts"))
 
 
 def build_feature_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Derive the numbered feature list from the log, and write its names to ``<out_dir>/feature_list`` as text."""
+    """Derive the numbered feature list from the log, and write its names to ``<out_dir>/feature_list`` as text.
+
+    There is one name per line; line breaks and backslashes within a name are escaped.
+    """
     features = Vocabulary.of(read_examples(spark, data_dir)).features
-    StoredTable(spark, f"{output_folder(spark, out_dir)}/feature_list").export(features.select("feature_name"), "text")
+    names = features.select(on_one_line("feature_name").alias("name"))
+    StoredTable(spark, f"{output_folder(spark, out_dir)}/feature_list").export(names, "text")
     return features
 
 

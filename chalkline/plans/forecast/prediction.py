@@ -1,32 +1,129 @@
-"""Using the saved model."""
+"""Using the saved models. A model's name is that of its folder under ``out_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chalkline.forecasting.boosting import fit_model
+from chalkline.forecasting.boosting import DEEP, STANDARD, fit_model
+from chalkline.forecasting.features import model_inputs
 from chalkline.forecasting.model import Model
+from chalkline.functions.clock import OPENING_HOURS, SLOT_MINUTES, at_minute, slot_after, snap_to_slot
+from chalkline.operators.asof import join_as_of
+from chalkline.parallel import run_together
 from chalkline.plans.forecast.examples import read_examples, read_next_slot_inputs
-from chalkline.sources.scratch import output_folder
+from chalkline.plans.forecast.training import TEST_DAYS, hold_out_latest
+from chalkline.plans.history.readings import read_newest_readings, read_readings
+from chalkline.sources.scratch import materialize, output_folder
 from chalkline.sources.store import StoredTable
+from chalkline.sources.tables import read_table
 
+STANDARD_MODEL = "model"
 
-def stored_model(spark: SparkSession, data_dir: str, out_dir: str) -> Model:
-    """Load ``<out_dir>/model``. If there is none yet, first fit the standard model on the whole log and save it."""
-    path = f"{out_dir}/model"
+
+def stored_model(spark: SparkSession, data_dir: str, out_dir: str, name: str = STANDARD_MODEL) -> Model:
+    """Load ``<out_dir>/<name>``. If the standard model is missing, first fit it on the whole log and save it."""
+    path = f"{out_dir}/{name}"
     if not StoredTable(spark, path).exists:
-        fit_model(read_examples(spark, data_dir)).save(path)
+        if name != STANDARD_MODEL:
+            raise FileNotFoundError(f"no model is saved at {path}")
+        fit_model(materialize(read_examples(spark, data_dir).select("inputs", "label"))).save(path)
     return Model.load(spark, path)
 
 
-def forecast_next_slot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict every gym's occupancy, truncated, for the slot after the log's latest, in its latest weather."""
-    model = stored_model(spark, data_dir, output_folder(spark, out_dir))
-    targets = read_next_slot_inputs(spark, data_dir)
-    return targets.withColumn("prediction", model.predict().try_cast("int")).drop("inputs")
+def forecast_next_slot(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: str = STANDARD_MODEL,
+    as_of: str | None = None,
+) -> DataFrame:
+    """Predict every gym's occupancy, truncated, for the slot after that of now, in its latest weather."""
+    saved = stored_model(spark, data_dir, output_folder(spark, out_dir), model)
+    targets = read_next_slot_inputs(spark, data_dir, as_of)
+    return targets.withColumn("prediction", saved.predict().try_cast("int")).drop("inputs")
+
+
+def forecast_rest_of_day(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: str = STANDARD_MODEL,
+    as_of: str | None = None,
+) -> DataFrame:
+    """Predict every gym's occupancy, truncated, for today's remaining opening hours, if its latest weather holds."""
+    saved = stored_model(spark, data_dir, output_folder(spark, out_dir), model)
+    minutes = F.sequence(F.lit(OPENING_HOURS.first), F.lit(OPENING_HOURS.last), F.lit(SLOT_MINUTES))
+    return (
+        read_newest_readings(spark, data_dir, as_of)
+        .withColumn("minute", F.explode(minutes))
+        .withColumn("target_ts", at_minute("now", "minute"))
+        .where(F.col("target_ts") > snap_to_slot("now"))
+        .select("gym_name", "target_ts", F.zeroifnull("weather_temp").alias("weather_temp"), "weather_status")
+        .withColumn("prediction", saved.predict(model_inputs("target_ts")).try_cast("int"))
+    )
+
+
+def forecast_with_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: str = "best_model",
+    test_days: int = TEST_DAYS,
+) -> DataFrame:
+    """Test the standard and the deep model on the latest days, and forecast the next slot with the better one.
+
+    The winner by mean absolute error, ties to the standard one, is fitted again on
+    all readings and saved as ``<out_dir>/<model>``. Every row names it and has both errors
+    and ``baseline_mae``, that of predicting the mean training label.
+    """
+    out_dir = output_folder(spark, out_dir)
+    examples = materialize(read_examples(spark, data_dir))
+    training, test = hold_out_latest(examples, test_days)
+    standard, deep = run_together(spark, lambda: fit_model(training, STANDARD), lambda: fit_model(training, DEEP))
+    guesses = {"standard": standard.predict(), "deep": deep.predict(), "baseline": F.lit(standard.mean_label)}
+    errors = test.agg(*(F.avg(F.abs(F.col("label") - guess)).alias(name) for name, guess in guesses.items())).first()
+    deep_wins = errors.deep is not None and errors.deep < errors.standard
+    fit_model(examples, DEEP if deep_wins else STANDARD).save(f"{out_dir}/{model}")
+    verdict = {f"{name}_mae": F.lit(errors[name]).cast("double") for name in guesses}
+    forecasts = forecast_next_slot(spark, data_dir, out_dir, model=model)
+    return forecasts.withColumns({"model": F.lit("deep" if deep_wins else "standard"), **verdict})
+
+
+def answer_forecast_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model: str = STANDARD_MODEL
+) -> DataFrame:
+    """For each visit, the picked gym's forecast for the slot after the visit's, in the weather last logged before it.
+
+    ``row_id`` names the reading that gave the weather. Without a forecast, ``outcome`` says
+    why: the visitor picked a date that was ``not_today``, or the gym had ``no_data`` yet.
+    """
+    saved = stored_model(spark, data_dir, output_folder(spark, out_dir), model)
+    visits = materialize(read_table(spark, data_dir, "view_requests").drop("picked_weekday").distinct())
+    is_today = F.col("picked_date").eqNullSafe(F.to_date("requested_at"))
+    weather = read_readings(spark, data_dir).select("gym_name", "ts", "row_id", "weather_temp", "weather_status")
+    asking = visits.where(is_today)
+    informed = join_as_of(
+        asking, weather, key="gym_name", at="requested_at", event_time="ts", tie_break="row_id", name="last"
+    ).select("request_id", slot_after(snap_to_slot("requested_at")).alias("target_ts"), "last.*")
+    has_data = F.col("row_id").isNotNull()
+    answered = informed.select(
+        "request_id",
+        F.when(has_data, "ok").otherwise("no_data").alias("outcome"),
+        "row_id",
+        F.when(has_data, F.col("target_ts")).alias("target_ts"),
+        F.when(has_data, saved.predict(model_inputs("target_ts")).try_cast("int")).alias("prediction"),
+    )
+    refused = visits.where(~is_today).select("request_id", F.lit("not_today").alias("outcome"))
+    return answered.unionByName(refused, allowMissingColumns=True)
 
 
-def score_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model: str = STANDARD_MODEL
+) -> DataFrame:
     """Replace ``<out_dir>/scores`` by every usable reading's label and the saved model's prediction for it."""
     out_dir = output_folder(spark, out_dir)
-    model = stored_model(spark, data_dir, out_dir)
-    scores = read_examples(spark, data_dir).select("row_id", "label", model.predict().alias("prediction"))
+    saved = stored_model(spark, data_dir, out_dir, model)
+    scores = read_examples(spark, data_dir).select("row_id", "label", saved.predict().alias("prediction"))
     return StoredTable(spark, f"{out_dir}/scores").replace(scores).read()

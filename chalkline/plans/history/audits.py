@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.clock import DailyWindow, minute_of_day
+from chalkline.functions.clock import SLOT_MINUTES, DailyWindow, minute_of_day, minutes_between
 from chalkline.functions.readings import is_nonzero, reading_parts
 from chalkline.operators.areas import with_layout
 from chalkline.operators.grid import OPENING_GRID, find_outages
 from chalkline.operators.observations import last_written, timed_rows, usable_readings
 from chalkline.operators.quality import compare_missing
-from chalkline.operators.sizing import use_all_cores
 from chalkline.plans.history.readings import read_readings
 from chalkline.sources.tables import read_table
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gyms and times that were logged more than once. ``n_versions`` above 1 means the rows disagree."""
-    rows = timed_rows(use_all_cores(read_table(spark, data_dir, "occupancy_log")))
+    rows = timed_rows(read_table(spark, data_dir, "occupancy_log"))
     per_key = rows.groupBy("gym_name", "ts").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(DISTINCT struct(occupancy, weather_temp, weather_status)) AS n_versions"),
@@ -57,16 +56,20 @@ def outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_outages(read_readings(spark, data_dir), OPENING_GRID)
 
 
-def stuck_gauges(spark: SparkSession, data_dir: str, *, min_readings: int = 4) -> DataFrame:
+def stuck_gauges(
+    spark: SparkSession, data_dir: str, *, min_readings: int = 4, max_gap: int = SLOT_MINUTES
+) -> DataFrame:
     """The stretches of a gym's day in which at least ``min_readings`` readings in a row are equal and not zero.
 
     A gauge that has frozen on the gym's side still answers, so it shows as neither a failure nor an outage.
+    More than ``max_gap`` minutes without a reading end a stretch.
     """
     in_time_order = Window.partitionBy("obs_date", "gym_name").orderBy("ts")
+    after_gap = minutes_between(F.lag("ts").over(in_time_order), "ts") > max_gap
     return (
         last_written(read_readings(spark, data_dir))
         .withColumn("obs_date", F.to_date("ts"))
-        .withColumn("changed", F.lag("occupancy").over(in_time_order) != F.col("occupancy"))
+        .withColumn("changed", after_gap | (F.lag("occupancy").over(in_time_order) != F.col("occupancy")))
         .withColumn("stretch_no", F.count_if("changed").over(in_time_order))
         .groupBy("obs_date", "gym_name", "stretch_no", "occupancy")
         .agg(F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"), F.expr("count(*) AS n_readings"))

@@ -1,17 +1,66 @@
-"""The current log as most reports start from it."""
+"""The current log as most reports start from it.
+
+``as_of`` is a caller's "now" in local time, such as ``2024-10-18 18:20``, or a date for
+the end of that day. Later rows are left out. Without it the log's newest usable
+reading stands for now, so that a result can be reproduced.
+"""
+
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chalkline.functions.clock import parse_moment, wall_clock
 from chalkline.functions.readings import first_number
 from chalkline.operators.areas import split_areas
-from chalkline.operators.observations import usable_readings
-from chalkline.operators.sizing import use_all_cores
-from chalkline.sources.tables import read_table
+from chalkline.operators.observations import latest_date, newest_per_gym, usable_readings
+from chalkline.sources.scratch import materialize
+from chalkline.sources.tables import read_log, read_table, stored_log_dates
+
+
+def read_readings(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str | None = None,
+    *,
+    first: datetime.date | None = None,
+    weekday: int | None = None,
+) -> DataFrame:
+    """The log's rows with a well-formed time and reading, with the parsed ``ts``. Repeats stay.
+
+    ``first`` is the earliest date to read, and ``weekday`` (Monday is 0) the only day of the week.
+    """
+    now = parse_moment(as_of) if as_of else None
+    readings = usable_readings(read_log(spark, data_dir, first, now and now.date(), weekday))
+    if now:
+        readings = readings.where(F.col("ts") <= wall_clock(now))
+    return readings if weekday is None else readings.where(F.weekday("ts") == weekday)
+
+
+def find_today(spark: SparkSession, data_dir: str, as_of: str | None = None) -> datetime.date | None:
+    """The date of now; None for a log without readings. Older dates are read only if the newest has none."""
+    if as_of:
+        return parse_moment(as_of).date()
+    for first in (*reversed(stored_log_dates(spark, data_dir)), None):
+        if today := latest_date(read_log(spark, data_dir, first)):
+            return today
+    return None
+
+
+def days_before(today: datetime.date | None, days: int) -> datetime.date | None:
+    """The date that many days earlier, or the first of the calendar."""
+    return today and datetime.date.fromordinal(max(today.toordinal() - days, 1))
+
+
+def read_recent_readings(spark: SparkSession, data_dir: str, days_back: int, as_of: str | None = None) -> DataFrame:
+    """``read_readings`` of today and the ``days_back`` dates before it."""
+    return read_readings(spark, data_dir, as_of, first=days_before(find_today(spark, data_dir, as_of), days_back))
 
 
-def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log's rows with a well-formed time and reading, with the parsed ``ts``. Repeats stay."""
-    return usable_readings(use_all_cores(read_table(spark, data_dir, "occupancy_log")))
+def read_newest_readings(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Each gym's most recent reading, ties to the last written, with the column ``now``."""
+    newest = materialize(newest_per_gym(read_readings(spark, data_dir, as_of)).drop("n_readings"))
+    return newest.withColumn("now", wall_clock(parse_moment(as_of)) if as_of else newest.agg(F.max("ts")).scalar())
 
 
 def read_loads(spark: SparkSession, data_dir: str) -> DataFrame:

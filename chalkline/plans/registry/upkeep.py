@@ -24,16 +24,18 @@ def load_gym_files(
 ) -> DataFrame:
     """Read and validate the contributed files; return every entry with its ``problem``, if it has one.
 
-    Valid entries go to ``<out_dir>/gym_entries``, bad entries and documents to ``gym_entries_rejects``.
+    Valid entries go to ``<out_dir>/gym_entries``. Bad entries and documents go, with
+    their text, to ``gym_entries_rejects``.
     """
     out_dir = output_folder(spark, out_dir)
-    entries = parse_registry_files(read_table(spark, data_dir, "gym_files"), scrapers)
-    valid, rejected = run_together(
+    entries = materialize(parse_registry_files(read_table(spark, data_dir, "gym_files"), scrapers))
+    valid, rejected = entries.where("problem IS NULL").drop("problem", "raw_text"), entries.where("problem IS NOT NULL")
+    run_together(
         spark,
-        lambda: StoredTable(spark, f"{out_dir}/gym_entries").replace(entries.where("problem IS NULL").drop("problem")),
-        lambda: StoredTable(spark, f"{out_dir}/gym_entries_rejects").replace(entries.where("problem IS NOT NULL")),
+        lambda: StoredTable(spark, f"{out_dir}/gym_entries").replace(valid),
+        lambda: StoredTable(spark, f"{out_dir}/gym_entries_rejects").replace(rejected),
     )
-    return valid.read().unionByName(rejected.read(), allowMissingColumns=True).drop("submitted_at")
+    return entries.drop("submitted_at", "raw_text")
 
 
 def upsert_gym_registry(
@@ -41,19 +43,17 @@ def upsert_gym_registry(
 ) -> DataFrame:
     """Apply each gym's latest valid entry to ``<out_dir>/gyms``, which starts as a copy of the registry.
 
-    Returns the registry afterwards, with the ``doc_id`` that each gym's values came
-    from and whether this run ``inserted``, ``updated`` or ``kept`` it. No gym is
+    Returns the registry afterwards, with whether this run ``inserted``, ``updated`` or
+    ``kept`` each gym and, unless it was kept, the ``doc_id`` of its entry. No gym is
     deleted, and an invalid entry never hides an older valid one.
     """
     table = StoredTable(spark, f"{output_folder(spark, out_dir)}/gyms")
-    if table.exists:
-        registry = table.read()
-    else:
-        registry = read_table(spark, data_dir, "gyms").withColumn("doc_id", F.lit(None).cast("bigint"))
+    before = table.read() if table.exists else read_table(spark, data_dir, "gyms")
+    registry = before.withColumn("doc_id", F.lit(None).cast("bigint"))
     valid = parse_registry_files(read_table(spark, data_dir, "gym_files"), scrapers).where("problem IS NULL")
     changes = keep_latest(valid, ["gym_name"], by=["submitted_at", "doc_id"]).select(*column_names("gyms"), "doc_id")
     merged = materialize(upsert(registry, changes, ["gym_name"]))
-    table.replace(merged.drop("outcome"))
+    table.replace(merged.drop("doc_id", "outcome"))
     return merged
 
 

@@ -14,7 +14,7 @@ from chalkline.operators.observations import last_written, timed_rows, untimed_r
 from chalkline.operators.upsert import upsert
 from chalkline.operators.weather import with_weather
 from chalkline.parallel import run_together
-from chalkline.plans.history.stored_log import open_stored_log
+from chalkline.plans.history.stored_log import last_row_id, open_stored_log
 from chalkline.scrapers import BUILT_IN, Scraper
 from chalkline.scrapers.dispatch import read_scrapes
 from chalkline.sources.scratch import materialize, output_folder
@@ -62,26 +62,25 @@ def ingest_scrapes(
 
     Appended rows keep their ``run_at``, so a rerun recognises them and appends no
     scrape twice, while two runs in one slot still give two rows. They are numbered
-    in run order after the log's last ``row_id``. No stored file is rewritten.
+    after the log's last ``row_id``, the later run higher. No stored file is rewritten.
     """
     out_dir = output_folder(spark, out_dir)
-    log, kept = run_together(
-        spark, lambda: open_stored_log(spark, data_dir, out_dir), lambda: _kept_scrapes(spark, data_dir, scrapers)
+    (log, last_id), kept = run_together(
+        spark,
+        lambda: (open_stored_log(spark, data_dir, out_dir), last_row_id(spark, out_dir)),
+        lambda: _kept_scrapes(spark, data_dir, scrapers),
     )
-    last_row_id = log.marks.get("last_row_id")
-    if last_row_id is None:
-        last_row_id = log.read().agg(F.max("row_id")).first()[0] or 0
-    else:
+    if log.exists:
         logged = log.read(log.partitions_of(kept)).where("run_at IS NOT NULL")
         kept = kept.join(logged, ["gym_name", "run_at"], "left_anti")
 
-    in_run_order = _with_run_weather(kept, data_dir).drop("city", "report_id").orderBy("run_at", "gym_name")
-    numbered, count = number_rows(in_run_order, "row_id", start=last_row_id + 1)
+    by_slot = _with_run_weather(kept, data_dir).drop("city", "report_id").repartition("slot", "gym_name")
+    numbered, count = number_rows(by_slot.sortWithinPartitions("obs_date", "run_at"), "row_id", start=last_id + 1)
     rows = numbered.select(
         "row_id", format_log_time("slot").alias("obs_time"), "gym_name", *_READING, "run_at", "obs_date"
     )
     if count:
-        log.append(rows, arranged=True, last_row_id=last_row_id + count)
+        log.append(rows, arranged=True)
     return rows.select("gym_name", "run_at", "obs_time", *_READING)
 
 
@@ -96,7 +95,7 @@ def merge_scrapes_into_log(
     ``inserted``, ``updated`` or ``kept`` a row.
     """
     out_dir = output_folder(spark, out_dir)
-    table = StoredTable(spark, f"{out_dir}/merged_log", partition_by="obs_date")
+    table = StoredTable(spark, f"{out_dir}/merged_log", "obs_date")
     columns = ["gym_name", "ts", *_READING, "obs_date"]
 
     def import_history() -> None:
@@ -111,7 +110,8 @@ def merge_scrapes_into_log(
     changes = keep_latest(readings, keys, by=["run_at"]).select(columns)
     dates = table.partitions_of(kept)
     before = table.read(dates)
-    untouched = table.read().where(~F.col("obs_date").isin(dates)).withColumn("outcome", F.lit("kept"))
+    is_touched = F.col("obs_date").isin([folder.removeprefix("obs_date=") for folder in dates])
+    untouched = table.read().where(~is_touched).withColumn("outcome", F.lit("kept"))
     merged = materialize(upsert(before, changes, keys))
     if dates:
         table.replace_partitions(merged.drop("outcome"), dates)

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The logs compress to a few bytes per row, so even a small piece of a file is worth a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # For the same reason, file sizes alone would make tables look small enough to broadcast when they are not.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # A job runs dozens of plans; keeping their generated code spares recompiling it for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column more than doubles the time to build a plan.

@@ -10,23 +10,40 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file rather than a folder."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     storage, location = _locate(spark, path)
-    return storage.isFile(location)
+    return storage.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``; none if it does not exist."""
-    storage, location = _locate(spark, folder)
-    if not storage.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in storage.listStatus(location))
+def is_same_place(spark: SparkSession, *paths: str) -> bool:
+    """Whether the paths are spellings of one address."""
+    places = (_locate(spark, path) for path in paths)
+    return len({storage.makeQualified(location).toString() for storage, location in places}) == 1
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths, from ``folder`` on, that match a glob such as ``*/part-*``."""
+    storage, location = _locate(spark, f"{folder}/{pattern}")
+    paths = (status.getPath().toString() for status in storage.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to ``target``, where nothing may be yet."""
+    (storage, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if storage.exists(new):
+        raise FileExistsError(target)
+    storage.mkdirs(new.getParent())
+    if not storage.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     storage, location = _locate(spark, path)
+    if not storage.exists(location):
+        raise FileNotFoundError(path)
     stream = storage.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.functions.csvtext import from_one_line
 from chalkline.operators.latest import keep_latest
 from chalkline.operators.numbering import number_rows
 from chalkline.sources.csv_logs import CSV_OPTIONS, read_csv_lines
@@ -11,14 +12,15 @@ from chalkline.sources.schemas import SCHEMAS
 from chalkline.sources.tables import column_names
 
 
-def read_log_csv(spark: SparkSession, path: str, table: str = "occupancy_log") -> DataFrame:
+def read_log_csv(spark: SparkSession, path: str, table: str = "occupancy_log", multi_line: bool = True) -> DataFrame:
     """CSV files with a header as ``occupancy_log``, or in the older layout as ``legacy_log``.
 
     Such files run newest first, in the order of their names, so ``row_id`` counts up
     from the last line. Times and readings stay as written; an unreadable number is null.
+    Without ``multi_line`` no field may hold a line break, but a large file is read by many tasks.
     """
     schema = SCHEMAS[table].removeprefix("row_id bigint, ")
-    lines = spark.read.csv(path, schema, **CSV_OPTIONS).withColumn(
+    lines = spark.read.csv(path, schema, multiLine=multi_line, **CSV_OPTIONS).withColumn(
         "place", F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     )
     rows, _ = number_rows(lines.orderBy(F.desc("place")).drop("place"), "row_id")
@@ -32,5 +34,6 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feature_list(spark: SparkSession, path: str) -> DataFrame:
-    """A text file with one feature name per line as the ``feature_vocab`` table."""
-    return read_csv_lines(spark, path).selectExpr("line_no - 1L AS feature_no", "line_text AS feature_name")
+    """Text files with one feature name per line, as ``on_one_line`` writes it, as the ``feature_vocab`` table."""
+    lines, _ = number_rows(read_csv_lines(spark, path).orderBy("file_id", "line_no"), "feature_no", start=0)
+    return lines.select("feature_no", from_one_line("line_text").alias("feature_name"))

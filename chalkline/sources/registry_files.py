@@ -18,12 +18,12 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"?'
 
 
 def read_registry_files(spark: SparkSession, path: str) -> DataFrame:
-    """The JSON files at ``path`` in the shape of the ``gym_files`` table, submitted when last modified."""
+    """The JSON files at ``path`` like the ``gym_files`` table: named by their path, submitted when last modified."""
     return (
         spark.read.format("binaryFile")
-        .load(path)
+        .load(path, recursiveFileLookup=True)
         .selectExpr(
-            "xxhash64(path) AS doc_id",
+            "path AS doc_id",
             "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS submitted_at",
             "string(content) AS doc",
         )
@@ -41,7 +41,8 @@ def parse_registry_files(documents: DataFrame, scrapers: Iterable[str]) -> DataF
     Of a name repeated in a document the last entry counts, and a field of the
     wrong JSON type is null. The problem is ``missing_field``, a ``scraper`` that is not
     one of ``scrapers``, or impossible ``coordinates``. A ``document`` that is no
-    complete JSON object gives a single row with an empty name.
+    complete JSON object gives a single row with an empty name. ``raw_text`` is the
+    entry or document that has the problem.
     """
     fields = ", ".join(f"`{field}`: variant" for field in (*TEXT_FIELDS.values(), *NUMBER_FIELDS.values()))
     entries = _entries(documents).withColumn("entry", parse_object("entry", f"struct<{fields}>"))
@@ -52,6 +53,7 @@ def parse_registry_files(documents: DataFrame, scrapers: Iterable[str]) -> DataF
         "gym_name",
         *(string_value(entry[field]).alias(name) for name, field in TEXT_FIELDS.items()),
         *(number_value(entry[field]).alias(name) for name, field in NUMBER_FIELDS.items()),
+        "raw_text",
     )
     present = [f"{name} != ''" for name in TEXT_FIELDS] + [f"{name} IS NOT NULL" for name in NUMBER_FIELDS]
     problem = (
@@ -60,7 +62,8 @@ def parse_registry_files(documents: DataFrame, scrapers: Iterable[str]) -> DataF
         .when(~F.col("scraper").isin(*scrapers), "scraper")
         .when(~on_the_globe(), "coordinates")
     )
-    return with_computed(typed, "problem", problem).fillna("", "gym_name")
+    judged = with_computed(typed, "problem", problem).fillna("", "gym_name")
+    return judged.withColumn("raw_text", F.when(F.isnotnull("problem"), F.col("raw_text")))
 
 
 def _entries(documents: DataFrame) -> DataFrame:
@@ -73,13 +76,15 @@ def _entries(documents: DataFrame) -> DataFrame:
     parsed = documents.select(
         "doc_id",
         "submitted_at",
+        "doc",
         parse_object("doc", "map<string, string>").alias("entries"),
         F.map_values(parse_object(blanked, "map<string, string>")).alias("shapes"),
     )
     listed = (
         parsed.selectExpr("*", "posexplode_outer(entries) AS (place, gym_name, entry)")
         .where("gym_name IS NOT NULL OR entries IS NULL")
+        .withColumn("raw_text", F.expr("if(entries IS NULL, doc, coalesce(entry, 'null'))"))
         .withColumn("entry", F.expr("if(startswith(get(shapes, place), '{'), entry, NULL)"))
-        .drop("entries", "shapes")
+        .drop("doc", "entries", "shapes")
     )
     return keep_latest(listed, ["doc_id", "gym_name"], by=["place"])

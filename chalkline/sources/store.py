@@ -1,35 +1,34 @@
-"""Output tables that switch from one complete state to the next.
+"""Output tables: plain Parquet, CSV or text folders that a stopped job neither damages nor doubles.
 
-Spark's overwrite deletes before it writes, so a stop in between loses history
-and readers can see half a table. Here every write goes to a new folder, and a
-small numbered file then lists the folders that make up the table::
+Spark's overwrite deletes before it writes, so a stop in between loses history and
+readers see half a table. Here Spark writes to a new folder under ``_work``, beside
+the table, and what it wrote is then renamed into place::
 
-    <path>/data/write=<id>/obs_date=2024-10-26/part-....parquet
-    <path>/_versions/0000000002.json
+    <out_dir>/readings/obs_date=2024-10-26/part-....parquet
+    <out_dir>/_work/readings/<write>/replaced/...
 
-A write that stops early is never listed. Nothing is deleted either:
-``superseded_folders`` tells a retention job what may go.
+The renames are noted down first, so the next job finishes them after a stop.
+Nothing is deleted: what a write replaces is left in its ``replaced`` folder.
 """
 
+import hashlib
 import json
 import logging
-from bisect import bisect_left
-from collections.abc import Iterable
-from itertools import count
+from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from chalkline.sources import files
 
 logger = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Dates are hashed into this many pieces, which Spark then merges or splits into even tasks.
+# Partitions are hashed into this many pieces, which Spark then merges or splits into even tasks.
 _WRITE_PIECES = 128
-_PARQUET = {"format": "parquet"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -37,134 +36,124 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def read_stored(spark: SparkSession, path: str, partitions: Iterable[str] | None = None) -> DataFrame:
+    """A stored Parquet table, or some of its partitions, with the types it was written with, even if it is empty."""
+    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/_schema.json")))
+    wanted = [path] if partitions is None else [f"{path}/{partition}" for partition in partitions]
+    if folders := [folder for folder in wanted if files.exists(spark, folder)]:
+        return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)
+    return no_rows(spark, schema)
+
+
 class StoredTable:
-    """The table at ``path`` as it was when this object was made or last wrote to it.
+    """The one writer of the table at ``path``. Making it finishes a write that was stopped.
 
-    ``partition_by`` is a column of dates, whole numbers or plain words. Rows are
-    shuffled by it to avoid small files, unless the caller has ``arranged`` them so
-    already. *Marks* are small values, such as the number of the last stream batch,
-    that are saved together with a write. A write fails with ``FileExistsError`` if
-    another writer got in first.
+    ``partition_by`` are columns of dates, whole numbers or plain words. Rows are
+    shuffled by them to avoid small files, unless the caller has ``arranged`` them so
+    already. A write may have a ``label``, by which ``has_written`` knows it later.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, *partition_by: str):
         self.spark = spark
         self.path = path
-        if version := self._latest_version():
-            self._state = json.loads(files.read_text(spark, self._version_file(version)))
-        else:
-            self._state = {"version": 0, "partition_by": partition_by, "folders": [], "marks": {}}
-
-    @property
-    def version(self) -> int:
-        """How many writes have been completed."""
-        return self._state["version"]
+        self.partition_by = partition_by
+        parent, slash, name = path.rpartition("/")
+        self.work_folder = f"{parent}{slash}_work/{name}"
+        self._pending = f"{self.work_folder}/pending.json"
+        if files.exists(spark, self._pending):
+            self._finish(**json.loads(files.read_text(spark, self._pending)))
 
     @property
     def exists(self) -> bool:
         """Whether anything, even an empty result, has been written."""
-        return self.version > 0
+        return files.exists(self.spark, self.path)
 
-    @property
-    def partition_by(self) -> str | None:
-        """The column that names the table's folders."""
-        return self._state["partition_by"]
+    def has_written(self, label: str) -> bool:
+        """Whether the write with this label is complete."""
+        return files.exists(self.spark, f"{self.work_folder}/done/{label}.json")
 
-    @property
-    def marks(self) -> dict:
-        """The latest value of every mark."""
-        return dict(self._state["marks"])
-
-    def folders(self) -> list[str]:
-        """The folders that hold the table's current files."""
-        return self._locations(self._state["folders"])
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of replaced, failed or still running writes."""
-        writes = files.list_names(self.spark, f"{self.path}/data")
-        present = {folder for write in writes for folder in self._folders_of(write)}
-        return self._locations(sorted(present - set(self._state["folders"])))
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall into: one value per date, however many rows there are."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The table's rows, or only those of the given partitions. Later writes do not change the result."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
-        schema = StructType.fromJson(self._state["schema"])
-        folders = self._state["folders"] if partitions is None else self._folders_in(partitions)
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(StructType([*schema, StructField("write", StringType())]))
-        options = {**self._state["options"], "basePath": f"{self.path}/data"}
-        return reader.load(self._locations(folders), **options).select(schema.names)
-
-    def replace(self, rows: DataFrame, *, arranged: bool = False, **marks) -> "StoredTable":
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The folders, such as ``obs_date=2024-10-26``, that ``rows`` fall into."""
+        return [
+            "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in row.asDict().items())
+            for row in rows.select(*self.partition_by).distinct().collect()
+        ]
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, or only those of the given partitions, until a write replaces their files."""
+        return read_stored(self.spark, self.path, partitions)
+
+    def replace(self, rows: DataFrame, *, arranged: bool = False, label: str | None = None) -> "StoredTable":
         """Make ``rows`` the whole table."""
-        return self._commit(rows, self._write(rows, arranged), marks)
+        staged = self._stage(rows, arranged)
+        files.create_text(self.spark, f"{staged}/_schema.json", rows.schema.json())
+        return self._switch(staged, [(staged, self.path)], label)
 
-    def append(self, rows: DataFrame, *, arranged: bool = False, **marks) -> "StoredTable":
+    def append(self, rows: DataFrame, *, arranged: bool = False, label: str | None = None) -> "StoredTable":
         """Add ``rows`` without touching a stored file."""
-        return self._commit(rows, self._state["folders"] + self._write(rows, arranged), marks)
+        if not self.exists:
+            return self.replace(rows, arranged=arranged, label=label)
+        staged = self._stage(rows, arranged)
+        names = files.find(self.spark, staged, "*/" * len(self.partition_by) + "part-*")
+        return self._switch(staged, [(f"{staged}/{name}", f"{self.path}/{name}") for name in names], label)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable, *, arranged: bool = False, **marks
-    ) -> "StoredTable":
-        """Swap the content of ``partitions`` for ``rows``; a partition without rows ends up empty."""
-        kept = set(self._state["folders"]) - set(self._folders_in(partitions))
-        return self._commit(rows, sorted(kept) + self._write(rows, arranged), marks)
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], label: str | None = None) -> "StoredTable":
+        """Swap the content of ``partitions`` for ``rows``; a partition without rows disappears."""
+        if not self.exists:
+            return self.replace(rows, label=label)
+        staged = self._stage(rows, arranged=False)
+        written = set(files.find(self.spark, staged, "/".join(f"{name}=*" for name in self.partition_by)))
+        moves = [(f"{staged}/{name}" if name in written else None, f"{self.path}/{name}") for name in partitions]
+        return self._switch(staged, moves, label)
+
+    def rewrite_files(self, uris: Sequence[str], schema: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace each Parquet file by ``change`` of its rows, which must keep the column ``file``.
+
+        A file keeps its name, so a stream that has read it does not read it again.
+        """
+        if not uris:
+            return
+        rows = self.spark.read.schema(schema).parquet(*map(unquote, uris))
+        changed = change(rows.withColumn("file", F.md5("_metadata.file_path"))).repartition(len(uris), "file")
+        staged = self._new_folder()
+        changed.write.option("maxRecordsPerFile", 0).parquet(staged, partitionBy="file")
+        written = {name.partition("/")[0]: f"{staged}/{name}" for name in files.find(self.spark, staged, "*/part-*")}
+        moves = [(written.get(f"file={hashlib.md5(uri.encode()).hexdigest()}"), unquote(uri)) for uri in uris]
+        self._switch(staged, moves)
 
     def export(self, rows: DataFrame, file_format: str, **options) -> "StoredTable":
-        """Replace the table by a single folder with one CSV or text file per partition of ``rows``."""
-        write = f"write={uuid4().hex}"
-        rows.write.save(f"{self.path}/data/{write}", format=file_format, maxRecordsPerFile=0, **options)
-        return self._commit(rows, [write], {}, {"format": file_format, **options})
-
-    def _version_file(self, version: int) -> str:
-        return f"{self.path}/_versions/{version:010d}.json"
-
-    def _latest_version(self) -> int:
-        """Versions count up without gaps, so a few probes find the last even after years of batches."""
-
-        def is_absent(version: int) -> bool:
-            return not files.is_file(self.spark, self._version_file(version))
-
-        beyond = next(1 << power for power in count() if is_absent(1 << power))
-        return bisect_left(range(1, beyond), True, key=is_absent)
-
-    def _write(self, rows: DataFrame, arranged: bool) -> list[str]:
-        partitioning = [self.partition_by] if self.partition_by else []
-        if partitioning and not arranged:
-            rows = rows.hint("rebalance", _WRITE_PIECES, *partitioning)
-        write = f"write={uuid4().hex}"
-        rows.write.partitionBy(*partitioning).parquet(f"{self.path}/data/{write}")
-        return self._folders_of(write)
-
-    def _commit(self, rows: DataFrame, folders: list[str], marks: dict, options: dict = _PARQUET) -> "StoredTable":
-        state = {
-            "version": self.version + 1,
-            "partition_by": self.partition_by,
-            "schema": rows.schema.jsonValue(),
-            "options": options,
-            "folders": folders,
-            "marks": self.marks | marks,
-        }
-        files.create_text(self.spark, self._version_file(state["version"]), json.dumps(state))
-        self._state = state
-        logger.info("stored version %d of %s", self.version, self.path)
+        """Replace the table by one CSV or text file per partition of ``rows``."""
+        staged = self._new_folder()
+        rows.write.save(staged, format=file_format, maxRecordsPerFile=0, **options)
+        return self._switch(staged, [(staged, self.path)])
+
+    def _new_folder(self) -> str:
+        return f"{self.work_folder}/{uuid4().hex}/staged"
+
+    def _stage(self, rows: DataFrame, arranged: bool) -> str:
+        if self.partition_by and not arranged:
+            if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+                rows = rows.hint("rebalance", _WRITE_PIECES, *self.partition_by)
+            else:
+                # Nothing would split a large partition now, so the rows' hashes cut it into even ranges.
+                rows = rows.repartitionByRange(*self.partition_by, F.xxhash64(*rows.columns))
+        staged = self._new_folder()
+        rows.write.partitionBy(*self.partition_by).parquet(staged)
+        return staged
+
+    def _switch(self, staged: str, moves: list[tuple[str | None, str]], label: str | None = None) -> "StoredTable":
+        note = {"folder": staged.removesuffix("/staged"), "moves": moves, "label": label or uuid4().hex}
+        files.create_text(self.spark, self._pending, json.dumps(note))
+        self._finish(**note)
         return self
 
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        names = files.list_names(self.spark, f"{self.path}/data/{write}")
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
-
-    def _folders_in(self, partitions: Iterable) -> list[str]:
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self._state["folders"] if folder.rpartition("=")[2] in wanted]
-
-    def _locations(self, folders: list[str]) -> list[str]:
-        return [f"{self.path}/data/{folder}" for folder in folders]
+    def _finish(self, folder: str, moves: list[tuple[str | None, str]], label: str) -> None:
+        """Put each source, or nothing, in place of its target. Steps that are done already are skipped."""
+        for number, (source, target) in enumerate(moves):
+            if source is None or files.exists(self.spark, source):
+                if files.exists(self.spark, target):
+                    files.rename(self.spark, target, f"{folder}/replaced/{number}")
+                if source:
+                    files.rename(self.spark, source, target)
+        files.rename(self.spark, self._pending, f"{self.work_folder}/done/{label}.json")
+        logger.info("wrote %s", self.path)

@@ -1,10 +1,21 @@
-"""The input tables of a data folder, as batches or as streams."""
+"""The tables of a data folder, as batches or as streams.
 
-from pyspark.sql import DataFrame, SparkSession
+A table is delivered as ``<name>.parquet``, a file or a folder. Jobs that write into
+the data folder keep theirs as ``<name>``. The occupancy log is both together: the
+delivered files, and the rows that jobs have stored by date.
+"""
 
-from chalkline.sources.files import is_file
+import datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.sources import files
 from chalkline.sources.schemas import SCHEMAS
-from chalkline.sources.store import StoredTable
+from chalkline.sources.store import read_stored
+
+LOG = "occupancy_log"
 
 
 def column_names(name: str) -> list[str]:
@@ -13,25 +24,65 @@ def column_names(name: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
+    """A table with its declared schema. But for the log, a stored table takes the place of the delivered one."""
+    if name == LOG:
+        return read_log(spark, data_dir)
+    return _parts(spark, data_dir, name)[0].select(column_names(name))
+
 
-    Once a job maintains the table in ``<data_dir>/<name>``, that version is read
-    instead. So jobs that write into their own data folder see each other's changes.
+def read_log(
+    spark: SparkSession,
+    data_dir: str,
+    first: datetime.date | None = None,
+    last: datetime.date | None = None,
+    weekday: int | None = None,
+) -> DataFrame:
+    """The occupancy log, of whose well-formed times only those from the date ``first`` to ``last`` are left.
+
+    Other stored dates are not opened, nor are those that do not fall on ``weekday``.
+    Well-formed times sort by date as text, so the range reaches the scan of delivered files too.
     """
-    stored = StoredTable(spark, f"{data_dir}/{name}")
-    if stored.exists:
-        return stored.read().select(column_names(name))
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+    def wanted(part: DataFrame) -> DataFrame:
+        is_stored, day, text = "obs_date" in part.columns, F.col("obs_date"), F.col("obs_time")
+        if first:
+            part = part.where(day >= first if is_stored else text >= first.isoformat().replace("-", "/"))
+        if last:
+            part = part.where(day <= last if is_stored else text < last.isoformat().replace("-", "/") + "~")
+        if is_stored and weekday is not None:
+            part = part.where(F.weekday(day) == weekday)
+        return part.select(column_names(LOG))
+
+    return reduce(DataFrame.union, map(wanted, _parts(spark, data_dir, LOG)))
+
+
+def stored_log_dates(spark: SparkSession, data_dir: str) -> list[datetime.date]:
+    """The dates that the stored part of the log has folders for, oldest first."""
+    names = files.find(spark, f"{data_dir}/{LOG}", "obs_date=????-??-??")
+    return [datetime.date.fromisoformat(name.removeprefix("obs_date=")) for name in names]
+
+
+def log_files(spark: SparkSession, data_dir: str, condition: Column) -> list[str]:
+    """The addresses of the log's files that have a row which meets ``condition``."""
+    parts = (part.where(condition).select("_metadata.file_path") for part in _parts(spark, data_dir, LOG))
+    return [row.file_path for row in reduce(DataFrame.union, parts).distinct().collect()]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files that are in, or arrive in, ``<data_dir>/<name>.parquet`` as a stream."""
-    path = f"{data_dir}/{name}.parquet"
-    if is_file(spark, path):
-        # A file stream takes a folder or a pattern, so a lone file is written as a pattern.
-        path = f"{data_dir}/{name}[.]parquet"
+    """Read the Parquet files of a table, delivered or stored, and those that are added to it, as a stream."""
+    if not any(files.exists(spark, f"{data_dir}/{name}{suffix}") for suffix in ("", ".parquet")):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     # By default Spark would skip a file that was written a week before the newest it has seen.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(f"{data_dir}/{{{name},{name}.parquet}}")
+
+
+def _parts(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
+    """The stored table and then the delivered one, as far as they exist. One of them must."""
+    stored, delivered = f"{data_dir}/{name}", f"{data_dir}/{name}.parquet"
+    parts = [read_stored(spark, stored)] if files.exists(spark, stored) else []
+    if not parts or files.exists(spark, delivered):
+        parts.append(spark.read.schema(SCHEMAS[name]).parquet(delivered, recursiveFileLookup=True))
+    return parts

@@ -4,7 +4,8 @@ from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chalkline.operators.lookup import lookup
@@ -12,6 +13,13 @@ from chalkline.parallel import run_together
 from chalkline.sources.store import StoredTable, no_rows
 from chalkline.sources.tables import stream_table
 
+GYM_BUCKETS = 16
+
+
+def gym_bucket() -> Column:
+    """A partition column by which a batch with few gyms rewrites only the buckets that they hash to."""
+    return F.pmod(F.xxhash64("gym_name"), F.lit(GYM_BUCKETS))
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,10 +35,10 @@ class Pace:
         """An input table as a stream."""
         return stream_table(spark, data_dir, name, self.files_per_batch)
 
-    def run(self, writer: DataStreamWriter, table_path: str) -> None:
-        """Run a stream to its end. Its checkpoint is kept in the table it feeds, so neither outlives the other."""
+    def run(self, writer: DataStreamWriter, checkpoint: str) -> None:
+        """Run a stream to its end, going on from its ``checkpoint``."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{table_path}/_checkpoint").trigger(**trigger).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
@@ -41,12 +49,12 @@ CATCH_UP = Pace()
 
 
 class Batch(ExitStack):
-    """One micro-batch. Its writes record its number, and are skipped if a restart replays it."""
+    """One micro-batch. Its writes are labelled with its number, and are skipped if a restart replays it."""
 
     def __init__(self, rows: DataFrame, number: int):
         super().__init__()
         self.rows = rows
-        self.number = number
+        self.label = f"batch-{number}"
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` until the batch ends. Blocks that get lost are recomputed from the source."""
@@ -56,7 +64,7 @@ class Batch(ExitStack):
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         """``StoredTable.append``, once."""
         if self._is_new_to(table):
-            table.append(rows, batch=self.number)
+            table.append(rows, label=self.label)
 
     def merge(
         self, table: StoredTable, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -67,7 +75,7 @@ class Batch(ExitStack):
         touched = table.partitions_of(changes)
         if self._is_new_to(table):
             merged = combine(table.read(touched), changes) if table.exists else changes
-            table.replace_partitions(merged, touched, batch=self.number)
+            table.replace_partitions(merged, touched, label=self.label)
 
     def redo_groups(
         self,
@@ -86,7 +94,8 @@ class Batch(ExitStack):
         touched, groups = table.partitions_of(rows), rows.select(keys).distinct()
         whole_groups = rows if self._is_new_to(history) else rows.limit(0)
         if history.exists:
-            earlier = lookup(history.read(touched), groups, keys, spread_by=rows.columns, how="left_semi")
+            stored = history.read(history.partitions_of(rows))
+            earlier = lookup(stored, groups, keys, spread_by=rows.columns, how="left_semi")
             whole_groups = whole_groups.unionByName(earlier)
 
         def swap_in() -> None:
@@ -94,25 +103,27 @@ class Batch(ExitStack):
                 result = compute(whole_groups)
                 if table.exists:
                     result = result.unionByName(table.read(touched).join(groups, keys, "left_anti"))
-                table.replace_partitions(result, touched, batch=self.number)
+                table.replace_partitions(result, touched, label=self.label)
 
         run_together(rows.sparkSession, swap_in, lambda: self.append(history, rows))
 
     def _is_new_to(self, table: StoredTable) -> bool:
-        return "batch" not in table.marks or self.number > table.marks["batch"]
+        return not table.has_written(self.label)
 
 
-def feed_table(stream: DataFrame, table: StoredTable, apply: Callable[[Batch], None], pace: Pace) -> DataFrame:
-    """Call ``apply`` on every batch of the stream, and return the final content of the table it maintains.
+def feed_table(stream: DataFrame, table: StoredTable, apply: Callable[[Batch], None], pace: Pace) -> StoredTable:
+    """Call ``apply`` on every batch of the stream, and return the table that it maintains.
 
     If nothing has arrived yet, an empty batch creates the table.
     """
+    if table.has_written("batch-0") and not table.exists:
+        raise FileNotFoundError(f"{table.path} is gone; to start its stream anew, remove {table.work_folder} as well")
 
     def run_batch(rows: DataFrame, number: int) -> None:
         with Batch(rows, number) as batch:
             apply(batch)
 
-    pace.run(stream.writeStream.outputMode("update").foreachBatch(run_batch), table.path)
+    pace.run(stream.writeStream.outputMode("update").foreachBatch(run_batch), f"{table.work_folder}/checkpoint")
     if not table.exists:
         run_batch(no_rows(stream.sparkSession, stream.schema), -1)
-    return table.read()
+    return table

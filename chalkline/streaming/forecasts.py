@@ -5,27 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.forecasting.features import model_inputs
 from chalkline.functions.clock import slot_after, snap_to_slot
 from chalkline.operators.observations import usable_readings
-from chalkline.operators.sizing import use_all_cores
-from chalkline.plans.forecast.prediction import stored_model
+from chalkline.plans.forecast.prediction import STANDARD_MODEL, stored_model
 from chalkline.sources.scratch import output_folder
 from chalkline.sources.store import StoredTable
 from chalkline.streaming.batches import CATCH_UP, Batch, Pace, feed_table
 
 
 def stream_forecasts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: str = STANDARD_MODEL,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append to ``<out_dir>/forecasts``, for each reading, its gym's truncated forecast for the following slot.
 
     The model is loaded once, before the stream starts; restart the job to use a newer one.
     """
     out_dir = output_folder(spark, out_dir)
-    model = stored_model(spark, data_dir, out_dir)
+    saved = stored_model(spark, data_dir, out_dir, model)
     table = StoredTable(spark, f"{out_dir}/forecasts")
-    prediction = model.predict(model_inputs("target_ts")).try_cast("int")
+    prediction = saved.predict(model_inputs("target_ts")).try_cast("int")
 
     def append_forecasts(batch: Batch) -> None:
-        targets = usable_readings(use_all_cores(batch.rows)).withColumn("target_ts", slot_after(snap_to_slot("ts")))
+        targets = usable_readings(batch.rows).withColumn("target_ts", slot_after(snap_to_slot("ts")))
         batch.append(table, targets.select("row_id", "gym_name", "target_ts", prediction.alias("prediction")))
 
-    return feed_table(pace.read(spark, data_dir, "occupancy_log"), table, append_forecasts, pace)
+    return feed_table(pace.read(spark, data_dir, "occupancy_log"), table, append_forecasts, pace).read()

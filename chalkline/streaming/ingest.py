@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chalkline.functions.clock import to_local
 from chalkline.operators.latest import keep_latest
@@ -32,9 +33,9 @@ def stream_ingest_scrapes(
     twice, and each batch sees the registry and the weather as they are then.
     """
     out_dir = output_folder(spark, out_dir)
-    findings = StoredTable(spark, f"{out_dir}/page_findings", partition_by="obs_date")
-    table = StoredTable(spark, f"{out_dir}/live_readings", partition_by="obs_date")
-    keys = ["slot", "gym_name"]
+    findings = StoredTable(spark, f"{out_dir}/page_findings", "obs_date", "hour")
+    table = StoredTable(spark, f"{out_dir}/live_readings", "obs_date", "hour")
+    keys, hour = ["slot", "gym_name"], F.hour("slot").alias("hour")
     columns = ("gym_name", "slot", "run_at", "occupancy", "weather_temp", "weather_status")
 
     def redo_touched_slots(batch: Batch) -> None:
@@ -42,9 +43,10 @@ def stream_ingest_scrapes(
 
         def read_slots(pages: DataFrame) -> DataFrame:
             latest = batch.cache(keep_latest(worth_logging(combine_pages(pages, scrapers)), keys, by=["run_at"]))
-            return with_weather(latest, gyms, reports, at="run_at").select(*columns, "obs_date")
+            return with_weather(latest, gyms, reports, at="run_at").select(*columns, "obs_date", hour)
 
         arrived = during_opening_hours(read_pages(batch.rows, gyms, scrapers), to_local("run_at"))
-        batch.redo_groups(table, findings, arrived, keys, read_slots)
+        batch.redo_groups(table, findings, arrived.select("*", hour), keys, read_slots)
 
-    return feed_table(pace.read(spark, data_dir, "page_captures"), table, redo_touched_slots, pace).select(*columns)
+    feed_table(pace.read(spark, data_dir, "page_captures"), table, redo_touched_slots, pace)
+    return table.read().select(*columns)

@@ -12,7 +12,7 @@ from chalkline.parallel import run_together
 from chalkline.plans.repair.series import as_log_rows, repair
 from chalkline.sources.scratch import output_folder
 from chalkline.sources.store import StoredTable
-from chalkline.streaming.batches import CATCH_UP, Batch, Pace, feed_table
+from chalkline.streaming.batches import CATCH_UP, Batch, Pace, feed_table, gym_bucket
 
 
 def _dated_rows(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -71,16 +71,16 @@ def stream_repair_days(
     grid = SlotGrid.of(interval, start, end)
     grid.require_daily()
     out_dir = output_folder(spark, out_dir)
-    arrived = StoredTable(spark, f"{out_dir}/arrived_rows", partition_by="obs_date")
+    arrived = StoredTable(spark, f"{out_dir}/arrived_rows", "obs_date")
     rejects = StoredTable(spark, f"{out_dir}/arrived_rows_rejects")
-    table = StoredTable(spark, f"{out_dir}/repaired_days", partition_by="obs_date")
+    table = StoredTable(spark, f"{out_dir}/repaired_days", "obs_date", "bucket")
 
     def repair_days(rows: DataFrame) -> DataFrame:
-        return repair(rows, grid).withColumn("obs_date", F.to_date("ts"))
+        return repair(rows, grid).withColumns({"obs_date": F.to_date("ts"), "bucket": gym_bucket()})
 
     def redo_touched_days(batch: Batch) -> None:
         batch.append(rejects, batch.rows.where("ts IS NULL").drop("ts", "obs_date"))
-        timed = without_nans(batch.rows.where("ts IS NOT NULL")).drop("obs_time")
+        timed = without_nans(batch.rows.where("ts IS NOT NULL")).drop("obs_time").withColumn("bucket", gym_bucket())
         batch.redo_groups(table, arrived, timed, ["obs_date", "gym_name"], repair_days)
 
-    return as_log_rows(feed_table(_dated_rows(spark, data_dir, pace), table, redo_touched_days, pace))
+    return as_log_rows(feed_table(_dated_rows(spark, data_dir, pace), table, redo_touched_days, pace).read())

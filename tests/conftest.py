@@ -1,4 +1,5 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -50,17 +51,33 @@ def out_dir(tmp_path) -> str:
 
 
 @pytest.fixture
-def stop_before_commit(monkeypatch):
-    """Make a job stop once, after it has written a table's files for ``version`` but before it lists them."""
-    create_text = files.create_text
+def stop_during_write(monkeypatch):
+    """Make a job stop once, in write number ``write_no`` to a table, just before that write's rename ``step``.
 
-    def arrange(table: str, version: int) -> None:
-        def stop_once(spark, path, text):
-            if path.endswith(f"/{table}/_versions/{version:010d}.json"):
+    Steps count from 0. With ``None`` it stops earlier, when the files are written but the renames not yet noted down.
+    """
+    create_text, rename = files.create_text, files.rename
+
+    def arrange(table: str, write_no: int, step: int | None = None) -> None:
+        work_folder, steps = f"/_work/{table}/", []
+
+        def stop_if(is_due: bool) -> None:
+            if is_due and len(steps) == write_no:
                 monkeypatch.setattr(files, "create_text", create_text)
-                raise Stopped(path)
+                monkeypatch.setattr(files, "rename", rename)
+                raise Stopped(table)
+
+        def noting(spark, path, text):
+            if path.endswith(f"{work_folder}pending.json"):
+                steps.append(count())
+                stop_if(step is None)
             create_text(spark, path, text)
 
-        monkeypatch.setattr(files, "create_text", stop_once)
+        def renaming(spark, source, target):
+            stop_if(work_folder in source + target and next(steps[-1]) == step)
+            rename(spark, source, target)
+
+        monkeypatch.setattr(files, "create_text", noting)
+        monkeypatch.setattr(files, "rename", renaming)
 
     return arrange

@@ -4,6 +4,7 @@ from chalkline.catalog import JOBS
 from chalkline.cli import build_parser, job_arguments, main
 from chalkline.forecasting.boosting import Boosting
 from chalkline.streaming.batches import Pace
+from tests.odd_tables import DUO, entry
 from tests.support import tuples
 
 
@@ -30,3 +31,26 @@ def test_a_job_runs_and_saves_its_result(spark, odd_dir, out_dir):
     main(["overnight_window_rows", "--data-dir", odd_dir, "--start", "23:50", "--end", "00:00", "--save", out_dir])
     saved = spark.read.parquet(out_dir).selectExpr("string(ts)", "string(night_of)")
     assert tuples(saved) == [("2024-10-26 00:00:00", "2024-10-25"), ("2024-10-26 23:55:00", "2024-10-26")]
+
+
+def test_a_dashboard_is_built_from_files_and_then_shows_a_gyms_page(spark, tmp_path, odd_dir, out_dir):
+    # The last line, the second entry and the third document are broken on purpose.
+    lines = ["time,gym_name,occupancy,weather_temp,weather_status", f"2024/10/21 10:00,{DUO},30/5,4,Sunny", "cut,off"]
+    (tmp_path / "log.csv").write_text("\n".join(lines))
+    (tmp_path / "gyms").mkdir()
+    documents = [f'{{"{DUO}": {entry()}}}', f'{{"{DUO}": {entry(url="https://b.example")}, "Bad": 7}}', "{"]
+    for name, document in zip("abc", documents):
+        (tmp_path / "gyms" / f"{name}.json").write_text(document)
+    paths = ["--csv-path", f"{tmp_path}/log.csv", "--registry-path", f"{tmp_path}/gyms"]
+    for _ in range(2):
+        main(["dashboard_from_files", "--data-dir", odd_dir, "--out-dir", out_dir, *paths, "--show", "0"])
+    rejected_lines = spark.read.parquet(f"{out_dir}/occupancy_log_rejects")
+    rejected_gyms = spark.read.parquet(f"{out_dir}/gyms_rejects")
+    assert tuples(rejected_lines.select("line_text", "reject_reason")) == [("cut,off", "fields")]
+    assert tuples(rejected_gyms.select("raw_text", "problem")) == [("7", "missing_field"), ("{", "document")]
+
+    main(["one_gym_page", "--data-dir", out_dir, "--gym", DUO, "--as-of", "2024-10-28", "--save", f"{tmp_path}/page"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/page")) == [
+        ("weekday", "blocks", 1, "10:00", None, 30.0, "https://b.example"),
+        ("weekday", "ropes", 1, "10:00", None, 5.0, "https://b.example"),
+    ]

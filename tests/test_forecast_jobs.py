@@ -1,17 +1,21 @@
 """The model jobs at their real settings, judged by their accuracy."""
 
+import shutil
 from functools import partial
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from chalkline.parallel import run_together
-from chalkline.plans.forecast import training
+from chalkline.plans.forecast import prediction, training
 from chalkline.plans.forecast.prediction import forecast_next_slot, score_history
 from chalkline.sources.store import StoredTable
 from chalkline.sqltext import load_sql
 from chalkline.streaming.forecasts import stream_forecasts
 from tests.support import assert_rows_equal, duckdb_over, tuples
+from tests.test_streaming import run_with_a_stop
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +36,7 @@ def trained(spark, tiny_dir, model_dir) -> dict:
         "deep": partial(training.train_deep_model, spark, tiny_dir, model_dir),
         "repaired": partial(training.train_on_repaired_series, spark, tiny_dir, model_dir),
         "backtest": partial(training.backtest_forecast, spark, tiny_dir),
+        "best": partial(prediction.forecast_with_best_model, spark, tiny_dir, model_dir),
         "curve": partial(training.boosting_error_curve, spark, tiny_dir),
     }
     return dict(zip(jobs, run_together(spark, *jobs.values())))
@@ -54,8 +59,8 @@ def test_cross_validation_covers_every_example_three_times(trained, log):
     assert report.mae_mean[0] <= 0.75 * report.baseline_mae.mean()
 
 
-def test_scoring_uses_the_stored_model(spark, model_dir, scores, log):
-    assert StoredTable(spark, f"{model_dir}/model").version == 1
+def test_scoring_uses_the_stored_model(model_dir, scores, log):
+    assert len(list(Path(model_dir, "_work/model/done").glob("*.json"))) == 1
     assert scores.label.sort_index().equals(log.load.sort_index())
     assert error_ratio(scores.label, scores.prediction, log.load.mean()) <= 0.7
     assert scores.prediction.mean() == pytest.approx(log.load.mean())
@@ -81,6 +86,56 @@ def test_forecasts_in_a_batch_and_in_a_stream(spark, tiny_dir, model_dir, log):
     assert list(forecasts.weather_temp) == list(newest.sort_values("gym_name").weather_temp.fillna(0))
     same_slot = streamed.loc[newest.index].merge(forecasts, on=["gym_name", "target_ts"])
     assert len(same_slot) and same_slot.prediction_x.equals(same_slot.prediction_y)
+    by_weekday = log[log.ts.dt.hour == forecasts.target_ts.iloc[0].hour].groupby("weekday").load.mean()
+    assert by_weekday.min() - 5 <= forecasts.prediction.mean() <= by_weekday.max() + 5
+
+
+def test_a_stream_of_forecasts_is_stopped_midway_and_goes_on(spark, tmp_path, model_dir, out_dir, stop_during_write):
+    shutil.copytree(f"{model_dir}/deep_model", f"{out_dir}/deep_model")
+    stop_during_write("forecasts", 2, 0)
+    streamed = run_with_a_stop(spark, partial(stream_forecasts, model="deep_model"), "occupancy_log", tmp_path, out_dir)
+    usable = duckdb_over(str(tmp_path)).sql(f"SELECT row_id FROM ({load_sql('usable_log')})").fetchall()
+    assert_rows_equal(tuples(streamed.dropna().select("row_id")), usable)
+
+
+def test_the_rest_of_the_day_starts_with_the_next_slot(spark, tiny_dir, model_dir, log):
+    rest = prediction.forecast_rest_of_day(spark, tiny_dir, model_dir)
+    next_slot = tuples(forecast_next_slot(spark, tiny_dir, model_dir))
+    assert [row for row in tuples(rest) if row[1] == next_slot[0][1]] == next_slot
+    slots = pd.date_range(next_slot[0][1], next_slot[0][1].replace(hour=23, minute=0), freq="20min")
+    rest = rest.selectExpr("*", "weekday(target_ts) AS weekday", "substr(target_ts, 12, 5) AS time_of_day").toPandas()
+    assert set(rest.target_ts) == set(slots) and len(rest) == len(slots) * len(next_slot)
+    keys = ["gym_name", "weekday", "time_of_day"]
+    usual = rest.join(log.groupby(keys).load.mean(), on=keys, how="inner")
+    assert error_ratio(usual.load, usual.prediction, log.load.mean()) <= 0.9
+    assert prediction.forecast_rest_of_day(spark, tiny_dir, model_dir, as_of="2024-10-20 23:00").isEmpty()
+
+
+def test_a_visit_is_answered_from_what_was_logged_by_then(spark, tiny_dir, model_dir, log):
+    answers = prediction.answer_forecast_requests(spark, tiny_dir, model_dir).toPandas().set_index("request_id")
+    visits = duckdb_over(tiny_dir).sql("SELECT DISTINCT * FROM view_requests").df().join(answers, on="request_id")
+    assert len(visits) == len(answers)
+    for visit in visits.itertuples():
+        known = log[(log.gym_name == visit.gym_name) & (log.ts <= visit.requested_at)].sort_values(["ts", "row_id"])
+        is_today = visit.picked_date == visit.requested_at.normalize()
+        outcome = "not_today" if not is_today else "ok" if len(known) else "no_data"
+        assert visit.outcome == outcome
+        assert visit.row_id == known.index[-1] if outcome == "ok" else pd.isna([*visit[-3:]]).all()
+
+    visit = visits[visits.outcome == "ok"].iloc[0]
+    then = forecast_next_slot(spark, tiny_dir, model_dir, as_of=str(visit.requested_at))
+    assert (visit.gym_name, visit.target_ts, visit.prediction) in tuples(then.drop("weather_temp", "weather_status"))
+
+
+def test_the_better_model_is_saved_under_its_own_name(spark, tiny_dir, trained, model_dir):
+    best, backtest = trained["best"], trained["backtest"].toPandas()
+    ((winner, standard, deep, baseline),) = tuples(best.select(best.columns[5:]).distinct())
+    assert standard == pytest.approx(np.abs(backtest.label - backtest.prediction).mean())
+    assert winner == ("deep" if deep < standard else "standard") and max(standard, deep) <= 0.8 * baseline
+    twin = forecast_next_slot(spark, tiny_dir, model_dir, model="deep_model" if winner == "deep" else "model")
+    assert tuples(best.select(twin.columns)) == tuples(twin)
+    with pytest.raises(FileNotFoundError):
+        forecast_next_slot(spark, tiny_dir, model_dir, model="never_saved")
 
 
 def test_the_backtest_and_the_error_curve_hold_out_the_latest_week(trained, log):

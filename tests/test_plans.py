@@ -5,20 +5,26 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chalkline.catalog import JOBS
-from chalkline.operators import sizing
 from chalkline.operators.charts import day_chart
 from chalkline.operators.grid import LEGACY_GRID
 from chalkline.operators.lookup import lookup
+from chalkline.plans.history.stored_log import open_stored_log
 from chalkline.plans.repair.series import repair
 from chalkline.plans.repair.steps import read_legacy_rows
 from chalkline.sources.tables import read_table
-from tests.odd_tables import DUO
-from tests.support import configured, tuples
+from tests.odd_tables import DUO, ODD_TABLES
+from tests.support import configured, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-REPORTS = [name for name, job in JOBS.items() if not {"out_dir", "boosting"} & set(inspect.signature(job).parameters)]
+# Jobs that train or use a model run Python, and those without defaults have tests of their own.
+PLAIN_JOBS = [
+    name
+    for name, job in JOBS.items()
+    if not {"boosting", "model", "gym", "csv_path"} & set(inspect.signature(job).parameters)
+]
 
 
 @pytest.fixture
@@ -30,10 +36,26 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_cross_join_forced_broadcast_global_window_or_python(spark, odd_dir, plan_of, name):
+@pytest.fixture
+def plans_of(spark, plan_of, monkeypatch):
+    """The plans of a job's result and of all that it writes on the way."""
+    written, make_writer = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        written.append(rows)
+        make_writer(writer, rows)
+
+    def explain(job, data_dir, mode="simple") -> str:
+        monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+        return "".join(plan_of(rows, mode) for rows in [job(spark, data_dir), *written])
+
+    return explain
+
+
+@pytest.mark.parametrize("name", PLAIN_JOBS)
+def test_no_cross_join_forced_broadcast_global_window_or_python(spark, odd_dir, plans_of, name):
     with configured(spark, NO_BROADCAST):
-        plan = plan_of(JOBS[name](spark, odd_dir))
+        plan = plans_of(JOBS[name], odd_dir)
     assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python|InPandas", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
@@ -70,11 +92,35 @@ def test_a_table_is_broadcast_only_if_it_fits(spark, plan_of, n_keys, broadcast)
     assert ("Broadcast" in plan_of(joined)) == broadcast
 
 
-def test_only_a_small_input_is_spread_over_the_cores(spark, tiny_dir, monkeypatch):
-    log = read_table(spark, tiny_dir, "occupancy_log")
-    monkeypatch.setattr(sizing, "_WORTH_SPREADING_BYTES", 1)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    spread = sizing.use_all_cores(log)
-    assert spread.rdd.getNumPartitions() == 8 and tuples(spread) == tuples(log)
-    monkeypatch.setattr(sizing, "_SMALLEST_SPLIT_BYTES", 1000)
-    assert sizing.use_all_cores(log) is log
+def test_only_a_measured_size_forces_a_broadcast(spark, plan_of):
+    rows, table = spark.range(10).selectExpr("id", "id AS other"), spark.range(5)
+    assert "ResolvedHint" not in plan_of(lookup(rows, table, ["id"], spread_by=["other"]), "extended")
+    assert "ResolvedHint" in plan_of(lookup(rows, table, ["id"], spread_by=["other"], n_bytes=40), "extended")
+
+
+@pytest.fixture(scope="module")
+def stored_dir(spark, odd_dir, tmp_path_factory) -> str:
+    """A data folder whose whole log is stored by date."""
+    folder = write_tables(tmp_path_factory.mktemp("stored"), **ODD_TABLES | {"occupancy_log": []})
+    open_stored_log(spark, odd_dir, folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name, condition",
+    [
+        ("publish_day_series", ">= 2024-09-26"),
+        ("day_series_wide", ">= 2024-09-26"),
+        ("refresh_dashboard", ">= 2024-09-2"),
+        ("recent_days_coverage", ">= 2024-09-26"),
+        ("answer_day_requests", "<= 2024-10-"),
+        ("today_versus_usual", "weekday"),
+    ],
+)
+def test_views_of_some_dates_open_only_those_of_the_stored_log(spark, stored_dir, plans_of, name, condition):
+    assert re.search(f"PartitionFilters: .*obs_date.*{condition}", plans_of(JOBS[name], stored_dir, "formatted"))
+
+
+@pytest.mark.parametrize("name", ["recent_days_coverage", "answer_day_requests"])
+def test_the_range_of_dates_reaches_the_scan_of_delivered_files(spark, odd_dir, plan_of, name):
+    assert "GreaterThanOrEqual(obs_time,2024/" in plan_of(JOBS[name](spark, odd_dir), "formatted")

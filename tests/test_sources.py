@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from chalkline.plans.forecast.examples import build_feature_vocabulary
 from chalkline.plans.history.transfer import export_log_csv
 from chalkline.plans.repair.series import repair_series
 from chalkline.scrapers import BUILT_IN
@@ -22,38 +23,49 @@ def dated(spark, *rows):
 
 
 def test_appending_and_replacing_partitions(spark, out_dir):
-    table = StoredTable(spark, out_dir, partition_by="day")
-    table.replace(dated(spark, (FIRST, 1), (SECOND, 2), (None, 3)), note="kept")
-    assert tuples(table.append(dated(spark, (FIRST, 4))).read([FIRST])) == [(FIRST, 1), (FIRST, 4)]
-    assert tuples(table.read([FIRST, None]).select("value")) == [(1,), (3,), (4,)]
-
-    untouched = table.read([SECOND]).inputFiles()
-    table.replace_partitions(dated(spark, (FIRST, 5)), [FIRST, None])
-    reopened = StoredTable(spark, out_dir)
-    assert tuples(reopened.read()) == [(FIRST, 5), (SECOND, 2)]
-    assert reopened.read([SECOND]).inputFiles() == untouched
-    assert reopened.marks == {"note": "kept"}
-    assert len(reopened.superseded_folders()) == 3
-
-
-def test_a_reader_keeps_its_state_and_a_stopped_write_is_never_seen(spark, out_dir, stop_before_commit):
-    table = StoredTable(spark, f"{out_dir}/table", partition_by="day")
-    earlier = table.replace(dated(spark, (FIRST, 1))).read()
-    stop_before_commit("table", 2)
+    table = StoredTable(spark, out_dir, "day")
+    first, second, undated = (table.partitions_of(dated(spark, (day, 0))) for day in (FIRST, SECOND, None))
+    table.replace(dated(spark, (FIRST, 1), (SECOND, 2), (None, 3)), label="start")
+    assert tuples(table.append(dated(spark, (FIRST, 4))).read(first)) == [(FIRST, 1), (FIRST, 4)]
+    assert tuples(table.read(first + undated).select("value")) == [(1,), (3,), (4,)]
+
+    untouched = table.read(second).inputFiles()
+    table.replace_partitions(dated(spark, (FIRST, 5)), first + undated)
+    assert tuples(spark.read.parquet(out_dir)) == [(2, SECOND), (5, FIRST)]
+    assert table.read(second).inputFiles() == untouched
+    assert table.has_written("start") and not table.has_written("other")
+
+
+@pytest.mark.parametrize("step", [None, 0, 1, 2])
+def test_a_stopped_replacement_is_never_half_seen(spark, out_dir, stop_during_write, step):
+    path = f"{out_dir}/table"
+    StoredTable(spark, path, "day").replace(dated(spark, (FIRST, 1)))
+    stop_during_write("table", 1, step)
     with pytest.raises(Stopped):
-        table.replace(dated(spark, (FIRST, 2)))
-    assert tuples(StoredTable(spark, table.path).read()) == [(FIRST, 1)]
-    table.replace(dated(spark))
-    assert tuples(table.read()) == []
-    assert tuples(earlier) == [(FIRST, 1)]
+        StoredTable(spark, path, "day").replace(dated(spark, (FIRST, 2), (SECOND, 3)))
+    expected = [(FIRST, 1)] if step is None else [(FIRST, 2), (SECOND, 3)]
+    assert tuples(StoredTable(spark, path).read()) == expected
+    assert tuples(StoredTable(spark, path, "day").replace(dated(spark)).read()) == []
 
 
-def test_the_second_of_two_writers_fails(spark, out_dir):
-    one, other = StoredTable(spark, out_dir), StoredTable(spark, out_dir)
-    one.append(dated(spark, (FIRST, 1)))
+@pytest.mark.parametrize("step", range(4))
+def test_a_write_that_stops_between_partitions_is_finished_by_the_next_job(spark, out_dir, stop_during_write, step):
+    table = StoredTable(spark, f"{out_dir}/table", "day").replace(dated(spark, (FIRST, 1), (SECOND, 2), (None, 3)))
+    stop_during_write("table", 1, step)
+    with pytest.raises(Stopped):
+        table.replace_partitions(dated(spark, (SECOND, 4)), [f"day={FIRST}", f"day={SECOND}"], label="merge")
     with pytest.raises(FileExistsError):
-        other.append(dated(spark, (FIRST, 2)))
-    assert tuples(StoredTable(spark, out_dir).read()) == [(FIRST, 1)]
+        table.append(dated(spark, (FIRST, 5)))
+    assert not table.has_written("merge")
+    assert tuples(StoredTable(spark, table.path).read()) == [(None, 3), (SECOND, 4)]
+    assert table.has_written("merge")
+
+
+def test_a_hot_date_is_written_by_many_tasks_without_adaptive_execution(spark, out_dir):
+    rows = spark.range(9000).selectExpr("date_add('2024-10-01', int(if(id % 3 = 0, id % 5, 0))) AS day", "id")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table = StoredTable(spark, out_dir, "day").replace(rows)
+    assert len(table.read([f"day={FIRST}"]).inputFiles()) >= 5
 
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, out_dir):
@@ -92,16 +104,26 @@ def test_a_registry_file_is_read_whole(spark, tmp_path):
 def test_an_exported_log_is_imported_and_exported_again_unchanged(spark, tiny_dir, tmp_path, out_dir):
     with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "32768"}):
         exported = tuples(export_log_csv(spark, tiny_dir, out_dir))
-        imported = read_log_csv(spark, StoredTable(spark, f"{out_dir}/log_csv").folders()[0])
+        imported = read_log_csv(spark, f"{out_dir}/log_csv", multi_line=False)
     assert tuples(export_log_csv(spark, write_tables(tmp_path, occupancy_log=tuples(imported)))) == exported
 
 
 def test_the_repaired_csv_is_a_log_in_the_older_layout(spark, tiny_dir, out_dir):
     repaired = repair_series(spark, tiny_dir, out_dir)
-    imported = read_log_csv(spark, StoredTable(spark, f"{out_dir}/repaired_csv").folders()[0], "legacy_log")
+    imported = read_log_csv(spark, f"{out_dir}/repaired_csv", "legacy_log")
     assert tuples(imported.select(repaired.columns)) == tuples(repaired)
 
 
 def test_a_feature_list_is_numbered_from_zero(spark, tmp_path):
     (tmp_path / "features.txt").write_text("weather_temp\ntime\nAlder Crag\n")
     assert tuples(read_feature_list(spark, str(tmp_path))) == [(0, "weather_temp"), (1, "time"), (2, "Alder Crag")]
+
+
+def test_line_breaks_in_names_survive_the_export_and_the_feature_list(spark, tmp_path, out_dir):
+    names = ["Two\nLines", "Back\\nslash\\", 'Carriage\rReturn, "quoted"']
+    log = [(3 - place, f"2024/10/26 1{3 - place}:00", name, "5", 1, "Sunny") for place, name in enumerate(names)]
+    data_dir = write_tables(tmp_path, occupancy_log=log)
+    export_log_csv(spark, data_dir, out_dir)
+    assert tuples(read_log_csv(spark, f"{out_dir}/log_csv")) == sorted(log)
+    features = build_feature_vocabulary(spark, data_dir, out_dir).select("feature_no", "feature_name")
+    assert tuples(read_feature_list(spark, f"{out_dir}/feature_list")) == tuples(features)

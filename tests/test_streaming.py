@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -34,26 +35,26 @@ def run_with_a_stop(spark, job, source, folder, out_dir):
 
 
 @pytest.mark.parametrize(
-    "name, source, stopped_table, statement",
+    "name, source, stopped_table, step, statement",
     [
-        ("stream_ingest_scrapes", "page_captures", "live_readings", "stream_ingest_scrapes"),
-        ("stream_slot_means", "occupancy_log", "slot_means", "stream_slot_means"),
-        ("stream_latest_reading", "occupancy_log", "latest_readings", "stream_latest_reading"),
-        ("stream_weekday_profile", "occupancy_log", "weekday_totals", "publish_weekday_profile"),
-        ("stream_off_grid_split", "legacy_log", "off_grid", "stream_off_grid_split"),
-        ("stream_repair_days", "legacy_log", "repaired_days", "repair_series"),
+        ("stream_ingest_scrapes", "page_captures", "live_readings", None, "stream_ingest_scrapes"),
+        ("stream_slot_means", "occupancy_log", "slot_means", 1, "stream_slot_means"),
+        ("stream_latest_reading", "occupancy_log", "latest_readings", None, "stream_latest_reading"),
+        ("stream_weekday_profile", "occupancy_log", "weekday_totals", 2, "publish_weekday_profile"),
+        ("stream_off_grid_split", "legacy_log", "off_grid", None, "stream_off_grid_split"),
+        ("stream_repair_days", "legacy_log", "repaired_days", 1, "repair_series"),
     ],
 )
 def test_shuffled_batches_and_a_stop(
-    spark, tmp_path, out_dir, stop_before_commit, name, source, stopped_table, statement
+    spark, tmp_path, out_dir, stop_during_write, name, source, stopped_table, step, statement
 ):
-    stop_before_commit(stopped_table, 2)
+    stop_during_write(stopped_table, 2, step)
     result = run_with_a_stop(spark, JOBS[name], source, tmp_path, out_dir)
     assert_same_rows(result, duckdb_over(str(tmp_path)), load_sql(statement))
 
 
-def test_each_slot_gets_one_whole_row_whatever_the_batches(spark, tmp_path, out_dir, stop_before_commit):
-    stop_before_commit("slot_readings", 2)
+def test_each_slot_gets_one_whole_row_whatever_the_batches(spark, tmp_path, out_dir, stop_during_write):
+    stop_during_write("slot_readings", 2)
     result = tuples(run_with_a_stop(spark, stream_log_to_slots, "occupancy_log", tmp_path, out_dir))
     in_one_batch = duckdb_over(str(tmp_path)).sql(load_sql("stream_log_to_slots")).fetchall()
     assert_rows_equal([row[:2] for row in result], [row[:2] for row in in_one_batch])
@@ -61,20 +62,19 @@ def test_each_slot_gets_one_whole_row_whatever_the_batches(spark, tmp_path, out_
     assert all(logged[row_id] == (gym, *values) for gym, _, row_id, *values in result)
 
 
-@pytest.mark.parametrize(
-    "name, table", [("stream_slot_means", "slot_means"), ("stream_latest_reading", "latest_readings")]
-)
-def test_a_batch_stored_just_before_a_stop_is_not_added_again(spark, tmp_path, out_dir, monkeypatch, name, table):
-    replace_partitions = StoredTable.replace_partitions
+@pytest.mark.parametrize("name", ["stream_slot_means", "stream_latest_reading"])
+def test_a_batch_stored_just_before_a_stop_is_not_added_again(spark, tmp_path, out_dir, monkeypatch, name):
+    replace_partitions, labels = StoredTable.replace_partitions, []
 
-    def store_then_stop(self, *arguments, **marks):
-        replace_partitions(self, *arguments, **marks)
-        if self.version == 2:
+    def store_then_stop(self, *arguments, label):
+        replace_partitions(self, *arguments, label=label)
+        labels.append(label)
+        if len(labels) == 2:
             raise RuntimeError("Stopped")
 
     monkeypatch.setattr(StoredTable, "replace_partitions", store_then_stop)
     result = run_with_a_stop(spark, JOBS[name], "occupancy_log", tmp_path, out_dir)
-    assert StoredTable(spark, f"{out_dir}/{table}").version == 3
+    assert len(labels) == 3
     assert_same_rows(result, duckdb_over(str(tmp_path)), load_sql(name))
 
 
@@ -101,6 +101,18 @@ def test_a_correction_can_empty_a_repaired_day(spark, tmp_path, out_dir):
     assert tuples(StoredTable(spark, f"{out_dir}/arrived_rows_rejects").read().select("row_id")) == [(10,)]
 
 
+def test_a_batch_writes_no_more_in_the_evening_than_in_the_morning(spark, tmp_path, out_dir):
+    gyms = [f"gym {number}" for number in range(5)]
+    for slot in range(21):
+        time_text = f"2024/10/26 {7 + slot // 3}:{slot % 3 * 20}"
+        rows = [(slot * len(gyms) + number, time_text, gym, "5", 0, "") for number, gym in enumerate(gyms)]
+        add_file(tmp_path, "occupancy_log", rows)
+    assert stream_slot_means(spark, str(tmp_path), out_dir, pace=FILE_BY_FILE).count() == 21 * len(gyms)
+    # An hour is written with one, two and three slots, however much of the day has gone before.
+    sizes = [pq.read_metadata(path).num_rows for path in Path(out_dir).rglob("part-*.parquet")]
+    assert sorted(sizes) == sorted([5, 10, 15] * 7)
+
+
 def test_a_stream_can_start_before_anything_has_arrived(spark, tmp_path, out_dir):
     (tmp_path / "occupancy_log.parquet").mkdir()
     assert stream_slot_means(spark, str(tmp_path), out_dir).isEmpty()
@@ -113,9 +125,9 @@ def test_a_stream_goes_on_after_its_table_was_compacted(spark, tmp_path, out_dir
     data_dir = write_tables(tmp_path, occupancy_log=rows[0::3])
     add_file(tmp_path, "occupancy_log", rows[1::3])
     stream_log_to_slots(spark, data_dir, out_dir, pace=FILE_BY_FILE)
-    table = StoredTable(spark, f"{out_dir}/slot_readings")
-    n_folders = len(table.folders())
-    assert len(table.replace(table.read()).folders()) < n_folders
+    table = StoredTable(spark, f"{out_dir}/slot_readings", "obs_date")
+    n_files = len(table.read().inputFiles())
+    assert len(table.replace(table.read()).read().inputFiles()) < n_files
 
     add_file(tmp_path, "occupancy_log", rows[2::3])
     slots = f"SELECT gym_name, slot FROM ({load_sql('stream_log_to_slots')})"
@@ -126,7 +138,7 @@ def test_a_stream_goes_on_after_its_table_was_compacted(spark, tmp_path, out_dir
 def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, out_dir):
     def wait_for_batch(number):
         deadline = time.monotonic() + 120
-        while not Path(out_dir, "slot_means/_checkpoint/commits", str(number)).exists():
+        while not Path(out_dir, "_work/slot_means/checkpoint/commits", str(number)).exists():
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 

@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from operator import attrgetter
 from typing import NamedTuple
 
 # Elements of the HTML standard: those that flow within a line, that have no content, and that hold no page text.
@@ -36,15 +37,16 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Block(NamedTuple):
     """Text between two block-level tags.
 
-    ``element`` is the name of the element that holds it and ``parent`` the number of
-    the one around that. ``article`` is the number of the innermost element around it
-    that is marked as an article, or 0.
+    ``element`` is the name of the element that holds it and ``parent`` the number of the
+    one around that. ``article`` and ``furniture`` are the numbers of the innermost elements
+    around it that are marked so, or 0. ``shared_depth`` elements hold the block before it too.
     """
 
     text: str
@@ -52,7 +54,8 @@ class Block(NamedTuple):
     element: str
     parent: int
     article: int
-    is_furniture: bool
+    furniture: int
+    shared_depth: int
 
 
 class _Element(NamedTuple):
@@ -61,13 +64,13 @@ class _Element(NamedTuple):
     block_no: int = 0
     parent_no: int = 0
     article: int = 0
-    is_furniture: bool = False
+    furniture: int = 0
     is_link: bool = False
 
 
 def page_blocks(page: str) -> Iterator[Block]:
     """The blocks that have text, in page order. Tags need not be closed or well nested."""
-    stack, n_open, pieces = [_Element()], Counter(), []
+    stack, n_open, pieces, shared_depth = [_Element()], Counter(), [], 0
 
     def close(name: str) -> None:
         while n_open[name]:
@@ -78,21 +81,30 @@ def page_blocks(page: str) -> Iterator[Block]:
 
     for number, (text, is_end, name, attributes) in enumerate(_tokens(page), 1):
         if text:
-            pieces.append((html.unescape(text), stack[-1]))
+            pieces.append((_decoded(text), stack[-1]))
         if name == "br":
             pieces.append((" ", stack[-1]))
         elif name and name not in _INLINE:
-            yield from _block_of(pieces)
+            if pieces and (block := _block_of(pieces, shared_depth)):
+                yield block
+                shared_depth = len(stack)
             pieces = []
             close("p")
             if not is_end and name in _ENDED_BY_SIBLING and stack[-1].block_name == name:
                 close(name)
         if is_end:
             close(name)
-        elif name and name not in _VOID and not attributes.endswith("/"):
+        shared_depth = min(shared_depth, len(stack))
+        if name and not is_end and name not in _VOID and not attributes.endswith("/"):
             stack.append(_open(name, attributes, number, stack[-1]))
             n_open[name] += 1
-    yield from _block_of(pieces)
+    if block := _block_of(pieces, shared_depth):
+        yield block
+
+
+def _decoded(text: str) -> str:
+    """Python refuses to read a number of thousands of digits, which cannot be a character anyway."""
+    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -117,26 +129,27 @@ def _open(name: str, attribute_text: str, number: int, around: _Element) -> _Ele
     name_words = {word.lower() for each in names for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", each)}
     role = attributes.get("role", "").lower()
     is_furniture = (
-        around.is_furniture
-        or name in _FURNITURE_ELEMENTS
+        name in _FURNITURE_ELEMENTS
         or role in _FURNITURE_ROLES
         or not name_words.isdisjoint(_FURNITURE_NAMES)
         or ("header" in (name, *name_words) and not around.article)
         or "hidden" in attributes
         or bool(_HIDING_STYLE.search(attributes.get("style", "").lower()))
     )
+    furniture = number if is_furniture else 0 if "main" in (name, role) else around.furniture
     is_link = around.is_link or (name == "a" and "href" in attributes)
     if name in _INLINE:
-        return around._replace(name=name, is_furniture=is_furniture, is_link=is_link)
+        return around._replace(name=name, furniture=furniture, is_link=is_link)
     is_article = {name, role} & _ARTICLE_ELEMENTS or any(_ARTICLE_NAME.fullmatch(each.lower()) for each in names)
     article = number if is_article else around.article
-    return _Element(name, name, number, around.block_no, article, is_furniture, is_link)
+    return _Element(name, name, number, around.block_no, article, furniture, is_link)
 
 
-def _block_of(pieces: list[tuple[str, _Element]]) -> Iterator[Block]:
+def _block_of(pieces: list[tuple[str, _Element]], shared_depth: int) -> Block | None:
     """Furniture within a line, such as a hidden span, is cut out of the text around it."""
-    shown = [(text, element) for text, element in pieces if not element.is_furniture] or pieces
-    if text := " ".join("".join(text for text, _ in shown).split()):
-        link_density = sum(len(" ".join(piece.split())) for piece, element in shown if element.is_link) / len(text)
-        holder = shown[0][1]
-        yield Block(text, link_density, holder.block_name, holder.parent_no, holder.article, holder.is_furniture)
+    holder = min((element for text, element in pieces if not text.isspace()), key=attrgetter("furniture"), default=None)
+    shown = [(text, element) for text, element in pieces if holder and element.furniture <= holder.furniture]
+    if not (text := " ".join("".join(text for text, _ in shown).split())):
+        return None
+    linked = sum(len(" ".join(piece.split())) for piece, element in shown if element.is_link) / len(text)
+    return Block(text, linked, holder.block_name, holder.parent_no, holder.article, holder.furniture, shared_depth)

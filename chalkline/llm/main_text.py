@@ -8,7 +8,7 @@ Duplicate Content from Web Corpora", 2011).
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -74,14 +74,15 @@ def label_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> l
     The edges of the article count as content to the blocks inside it, so an article
     of short lines, tables or text in another language is still kept.
     """
+    blocks = _without_false_furniture(blocks)
     alone = [_judge(block, rules) for block in blocks]
-    inside, is_marked = _locate_article(blocks, alone, rules)
+    inside, nearby = _locate_article(blocks, alone, rules)
     kept = []
-    for is_inside, run in groupby(range(len(blocks)), key=inside.__getitem__):
+    for is_inside, run in groupby(range(len(blocks)), key=inside.__contains__):
         if is_inside:
             kept += _inherit([_judge(blocks[place], rules, in_article=True) for place in run], edge=_CONTENT)
         else:
-            kept += _inherit([_BOILERPLATE if is_marked else alone[place] for place in run], edge=_BOILERPLATE)
+            kept += _inherit([alone[place] if place in nearby else _BOILERPLATE for place in run], edge=_BOILERPLATE)
     # A heading belongs to the text that follows it.
     for place in reversed(range(len(blocks) - 1)):
         if kept[place + 1] and blocks[place].element in _HEADINGS and _may_be_content(blocks[place], rules):
@@ -90,7 +91,8 @@ def label_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> l
 
 
 def _may_be_content(block: Block, rules: BlockRules) -> bool:
-    return not block.is_furniture and block.link_density <= rules.max_link_density
+    is_headline = block.element == "h1" and block.article > 0
+    return not block.furniture and (block.link_density <= rules.max_link_density or is_headline)
 
 
 def _judge(block: Block, rules: BlockRules, in_article: bool = False) -> str:
@@ -127,21 +129,45 @@ def _inherit(labels: Sequence[str], edge: str) -> list[bool]:
     return kept
 
 
-def _locate_article(blocks: Sequence[Block], labels: Sequence[str], rules: BlockRules) -> tuple[list[bool], bool]:
-    """Which blocks lie in the article, and whether the page's own markup says so.
+def _without_false_furniture(blocks: Sequence[Block]) -> Sequence[Block]:
+    """A form or a "sidebar layout" that itself holds the headline and most of the paragraphs only wraps the page."""
+    paragraphs = Counter()
+    for block in blocks:
+        paragraphs[block.furniture] += len(block.text) * (block.element == "p" or not block.furniture)
+    headed = {block.furniture for block in blocks if block.element == "h1"}
+    wrapper = max(headed, key=paragraphs.get, default=0)
+    if 0 in headed or 2 * paragraphs[wrapper] <= paragraphs.total():
+        return blocks
+    return [block._replace(furniture=0) if block.furniture == wrapper else block for block in blocks]
 
-    Marks are believed unless there are several that together hold less than the
-    prose outside them, as teasers do. Else the article runs from the first to the last
-    paragraph of the element that holds the most prose.
+
+def _locate_article(blocks: Sequence[Block], labels: Sequence[str], rules: BlockRules) -> tuple[Container, Container]:
+    """The places of the blocks in the article, and of those near enough to be content by their own merit.
+
+    The page's marks are believed, unless there are several that together hold less
+    than the prose outside them, as teasers do. Else the article runs from the first
+    to the last paragraph of the element that holds the most prose, and what shares an
+    element with it and its headline is near.
     """
-    marked, prose = Counter(), Counter()
+    marked, prose, paragraphs = Counter(), Counter(), Counter()
     for block, label in zip(blocks, labels):
-        if block.article and _may_be_content(block, rules):
+        if not _may_be_content(block, rules):
+            continue
+        if block.article:
             marked[block.article] += len(block.text)
-        elif label in (_CONTENT, _LIKELY):
-            prose[block.parent] += len(block.text)
+        elif "©" not in block.text:
+            prose[block.parent] += len(block.text) * (label in (_CONTENT, _LIKELY))
+            paragraphs[block.parent] += len(block.text) * (block.element == "p")
     if len(marked) == 1 or marked.total() > prose.total():
-        return [block.article > 0 for block in blocks], True
-    holder = max(prose, key=prose.get, default=None)
+        return {place for place, block in enumerate(blocks) if block.article}, ()
+
+    holder = max(prose, key=lambda parent: prose[parent] + paragraphs[parent], default=None)
     held = [place for place, block in enumerate(blocks) if block.parent == holder and block.element == "p"]
-    return [bool(held) and held[0] <= place <= held[-1] for place in range(len(blocks))], False
+    if not held:
+        return (), range(len(blocks))
+    headline = next((place for place in reversed(range(held[0])) if blocks[place].element == "h1"), None)
+    if headline is None:
+        return range(held[0], held[-1] + 1), range(len(blocks))
+    depth = min(block.shared_depth for block in blocks[headline + 1 : held[-1] + 1])
+    end = next((place for place in range(held[-1] + 1, len(blocks)) if blocks[place].shared_depth < depth), len(blocks))
+    return range(held[0], held[-1] + 1), range(headline, end)

@@ -34,6 +34,12 @@ def main_text(page: str) -> str:
         (f"<div>{FIRST}</div><div>&copy; {SECOND}</div>", FIRST),
         (f"{LINKS}<div><p>Hi.<p>{FIRST}<p>Bye.</div>{LINKS}", f"Hi. {FIRST} Bye."),
         (f"<div><p>{FIRST}</p></div><article>One teaser</article><article>Another</article>", FIRST),
+        (f"<div>{ASIDE}</div><div><h1>T</h1><p>{FIRST}<p>{SECOND}</div><div><p>{ASIDE}</div>", f"T {FIRST} {SECOND}"),
+        (f"<div><h1>T</h1><div><p>{FIRST}</div><div><p>{SECOND}</div></div><div>{ASIDE}</div>", f"T {FIRST} {SECOND}"),
+        (f"{LINKS}<div><h1>題</h1><p>{'文' * 90}</div><div>Imprint</div>", f"題 {'文' * 90}"),
+        (f"<form><nav>Menu</nav><h1>T</h1><p>{FIRST}<footer>End</footer></form>", f"T {FIRST}"),
+        ('<div class="sidebar-left"><main><h1><a href="/">T</a></h1>Text</main>Side</div>', "T Text"),
+        (f'<header><h1>Site</h1></header><div class="comments"><p>{FIRST}</div>', ""),
     ],
 )
 def test_blocks_are_judged_and_undecided_ones_follow_their_neighbours(page, expected):
@@ -72,6 +78,7 @@ def test_furniture_goes_even_if_it_reads_like_prose(furniture):
         ("<p>shown <span hidden>not</span>too", "shown too"),
         ("<ul><li class=ad>Buy<li>item</ul><table><tr><td>1<td>2</table>", "item 1 2"),
         ("<svg><title/></svg><p>after", "after"),
+        (f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
         ('<p>cut off <a href="/x', "cut off"),
     ],
 )

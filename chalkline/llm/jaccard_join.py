@@ -94,6 +94,15 @@ def similar_pairs(
     )
 
 
+def count_links(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of ``similar_pairs`` with ``n_links``, the number of other rows each links to, copies too."""
+    sizes = settle(members.groupBy("representative_id").count())
+    both_ways = pairs.select("left_id", "right_id").union(pairs.select("right_id", "left_id"))
+    neighbours = both_ways.join(sizes.toDF("right_id", "count"), "right_id").select("left_id", "count")
+    totals = sizes.union(neighbours).groupBy("representative_id").agg((F.sum("count") - 1).alias("n_links"))
+    return lookup(members, totals, ["representative_id"], spread_by=members.columns).select(*members.columns, "n_links")
+
+
 def _components(sets: ShingleSets) -> DataFrame:
     """The ``digest``, ``first`` member and ``component`` of every set."""
     settings, linkable = sets.settings, sets.linkable()

@@ -15,6 +15,8 @@ SETTINGS = {
     # The tests run thousands of tiny stages, which are over before the optimizing compiler could pay off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.unix.domain.socket.dir": "/tmp",
 }
 
 

@@ -5,11 +5,13 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from chalkline.catalog import JOBS
 from chalkline.session import build_session
 
+DESCRIPTION = "Occupancy analytics for climbing gyms."
+
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     """What a job takes besides the session and the data folder."""
@@ -27,13 +29,14 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
         command.add_argument(flag, type=kind, default=default, help=None if default is None else f"default: {default}")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS, description: str = DESCRIPTION) -> argparse.ArgumentParser:
     """One command per job. Its options are the job's plain parameters and the fields of its settings objects."""
-    parser = argparse.ArgumentParser(prog="chalkline", description="Occupancy analytics for climbing gyms.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    parser = argparse.ArgumentParser(prog="chalkline", description=description)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+        command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print if it is not saved")
@@ -55,15 +58,15 @@ def job_arguments(options: argparse.Namespace) -> dict:
             return dataclasses.replace(parameter.default, **fields)
         return getattr(options, parameter.name, parameter.default)
 
-    return {parameter.name: value(parameter) for parameter in _parameters(JOBS[options.job])}
+    return {parameter.name: value(parameter) for parameter in _parameters(options.job)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job, then save or print its result."""
-    options = build_parser().parse_args(arguments)
+    options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("chalkline").setLevel(logging.INFO)
-    result = JOBS[options.job](build_session(), options.data_dir, **job_arguments(options))
+    result = options.job(build_session(), options.data_dir, **job_arguments(options))
     if options.save:
         result.write.parquet(options.save)
     elif options.show:

@@ -25,8 +25,8 @@ def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Colu
 def nearest_lower(places: DataFrame, top: int, max_km: float) -> DataFrame:
     """For each place, the ``top`` nearest within ``max_km`` whose value is lower.
 
-    Places have ``name``, ``lat``, ``lon`` and ``value``. What is found is added as
-    ``rank_no``, ``other_name``, ``other_value`` and ``distance_km``; ties go to the first name.
+    Places have ``name``, ``lat``, ``lon`` and ``value``. What is found is added as ``rank_no``,
+    ``other_name``, ``other_value`` and ``distance_km``; ties go to the first name.
 
     Places are put into cubes of space, so the poles and the date line are nothing
     special. The search starts with small cubes and only places that have not found

@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="chalkline-")
+        folder = create_temporary_folder(spark, tempfile.gettempdir())
     if not checkpoint_dir:
         context.setCheckpointDir(folder)
     return folder

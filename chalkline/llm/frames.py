@@ -28,8 +28,8 @@ def text_or_empty(text: str) -> Column:
 
 
 def row_key(doc_id: str, text: str) -> Column:
-    """A key that is never null, and that tells apart rows which share an id but not their text."""
-    return F.struct(F.xxhash64(doc_id).alias("id_hash"), F.xxhash64(text).alias("text_hash"))
+    """Sixteen bytes that are never null, and that tell apart rows which share an id but not their text."""
+    return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(column)), 16, "0") for column in (doc_id, text))))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

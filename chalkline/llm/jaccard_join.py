@@ -151,7 +151,8 @@ def _exact_tiles(linkable: DataFrame, prefixes: DataFrame, settings: JaccardSett
     tiles = visitors.select(tile).distinct()
     repeated_hosts = hosts.select("set_no", "group", F.col("block").alias("host_block")).join(tiles, tile[:2])
     seats = _seat(repeated_hosts, tile, is_host=True).union(_seat(visitors, tile, is_visitor=True))
-    return seats.join(linkable, "set_no")
+    # Most tiles hold a few sets and some are full. Ranges, unlike hashes, do not put several full ones in a task.
+    return seats.join(linkable, "set_no").repartitionByRange("tile")
 
 
 def _gather_groups(prefixes: DataFrame, settings: JaccardSettings) -> DataFrame:

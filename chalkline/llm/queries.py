@@ -144,3 +144,20 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymise(read_corpus_table(spark, data_dir, "documents"), key or TRIAL_KEY).select(
         "doc_id", "text", F.size(spans).cast("long").alias("n_replaced"), _listed(spans["kind"]).alias("kinds")
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        license_report,
+        page_texts,
+        token_length_histogram,
+        shard_manifest,
+        quality_verdicts,
+        quality_scores,
+        contamination_report,
+        similarity_components,
+        source_mixture,
+        pseudonymised_documents,
+    )
+}

@@ -1,6 +1,7 @@
 """The pipeline, and what all operators have in common."""
 
 import random
+import runpy
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -38,19 +39,7 @@ OPERATORS = {
     "mixing": (mix_sources, {"epoch", "weight", "position"}),
     "pseudonyms": (lambda docs: pseudonymise(docs, "made-up key"), {"pii_spans"}),
 }
-QUERIES = [
-    queries.license_report,
-    queries.page_texts,
-    queries.token_length_histogram,
-    queries.shard_manifest,
-    queries.quality_verdicts,
-    queries.quality_scores,
-    queries.contamination_report,
-    queries.similarity_components,
-    queries.source_mixture,
-    queries.pseudonymised_documents,
-    corpus_pipeline.run,
-]
+QUERIES = [*queries.QUERIES.values(), corpus_pipeline.run]
 
 
 def with_clashing_columns(docs):
@@ -81,6 +70,13 @@ def test_a_query_agrees_with_its_sql(spark, tiny_dir, query):
     assert_same_rows(query(spark, tiny_dir), connection, load_sql(query.__name__))
 
 
+def test_a_query_runs_from_the_command_line(spark, tiny_dir, out_dir, monkeypatch):
+    arguments = ["source_mixture", "--data-dir", tiny_dir, "--budget", "2", "--evenness", "0", "--save", out_dir]
+    monkeypatch.setattr("sys.argv", ["chalkline.llm", *arguments])
+    runpy.run_module("chalkline.llm", run_name="__main__")
+    assert spark.read.parquet(out_dir).count() == 2 * spark.read.parquet(f"{tiny_dir}/documents.parquet").count()
+
+
 def test_each_stage_drops_what_it_should_and_no_more(spark, tmp_path):
     chance = random.Random(16)
     item = prose(chance, 20)

@@ -25,8 +25,8 @@ _FURNITURE_NAMES = frozenset(
     "copyright disclaimer footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
     "promo related replies reply share sidebar social sponsor sponsored subscribe teaser toolbar widget".split()
 )
-_ARTICLE_ELEMENTS = frozenset({"article", "main"})
-_ARTICLE_NAME = re.compile(r"(?:article|entry|main|post|story)[-_]?(?:body|content|text)|article|story")
+_ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)[-_]?(?:body|content|text)|article|story", re.IGNORECASE)
+_MAIN_NAME = re.compile(r"main[-_]?(?:body|content|text)", re.IGNORECASE)
 # Class names such as "has-sidebar" or "tag-social" describe an element's surroundings or topic, not its role.
 _STATE_NAME = re.compile(r"(?:category|has|no|tag|with)[-_]")
 
@@ -45,8 +45,9 @@ class Block(NamedTuple):
     """Text between two block-level tags.
 
     ``element`` is the name of the element that holds it and ``parent`` the number of the
-    one around that. ``article`` and ``furniture`` are the numbers of the innermost elements
-    around it that are marked so, or 0. ``shared_depth`` elements hold the block before it too.
+    one around that. ``article`` is the number of the outermost element around it that is
+    marked as one and ``furniture`` that of the innermost such, or 0. ``in_main`` says that it
+    lies in the page's main part. ``shared_depth`` elements hold the block before it too.
     """
 
     text: str
@@ -54,6 +55,7 @@ class Block(NamedTuple):
     element: str
     parent: int
     article: int
+    in_main: bool
     furniture: int
     shared_depth: int
 
@@ -64,6 +66,7 @@ class _Element(NamedTuple):
     block_no: int = 0
     parent_no: int = 0
     article: int = 0
+    in_main: bool = False
     furniture: int = 0
     is_link: bool = False
 
@@ -132,7 +135,7 @@ def _open(name: str, attribute_text: str, number: int, around: _Element) -> _Ele
         name in _FURNITURE_ELEMENTS
         or role in _FURNITURE_ROLES
         or not name_words.isdisjoint(_FURNITURE_NAMES)
-        or ("header" in (name, *name_words) and not around.article)
+        or ("header" in (name, *name_words) and not (around.article or around.in_main))
         or "hidden" in attributes
         or bool(_HIDING_STYLE.search(attributes.get("style", "").lower()))
     )
@@ -140,9 +143,10 @@ def _open(name: str, attribute_text: str, number: int, around: _Element) -> _Ele
     is_link = around.is_link or (name == "a" and "href" in attributes)
     if name in _INLINE:
         return around._replace(name=name, furniture=furniture, is_link=is_link)
-    is_article = {name, role} & _ARTICLE_ELEMENTS or any(_ARTICLE_NAME.fullmatch(each.lower()) for each in names)
-    article = number if is_article else around.article
-    return _Element(name, name, number, around.block_no, article, furniture, is_link)
+    is_article = "article" in (name, role) or any(_ARTICLE_NAME.fullmatch(each) for each in names)
+    in_main = around.in_main or "main" in (name, role) or any(_MAIN_NAME.fullmatch(each) for each in names)
+    article = around.article or (number if is_article else 0)
+    return _Element(name, name, number, around.block_no, article, in_main, furniture, is_link)
 
 
 def _block_of(pieces: list[tuple[str, _Element]], shared_depth: int) -> Block | None:
@@ -152,4 +156,5 @@ def _block_of(pieces: list[tuple[str, _Element]], shared_depth: int) -> Block |
     if not (text := " ".join("".join(text for text, _ in shown).split())):
         return None
     linked = sum(len(" ".join(piece.split())) for piece, element in shown if element.is_link) / len(text)
-    return Block(text, linked, holder.block_name, holder.parent_no, holder.article, holder.furniture, shared_depth)
+    marks = holder.article, holder.in_main, holder.furniture
+    return Block(text, linked, holder.block_name, holder.parent_no, *marks, shared_depth)

@@ -91,7 +91,7 @@ def label_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> l
 
 
 def _may_be_content(block: Block, rules: BlockRules) -> bool:
-    is_headline = block.element == "h1" and block.article > 0
+    is_headline = block.element == "h1" and (block.article > 0 or block.in_main)
     return not block.furniture and (block.link_density <= rules.max_link_density or is_headline)
 
 
@@ -144,22 +144,19 @@ def _without_false_furniture(blocks: Sequence[Block]) -> Sequence[Block]:
 def _locate_article(blocks: Sequence[Block], labels: Sequence[str], rules: BlockRules) -> tuple[Container, Container]:
     """The places of the blocks in the article, and of those near enough to be content by their own merit.
 
-    The page's marks are believed, unless there are several that together hold less
-    than the prose outside them, as teasers do. Else the article runs from the first
-    to the last paragraph of the element that holds the most prose, and what shares an
-    element with it and its headline is near.
+    Without marks, the article runs from the first to the last paragraph of the element
+    that holds the most prose, and what shares an element with it and its headline is near.
     """
-    marked, prose, paragraphs = Counter(), Counter(), Counter()
-    for block, label in zip(blocks, labels):
-        if not _may_be_content(block, rules):
-            continue
-        if block.article:
-            marked[block.article] += len(block.text)
-        elif "©" not in block.text:
+    candidates = [(block, label) for block, label in zip(blocks, labels) if _may_be_content(block, rules)]
+    prose, paragraphs = Counter(), Counter()
+    for block, label in candidates:
+        if not block.article and "©" not in block.text:
             prose[block.parent] += len(block.text) * (label in (_CONTENT, _LIKELY))
             paragraphs[block.parent] += len(block.text) * (block.element == "p")
-    if len(marked) == 1 or marked.total() > prose.total():
-        return {place for place, block in enumerate(blocks) if block.article}, ()
+    if articles := _believed_articles([block for block, _ in candidates if block.article], prose.total()):
+        return {place for place, block in enumerate(blocks) if block.article in articles}, ()
+    if any(block.in_main for block, _ in candidates):
+        return {place for place, block in enumerate(blocks) if block.in_main and not block.article}, ()
 
     holder = max(prose, key=lambda parent: prose[parent] + paragraphs[parent], default=None)
     held = [place for place, block in enumerate(blocks) if block.parent == holder and block.element == "p"]
@@ -171,3 +168,16 @@ def _locate_article(blocks: Sequence[Block], labels: Sequence[str], rules: Block
     depth = min(block.shared_depth for block in blocks[headline + 1 : held[-1] + 1])
     end = next((place for place in range(held[-1] + 1, len(blocks)) if blocks[place].shared_depth < depth), len(blocks))
     return range(held[0], held[-1] + 1), range(headline, end)
+
+
+def _believed_articles(marked: Sequence[Block], prose_outside: int) -> set[int]:
+    """Teasers and comments are marked as articles too.
+
+    Believed are those with both a headline and text; else a single one; else all,
+    if together they hold more than the prose outside them.
+    """
+    with_text = {block.article for block in marked if block.element not in _HEADINGS}
+    if complete := with_text & {block.article for block in marked if block.element == "h1"}:
+        return complete
+    articles = {block.article for block in marked}
+    return articles if len(articles) == 1 or sum(len(block.text) for block in marked) > prose_outside else set()

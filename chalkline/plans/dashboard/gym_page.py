@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.clock import WEEKDAY_NAMES, clock_text, minute_of_day, parse_moment
+from chalkline.functions.clock import WEEKDAY_NAMES, clock_text, minute_of_day
 from chalkline.operators.areas import split_areas
 from chalkline.operators.numbering import number_rows
 from chalkline.operators.profiles import weekday_profile
@@ -43,7 +43,7 @@ def one_gym_page(
         readings = read_readings(spark, data_dir, until, **dates).where(F.col("gym_name") == gym)
         return split_areas(readings, read_table(spark, data_dir, "area_rules"))
 
-    day_chart = numbers(str(min(parse_moment(as_of or str(day)), parse_moment(str(day)))), first=day).select(
+    day_chart = numbers(as_of if day == today else str(day), first=day).select(
         F.lit("day").alias("chart"),
         "area",
         clock_text(minute_of_day("ts")).alias("time_of_day"),

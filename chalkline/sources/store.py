@@ -102,9 +102,9 @@ class StoredTable:
         if not self.exists:
             return self.replace(rows, label=label)
         staged = self._stage(rows, arranged=False)
-        written = set(files.find(self.spark, staged, "/".join(f"{name}=*" for name in self.partition_by)))
-        moves = [(f"{staged}/{name}" if name in written else None, f"{self.path}/{name}") for name in partitions]
-        return self._switch(staged, moves, label)
+        written = files.find(self.spark, staged, "/".join(f"{name}=*" for name in self.partition_by))
+        targets = {name: f"{self.path}/{name}" for name in partitions}
+        return self._switch(staged, _paired({name: f"{staged}/{name}" for name in written}, targets), label)
 
     def rewrite_files(self, uris: Sequence[str], schema: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace each Parquet file by ``change`` of its rows, which must keep the column ``file``.
@@ -118,8 +118,8 @@ class StoredTable:
         staged = self._new_folder()
         changed.write.option("maxRecordsPerFile", 0).parquet(staged, partitionBy="file")
         written = {name.partition("/")[0]: f"{staged}/{name}" for name in files.find(self.spark, staged, "*/part-*")}
-        moves = [(written.get(f"file={hashlib.md5(uri.encode()).hexdigest()}"), unquote(uri)) for uri in uris]
-        self._switch(staged, moves)
+        targets = {f"file={hashlib.md5(uri.encode()).hexdigest()}": unquote(uri) for uri in uris}
+        self._switch(staged, _paired(written, targets))
 
     def export(self, rows: DataFrame, file_format: str, **options) -> "StoredTable":
         """Replace the table by one CSV or text file per partition of ``rows``."""
@@ -157,3 +157,10 @@ class StoredTable:
                     files.rename(self.spark, source, target)
         files.rename(self.spark, self._pending, f"{self.work_folder}/done/{label}.json")
         logger.info("wrote %s", self.path)
+
+
+def _paired(written: dict[str, str], targets: dict[str, str]) -> list[tuple[str | None, str]]:
+    """Each target with what was written for it, if anything."""
+    if strays := written.keys() - targets.keys():
+        raise ValueError(f"rows were written for {sorted(strays)}, which are not being replaced")
+    return [(written.get(name), target) for name, target in targets.items()]

@@ -34,6 +34,8 @@ def test_appending_and_replacing_partitions(spark, out_dir):
     assert tuples(spark.read.parquet(out_dir)) == [(2, SECOND), (5, FIRST)]
     assert table.read(second).inputFiles() == untouched
     assert table.has_written("start") and not table.has_written("other")
+    with pytest.raises(ValueError, match="not being replaced"):
+        table.replace_partitions(dated(spark, (SECOND, 6)), first)
 
 
 @pytest.mark.parametrize("step", [None, 0, 1, 2])

@@ -92,4 +92,8 @@ def whole_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
     steps = F.floor(F.try_divide(left.cast("double"), count))
     beyond_half = (left - ((steps + 0.5) * count).cast("decimal(14,1)")).cast("double") + F.zeroifnull(total["rest"])
     lower = F.try_add(quotient, steps)
-    return F.try_add(lower, (F.signum(beyond_half) + F.pmod(lower, F.lit(2)) > 0).cast("int"))
+    exact = F.try_add(lower, (F.signum(beyond_half) + F.pmod(lower, F.lit(2)) > 0).cast("int"))
+    # Nearly all totals are small whole numbers, for which a division of doubles rounds the same way much sooner.
+    as_double = total["whole"].cast("double")
+    is_plain = total["fraction"].isNull() & (F.abs(as_double) < 1e15)
+    return F.when(is_plain, F.rint(F.try_divide(as_double, count)).cast("bigint")).otherwise(exact)

@@ -16,6 +16,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW_TEXT = ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title")
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 _ROOTS = frozenset({"html", "body"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 # Elements, ARIA roles and words in class names or ids that mark the furniture of a page, or its article.
 _FURNITURE_ELEMENTS = frozenset("aside button canvas dialog footer form menu nav object select svg template".split())

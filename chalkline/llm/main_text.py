@@ -10,13 +10,15 @@ Duplicate Content from Web Corpora", 2011).
 from collections import Counter
 from collections.abc import Container, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import compress, groupby
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chalkline.llm.frames import over_texts, with_fields
-from chalkline.llm.html_blocks import Block, page_blocks
+from chalkline.llm.html_blocks import HEADINGS, Block, page_blocks
+from chalkline.llm.page_outline import find_insets, headed_text
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -30,7 +32,6 @@ STOP_WORDS = frozenset(
 )
 
 _CONTENT, _LIKELY, _SHORT, _BOILERPLATE = "content", "likely", "short", "boilerplate"
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), *, htm
     """Add ``text``, the article of each page, with ``n_blocks`` and ``n_content_blocks``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-    reader comments are left out. Character references are decoded, white space
-    becomes one space, and blocks are joined by one space in page order.
+    reader comments are left out: by their markup, or else by their label or their place
+    beside the article. Character references are decoded, white space becomes one space,
+    and blocks are joined by one space in page order.
 
     Every row is read by itself and in full, without a shuffle. A null or empty
     page, or one without content, gives the empty text; a cut-off one gives what it
@@ -75,6 +77,8 @@ def label_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> l
     of short lines, tables or text in another language is still kept.
     """
     blocks = _without_false_furniture(blocks)
+    insets = find_insets(blocks)
+    blocks = [block._replace(furniture=1) if place in insets else block for place, block in enumerate(blocks)]
     alone = [_judge(block, rules) for block in blocks]
     inside, nearby = _locate_article(blocks, alone, rules)
     kept = []
@@ -83,10 +87,13 @@ def label_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> l
             kept += _inherit([_judge(blocks[place], rules, in_article=True) for place in run], edge=_CONTENT)
         else:
             kept += _inherit([alone[place] if place in nearby else _BOILERPLATE for place in run], edge=_BOILERPLATE)
-    # A heading belongs to the text that follows it.
+    # A heading belongs to what follows it.
+    last_kept = max((place for place, keep in enumerate(kept) if keep), default=0)
     for place in reversed(range(len(blocks) - 1)):
-        if kept[place + 1] and blocks[place].element in _HEADINGS and _may_be_content(blocks[place], rules):
-            kept[place] = True
+        block, following = blocks[place], blocks[place + 1]
+        if block.element in HEADINGS and _may_be_content(block, rules):
+            heads_furniture = following.furniture and block.element != "h1" and place >= last_kept
+            kept[place] = kept[place + 1] or (kept[place] and not heads_furniture)
     return kept
 
 
@@ -144,10 +151,11 @@ def _without_false_furniture(blocks: Sequence[Block]) -> Sequence[Block]:
 def _locate_article(blocks: Sequence[Block], labels: Sequence[str], rules: BlockRules) -> tuple[Container, Container]:
     """The places of the blocks in the article, and of those near enough to be content by their own merit.
 
-    Without marks, the article runs from the first to the last paragraph of the element
-    that holds the most prose, and what shares an element with it and its headline is near.
+    Without marks, the article is the text under the headline. Without that too, it runs from the
+    first to the last paragraph of the element that holds the most prose, and all else is near.
     """
-    candidates = [(block, label) for block, label in zip(blocks, labels) if _may_be_content(block, rules)]
+    is_usable = [_may_be_content(block, rules) for block in blocks]
+    candidates = list(compress(zip(blocks, labels), is_usable))
     prose, paragraphs = Counter(), Counter()
     for block, label in candidates:
         if not block.article and "©" not in block.text:
@@ -155,19 +163,19 @@ def _locate_article(blocks: Sequence[Block], labels: Sequence[str], rules: Block
             paragraphs[block.parent] += len(block.text) * (block.element == "p")
     if articles := _believed_articles([block for block, _ in candidates if block.article], prose.total()):
         return {place for place, block in enumerate(blocks) if block.article in articles}, ()
-    if any(block.in_main for block, _ in candidates):
-        return {place for place, block in enumerate(blocks) if block.in_main and not block.article}, ()
+
+    has_main = any(block.in_main for block, _ in candidates)
+    in_reach = [not block.article and (block.in_main if has_main else "©" not in block.text) for block in blocks]
+    is_usable = list(map(and_, is_usable, in_reach))
+    is_long = (len(block.text) >= rules.short_length and block.element not in HEADINGS for block in blocks)
+    extent, nearby = headed_text(blocks, is_usable, list(map(and_, is_usable, is_long)))
+    if extent or has_main:
+        reached = set(compress(range(len(blocks)), in_reach))
+        return reached.intersection(extent or reached), reached.intersection(nearby)
 
     holder = max(prose, key=lambda parent: prose[parent] + paragraphs[parent], default=None)
     held = [place for place, block in enumerate(blocks) if block.parent == holder and block.element == "p"]
-    if not held:
-        return (), range(len(blocks))
-    headline = next((place for place in reversed(range(held[0])) if blocks[place].element == "h1"), None)
-    if headline is None:
-        return range(held[0], held[-1] + 1), range(len(blocks))
-    depth = min(block.shared_depth for block in blocks[headline + 1 : held[-1] + 1])
-    end = next((place for place in range(held[-1] + 1, len(blocks)) if blocks[place].shared_depth < depth), len(blocks))
-    return range(held[0], held[-1] + 1), range(headline, end)
+    return range(held[0], held[-1] + 1) if held else (), range(len(blocks))
 
 
 def _believed_articles(marked: Sequence[Block], prose_outside: int) -> set[int]:
@@ -176,7 +184,7 @@ def _believed_articles(marked: Sequence[Block], prose_outside: int) -> set[int]:
     Believed are those with both a headline and text; else a single one; else all,
     if together they hold more than the prose outside them.
     """
-    with_text = {block.article for block in marked if block.element not in _HEADINGS}
+    with_text = {block.article for block in marked if block.element not in HEADINGS}
     if complete := with_text & {block.article for block in marked if block.element == "h1"}:
         return complete
     articles = {block.article for block in marked}

@@ -8,6 +8,7 @@ from chalkline.llm.html_blocks import page_blocks
 from chalkline.llm.main_text import extract_main_text, label_blocks
 from chalkline.llm.queries import page_texts
 from tests.llm.corpus import documents, in_id_order, prose
+from tests.llm.page_layouts import LAYOUTS, make_page
 
 FIRST, SECOND, ASIDE = (f"The {prose(random.Random(seed), 60)}" for seed in (1, 2, 3))
 MEDIUM = "It is a sentence of the kind that is too short to be sure of and too long to be a label."
@@ -88,6 +89,61 @@ def test_markup_becomes_plain_text(inside, expected):
     assert main_text(f'<body class="has-menu sidebar"><article class="tag-social">{inside}') == expected
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_an_article_comes_back_from_any_layout(layout):
+    for seed in range(100):
+        page, article = make_page(layout, random.Random(seed), prose)
+        assert main_text(page) == article
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        f"<div><div><h1>T</h1><p>{MEDIUM}</div><div><p>{FIRST}<p>End.</div></div>",
+        f"<div><div><h1>T</h1><p>By Jo</div><p>{FIRST}<p>End.</div>",
+        f"<main><section><h1>T</h1><p>{FIRST}<p>{MEDIUM}</section><section><h2>More</h2><p>End.</section></main>",
+        f"<main><div><h1>T</h1><p>{FIRST}<p>{SECOND}</div><div><p>{MEDIUM}</div></main>",
+        f"<div><div><h2>One</h2><p>{FIRST}</div><div><h2>Two</h2><p>{SECOND}<p>{MEDIUM}</div></div>",
+        f"<div><h1>T</h1><p>{FIRST}<h2>Comments</h2><p>{SECOND}</div>",
+        f"<div><h1>T</h1><h3>3 comments</h3><div><p>{FIRST}</div></div>",
+        f"<div><h1>T</h1><p>{FIRST}<div><p>The mayor said:<blockquote>{SECOND}</blockquote></div></div>",
+        f"<div><h1>T</h1><p>{FIRST}" + f'<div><p>See <a href="/">this</a> as well.<p>{SECOND}</div>' * 2 + "</div>",
+        f"<div><h1>T</h1><p>{FIRST}<table><tr><td>2024-01-02<td>Sponsored<tr><td>2024-01-03<td>Free</table></div>",
+        f"<h1>T</h1><div><p>{FIRST}<p>{SECOND}<ul><li>End</ul></div>",
+    ],
+)
+def test_what_only_resembles_the_end_of_an_article_stays(article):
+    expected = " ".join(re.sub("<[^>]*>", " ", article).split())
+    assert main_text(f"<body>{LINKS}{article}<div>Imprint</div>") == expected
+
+
+@pytest.mark.parametrize(
+    "inset",
+    [
+        "<p>Advertisement</p>",
+        f"<div><small>Anzeige</small><p>{ASIDE}</div>",
+        f"<div><h2>Comments (1)</h2><p>{ASIDE}</div>",
+        f"<section><h2>Reader comments</h2><ol><li>{ASIDE}</ol></section>",
+        f"<div><b>jo</b>, 2 days ago<p>{ASIDE}</div>" * 2,
+    ],
+)
+def test_a_label_gives_away_what_the_markup_does_not_name(inset):
+    assert main_text(f"<div><h1>T</h1><p>{FIRST}</p>{inset}<p>{SECOND}</p>{inset}</div>") == f"T {FIRST} {SECOND}"
+
+
+def test_the_name_of_the_site_is_not_the_headline():
+    page = f"<div><h1>Site</h1>{LINKS * 3}</div><div><h2>T</h2><p>{FIRST}<p>End.</div><div><p>{ASIDE}</div>"
+    assert main_text(page) == f"T {FIRST} End."
+
+
+def test_tags_in_any_order_give_a_label_for_each_block():
+    tags = [f"<{slash}{name}>" for name in "div div p h1 h2 main article nav li".split() for slash in ("", "/")]
+    pieces, chance = [*tags, LINKS, FIRST, "Short", "2 comments", "Sponsored", "1.2.2024 jo wrote:"], random.Random(5)
+    for _ in range(5000):
+        blocks = list(page_blocks("".join(chance.choices(pieces, k=chance.randrange(30)))))
+        assert len(label_blocks(blocks)) == len(blocks)
+
+
 def test_missing_huge_and_hostile_pages(spark):
     long_page = "<article>" + f"<p><b>{FIRST}" * 3000
     pages = [None, "", "<", "<div>" * 50_000, "<a " * 50_000, '<a b="' * 50_001, "<!--" * 50_000, long_page, long_page]

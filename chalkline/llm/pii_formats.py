@@ -6,6 +6,7 @@ image, written the same way. With the inverse permutation it gives the original
 """
 
 import datetime
+import ipaddress
 import math
 import re
 import string
@@ -25,6 +26,14 @@ _SOCIAL_SECURITY_FIELDS = ([area for area in range(1, 900) if area != 666], rang
 # Hexadecimal letters are kept apart from the others, so that a hexadecimal secret stays one.
 _SECRET_ALPHABETS = (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_uppercase[6:])
 _ASCII_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+# Zeros stay, so that a network address has the same pseudonym whether they are written out or not.
+_ADDRESS_ALPHABETS = ("123456789", "abcdef", "ABCDEF")
+_HEX = "[0-9A-Fa-f]"
+# A secret may consist of several parts with dots between them, as a JSON web token does.
+_SECRET = r"[\w+/-]{12,}(?:\.[\w+/-]{12,})*"
+_SECRET_PIECE = 512
+# What announces an access token: the HTTP scheme, and the prefixes that common services give theirs.
+_TOKEN_PREFIXES = "Bearer |AKIA|gh[oprsu]_|[ps]k_(?:live|test)_|xox[abp]-"
 
 
 class Format(NamedTuple):
@@ -100,6 +109,22 @@ def _ipv4(text: str, permute: Permutation) -> str | None:
     return ".".join(map(str, _permute_choices(list(map(int, octets)), choices, permute)))
 
 
+def _ipv6(text: str, permute: Permutation) -> str | None:
+    """Short or wordlike addresses, such as ``::1`` and ``face::add``, name nobody or are program code."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    is_telling = len(re.findall("[^:]+", text)) >= 3 and re.search("[1-9]", text)
+    return _permute_characters(text, permute, _ADDRESS_ALPHABETS) if is_telling else None
+
+
+def _secret(text: str, permute: Permutation) -> str:
+    """Permuted piece by piece, so that the work is linear in a secret of any length."""
+    pieces = (text[start : start + _SECRET_PIECE] for start in range(0, len(text), _SECRET_PIECE))
+    return "".join(_permute_characters(piece, permute, _SECRET_ALPHABETS) for piece in pieces)
+
+
 def _email(text: str, permute: Permutation) -> str:
     address, _, top_level = text.rpartition(".")
     return f"{_permute_characters(address, permute)}.{top_level}"
@@ -133,10 +158,17 @@ def _standing_alone(pattern: str) -> re.Pattern:
 # Where candidates overlap, the earlier format wins.
 FORMATS = {
     "email": Format("email", re.compile(r"(?<!\w)(\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"), _email),
+    "prefixed_secret": Format("secret", re.compile(rf"\b(?:{_TOKEN_PREFIXES}){{1,2}}({_SECRET})", re.ASCII), _secret),
     "secret": Format(
         "secret",
-        re.compile(r"""(?:key|password|secret|token)["']? ?[=:] ?["']?([\w+/-]{12,512})""", re.ASCII | re.IGNORECASE),
-        partial(_permute_characters, alphabets=_SECRET_ALPHABETS),
+        re.compile(rf"""(?:key|password|secret|token)["']? ?[=:] ?["']?({_SECRET})""", re.ASCII | re.IGNORECASE),
+        _secret,
+    ),
+    "ipv6": Format("ipv6", _standing_alone(rf"{_HEX}{{1,4}}(?:::?{_HEX}{{1,4}}){{2,7}}(?:::)?"), _ipv6),
+    "mac": Format(
+        "mac",
+        _standing_alone(rf"(?=[-:A-Fa-f]{{0,16}}\d)(?:(?:{_HEX}{{2}}:){{5}}|(?:{_HEX}{{2}}-){{5}}){_HEX}{{2}}"),
+        partial(_permute_characters, alphabets=_ADDRESS_ALPHABETS),
     ),
     "iban": Format("iban", _standing_alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d[A-Z\d]{0,2})?"), _iban),
     "north_american_phone": Format(
@@ -157,5 +189,5 @@ FORMATS = {
     ),
 }
 
-# Every format needs one of these characters, so a line without any is not searched.
-TELLTALE = re.compile("[0-9@=:]")
+# Every format needs one of these, so a line without any is not searched.
+TELLTALE = re.compile(f"[0-9@=:]|{_TOKEN_PREFIXES}")

@@ -26,10 +26,11 @@ def pseudonymise(docs: DataFrame, key: str, *, text: str = "text") -> DataFrame:
     """Replace the personal data in each whole text, and add or replace ``pii_spans``.
 
     Replaced are card numbers (Luhn), IBANs (modulo 97), US social security numbers,
-    phone numbers, IPv4 addresses, real dates from 1900 to 2099, e-mail addresses and
-    values assigned to a key, password, secret or token. A pseudonym is valid in its
-    turn and keeps the separators, country code or top-level domain. Look-alikes that fail
-    validation stay. Days and months get a leading zero, except beside a month's name.
+    phone numbers, IP and MAC addresses, real dates from 1900 to 2099, e-mail addresses,
+    access tokens with a known prefix, and values of any length assigned to a key, password,
+    secret or token. A pseudonym is valid in its turn and keeps the separators, prefix,
+    country code or top-level domain. Look-alikes that fail validation stay. Days and
+    months get a leading zero, except beside a month's name.
 
     A span has the ``kind`` and ``format`` of a pseudonym and its ``start`` and exclusive ``end``
     in the new text, in code points from 0. A null text stays null and an empty one

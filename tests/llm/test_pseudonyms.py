@@ -1,6 +1,7 @@
 """All numbers, addresses, keys and secrets in these tests are made up, or are published test values."""
 
 import datetime
+import ipaddress
 import re
 
 import pytest
@@ -23,6 +24,10 @@ VALUES = {
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ipv4",
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ipv6",
+    "00:00:5e:00:53:af": "mac",
+    "00-00-5E-00-53-AF": "mac",
     "2024-02-29": "date",
     "29.02.2024": "date",
     "02/29/2024": "date",
@@ -40,6 +45,9 @@ LOOK_ALIKES = [
     "666-12-3456",
     "192.0.2.256",
     "1.2.3.4.5",
+    "2001:db8:1:2:3 at 10:30:59",
+    "face::add::bed and ::1",
+    "the Bearer of news",
     "2023-02-29",
     "1066-10-14",
     "version 2.0, see @someone at 10:30",
@@ -87,6 +95,8 @@ def test_a_value_stays_linked_however_it_is_written(pseudonyms):
     assert pseudonyms["4111 1111 1111 1111"].replace(" ", "") == pseudonyms["4111111111111111"]
     assert re.findall(r"\d{3,}", pseudonyms["+1 (202) 555-0143"]) == pseudonyms["202.555.0143"].split(".")
     assert pseudonyms["JO.DOE7@MAIL.EXAMPLE.COM"].lower() == pseudonyms["jo.doe7@mail.example.com"]
+    assert len({ipaddress.ip_address(pseudonyms[value]) for value, kind in VALUES.items() if kind == "ipv6"}) == 1
+    assert pseudonyms["00-00-5E-00-53-AF"].lower().split("-") == pseudonyms["00:00:5e:00:53:af"].split(":")
     day = datetime.date.fromisoformat(pseudonyms["2024-02-29"])
     assert (pseudonyms["29.02.2024"], pseudonyms["02/29/2024"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
     assert pseudonyms["February 29, 2024"] == f"{day:%B} {day.day}, {day.year}"
@@ -107,6 +117,17 @@ def test_only_the_key_restores_the_texts(spark):
     assert tuples(restore(hidden, KEY)) == tuples(docs) != tuples(restore(hidden, "another key"))
 
 
+def test_a_secret_is_replaced_to_its_end_and_alike_wherever_it_stands(spark):
+    token, part = "ghp_" + "MadeUp" * 6, "made0up1part2"
+    dotted, long = f"Bearer {part}.{part}.{part}", f"key={part * 20_000}"
+    docs = documents(spark, enumerate([token, f"token: {token}", f"Bearer {token}", dotted, long]))
+    hidden = pseudonymise(docs, KEY)
+    bare, assigned, sent, *others = (row["text"] for row in in_id_order(hidden))
+    assert bare != token and bare.startswith("ghp_") and (assigned, sent) == (f"token: {bare}", f"Bearer {bare}")
+    assert not any(part in text for text in others)
+    assert tuples(restore(hidden, KEY)) == tuples(docs)
+
+
 def test_no_address_or_phone_number_of_the_sample_is_left(spark, sample_dir):
     def contacts(rows) -> list[str]:
         return re.findall(r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}", " ".join(row["text"] for row in in_id_order(rows)))

@@ -88,7 +88,8 @@ def mix_sources(
 
     Null is a source like any other. Rows without tokens, such as null and empty
     texts, are never drawn. Rows with null or repeated ids each count. The draw does not
-    depend on the order or partitions of the rows. Columns with the new names are replaced.
+    depend on the order or partitions of the rows, except among those equal in id, tokens
+    and text. Columns with the new names are replaced.
     """
     key, block, size, plan, offset, turn = (
         spare_name(docs, name) for name in ("source", "block", "size", "plan", "offset", "turn")
@@ -103,7 +104,8 @@ def mix_sources(
     ).where(F.col(size) > 0)
     blocks = settle(keyed.groupBy(key, block).sum(size).toDF("source", "block", "tokens"))
 
-    in_block = Window.partitionBy(key, block).orderBy(draw).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = [draw, text] if text in docs.columns else [draw]
+    in_block = Window.partitionBy(key, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle, budget = F.col(turn)["start"] + F.col(offset) + F.col(size) / 2, F.col(plan)["budget"]
     return (
         keyed.join(_plan_blocks(blocks, mixture).toDF(key, block, plan), [key, block])

@@ -46,8 +46,8 @@ def assign_shards(
 
     A task differences about ``items_per_shard * n_shards`` items. A group's rows are
     numbered in ``n_pieces`` pieces by their id, so a huge group is spread over tasks.
-    Null and repeated ids get slots of their own. The result depends on the rows
-    alone, not on their order or partitions. Columns with the new names are replaced.
+    Null and repeated ids get slots of their own. The order and partitions of the rows
+    matter only among those equal in id and text. Columns with the new names are replaced.
     """
     if n_shards < 1 or n_pieces < 1 or items_per_shard < 16:
         raise ValueError("n_shards and n_pieces must be at least 1, and items_per_shard at least 16")
@@ -70,7 +70,8 @@ def assign_shards(
         F.col("piece").alias(piece),
         F.struct("shard", (F.col("first_slot") + rows_before).alias("slot")).alias(start),
     )
-    place = F.row_number().over(Window.partitionBy(group, piece).orderBy(doc_id, "size")) - 1
+    order = [doc_id, "size", text] if group_by else [doc_id, "size"]
+    place = F.row_number().over(Window.partitionBy(group, piece).orderBy(*order)) - 1
     return (
         keyed.join(starts, [group, piece])
         .withColumns({"shard": F.col(start)["shard"], "slot": F.col(start)["slot"] + place})

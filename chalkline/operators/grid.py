@@ -5,8 +5,10 @@ Work that spans a whole series first reduces it to one row per date, so its size
 depends on the calendar and not on how often the series was logged.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ GYM = ("gym_name",)
 LEGACY_START = "07:20"
 LEGACY_END = "23:40"
 
+_DAYS_PER_PIECE = 128
+
 
 @dataclass(frozen=True)
 class SlotGrid:
@@ -75,6 +79,17 @@ class SlotGrid:
         multiples = F.sequence(phase, phase + (MINUTES_PER_DAY - 1), F.lit(self.interval))
         return F.filter(multiples, lambda minute: (minute < MINUTES_PER_DAY) & self.window.contains(minute))
 
+    def count_slots(self, n_days: Column) -> Column:
+        """The number of slots in a series' first ``n_days`` dates. The multiples' times of day form a cycle."""
+        if self.repeats_daily:
+            return n_days.cast("bigint") * len(self.daily_slots)
+        cycle = MINUTES_PER_DAY // math.gcd(MINUTES_PER_DAY, self.interval)
+        in_window = (self.window.contains(step * self.interval % MINUTES_PER_DAY) for step in range(cycle))
+        running = list(accumulate(in_window, initial=0))
+        n_multiples = F.ceil(n_days.cast("bigint") * MINUTES_PER_DAY / self.interval)
+        in_last_cycle = F.get(F.expr(f"array({', '.join(map(str, running))})"), (n_multiples % cycle).cast("int"))
+        return F.floor(n_multiples / cycle) * running[-1] + in_last_cycle
+
     def is_slot(self, minute: Column, phase: Column | int = 0) -> Column:
         """Whether a minute of the day is a slot."""
         return (minute % self.interval == phase) & self.window.contains(minute)
@@ -127,28 +142,40 @@ def find_off_grid(rows: DataFrame, grid: SlotGrid, keys: Sequence[str] = GYM) ->
 
 
 def grid_calendar(rows: DataFrame, grid: SlotGrid, keys: Sequence[str] = GYM) -> DataFrame:
-    """One row per series and date from its first to its last: the date's ``slots`` and the ``missing`` ones."""
-    by_date = Window.partitionBy(*keys).orderBy("obs_date")
-    spans = _logged_minutes(rows, keys).withColumns(
-        {"first_day": F.first("obs_date").over(by_date), "next_day": F.lead("obs_date").over(by_date)}
-    )
-    days = spans.withColumn("day", F.expr("explode(sequence(obs_date, coalesce(date_sub(next_day, 1), obs_date)))"))
-    unseen = F.filter("slots", lambda slot: ~has_minute("logged", slot))
-    return days.withColumn("slots", grid.slots(grid.phase("day", F.col("first_day")))).select(
-        *keys,
-        F.col("day").alias("obs_date"),
-        "slots",
-        F.when(F.col("day") == F.col("obs_date"), unseen).otherwise(F.col("slots")).alias("missing"),
-    )
+    """One row per series and date from its first to its last: the date's ``slots`` and the ``missing`` ones.
 
+    ``n_missing`` is the series' total. One mistyped year gives a series centuries of dates
+    without rows, so their slots are counted by arithmetic and listed by many tasks.
+    """
+    series = Window.partitionBy(*keys)
+    by_date, first_day = series.orderBy("obs_date"), F.col("first_day")
+    # Dates are numbered from the series' first. A logged date stands for those before the next logged one too.
+    day_no, end_no, piece = F.datediff("obs_date", first_day), F.col("end_no"), F.col("piece")
+    unseen = F.filter(grid.slots(grid.phase("obs_date", first_day)), lambda slot: ~has_minute("logged", slot))
+    n_missing = F.size("unseen") + grid.count_slots(end_no) - grid.count_slots(day_no + 1)
+    return (
+        _logged_minutes(rows, keys)
+        .withColumns({"first_day": F.first("obs_date").over(by_date), "next_day": F.lead("obs_date").over(by_date)})
+        .withColumns({"end_no": F.coalesce(F.datediff("next_day", first_day), day_no + 1), "unseen": unseen})
+        .withColumn("n_missing", F.sum(n_missing).over(series))
+        .withColumn("piece", F.explode(F.sequence(day_no, end_no - 1, F.lit(_DAYS_PER_PIECE))))
+        .repartition("piece", *keys)
+        .withColumn("day_no", F.explode(F.sequence(piece, F.least(piece + _DAYS_PER_PIECE, end_no) - 1)))
+        .withColumn("day", F.date_add(first_day, "day_no"))
+        .withColumn("slots", grid.slots(grid.phase("day", first_day)))
+        .select(
+            *keys,
+            F.col("day").alias("obs_date"),
+            "slots",
+            F.when(F.col("day") == F.col("obs_date"), F.col("unseen")).otherwise(F.col("slots")).alias("missing"),
+            "n_missing",
+        )
+    )
 
-def expand_days(calendar: DataFrame, minutes: str, keys: Sequence[str] = GYM) -> DataFrame:
-    """One row, with ``minute`` and ``ts``, per element of the array ``minutes`` of a ``grid_calendar``.
 
-    The dates are spread out first: one mistyped year gives a series centuries of them.
-    """
-    expanded = calendar.repartition("obs_date", *keys).withColumn("minute", F.explode(minutes))
-    return expanded.withColumn("ts", at_minute("obs_date", "minute"))
+def expand_days(calendar: DataFrame, minutes: str) -> DataFrame:
+    """One row, with ``minute`` and ``ts``, per element of the array ``minutes`` of a ``grid_calendar``."""
+    return calendar.withColumn("minute", F.explode(minutes)).withColumn("ts", at_minute("obs_date", "minute"))
 
 
 def _logged_minutes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -158,9 +185,7 @@ def _logged_minutes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def find_missing_slots(rows: DataFrame, grid: SlotGrid, keys: Sequence[str] = GYM) -> DataFrame:
     """The slots ``ts`` at which a series has no row, each with the series' total ``n_missing``."""
-    total = F.sum(F.size("missing")).over(Window.partitionBy(*keys))
-    calendar = grid_calendar(rows, grid, keys).withColumn("n_missing", total)
-    return expand_days(calendar, "missing", keys).select(*keys, "ts", "n_missing")
+    return expand_days(grid_calendar(rows, grid, keys), "missing").select(*keys, "ts", "n_missing")
 
 
 def complete_grid(rows: DataFrame, grid: SlotGrid, keys: Sequence[str] = GYM) -> DataFrame:

@@ -95,7 +95,8 @@ def mix_sources(
         spare_name(docs, name) for name in ("source", "block", "size", "plan", "offset", "turn")
     )
     sized = with_computed(docs, size, F.greatest(F.col(tokens).cast("long"), F.lit(0)) if tokens else count_words(text))
-    draw = F.xxhash64(F.lit(mixture.seed), doc_id, size)
+    # The text spreads rows that share an id, or lack one, over the blocks.
+    draw = F.xxhash64(F.lit(mixture.seed), doc_id, size, *([text] if text in docs.columns else []))
     keyed = sized.withColumns(
         {
             key: F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")),
@@ -104,8 +105,7 @@ def mix_sources(
     ).where(F.col(size) > 0)
     blocks = settle(keyed.groupBy(key, block).sum(size).toDF("source", "block", "tokens"))
 
-    order = [draw, text] if text in docs.columns else [draw]
-    in_block = Window.partitionBy(key, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_block = Window.partitionBy(key, block).orderBy(draw).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle, budget = F.col(turn)["start"] + F.col(offset) + F.col(size) / 2, F.col(plan)["budget"]
     return (
         keyed.join(_plan_blocks(blocks, mixture).toDF(key, block, plan), [key, block])

@@ -77,3 +77,4 @@ def test_rows_that_tie_in_id_and_length_are_drawn_by_their_text(spark):
     rows = [(None, f"word{number}") for number in range(40)]
     forwards = drawn(rows)
     assert len(forwards) == 20 and forwards == drawn(rows[::-1])
+    assert [row[1] for row in forwards] != sorted(text for _, text in rows)[:20]

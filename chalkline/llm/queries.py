@@ -59,8 +59,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """How many documents have each length in tokens, and what is left of the corpus at that context limit."""
-    return length_histogram(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    """How many documents have each length in tokens, and what is left of the corpus at that context limit.
+
+    ``quantile`` is the share of the documents that fit into that limit whole.
+    """
+    histogram = length_histogram(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    n_fitting = F.col("total_docs") - F.col("docs_at_least") + F.col("n_docs")
+    return histogram.withColumn("quantile", n_fitting / F.col("total_docs"))
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from chalkline.llm.queries import token_length_histogram
 from chalkline.llm.token_counts import count_tokens, length_histogram, length_quantiles, truncated_totals
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose
 from tests.support import tuples
@@ -68,6 +69,12 @@ def test_quantiles(histogram, lengths):
     assert sorted(tuples(length_quantiles(histogram, list(ranks)))) == expected
 
 
+def test_the_report_gives_each_length_its_quantile(spark, tmp_path):
+    documents(spark, enumerate([None, "one", "one", "one two three"])).write.parquet(f"{tmp_path}/documents.parquet")
+    report = token_length_histogram(spark, str(tmp_path)).select("n_tokens", "truncated_tokens", "quantile")
+    assert tuples(report) == [(0, 0, 0.25), (1, 3, 0.75), (3, 5, 1.0)]
+
+
 def test_other_vocabulary_formats(spark, texts, lengths):
     def counted(name: str) -> list[int]:
         return [row["n_tokens"] for row in in_id_order(count_tokens(docs, vocabulary(name)))]

@@ -4,13 +4,14 @@ The first pass judges each block by itself, from its length, its share of stop
 words and its share of linked text. Blocks that say too little stay undecided. In
 the second pass they inherit the labels of the nearest decided blocks, because
 content and boilerplate both come in runs (Pomikálek, "Removing Boilerplate and
-Duplicate Content from Web Corpora", 2011).
+Duplicate Content from Web Corpora", 2011). Where the article seems to be, by its
+mark or its headline, is a hint that tips the doubtful cases of both passes.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Container, Sequence
 from dataclasses import dataclass
-from itertools import compress, groupby
+from itertools import compress, groupby, takewhile
 from operator import and_
 
 import pyarrow as pa
@@ -31,7 +32,7 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-_CONTENT, _LIKELY, _SHORT, _BOILERPLATE = "content", "likely", "short", "boilerplate"
+_CONTENT, _LIKELY, _SHORT, _BOILERPLATE, _INSET = "content", "likely", "short", "boilerplate", "inset"
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def label_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> l
     kept = []
     for is_inside, run in groupby(range(len(blocks)), key=inside.__contains__):
         if is_inside:
-            kept += _inherit([_judge(blocks[place], rules, in_article=True) for place in run], edge=_CONTENT)
+            kept += _inherit(_judge_article([blocks[place] for place in run], rules), edge=_CONTENT)
         else:
             kept += _inherit([alone[place] if place in nearby else _BOILERPLATE for place in run], edge=_BOILERPLATE)
     # A heading belongs to what follows it.
@@ -103,32 +104,46 @@ def _may_be_content(block: Block, rules: BlockRules) -> bool:
 
 
 def _judge(block: Block, rules: BlockRules, in_article: bool = False) -> str:
-    """The first pass. Within the article, a lack of stop words leaves a block undecided instead of rejecting it."""
+    """The first pass. Within the article, few stop words make a block content, and a lack leaves it undecided."""
     if not _may_be_content(block, rules) or ("©" in block.text and not in_article):
-        return _BOILERPLATE
+        return _INSET if in_article and block.furniture else _BOILERPLATE
+    if in_article and block.element == "h1":
+        return _CONTENT
     if len(block.text) < rules.short_length:
         return _BOILERPLATE if block.link_density and not in_article else _SHORT
     words = block.text.lower().split()
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return _CONTENT
-    return _LIKELY if stop_density >= rules.low_stop_density or in_article else _BOILERPLATE
+    if stop_density >= rules.low_stop_density:
+        return _CONTENT if in_article else _LIKELY
+    return _LIKELY if in_article else _BOILERPLATE
+
+
+def _judge_article(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
+    """An article that mostly lacks stop words is in another language, so their lack says nothing of a block."""
+    labels = [_judge(block, rules, in_article=True) for block in blocks]
+    lengths = Counter()
+    for block, label in zip(blocks, labels):
+        lengths[label] += len(block.text)
+    is_foreign = lengths[_LIKELY] > lengths[_CONTENT]
+    return [_CONTENT if is_foreign and label == _LIKELY else label for label in labels]
 
 
 def _inherit(labels: Sequence[str], edge: str) -> list[bool]:
     """The second pass over a run of blocks, beyond whose ends the label is ``edge``.
 
     Undecided blocks between two equal labels take that label. Between content and
-    boilerplate, the content reaches as far as the last likely block. An advert or a
-    row of links that is set into the article does not end it.
+    boilerplate, the content reaches as far as the last likely block, and within the
+    article right up to the boilerplate. An inset, such as an advert, is nobody's neighbour.
     """
     kept = [label == _CONTENT for label in labels]
     before, waiting = edge, []
     for place, label in enumerate([*labels, edge]):
         if label in (_LIKELY, _SHORT):
             waiting.append(place)
-        elif label == _CONTENT or edge == _BOILERPLATE:
-            likely = [each for each in waiting if labels[each] == _LIKELY]
+        elif label != _INSET:
+            likely = [each for each in waiting if labels[each] == _LIKELY or edge == _CONTENT]
             if before == label == _CONTENT or (likely and _CONTENT in (before, label)):
                 for each in waiting:
                     kept[each] = (before == _CONTENT or each >= likely[0]) and (label == _CONTENT or each <= likely[-1])
@@ -151,8 +166,9 @@ def _without_false_furniture(blocks: Sequence[Block]) -> Sequence[Block]:
 def _locate_article(blocks: Sequence[Block], labels: Sequence[str], rules: BlockRules) -> tuple[Container, Container]:
     """The places of the blocks in the article, and of those near enough to be content by their own merit.
 
-    Without marks, the article is the text under the headline. Without that too, it runs from the
-    first to the last paragraph of the element that holds the most prose, and all else is near.
+    Without a believed mark, the article is the text under the headline. Without that too, it runs from
+    the first to the last paragraph of the element that holds the most prose, and all else is near.
+    A lone mark that is not believed is a teaser if it has no prose, and else text like any other.
     """
     is_usable = [_may_be_content(block, rules) for block in blocks]
     candidates = list(compress(zip(blocks, labels), is_usable))
@@ -161,31 +177,58 @@ def _locate_article(blocks: Sequence[Block], labels: Sequence[str], rules: Block
         if not block.article and "©" not in block.text:
             prose[block.parent] += len(block.text) * (label in (_CONTENT, _LIKELY))
             paragraphs[block.parent] += len(block.text) * (block.element == "p")
-    if articles := _believed_articles([block for block, _ in candidates if block.article], prose.total()):
-        return {place for place, block in enumerate(blocks) if block.article in articles}, ()
-
+    marked = [block for block, _ in candidates if block.article]
+    if articles := _believed_articles(marked, (prose | paragraphs).total()):
+        inside = {place for place, block in enumerate(blocks) if block.article in articles}
+        return inside, _near_marks(blocks, labels, [place for place in inside if is_usable[place]], max(inside) + 1)
+
+    marks = {block.article for block in marked}
+    is_plain = len(marks) == 1 and any(len(block.text) >= rules.short_length for block in marked)
+    plain = {place for place, block in enumerate(blocks) if is_plain and block.article in marks}
     has_main = any(block.in_main for block, _ in candidates)
-    in_reach = [not block.article and (block.in_main if has_main else "©" not in block.text) for block in blocks]
+    in_reach = [
+        (not block.article or place in plain) and (block.in_main if has_main else "©" not in block.text)
+        for place, block in enumerate(blocks)
+    ]
     is_usable = list(map(and_, is_usable, in_reach))
     is_long = (len(block.text) >= rules.short_length and block.element not in HEADINGS for block in blocks)
     extent, nearby = headed_text(blocks, is_usable, list(map(and_, is_usable, is_long)))
     if extent or has_main:
         reached = set(compress(range(len(blocks)), in_reach))
-        return reached.intersection(extent or reached), reached.intersection(nearby)
+        return reached.intersection(extent or reached), reached.intersection(nearby) | plain
 
     holder = max(prose, key=lambda parent: prose[parent] + paragraphs[parent], default=None)
     held = [place for place, block in enumerate(blocks) if block.parent == holder and block.element == "p"]
     return range(held[0], held[-1] + 1) if held else (), range(len(blocks))
 
 
+def _near_marks(blocks: Sequence[Block], labels: Sequence[str], held: Sequence[int], end: int) -> set[int]:
+    """The unmarked blocks that may be content beside marks that hold the text at ``held`` and stop before ``end``.
+
+    These are all, unless the marks have the headline and no body of several paragraphs outweighs
+    them. Then sidebars and notices are told from the text by their place: only prose that
+    directly continues the article's prose is near.
+    """
+    unmarked = {place for place, block in enumerate(blocks) if not block.article}
+    prose = {place for place, label in enumerate(labels) if label in (_CONTENT, _LIKELY)}
+    bodies = defaultdict(list)
+    for place in unmarked & prose:
+        bodies[blocks[place].parent].append(len(blocks[place].text))
+    length = sum(len(blocks[place].text) for place in held)
+    is_outweighed = any(len(body) > 1 and sum(body) > length for body in bodies.values())
+    if is_outweighed or all(blocks[place].element != "h1" for place in held):
+        return unmarked
+    return set() if prose.isdisjoint(held) else set(takewhile((unmarked & prose).__contains__, range(end, len(blocks))))
+
+
 def _believed_articles(marked: Sequence[Block], prose_outside: int) -> set[int]:
     """Teasers and comments are marked as articles too.
 
-    Believed are those with both a headline and text; else a single one; else all,
+    Believed are those with both a headline and text; else all, be it only one,
     if together they hold more than the prose outside them.
     """
     with_text = {block.article for block in marked if block.element not in HEADINGS}
     if complete := with_text & {block.article for block in marked if block.element == "h1"}:
         return complete
     articles = {block.article for block in marked}
-    return articles if len(articles) == 1 or sum(len(block.text) for block in marked) > prose_outside else set()
+    return articles if sum(len(block.text) for block in marked) > prose_outside else set()

@@ -49,6 +49,33 @@ def test_blocks_are_judged_and_undecided_ones_follow_their_neighbours(page, expe
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        (f"<div><h1>T</h1><p>{FIRST}</p><p>{SECOND}</p></div><article>One teaser</article>", f"T {FIRST} {SECOND}"),
+        (f"<article>One teaser</article><div><p>{FIRST}</div>", FIRST),
+        (f"<div><h1>題</h1><p>{'文' * 90}</div><article>One teaser</article>", f"題 {'文' * 90}"),
+        (f"<div><h1>T</h1><p>{FIRST}<article><p>{MEDIUM}<p>End.</article></div>", f"T {FIRST} {MEDIUM} End."),
+        (f"<article><p>{FIRST}<p>{SECOND}</article>{LINKS}<p>{FIRST}<p>Imprint", f"{FIRST} {SECOND} {FIRST}"),
+        (f"<article><h1>T</h1>Lead</article>{LINKS}<div><p>{FIRST}<p>{SECOND}</div>", f"T Lead {FIRST} {SECOND}"),
+        (f"<article><h1>T</h1><p>{SECOND}</article><p>{FIRST}{LINKS}<div><p>{ASIDE}</div>", f"T {SECOND} {FIRST}"),
+    ],
+)
+def test_a_mark_does_not_hide_the_prose_outside_it(page, expected):
+    assert main_text(page) == expected
+
+
+@pytest.mark.parametrize("text, is_kept", [("Share this", False), ("cheap shoes " * 9 + "now", False), (MEDIUM, True)])
+def test_length_stop_words_and_neighbours_decide_within_a_mark(text, is_kept):
+    page = f"<article><h1>T</h1><p>{FIRST}{LINKS}<p>{text}{LINKS}<p>{SECOND}</article>"
+    assert main_text(page) == " ".join(["T", FIRST, *[text] * is_kept, SECOND])
+    assert main_text(page.replace(LINKS, "")) == f"T {FIRST} {text} {SECOND}"
+
+
+def test_a_headline_and_text_in_another_language_stay_between_links():
+    assert main_text(f"<article>{LINKS}<h1>題</h1>{LINKS}<p>{'文' * 90}{LINKS}</article>") == f"題 {'文' * 90}"
+
+
 @pytest.mark.parametrize(
     "furniture",
     [

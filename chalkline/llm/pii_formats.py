@@ -11,7 +11,7 @@ import math
 import re
 import string
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -34,6 +34,19 @@ _SECRET = r"[\w+/-]{12,}(?:\.[\w+/-]{12,})*"
 _SECRET_PIECE = 512
 # What announces an access token: the HTTP scheme, and the prefixes that common services give theirs.
 _TOKEN_PREFIXES = "Bearer |AKIA|gh[oprsu]_|[ps]k_(?:live|test)_|xox[abp]-"
+_SECRET_SYMBOLS = "!#$%&*?@^~"
+# "key" must be a word or a part of a name, so that a monkey or a turkey announces nothing.
+_ASSIGNMENT = re.compile(
+    r"(?:(?i:password|secret|token|(?:api|access|pass|private|secret|(?<![a-z]))key)|Key)"
+    r"""["']?\s*(?::=|=>|=(?!=+\s)|:(?!:))\s*""",
+    re.ASCII,
+)
+_PREFIXED = f"(?:{_TOKEN_PREFIXES}){{0,2}}"
+_ASSIGNED_VALUE = re.compile(
+    "|".join(rf"(?:{quote * 3}|{quote}){_PREFIXED}((?:[^{quote}\\]+|\\.?)+)" for quote in "\"'")
+    + rf"""|{_PREFIXED}([^\s"']\S*)""",
+    re.ASCII,
+)
 
 
 class Format(NamedTuple):
@@ -44,6 +57,20 @@ class Format(NamedTuple):
     convert: Callable[[str, Permutation], str | None]
 
 
+def assigned_secrets(line: str) -> Iterator[tuple[int, int]]:
+    """The start and end of each value that is assigned to a key, password, secret or token, less a known prefix.
+
+    A value runs to the next white space or, if it is quoted, to its closing quote or the end of the line.
+    """
+    reached = 0
+    for assignment in _ASSIGNMENT.finditer(line) if "=" in line or ":" in line else ():
+        # What is assigned within another value ends with it, unless it opens a quote.
+        is_new = assignment.end() > reached or line.startswith(('"', "'"), assignment.end())
+        if is_new and (value := _ASSIGNED_VALUE.match(line, assignment.end())):
+            reached = max(reached, value.end())
+            yield value.span(value.lastindex)
+
+
 def _permute_choices(values: Sequence, choices: Sequence[Sequence], permute: Permutation) -> list:
     """Permute the values together, as one number whose digits each run over their own choices."""
     number = 0
@@ -120,9 +147,13 @@ def _ipv6(text: str, permute: Permutation) -> str | None:
 
 
 def _secret(text: str, permute: Permutation) -> str:
-    """Permuted piece by piece, so that the work is linear in a secret of any length."""
+    """Permuted piece by piece, so that the work is linear in a secret of any length.
+
+    Symbols are separators, except in a secret that has no letter or digit.
+    """
+    alphabets = _SECRET_ALPHABETS if any(map(str.isalnum, text)) else (_SECRET_SYMBOLS,)
     pieces = (text[start : start + _SECRET_PIECE] for start in range(0, len(text), _SECRET_PIECE))
-    return "".join(_permute_characters(piece, permute, _SECRET_ALPHABETS) for piece in pieces)
+    return "".join(_permute_characters(piece, permute, alphabets) for piece in pieces)
 
 
 def _email(text: str, permute: Permutation) -> str:

@@ -6,6 +6,7 @@ run, and different values different ones, with no table of values and no shuffle
 Whoever holds the key can undo it.
 """
 
+import re
 from functools import partial
 
 import pyarrow as pa
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.feistel import Feistel
 from chalkline.llm.frames import over_texts, spare_name
-from chalkline.llm.pii_formats import FORMATS, TELLTALE
+from chalkline.llm.pii_formats import FORMATS, TELLTALE, assigned_secrets
 from chalkline.operators.computed import with_computed
 
 _SPANS = "array<struct<kind: string, format: string, start: long, end: long>>"
 _ARROW_SPAN = pa.struct({"kind": pa.string(), "format": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _ARROW_RESULT = pa.struct({"text": pa.string(), "spans": pa.list_(_ARROW_SPAN)})
+_NOT_TAKEN = re.compile(b"\0+")
 
 
 def pseudonymise(docs: DataFrame, key: str, *, text: str = "text") -> DataFrame:
@@ -32,6 +34,9 @@ def pseudonymise(docs: DataFrame, key: str, *, text: str = "text") -> DataFrame:
     country code or top-level domain. Look-alikes that fail validation stay. Days and
     months get a leading zero, except beside a month's name.
 
+    An assigned value ends at its closing quote, or unquoted at white space, and spans no lines.
+    A part of it that has a format of its own is replaced as such, with its own span.
+
     A span has the ``kind`` and ``format`` of a pseudonym and its ``start`` and exclusive ``end``
     in the new text, in code points from 0. A null text stays null and an empty one
     empty, both without spans. Every row is handled by itself, and other columns are kept.
@@ -81,6 +86,13 @@ def _replacements(line: str, cipher: Feistel) -> list[tuple[int, int, str, str]]
                 taken[start:end] = b"\1" * (end - start)
             # A rejected candidate may overlap a valid one.
             place = end if pseudonym else match.start() + 1
+    # Assigned values come last: one that ends at a space would otherwise break up a card or phone number.
+    kind, _, convert = FORMATS["secret"]
+    for value in assigned_secrets(line):
+        for start, end in [rest.span() for rest in _NOT_TAKEN.finditer(taken, *value)]:
+            if (start, end) == value or any(map(str.isalnum, line[start:end])):
+                found.append((start, end, "secret", convert(line[start:end], partial(cipher.permute, tweak=kind))))
+                taken[start:end] = b"\1" * (end - start)
     return sorted(found)
 
 

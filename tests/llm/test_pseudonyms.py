@@ -128,6 +128,35 @@ def test_a_secret_is_replaced_to_its_end_and_alike_wherever_it_stands(spark):
     assert tuples(restore(hidden, KEY)) == tuples(docs)
 
 
+def test_an_assigned_value_is_replaced_whatever_its_length_and_characters(spark):
+    # These credentials are made up for the test.
+    cases = [
+        ("password=", "hunter2", " stays"),
+        ('password: "', "S3cret!pass#2024", '" stays'),
+        ('token="', "abcdefghijkl!rest", '", stays'),
+        ("SECRET  =  '", "two wörds it\\'s here", "' stays"),
+        ('{"apiKey": "', "left open", ""),
+        ("password=", "!@#$%^&*", ""),
+        ("token: ghp_", "MadeUpMadeUp!rest", ""),
+        ("password=", "jodoe@example.de!rest", ""),
+        ("secret: ", "4111 1111 1111 1111", " stays"),
+        ("key=", "key=madeup" * 20_000, ""),
+    ]
+    docs = documents(spark, enumerate(map("".join, cases)))
+    hidden = pseudonymise(docs, KEY)
+    for (before, value, after), row in zip(cases, in_id_order(hidden), strict=True):
+        pseudonym = row["text"][len(before) :][: len(value)]
+        assert row["text"] == before + pseudonym + after and pseudonym != value
+        assert not {*re.findall(r"\w{4,}", value)} & {*re.findall(r"\w+", pseudonym)}
+    assert tuples(restore(hidden, KEY)) == tuples(docs)
+
+
+def test_what_assigns_no_secret_stays(spark):
+    texts = ["monkey: banana", 'password="" stays', "password:\nstays", "if token == other", "Token::new"]
+    rows = in_id_order(pseudonymise(documents(spark, enumerate(texts)), KEY))
+    assert [(row["text"], row["pii_spans"]) for row in rows] == [(text, []) for text in texts]
+
+
 def test_no_address_or_phone_number_of_the_sample_is_left(spark, sample_dir):
     def contacts(rows) -> list[str]:
         return re.findall(r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}", " ".join(row["text"] for row in in_id_order(rows)))

@@ -5,6 +5,7 @@ A labelling scores ``weights @ features`` for every element labelled true, less
 and Viterbi recursions each carry one number: by how much true leads false.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,16 +50,16 @@ class ChainCrf:
         return np.append(by_weights, switches.sum() - np.count_nonzero(np.diff(labels, axis=1)))
 
     def fit(
-        self, features: np.ndarray, labels: np.ndarray, *, pull: float = 1.0, n_steps: int = 200, rate: float = 1.0
+        self, gradient: Callable[["ChainCrf"], np.ndarray], *, pull: float = 1.0, n_steps: int = 200, rate: float = 1.0
     ) -> "ChainCrf":
-        """The most likely model for the sequences, by AdaGrad, under a Gaussian prior around this one.
+        """The most likely model, by AdaGrad, under a Gaussian prior around this one.
 
-        ``pull`` is the precision of that prior.
+        ``gradient`` sums a model's gradient over all sequences, and ``pull`` is the precision of the prior.
         """
         prior = np.array([*self.weights, self.switch_cost])
         model, values, squares = self, prior.copy(), np.full_like(prior, 1e-9)
         for _ in range(n_steps):
-            ascent = model.gradient(features, labels) - pull * (values - prior)
+            ascent = gradient(model) - pull * (values - prior)
             squares += ascent**2
             values += rate * ascent / np.sqrt(squares)
             values[-1] = max(values[-1], 0.0)

@@ -6,16 +6,19 @@ It weighs a line's own look against the labels of its neighbours, so a short lin
 between paragraphs stays content and a stray word amid a menu does not.
 """
 
+import math
+from collections.abc import Iterable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chalkline.llm.chain_crf import ChainCrf
-from chalkline.llm.frames import labelled_sample, lists, over_texts, records, with_fields
-from chalkline.llm.words import NON_SPACE, Words, byte_classes, chain, ranges
+from chalkline.llm.frames import labelled_sample, lists, over_texts, records, settle, with_fields
+from chalkline.llm.words import NON_SPACE, Words, byte_classes, chain
 
 # The features of a line, each from 0 to 1, with the weight towards content that each has before any training.
 PRIOR_WEIGHTS = {
@@ -34,7 +37,6 @@ PRIOR_WEIGHTS = {
 PRIOR_MODEL = ChainCrf(tuple(PRIOR_WEIGHTS.values()), switch_cost=1.5)
 
 _REPEAT_WINDOW = 5
-_LINES_PER_EXCERPT = 8
 _LINES_PER_SEQUENCE = 32
 _WORDS = byte_classes(NON_SPACE)
 # A character is counted by its first byte in UTF-8.
@@ -56,34 +58,49 @@ def train_line_model(
     labels: DataFrame,
     *,
     max_documents: int = 5000,
+    lines_per_batch: int = 200_000,
     label: str = "quality",
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> ChainCrf:
     """Fit the line model to at most ``max_documents`` documents that ``labels`` marks as good (1) or bad (0).
 
-    Each gives the features of up to eight consecutive lines, which take its label.
-    These excerpts are strung together, so that the model sees labels change. Too few
-    labelled lines for one sequence leave ``PRIOR_MODEL`` as it is.
+    Every line with a word counts, and takes its document's label. The documents are dealt into
+    batches of about ``lines_per_batch`` lines and strung together, so that the model sees labels
+    change. A single batch is collected; several stay in Spark tasks, which sum their gradients.
+    Without labelled lines, ``PRIOR_MODEL`` stays as it is.
     """
 
-    def excerpts(texts: pa.Array) -> pa.Array:
+    def line_features(texts: pa.Array) -> pa.Array:
         lines = _Lines(texts)
-        n_lines = np.bincount(lines.owner, minlength=len(texts))
-        lengths = np.minimum(n_lines, _LINES_PER_EXCERPT)
-        skipped = lines.words.counts % (n_lines - lengths + 1)
-        chosen, owners = ranges(np.cumsum(n_lines) - n_lines + skipped, lengths)
-        return lists(lines.features[chosen].ravel(), np.repeat(owners, len(PRIOR_WEIGHTS)), len(texts))
+        return lists(lines.features.ravel(), np.repeat(lines.owner, len(PRIOR_WEIGHTS)), len(texts))
 
     sample = labelled_sample(docs, labels, max_documents, label, doc_id, text)
-    table = sample.select("draw", "label", over_texts(excerpts, "array<double>", "text").alias("values")).toArrow()
-    table = table.sort_by("draw")
-    values = table["values"].combine_chunks()
-    features = values.flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
-    targets = np.repeat(table["label"].to_numpy(), values.value_lengths().to_numpy() // len(PRIOR_WEIGHTS))
-    n_used = len(targets) - len(targets) % _LINES_PER_SEQUENCE
-    shape = (n_used // _LINES_PER_SEQUENCE, _LINES_PER_SEQUENCE)
-    return PRIOR_MODEL.fit(features[:n_used].reshape(*shape, len(PRIOR_WEIGHTS)), targets[:n_used].reshape(shape))
+    table = settle(sample.select("draw", "label", over_texts(line_features, "array<double>", "text").alias("values")))
+    n_lines = (table.agg(F.sum(F.size("values"))).first()[0] or 0) // len(PRIOR_WEIGHTS)
+    if not n_lines:
+        return PRIOR_MODEL
+    n_batches = math.ceil(n_lines / lines_per_batch)
+    if n_batches == 1:
+        sequences = _sequences(table.collect())
+        return PRIOR_MODEL.fit(lambda model: sum(model.gradient(*each) for each in sequences))
+
+    batches = table.rdd.groupBy(lambda row: row.draw % n_batches, n_batches, partitionFunc=int)
+    spread = batches.values().flatMap(_sequences).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return PRIOR_MODEL.fit(lambda model: sum(spread.map(lambda each: model.gradient(*each)).collect()))
+    finally:
+        spread.unpersist()
+
+
+def _sequences(documents: Iterable[Row]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The features and labels of all lines, in the order of the draws: the full sequences, and the shorter last one."""
+    rows, width = sorted(documents, key=lambda row: row.draw), len(PRIOR_WEIGHTS)
+    features = np.concatenate([row["values"] for row in rows]).reshape(-1, width)
+    targets = np.repeat([row.label for row in rows], [len(row["values"]) // width for row in rows])
+    cut = len(targets) - len(targets) % _LINES_PER_SEQUENCE
+    full = features[:cut].reshape(-1, _LINES_PER_SEQUENCE, width), targets[:cut].reshape(-1, _LINES_PER_SEQUENCE)
+    return [each for each in (full, (features[None, cut:], targets[None, cut:])) if each[1].size]
 
 
 def apply_quality_rules(

@@ -90,6 +90,27 @@ def test_training_learns_what_the_prior_does_not_know(spark):
     assert apply_quality_rules(unseen, train_line_model(docs, labels)).where("kept != (doc_id % 3 > 0)").isEmpty()
 
 
+@pytest.mark.parametrize("options", [{}, {"lines_per_batch": 50}])
+def test_every_line_of_a_labelled_document_is_learnt_from(spark, monkeypatch, options):
+    # Without weights, a good line adds a half to the gradient of the bias and a bad one takes a half away.
+    blank = ChainCrf((0.0,) * len(PRIOR_MODEL.weights), 0.0)
+    monkeypatch.setattr(ChainCrf, "fit", lambda _, gradient: gradient(blank))
+    docs = documents(spark, enumerate(["a line\n" * 12, "a line\n" * 100, "a line\n" * 33, "a line", "", None]))
+    labels = docs.selectExpr("doc_id", "int(doc_id > 0) AS quality")
+    assert train_line_model(docs, labels, **options)[0] == pytest.approx((100 + 33 + 1 - 12) / 2)
+
+
+def test_the_first_and_the_last_line_of_a_long_document_both_shape_the_model(spark):
+    def fitted(lines: list[str]) -> ChainCrf:
+        docs = documents(spark, [(number, "\n".join(lines)) for number in range(5)])
+        return train_line_model(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS quality"))
+
+    chance = random.Random(10)
+    first, *middle, last = (prose(chance, 10) for _ in range(41))
+    variants = [[first, *middle, last], [first.upper(), *middle, last], [first, *middle, last.upper()]]
+    assert len({*map(fitted, variants)}) == 3
+
+
 def test_unusable_labels_leave_the_prior(spark):
     docs = documents(spark, [(number % 8 or None, "one line\n" * 50) for number in range(16)])
     rows = [(None, 1), (1, None), (2, 7), (99, 0), *((number, label) for number in range(3, 8) for label in (0, 1))]

@@ -32,6 +32,9 @@ class Mixture:
     is the target entropy of the weights as a share of the highest possible.
     No source is passed over more than ``max_epochs`` times, even if the target is then
     missed. Each source is cut into ``n_blocks`` blocks; ``seed`` picks the permutations.
+
+    With ``fill``, the budget is only the least to draw: once the weights are set, as many
+    tokens are drawn as ``max_epochs`` allows.
     """
 
     budget: float = 1.0
@@ -39,6 +42,7 @@ class Mixture:
     max_epochs: float = 4.0
     n_blocks: int = 4096
     seed: int = 0
+    fill: bool = False
 
     def __post_init__(self):
         if not (0 < self.budget <= self.max_epochs and 0 <= self.evenness <= 1 and self.n_blocks >= 1):
@@ -125,6 +129,9 @@ def _plan_blocks(blocks: DataFrame, mixture: Mixture) -> DataFrame:
     exponent = solve_exponent(source_sizes, mixture)
     scale = sum(n_sources * total**exponent for total, n_sources in sorted(source_sizes.items()))
     n_drawn = mixture.budget * sum(n_sources * total for total, n_sources in source_sizes.items())
+    if mixture.fill:
+        # The smallest source is passed over most often, so it is the first to run out.
+        n_drawn = mixture.max_epochs * scale * min(source_sizes) ** (1 - exponent)
 
     total, budget, epoch = F.col("total"), F.col("budget"), F.col("epoch")
     shuffled = F.xxhash64(F.lit(mixture.seed), "source", epoch, "block")

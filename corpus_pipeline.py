@@ -16,7 +16,8 @@ from chalkline.llm.quality_rules import apply_quality_rules, train_line_model
 from chalkline.llm.sharding import assign_shards
 
 # Copies have just been removed, so no document is repeated: sources are evened out by drawing less of the large ones.
-MIXTURE = Mixture(budget=0.8, evenness=0.95, max_epochs=1.0)
+# An even corpus passes whole. The budget is a floor, without which one tiny source would shrink all others to its size.
+MIXTURE = Mixture(budget=0.8, evenness=0.95, max_epochs=1.0, fill=True)
 N_SHARDS = 8
 
 

@@ -1,7 +1,9 @@
 """The pipeline, and what all operators have in common."""
 
+import math
 import random
 import runpy
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -77,6 +79,30 @@ def test_a_query_runs_from_the_command_line(spark, tiny_dir, out_dir, monkeypatc
     assert spark.read.parquet(out_dir).count() == 2 * spark.read.parquet(f"{tiny_dir}/documents.parquet").count()
 
 
+def mixed_counts(spark, sizes: dict[str, int]) -> dict[str, int]:
+    rows = [(number, source, "word") for source, size in sizes.items() for number in range(size)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = tuples(corpus_pipeline.even_out_sources(spark, docs, ""))
+    assert len(mixed) == len({*mixed})
+    return Counter(source for _, source, _ in mixed)
+
+
+def test_an_even_corpus_is_mixed_without_loss(spark):
+    sizes = {"web": 110, "books": 100, "news": 90}
+    assert mixed_counts(spark, sizes) == sizes
+
+
+def test_mixing_takes_from_a_large_source_only_what_evenness_needs(spark):
+    counts = mixed_counts(spark, {"web": 500, "books": 200, "news": 200})
+    shares = np.array([*counts.values()]) / sum(counts.values())
+    assert counts["books"] == counts["news"] == 200
+    assert -shares @ np.log(shares) / math.log(3) == pytest.approx(corpus_pipeline.MIXTURE.evenness, abs=0.001)
+
+
+def test_a_tiny_source_does_not_shrink_the_corpus_to_its_size(spark):
+    assert mixed_counts(spark, {"web": 499, "letters": 1}) == {"web": 399, "letters": 1}
+
+
 def test_each_stage_drops_what_it_should_and_no_more(spark, tmp_path):
     chance = random.Random(16)
     item = prose(chance, 20)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.columns import bind
 
 _EXACT_DIGITS = 36
+_DOUBLE_DIGITS = 300
 # Up to here a double is off by less than a half.
 _LARGEST_ESTIMATE = 1e14
 
@@ -16,6 +17,13 @@ def plain_integer(text: Column) -> Column:
     return F.when(text.rlike(r"^[+-]?0*+\d++\z"), plain).otherwise("0")
 
 
+def in_proportion(first: Column, second: Column) -> list[Column]:
+    """Two numbers as doubles. If one is too long for a double, both are divided by the same power of ten."""
+    longest = F.greatest(*(F.length(F.ltrim(digits, F.lit("0"))) for digits in (first, second)))
+    exponent = F.least(_DOUBLE_DIGITS - longest, F.lit(0)).cast("string")
+    return [F.concat(digits, F.lit("e"), exponent).try_cast("double") for digits in (first, second)]
+
+
 def whole_percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` rounded down; null if ``whole`` is 0 or either is not digits.
 

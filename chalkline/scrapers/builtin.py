@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chalkline.functions.columns import bind, first_match, first_where
-from chalkline.functions.digits import plain_integer
+from chalkline.functions.digits import in_proportion, plain_integer
 from chalkline.functions.jsontext import parse_object, whole_number_text
 from chalkline.functions.markup import attribute, first_tag
 from chalkline.functions.urls import resolve_url
@@ -115,15 +115,17 @@ def _counter_page(page: Page) -> Column:
     """Visitors and free places. With more or fewer than two counters it is unclear which is which."""
 
     def if_two_numbers(counters: Column) -> Column:
-        numbers = F.forall(counters, lambda digits: digits.try_cast("bigint").isNotNull())
-        return F.when((F.size(counters) == 2) & numbers, counters)
+        return F.when((F.size(counters) == 2) & ~F.array_contains(counters, ""), counters)
 
     return F.when(page.answers(1), bind(F.regexp_extract_all(page.body, F.lit(COUNTER_VALUE), 1), if_two_numbers))
 
 
 def _counter_scrape(requests: Requests) -> dict[str, Column]:
-    visitors, free_places = (requests.found(index=index).try_cast("bigint") for index in (0, 1))
-    occupancy = _whole_or_zero(F.try_divide(visitors, free_places.cast("double") + visitors) * 100)
+    """The counters may have any number of digits; as columns they are null if they do not fit."""
+    counters = [requests.found(index=index) for index in (0, 1)]
+    taken, free = in_proportion(*counters)
+    occupancy = _whole_or_zero(F.try_divide(taken, free + taken) * 100)
+    visitors, free_places = (digits.try_cast("bigint") for digits in counters)
     return {"reading": occupancy, "visitors": visitors, "free_places": free_places, "occupancy": occupancy}
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chalkline.operators.computed import with_computed
 from chalkline.operators.latest import keep_latest
 from chalkline.operators.lookup import lookup
+from chalkline.operators.membership import may_have_tag, word_of
 from chalkline.operators.sizing import fits_broadcast
 from chalkline.scrapers.builtin import BUILT_IN
 from chalkline.scrapers.scraper import Page, Scraper
@@ -17,8 +18,8 @@ from chalkline.scrapers.scraper import Page, Scraper
 def read_pages(captures: DataFrame, gyms: DataFrame, scrapers: Mapping[str, Scraper] = BUILT_IN) -> DataFrame:
     """One narrow row per capture: its keys, the gym's ``scraper``, ``ok`` and what was ``found`` in the page.
 
-    Each page is read by its own gym's scraper. Where the registry cannot be broadcast,
-    scrapers that never raise read all pages first, so that no body is shuffled for them.
+    Each page is read by its own gym's scraper. Where the registry cannot be broadcast, pages
+    are read before the join as far as possible, so that few bodies are shuffled.
     """
     registry = gyms.select("gym_name", "scraper")
     # Spark calls a UDF on every row, whatever branch it stands in, so other gyms' bodies are hidden from it.
@@ -26,9 +27,9 @@ def read_pages(captures: DataFrame, gyms: DataFrame, scrapers: Mapping[str, Scra
         name: scraper.findings if scraper.never_raises else scraper.read_page(Page(F.col("scraper") == name))
         for name, scraper in scrapers.items()
     }
-    if not fits_broadcast(registry) and all(scraper.never_raises for scraper in scrapers.values()):
-        captures = captures.withColumn("findings", F.array(*findings.values()))
-        findings = {name: F.get("findings", index) for index, name in enumerate(findings)}
+    if not fits_broadcast(registry):
+        captures, found_early = read_candidates(captures, registry, scrapers)
+        findings |= found_early
     return lookup(captures, registry, ["gym_name"], spread_by=["capture_id"]).select(
         "gym_name",
         "run_at",
@@ -40,6 +41,27 @@ def read_pages(captures: DataFrame, gyms: DataFrame, scrapers: Mapping[str, Scra
     )
 
 
+def read_candidates(
+    captures: DataFrame, registry: DataFrame, scrapers: Mapping[str, Scraper]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Make the captures narrow before they are joined; return them and, by scraper, what was found already.
+
+    A bit table of the registry names the scrapers that a page's gym may have: its own, and
+    rarely one more. Those that never raise read the page at once. The body is kept only if another
+    is among them, since that one must wait until the join has confirmed the gym.
+    """
+    is_candidate = {name: may_have_tag("registry_word", "gym_name", name) for name in scrapers}
+    early = [name for name, scraper in scrapers.items() if scraper.never_raises]
+    needs_body = reduce(Column.__or__, (is_candidate[name] for name in scrapers if name not in early), F.lit(False))
+    narrowed = captures.withColumn("registry_word", word_of(registry, "gym_name", "scraper")).withColumns(
+        {
+            "findings": F.array(*(F.when(is_candidate[name], scrapers[name].findings) for name in early)),
+            "body": F.when(needs_body, F.col("body")),
+        }
+    )
+    return narrowed, {name: F.get("findings", index) for index, name in enumerate(early)}
+
+
 def gather_requests(pages: DataFrame) -> DataFrame:
     """One row per scrape with its ``requests``. Retries and redeliveries are reduced before they are gathered."""
     last_attempts = keep_latest(pages, ["run_at", "gym_name", "request_no"], by=["capture_id"])

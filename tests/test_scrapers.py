@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chalkline.plans.scraping.extraction import dispatch_readings, plug_in_scraper
 from chalkline.scrapers import BUILT_IN, Scraper, register
-from chalkline.scrapers.dispatch import read_scrapes
+from chalkline.scrapers.dispatch import read_candidates, read_scrapes
+from chalkline.scrapers.meter import METER
 from chalkline.sources.tables import read_table
 from tests import odd_tables
 from tests.odd_tables import board, counters
@@ -98,6 +99,9 @@ def test_pages_that_must_not_read_as_closed_or_as_open(spark, tmp_path):
         ("pointer", ['<div class="a&#32;pointer&#x2D;image" style="left:&#32;37&#37;">'], "37"),
         ("pointer", [pointer.replace("37", "9" * 30)], "9" * 30),
         ("frame", [f'{icon}<iframe src="2">', "left: 44%"], "44"),
+        ("counter", [counters("7" * 20, "7" * 20)], "50"),
+        ("counter", [counters("3" + "0" * 400, "4" + "0" * 400)], "42"),
+        ("counter", [counters("0" * 700 + "29", "71")], "28"),
     ]
     chance = random.Random(5)
     ratios = [(10**28, 2 * 10**28), (int("3" * 70), int("6" * 70)), (int("3" * 70), int("6" * 70) + 1), (10**30, 7)]
@@ -121,6 +125,18 @@ def test_a_users_scraper_sees_only_the_pages_of_its_gyms(spark, tmp_path, thresh
         assert readings_in_order(read_scrapes(captures, gyms, scrapers)) == ["12", "8", "5"]
 
 
+def test_without_a_broadcast_a_page_is_read_by_one_scraper_and_only_a_users_bodies_travel(spark):
+    names = [*BUILT_IN, "meter"]
+    scraper = F.get(F.lit(names), (F.col("id") % len(names)).cast("int")).alias("scraper")
+    registry = spark.range(7000).select(F.col("id").cast("string").alias("gym_name"), scraper)
+    eager = Scraper(lambda page: F.array(page.body), lambda requests: {"reading": requests.found()}, never_raises=True)
+    scrapers = dict.fromkeys(BUILT_IN, eager) | {"meter": METER}
+    narrowed, found = read_candidates(registry.withColumn("body", F.lit("page")), registry, scrapers)
+    pages = tuples(narrowed.select("scraper", F.array(*(texts[0] for texts in found.values()), "body")))
+    assert all(readers[names.index(own)] == "page" for own, readers in pages)
+    assert sum(readers.count("page") for _, readers in pages) < 1.1 * len(pages)
+
+
 def test_a_pandas_udf_can_be_a_scraper(spark, tmp_path):
     @F.pandas_udf("string")
     def count_figures(bodies: pd.Series) -> pd.Series:

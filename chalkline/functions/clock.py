@@ -96,6 +96,15 @@ def to_utc(local: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
 
 
+def event_time(ts: ColumnOrName) -> Column:
+    """A wall-clock time as the instant that a watermark needs, at the same distances from other times.
+
+    A stream's first watermark is the start of 1970, so the calendar is shifted to begin a day after that.
+    """
+    since_origin = as_column(ts) - F.lit("0000-12-31").cast("timestamp_ntz")
+    return F.timestamp_seconds(since_origin.cast("decimal(18,6)"))
+
+
 def snap_to_slot(ts: ColumnOrName, stay_in_hour: bool = True) -> Column:
     """The nearest slot by whole minutes, ties to the earlier one.
 

@@ -24,6 +24,13 @@ def is_reading(text: ColumnOrName) -> Column:
     return as_column(text).rlike(rf"^{_NUMBER}(?:/{_NUMBER})*+\z")
 
 
+def require_reading(text: ColumnOrName, row_id: ColumnOrName) -> Column:
+    """True for a reading. For any other text, and for null, an error that names the row and quotes the text."""
+    quoted = F.coalesce(F.concat(F.lit("'"), text, F.lit("'")), F.lit("null"))
+    message = F.format_string("row_id %s has the malformed reading %s", row_id, quoted)
+    return F.when(is_reading(text), True).otherwise(F.raise_error(message))
+
+
 def is_nonzero(reading: ColumnOrName) -> Column:
     """Whether any area shows visitors. Closed gyms and failed scrapes show only zeros."""
     return as_column(reading).rlike("[1-9]")

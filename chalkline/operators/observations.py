@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.clock import parse_log_time
 from chalkline.functions.columns import nan_as_null
-from chalkline.functions.readings import is_reading
+from chalkline.functions.readings import is_reading, require_reading
 from chalkline.operators.computed import with_computed
 from chalkline.operators.latest import keep_latest
 
@@ -27,9 +27,13 @@ def untimed_rows(log: DataFrame) -> DataFrame:
     return log.where(parse_log_time("obs_time").isNull())
 
 
-def usable_readings(log: DataFrame) -> DataFrame:
-    """The rows with a well-formed time and reading, with ``ts``. Repeats stay."""
-    return timed_rows(log.where(is_reading("occupancy")))
+def usable_readings(log: DataFrame, strict: bool = False) -> DataFrame:
+    """The rows with a well-formed time and reading, with ``ts``. Repeats stay.
+
+    With ``strict``, a null or malformed reading is not skipped: the task that meets it
+    fails with an error that names its ``row_id`` and its text.
+    """
+    return timed_rows(log.where(require_reading("occupancy", "row_id") if strict else is_reading("occupancy")))
 
 
 def without_nans(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,10 @@ from chalkline.functions.clock import clock_text, minutes_between
 from chalkline.functions.minutes import collect_minutes, count_minutes
 from chalkline.functions.readings import first_number, is_nonzero
 from chalkline.operators.areas import AREA_NAMES, areas_as_columns
-from chalkline.operators.charts import to_wide
 from chalkline.operators.grid import with_day_position
 from chalkline.operators.nearby import nearest_lower
 from chalkline.operators.numbering import number_rows
-from chalkline.operators.profiles import weekday_profile, with_week_position
+from chalkline.operators.profiles import to_wide, weekday_profile, with_week_position
 from chalkline.plans.dashboard.publishing import SELECTABLE_DAYS
 from chalkline.plans.history.readings import (
     days_before,

@@ -25,13 +25,15 @@ def read_readings(
     *,
     first: datetime.date | None = None,
     weekday: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The log's rows with a well-formed time and reading, with the parsed ``ts``. Repeats stay.
 
     ``first`` is the earliest date to read, and ``weekday`` (Monday is 0) the only day of the week.
+    With ``strict``, a malformed reading among the rows that are read is an error.
     """
     now = parse_moment(as_of) if as_of else None
-    readings = usable_readings(read_log(spark, data_dir, first, now and now.date(), weekday))
+    readings = usable_readings(read_log(spark, data_dir, first, now and now.date(), weekday), strict)
     if now:
         readings = readings.where(F.col("ts") <= wall_clock(now))
     return readings if weekday is None else readings.where(F.weekday("ts") == weekday)
@@ -52,9 +54,12 @@ def days_before(today: datetime.date | None, days: int) -> datetime.date | None:
     return today and datetime.date.fromordinal(max(today.toordinal() - days, 1))
 
 
-def read_recent_readings(spark: SparkSession, data_dir: str, days_back: int, as_of: str | None = None) -> DataFrame:
+def read_recent_readings(
+    spark: SparkSession, data_dir: str, days_back: int, as_of: str | None = None, strict: bool = False
+) -> DataFrame:
     """``read_readings`` of today and the ``days_back`` dates before it."""
-    return read_readings(spark, data_dir, as_of, first=days_before(find_today(spark, data_dir, as_of), days_back))
+    first = days_before(find_today(spark, data_dir, as_of), days_back)
+    return read_readings(spark, data_dir, as_of, first=first, strict=strict)
 
 
 def read_newest_readings(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.operators.fragments import match_fragments
 from chalkline.operators.latest import keep_latest
+from chalkline.operators.spellings import match_spellings
 from chalkline.operators.upsert import upsert
 from chalkline.parallel import run_together
 from chalkline.scrapers import BUILT_IN
@@ -80,10 +81,5 @@ def unregistered_names(spark: SparkSession, data_dir: str) -> DataFrame:
     ``likely_gym`` is the first registered name that differs only in case, accents,
     Unicode form or white space, and ``n_candidates`` counts such names.
     """
-    loosely = F.collate(F.regexp_replace("gym_name", r"[\s\p{Z}]+", ""), "UNICODE_CI_AI").alias("loosely")
-    gyms = read_table(spark, data_dir, "gyms")
     logged = read_table(spark, data_dir, "occupancy_log").groupBy("gym_name").agg(F.count("*").alias("n_rows"))
-    unknown = logged.join(gyms, "gym_name", "left_anti").select("*", loosely)
-    candidates = gyms.groupBy(loosely).agg(F.min("gym_name").alias("likely_gym"), F.count("*").alias("n_candidates"))
-    matched = unknown.join(candidates, "loosely", "left")
-    return matched.select("gym_name", "n_rows", "likely_gym", F.zeroifnull("n_candidates").alias("n_candidates"))
+    return match_spellings(logged, read_table(spark, data_dir, "gyms"))

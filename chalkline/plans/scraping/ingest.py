@@ -18,7 +18,7 @@ from chalkline.plans.history.stored_log import last_row_id, open_stored_log
 from chalkline.scrapers import BUILT_IN, Scraper
 from chalkline.scrapers.dispatch import read_scrapes
 from chalkline.sources.scratch import materialize, output_folder
-from chalkline.sources.store import StoredTable
+from chalkline.sources.store import GrowingTable, StoredTable
 from chalkline.sources.tables import read_table
 
 _READING = ("occupancy", "weather_temp", "weather_status")
@@ -95,7 +95,7 @@ def merge_scrapes_into_log(
     ``inserted``, ``updated`` or ``kept`` a row.
     """
     out_dir = output_folder(spark, out_dir)
-    table = StoredTable(spark, f"{out_dir}/merged_log", "obs_date")
+    table = GrowingTable(spark, f"{out_dir}/merged_log", "obs_date")
     columns = ["gym_name", "ts", *_READING, "obs_date"]
 
     def import_history() -> None:

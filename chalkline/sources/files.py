@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,6 +22,13 @@ def is_same_place(spark: SparkSession, *paths: str) -> bool:
     return len({storage.makeQualified(location).toString() for storage, location in places}) == 1
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies anywhere inside it."""
+    places = (_locate(spark, each) for each in (path, folder))
+    inner, outer = (storage.makeQualified(location).toString().rstrip("/") for storage, location in places)
+    return f"{inner}/".startswith(f"{outer}/")
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, from ``folder`` on, that match a glob such as ``*/part-*``."""
     storage, location = _locate(spark, f"{folder}/{pattern}")
@@ -29,6 +36,15 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
 
 
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``file_path``, ``file_size`` and ``file_modification_time`` of all files that a scan of the paths would open.
+
+    No file is read, and the names stay in a DataFrame.
+    """
+    found = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return found.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to ``target``, where nothing may be yet."""
     (storage, old), (_, new) = _locate(spark, source), _locate(spark, target)
@@ -64,6 +80,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, as far as they are missing."""
+    storage, location = _locate(spark, path)
+    storage.mkdirs(location)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder under ``parent`` that is removed when the application ends."""
     path = f"{parent.rstrip('/')}/chalkline-{uuid4().hex}"

@@ -1,21 +1,19 @@
-"""Output tables: plain Parquet, CSV or text folders that a stopped job neither damages nor doubles.
+"""Output tables: plain Parquet, CSV or text folders that no reader sees half written.
 
-Spark's overwrite deletes before it writes, so a stop in between loses history and
-readers see half a table. Here Spark writes to a new folder under ``_work``, beside
-the table, and what it wrote is then renamed into place::
+Spark's overwrite deletes before it writes, and its append arrives file by file. Here
+Spark writes to a new folder under ``_work``, beside the table, which is then renamed into place::
 
-    <out_dir>/readings/obs_date=2024-10-26/part-....parquet
-    <out_dir>/_work/readings/<write>/replaced/...
+    <out_dir>/day_series/obs_date=2024-10-26/part-....parquet
+    <out_dir>/occupancy_log/batch=<label>/obs_date=2024-10-26/part-....parquet
 
-The renames are noted down first, so the next job finishes them after a stop.
-Nothing is deleted: what a write replaces is left in its ``replaced`` folder.
+An append is one rename. For any other change the table is withdrawn first and put back
+last, so a reader gets the old rows, the new rows or an error. Nothing is deleted: what a
+write replaces is left in ``_work/<table>/replaced``.
 """
 
-import hashlib
 import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,141 +24,221 @@ from chalkline.sources import files
 
 logger = logging.getLogger(__name__)
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Readers of a table skip the folders that begin with an underscore.
+_NOTES = "_notes/rows"
 # Partitions are hashed into this many pieces, which Spark then merges or splits into even tasks.
 _WRITE_PIECES = 128
 
 
+class UnfinishedWriteError(RuntimeError):
+    """A table was asked for while a job was changing it, or after that job was stopped."""
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty."""
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
-def read_stored(spark: SparkSession, path: str, partitions: Iterable[str] | None = None) -> DataFrame:
-    """A stored Parquet table, or some of its partitions, with the types it was written with, even if it is empty."""
+def work_folder(path: str) -> str:
+    """Where the drafts, the replaced rows and the stream checkpoint of the table at ``path`` lie."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_work/{name}"
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at ``path``. While it is withdrawn, this raises ``UnfinishedWriteError``."""
+    if files.exists(spark, path):
+        return True
+    if files.exists(spark, f"{work_folder(path)}/withdrawn"):
+        raise UnfinishedWriteError(f"{path} is being changed; if the job that writes it was stopped, run it again")
+    # It may have been put back between the two looks.
+    return files.exists(spark, path)
+
+
+def read_stored(spark: SparkSession, path: str, folders: Sequence[str] = ("",)) -> DataFrame:
+    """A stored Parquet table, or some of its folders, with the types it was written with, even if it is empty."""
+    if not is_stored(spark, path):
+        raise FileNotFoundError(path)
     schema = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/_schema.json")))
-    wanted = [path] if partitions is None else [f"{path}/{partition}" for partition in partitions]
-    if folders := [folder for folder in wanted if files.exists(spark, folder)]:
-        return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)
-    return no_rows(spark, schema)
+    if not folders:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{folder}" for folder in folders)).select(schema.names)
+
+
+def note_folders(spark: SparkSession, path: str) -> list[str]:
+    """Where, within a ``GrowingTable``, side tables were appended."""
+    return files.find(spark, path, f"batch=*/{_NOTES}")
+
+
+def read_notes(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The side tables that were appended to a ``GrowingTable``, or None if there is none."""
+    folders = [f"{path}/{found}" for found in note_folders(spark, path)]
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True) if folders else None
 
 
 class StoredTable:
-    """The one writer of the table at ``path``. Making it finishes a write that was stopped.
+    """The one writer of a table that is replaced as a whole. Making it puts back a table that a stop left withdrawn.
 
     ``partition_by`` are columns of dates, whole numbers or plain words. Rows are
-    shuffled by them to avoid small files, unless the caller has ``arranged`` them so
-    already. A write may have a ``label``, by which ``has_written`` knows it later.
+    shuffled by them to avoid small files, unless the caller has ``arranged`` them so already.
     """
 
     def __init__(self, spark: SparkSession, path: str, *partition_by: str):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        parent, slash, name = path.rpartition("/")
-        self.work_folder = f"{parent}{slash}_work/{name}"
-        self._pending = f"{self.work_folder}/pending.json"
-        if files.exists(spark, self._pending):
-            self._finish(**json.loads(files.read_text(spark, self._pending)))
+        self.work_folder = work_folder(path)
+        self._withdrawn = f"{self.work_folder}/withdrawn"
+        if files.exists(spark, self._withdrawn):
+            self._put_back()
 
     @property
     def exists(self) -> bool:
         """Whether anything, even an empty result, has been written."""
-        return files.exists(self.spark, self.path)
-
-    def has_written(self, label: str) -> bool:
-        """Whether the write with this label is complete."""
-        return files.exists(self.spark, f"{self.work_folder}/done/{label}.json")
+        return is_stored(self.spark, self.path)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The folders, such as ``obs_date=2024-10-26``, that ``rows`` fall into."""
-        return [
-            "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in row.asDict().items())
-            for row in rows.select(*self.partition_by).distinct().collect()
-        ]
+    def read(self) -> DataFrame:
+        """The table's rows, until a write replaces their files."""
+        return read_stored(self.spark, self.path)
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows, or only those of the given partitions, until a write replaces their files."""
-        return read_stored(self.spark, self.path, partitions)
-
-    def replace(self, rows: DataFrame, *, arranged: bool = False, label: str | None = None) -> "StoredTable":
+    def replace(self, rows: DataFrame, *, arranged: bool = False) -> "StoredTable":
         """Make ``rows`` the whole table."""
-        staged = self._stage(rows, arranged)
-        files.create_text(self.spark, f"{staged}/_schema.json", rows.schema.json())
-        return self._switch(staged, [(staged, self.path)], label)
-
-    def append(self, rows: DataFrame, *, arranged: bool = False, label: str | None = None) -> "StoredTable":
-        """Add ``rows`` without touching a stored file."""
-        if not self.exists:
-            return self.replace(rows, arranged=arranged, label=label)
-        staged = self._stage(rows, arranged)
-        names = files.find(self.spark, staged, "*/" * len(self.partition_by) + "part-*")
-        return self._switch(staged, [(f"{staged}/{name}", f"{self.path}/{name}") for name in names], label)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], label: str | None = None) -> "StoredTable":
-        """Swap the content of ``partitions`` for ``rows``; a partition without rows disappears."""
-        if not self.exists:
-            return self.replace(rows, label=label)
-        staged = self._stage(rows, arranged=False)
-        written = files.find(self.spark, staged, "/".join(f"{name}=*" for name in self.partition_by))
-        targets = {name: f"{self.path}/{name}" for name in partitions}
-        return self._switch(staged, _paired({name: f"{staged}/{name}" for name in written}, targets), label)
-
-    def rewrite_files(self, uris: Sequence[str], schema: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace each Parquet file by ``change`` of its rows, which must keep the column ``file``.
-
-        A file keeps its name, so a stream that has read it does not read it again.
-        """
-        if not uris:
-            return
-        rows = self.spark.read.schema(schema).parquet(*map(unquote, uris))
-        changed = change(rows.withColumn("file", F.md5("_metadata.file_path"))).repartition(len(uris), "file")
-        staged = self._new_folder()
-        changed.write.option("maxRecordsPerFile", 0).parquet(staged, partitionBy="file")
-        written = {name.partition("/")[0]: f"{staged}/{name}" for name in files.find(self.spark, staged, "*/part-*")}
-        targets = {f"file={hashlib.md5(uri.encode()).hexdigest()}": unquote(uri) for uri in uris}
-        self._switch(staged, _paired(written, targets))
+        return self._switch(self._draft(rows, arranged))
 
     def export(self, rows: DataFrame, file_format: str, **options) -> "StoredTable":
         """Replace the table by one CSV or text file per partition of ``rows``."""
-        staged = self._new_folder()
-        rows.write.save(staged, format=file_format, maxRecordsPerFile=0, **options)
-        return self._switch(staged, [(staged, self.path)])
+        return self.replace_by(lambda draft: rows.write.save(draft, file_format, maxRecordsPerFile=0, **options))
+
+    def replace_by(self, write: Callable[[str], None]) -> "StoredTable":
+        """Replace the table by whatever folder ``write`` makes at the path that it is given."""
+        draft = self._new_place("drafts")
+        write(draft)
+        return self._switch(draft)
+
+    def set_aside(self) -> None:
+        """Move the table, if there is one, among its replaced rows."""
+        if self.exists:
+            files.rename(self.spark, self.path, self._new_place("replaced"))
 
-    def _new_folder(self) -> str:
-        return f"{self.work_folder}/{uuid4().hex}/staged"
+    def _new_place(self, folder: str) -> str:
+        return f"{self.work_folder}/{folder}/{uuid4().hex}"
 
-    def _stage(self, rows: DataFrame, arranged: bool) -> str:
+    def _draft(self, rows: DataFrame, arranged: bool, folder: str = "") -> str:
+        """Write a whole table that has ``rows`` in its ``folder``."""
         if self.partition_by and not arranged:
             if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
                 rows = rows.hint("rebalance", _WRITE_PIECES, *self.partition_by)
             else:
                 # Nothing would split a large partition now, so the rows' hashes cut it into even ranges.
                 rows = rows.repartitionByRange(*self.partition_by, F.xxhash64(*rows.columns))
-        staged = self._new_folder()
-        rows.write.partitionBy(*self.partition_by).parquet(staged)
-        return staged
-
-    def _switch(self, staged: str, moves: list[tuple[str | None, str]], label: str | None = None) -> "StoredTable":
-        note = {"folder": staged.removesuffix("/staged"), "moves": moves, "label": label or uuid4().hex}
-        files.create_text(self.spark, self._pending, json.dumps(note))
-        self._finish(**note)
+        draft = self._new_place("drafts")
+        rows.write.partitionBy(*self.partition_by).parquet(f"{draft}/{folder}")
+        files.create_text(self.spark, f"{draft}/_schema.json", rows.schema.json())
+        return draft
+
+    def _switch(self, draft: str, target: str | None = None) -> "StoredTable":
+        if self.exists:
+            files.rename(self.spark, self.path, self._withdrawn)
+            files.rename(self.spark, draft, target or self.path)
+            self._put_back()
+        else:
+            files.rename(self.spark, draft, self.path)
+        logger.info("wrote %s", self.path)
         return self
 
-    def _finish(self, folder: str, moves: list[tuple[str | None, str]], label: str) -> None:
-        """Put each source, or nothing, in place of its target. Steps that are done already are skipped."""
-        for number, (source, target) in enumerate(moves):
-            if source is None or files.exists(self.spark, source):
-                if files.exists(self.spark, target):
-                    files.rename(self.spark, target, f"{folder}/replaced/{number}")
-                if source:
-                    files.rename(self.spark, source, target)
-        files.rename(self.spark, self._pending, f"{self.work_folder}/done/{label}.json")
-        logger.info("wrote %s", self.path)
+    def _put_back(self) -> None:
+        is_replaced = files.exists(self.spark, self.path)
+        files.rename(self.spark, self._withdrawn, self._new_place("replaced") if is_replaced else self.path)
+
+
+class GrowingTable(StoredTable):
+    """A table to which every write adds one folder, ``batch=<label>``, with the partitions inside it.
+
+    The label is made up unless the caller gives one, by which ``has_written`` knows the write later.
+    """
+
+    def has_written(self, label: str) -> bool:
+        """Whether the write with this label is complete, even if its rows have been replaced since."""
+        places = (self.path, f"{self.work_folder}/replaced")
+        return self.exists and any(files.exists(self.spark, f"{place}/batch={label}") for place in places)
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions, such as ``obs_date=2024-10-26``, that ``rows`` fall into."""
+        return [
+            "/".join(f"{name}={NULL_PARTITION if value is None else value}" for name, value in row.asDict().items())
+            for row in rows.select(*self.partition_by).distinct().collect()
+        ]
+
+    def pieces(self) -> list[tuple[str, str]]:
+        """The batch and the partition of each folder of files."""
+        return self._pieces(self.path, len(self.partition_by)) if self.exists else []
 
-def _paired(written: dict[str, str], targets: dict[str, str]) -> list[tuple[str | None, str]]:
-    """Each target with what was written for it, if anything."""
-    if strays := written.keys() - targets.keys():
-        raise ValueError(f"rows were written for {sorted(strays)}, which are not being replaced")
-    return [(written.get(name), target) for name, target in targets.items()]
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, or only those of the given partitions, until a write replaces their files."""
+        if partitions is None:
+            return super().read()
+        wanted = set(partitions)
+        return read_stored(self.spark, self.path, ["/".join(piece) for piece in self.pieces() if piece[1] in wanted])
+
+    def replace(self, rows: DataFrame, *, arranged: bool = False) -> "GrowingTable":
+        """Make ``rows`` the whole table, as one batch."""
+        return self._switch(self._draft(rows, arranged, _batch_folder(None)))
+
+    def append(
+        self, rows: DataFrame, *, arranged: bool = False, label: str | None = None, notes: DataFrame | None = None
+    ) -> "GrowingTable":
+        """Add ``rows`` by one rename. The side table ``notes`` appears with them, and outlasts their replacement."""
+        batch = _batch_folder(label)
+        draft = self._draft(rows, arranged, batch)
+        if notes is not None:
+            notes.write.parquet(f"{draft}/{batch}/{_NOTES}")
+        if not self.exists:
+            return self._switch(draft)
+        files.rename(self.spark, f"{draft}/{batch}", f"{self.path}/{batch}")
+        logger.info("appended to %s", self.path)
+        return self
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Sequence[str], *, arranged: bool = False, label: str | None = None
+    ) -> "GrowingTable":
+        """Swap the content of ``partitions`` for ``rows``; a partition without rows is left empty."""
+        if not self.exists:
+            return self.append(rows, arranged=arranged, label=label)
+        batch = _batch_folder(label)
+        draft = self._draft(rows, arranged, batch)
+        written = {partition for _, partition in self._pieces(draft, len(self.partition_by))}
+        if strays := written - set(partitions):
+            raise ValueError(f"rows were written for {sorted(strays)}, which are not being replaced")
+        for emptied in set(partitions) - written:
+            files.create_folder(self.spark, f"{draft}/{batch}/{emptied}")
+        return self._switch(f"{draft}/{batch}", f"{self.work_folder}/{batch}")
+
+    def _pieces(self, root: str, depth: int) -> list[tuple[str, str]]:
+        return [found.partition("/")[::2] for found in files.find(self.spark, root, "batch=*" + "/*=*" * depth)]
+
+    def _put_back(self) -> None:
+        """A batch that waits in the work folder first takes the place of every partition that it has a folder for."""
+        for waiting in files.find(self.spark, self.work_folder, "batch=*"):
+            depth = 1
+            while self._pieces(self.work_folder, depth + 1):
+                depth += 1
+            self._clear({partition for _, partition in self._pieces(self.work_folder, depth)}, depth)
+            files.rename(self.spark, f"{self.work_folder}/{waiting}", f"{self._withdrawn}/{waiting}")
+        super()._put_back()
+
+    def _clear(self, partitions: set[str], depth: int) -> None:
+        """Move partitions out of the withdrawn table; a batch that holds nothing else goes in one rename."""
+        held = {batch: set() for batch in files.find(self.spark, self._withdrawn, "batch=*")}
+        noted = [found.split("/", 1) for found in files.find(self.spark, self._withdrawn, f"batch=*/{_NOTES}")]
+        for batch, folder in (*self._pieces(self._withdrawn, depth), *noted):
+            held[batch].add(folder)
+        for batch, folders in held.items():
+            for folder in [""] if folders <= partitions else folders & partitions:
+                files.rename(self.spark, f"{self._withdrawn}/{batch}/{folder}", self._new_place(f"replaced/{batch}"))
+
+
+def _batch_folder(label: str | None) -> str:
+    # The word keeps Spark from reading the digits as a number.
+    return f"batch={label or f'write-{uuid4().hex}'}"

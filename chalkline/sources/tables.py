@@ -1,8 +1,9 @@
 """The tables of a data folder, as batches or as streams.
 
-A table is delivered as ``<name>.parquet``, a file or a folder. Jobs that write into
-the data folder keep theirs as ``<name>``. The occupancy log is both together: the
-delivered files, and the rows that jobs have stored by date.
+A table is delivered as ``<name>.parquet``, a file or a folder, and no job ever changes
+that. Jobs that write into the data folder keep their tables as ``<name>``. The occupancy
+log is both together: the rows that jobs have stored by date, and the delivered files,
+but for those that the stored log has *taken over* in order to correct their rows.
 """
 
 import datetime
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chalkline.sources import files
 from chalkline.sources.schemas import SCHEMAS
-from chalkline.sources.store import read_stored
+from chalkline.sources.store import is_stored, note_folders, read_notes, read_stored
 
 LOG = "occupancy_log"
 
@@ -27,7 +28,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema. But for the log, a stored table takes the place of the delivered one."""
     if name == LOG:
         return read_log(spark, data_dir)
-    return _parts(spark, data_dir, name)[0].select(column_names(name))
+    if is_stored(spark, f"{data_dir}/{name}"):
+        return read_stored(spark, f"{data_dir}/{name}").select(column_names(name))
+    return _delivered(spark, data_dir, name)
 
 
 def read_log(
@@ -44,45 +47,114 @@ def read_log(
     """
 
     def wanted(part: DataFrame) -> DataFrame:
-        is_stored, day, text = "obs_date" in part.columns, F.col("obs_date"), F.col("obs_time")
+        is_dated, day, text = "obs_date" in part.columns, F.col("obs_date"), F.col("obs_time")
         if first:
-            part = part.where(day >= first if is_stored else text >= first.isoformat().replace("-", "/"))
+            part = part.where(day >= first if is_dated else text >= first.isoformat().replace("-", "/"))
         if last:
-            part = part.where(day <= last if is_stored else text < last.isoformat().replace("-", "/") + "~")
-        if is_stored and weekday is not None:
+            part = part.where(day <= last if is_dated else text < last.isoformat().replace("-", "/") + "~")
+        if is_dated and weekday is not None:
             part = part.where(F.weekday(day) == weekday)
         return part.select(column_names(LOG))
 
-    return reduce(DataFrame.union, map(wanted, _parts(spark, data_dir, LOG)))
+    return reduce(DataFrame.union, map(wanted, _log_parts(spark, data_dir)))
 
 
 def stored_log_dates(spark: SparkSession, data_dir: str) -> list[datetime.date]:
     """The dates that the stored part of the log has folders for, oldest first."""
-    names = files.find(spark, f"{data_dir}/{LOG}", "obs_date=????-??-??")
-    return [datetime.date.fromisoformat(name.removeprefix("obs_date=")) for name in names]
-
-
-def log_files(spark: SparkSession, data_dir: str, condition: Column) -> list[str]:
-    """The addresses of the log's files that have a row which meets ``condition``."""
-    parts = (part.where(condition).select("_metadata.file_path") for part in _parts(spark, data_dir, LOG))
-    return [row.file_path for row in reduce(DataFrame.union, parts).distinct().collect()]
+    folders = files.find(spark, f"{data_dir}/{LOG}", "batch=*/obs_date=????-??-??")
+    return sorted({datetime.date.fromisoformat(folder.rpartition("=")[2]) for folder in folders})
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files of a table, delivered or stored, and those that are added to it, as a stream."""
-    if not any(files.exists(spark, f"{data_dir}/{name}{suffix}") for suffix in ("", ".parquet")):
-        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    places = _places(spark, data_dir, name)
     # By default Spark would skip a file that was written a week before the newest it has seen.
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{data_dir}/{{{name},{name}.parquet}}")
+    names = f"{name},{name}.parquet" if name == LOG else places[0].rpartition("/")[2]
+    rows = reader.parquet(f"{data_dir}/{{{names}}}")
+    taken = _taken_over(spark, data_dir) if name == LOG else None
+    return rows if taken is None else _of_files(rows, taken, "left_anti").drop("name")
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``files.listing`` of all files that a stream of the table would read."""
+    return files.listing(spark, *_places(spark, data_dir, name))
+
+
+def takeovers(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """A name for each time that the stored table took over delivered files."""
+    return note_folders(spark, f"{data_dir}/{name}")
+
+
+def pending_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``name``, ``size`` and time ``written`` of the delivered log files that have not been taken over.
+
+    A file that was replaced after its rows were taken over is an error: reading it would
+    double those rows, and skipping it would lose the new ones.
+    """
+    listed = files.listing(spark, f"{data_dir}/{LOG}.parquet").select(
+        _delivered_name("file_path").alias("name"),
+        F.col("file_size").alias("size"),
+        F.unix_micros("file_modification_time").alias("written"),
+    )
+    taken = _taken_over(spark, data_dir)
+    if taken is None:
+        return listed
+    changed = F.concat(F.lit(f"{LOG}.parquet"), "name", F.lit(" has changed since the stored log took over its rows"))
+    is_pending = F.when(F.col("size") != F.col("size_then"), F.raise_error(changed)).otherwise(F.isnull("size_then"))
+    compared = listed.join(taken.selectExpr("name", "size AS size_then"), "name", "left")
+    return compared.where(is_pending).drop("size_then")
+
+
+def read_log_files(spark: SparkSession, data_dir: str, wanted: DataFrame) -> DataFrame | None:
+    """The rows of some ``pending_log_files`` with their file's ``name``, or None without such a file.
+
+    Files that are older than all of them are not opened.
+    """
+    oldest = wanted.agg(F.min("written")).first()[0]
+    if oldest is None:
+        return None
+    is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
+    return _of_files(_delivered(spark, data_dir, LOG).where(is_recent), wanted, "left_semi")
 
 
-def _parts(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
-    """The stored table and then the delivered one, as far as they exist. One of them must."""
+def _places(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where the table is: stored, or else delivered. The log may be in both places."""
     stored, delivered = f"{data_dir}/{name}", f"{data_dir}/{name}.parquet"
-    parts = [read_stored(spark, stored)] if files.exists(spark, stored) else []
-    if not parts or files.exists(spark, delivered):
-        parts.append(spark.read.schema(SCHEMAS[name]).parquet(delivered, recursiveFileLookup=True))
-    return parts
+    places = [stored] if is_stored(spark, stored) else []
+    if (name == LOG or not places) and files.exists(spark, delivered):
+        places.append(delivered)
+    if not places:
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    return places
+
+
+def _delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
+
+
+def _log_parts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    def read(place: str) -> DataFrame | None:
+        if not place.endswith(".parquet"):
+            return read_stored(spark, place)
+        if _taken_over(spark, data_dir) is None:
+            return _delivered(spark, data_dir, LOG)
+        return read_log_files(spark, data_dir, pending_log_files(spark, data_dir))
+
+    return [part for part in map(read, _places(spark, data_dir, LOG)) if part is not None]
+
+
+def _taken_over(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The delivered files whose rows the stored log has, as its batches note them."""
+    return read_notes(spark, f"{data_dir}/{LOG}", "name string, size bigint")
+
+
+def _delivered_name(path: str) -> Column:
+    """A file's path within the delivered log, which stays the same when the data folder is moved."""
+    return F.substring_index(path, f"/{LOG}.parquet", -1)
+
+
+def _of_files(rows: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    return rows.withColumn("name", _delivered_name("_metadata.file_path")).join(named, "name", how)

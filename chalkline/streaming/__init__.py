@@ -1,6 +1,6 @@
 """The continuous jobs, built on Structured Streaming.
 
-Rows reach the logs up to days late, and none may be lost, so there are no
-watermarks. State that grows with time lives in stored tables, of which a batch
-reads and rewrites only the partitions it touches.
+Rows reach the logs up to days late. Most jobs may lose none, so they have no watermark:
+their state lives in stored tables, of which a batch touches only some partitions.
+``windows`` and ``archive`` set a horizon instead, and let Spark forget what lies behind it.
 """

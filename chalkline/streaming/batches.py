@@ -1,19 +1,32 @@
-"""Running a stream so that each batch changes each table exactly once."""
+"""Running a stream so that each batch changes each table exactly once, even if its source is rewritten."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import count
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chalkline.operators.lookup import lookup
 from chalkline.parallel import run_together
-from chalkline.sources.store import StoredTable, no_rows
-from chalkline.sources.tables import stream_table
+from chalkline.sources.store import GrowingTable, no_rows
+from chalkline.sources.tables import LOG, stream_table, table_files, takeovers
+from chalkline.streaming.checkpoint import Checkpoint
+
+logger = logging.getLogger(__name__)
 
 GYM_BUCKETS = 16
+# What is taken out of a log must leave the live tables too. Old captures, by contrast, may simply be cleared.
+HISTORIES = (LOG, "legacy_log")
+_WATCH_SECONDS = 30
+
+
+class SourceRewrittenError(RuntimeError):
+    """A file that a stream has read is gone or has changed, so what the stream has stored no longer holds."""
 
 
 def gym_bucket() -> Column:
@@ -31,43 +44,42 @@ class Pace:
     every: str | None = None
     files_per_batch: int | None = None
 
-    def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-        """An input table as a stream."""
-        return stream_table(spark, data_dir, name, self.files_per_batch)
-
-    def run(self, writer: DataStreamWriter, checkpoint: str) -> None:
-        """Run a stream to its end, going on from its ``checkpoint``."""
+    def run(self, writer: DataStreamWriter, checkpoint: Checkpoint, watch: Callable[[StreamingQuery], None]) -> None:
+        """Run a stream to its end, going on from its ``checkpoint``. ``watch`` sees it now and then, and at the end."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        query = writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_WATCH_SECONDS):
+                watch(query)
         finally:
             query.stop()
+            watch(query)
 
 
 CATCH_UP = Pace()
 
 
 class Batch(ExitStack):
-    """One micro-batch. Its writes are labelled with its number, and are skipped if a restart replays it."""
+    """One micro-batch. Its writes carry its label, and are skipped if a restart replays it."""
 
-    def __init__(self, rows: DataFrame, number: int):
+    def __init__(self, rows: DataFrame, number: int, label: str):
         super().__init__()
         self.rows = rows
-        self.label = f"batch-{number}"
+        self.number = number
+        self.label = label
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` until the batch ends. Blocks that get lost are recomputed from the source."""
         self.callback(rows.unpersist)
         return rows.persist()
 
-    def append(self, table: StoredTable, rows: DataFrame) -> None:
-        """``StoredTable.append``, once."""
+    def append(self, table: GrowingTable, rows: DataFrame) -> None:
+        """``GrowingTable.append``, once."""
         if self._is_new_to(table):
             table.append(rows, label=self.label)
 
     def merge(
-        self, table: StoredTable, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self, table: GrowingTable, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(their rows, changes)``, once."""
         changes = self.cache(changes)
@@ -79,8 +91,8 @@ class Batch(ExitStack):
 
     def redo_groups(
         self,
-        table: StoredTable,
-        history: StoredTable,
+        table: GrowingTable,
+        history: GrowingTable,
         rows: DataFrame,
         keys: list[str],
         compute: Callable[[DataFrame], DataFrame],
@@ -88,14 +100,16 @@ class Batch(ExitStack):
         """Keep ``table`` equal to ``compute(history)`` for a computation that treats each group of ``keys`` apart.
 
         ``rows`` are added to the history, and the groups they touch are computed again
-        and swapped in, once. A group that no longer gives any row disappears.
+        and swapped in, once. A group that no longer gives any row disappears. The first
+        key is a time, by whose earliest value the scan of the history skips files.
         """
         rows = self.cache(rows)
         touched, groups = table.partitions_of(rows), rows.select(keys).distinct()
         whole_groups = rows if self._is_new_to(history) else rows.limit(0)
         if history.exists:
-            stored = history.read(history.partitions_of(rows))
-            earlier = lookup(stored, groups, keys, spread_by=rows.columns, how="left_semi")
+            earliest = F.lit(rows.agg(F.min(keys[0]).cast("string")).first()[0]).cast(rows.schema[keys[0]].dataType)
+            stored = history.read(history.partitions_of(rows)).where(F.col(keys[0]) >= earliest)
+            earlier = lookup(stored, groups, keys, spread_by=stored.columns, how="left_semi")
             whole_groups = whole_groups.unionByName(earlier)
 
         def swap_in() -> None:
@@ -107,23 +121,91 @@ class Batch(ExitStack):
 
         run_together(rows.sparkSession, swap_in, lambda: self.append(history, rows))
 
-    def _is_new_to(self, table: StoredTable) -> bool:
+    def _is_new_to(self, table: GrowingTable) -> bool:
         return not table.has_written(self.label)
 
 
-def feed_table(stream: DataFrame, table: StoredTable, apply: Callable[[Batch], None], pace: Pace) -> StoredTable:
-    """Call ``apply`` on every batch of the stream, and return the table that it maintains.
+@dataclass(frozen=True)
+class Source:
+    """The table ``name`` of a data folder, followed at some pace."""
 
-    If nothing has arrived yet, an empty batch creates the table.
-    """
-    if table.has_written("batch-0") and not table.exists:
-        raise FileNotFoundError(f"{table.path} is gone; to start its stream anew, remove {table.work_folder} as well")
+    spark: SparkSession
+    data_dir: str
+    name: str
+    pace: Pace = CATCH_UP
 
-    def run_batch(rows: DataFrame, number: int) -> None:
-        with Batch(rows, number) as batch:
-            apply(batch)
+    def read(self) -> DataFrame:
+        """The table as a stream."""
+        return stream_table(self.spark, self.data_dir, self.name, self.pace.files_per_batch)
 
-    pace.run(stream.writeStream.outputMode("update").foreachBatch(run_batch), f"{table.work_folder}/checkpoint")
-    if not table.exists:
-        run_batch(no_rows(stream.sparkSession, stream.schema), -1)
-    return table
+    def feed(
+        self,
+        tables: Sequence[GrowingTable],
+        apply: Callable[[Batch], None],
+        *,
+        through: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        mode: str = "append",
+        if_rewritten: Callable[[], None] | None = None,
+    ) -> None:
+        """Call ``apply``, which maintains ``tables``, on every batch that ``through(self.read())`` emits in ``mode``.
+
+        If nothing has arrived yet, an empty batch creates the tables. A log counts as
+        rewritten when a file that the stream has read is gone or has changed, as after an
+        import, a correction or a compaction. The stream then reads it from the beginning,
+        after setting the tables aside, or after calling ``if_rewritten`` instead. It also
+        starts anew when one of its tables has been removed.
+        """
+        checkpoint = Checkpoint(self.spark, tables[0].path)
+
+        def set_tables_aside() -> None:
+            for table in tables:
+                table.set_aside()
+
+        if checkpoint.has_batches and not all(table.exists for table in tables):
+            set_tables_aside()
+            checkpoint.set_aside()
+        for attempt in count():
+            try:
+                self._require_unchanged(checkpoint)
+                return self._follow(through(self.read()), mode, tables, apply, checkpoint)
+            except SourceRewrittenError:
+                if attempt and not self.pace.every:
+                    raise
+                (if_rewritten or set_tables_aside)()
+                # The checkpoint goes last: until then a restart finds the same reason to start anew.
+                checkpoint.set_aside()
+                logger.warning("%s was rewritten, so %s reads it from the beginning", self.name, tables[0].path)
+
+    def _follow(
+        self,
+        stream: DataFrame,
+        mode: str,
+        tables: Sequence[GrowingTable],
+        apply: Callable[[Batch], None],
+        checkpoint: Checkpoint,
+    ) -> None:
+        def run_batch(rows: DataFrame, number: int) -> None:
+            if number > 0:
+                self._require_unchanged(checkpoint)
+            with Batch(rows, number, checkpoint.label(number)) as batch:
+                apply(batch)
+
+        def watch(query: StreamingQuery) -> None:
+            # A rewrite that only takes files away starts no batch.
+            if self.pace.every and query.isActive:
+                self._require_unchanged(checkpoint)
+
+        try:
+            self.pace.run(stream.writeStream.outputMode(mode).foreachBatch(run_batch), checkpoint, watch)
+        except StreamingQueryException:
+            self._require_unchanged(checkpoint)
+            raise
+        if not all(table.exists for table in tables):
+            run_batch(no_rows(self.spark, stream.schema), -1)
+
+    def _require_unchanged(self, checkpoint: Checkpoint) -> None:
+        if self.name in HISTORIES:
+            table = (self.spark, self.data_dir, self.name)
+            was_taken_over = not checkpoint.began_with(takeovers(*table))
+            if was_taken_over or checkpoint.has_read_other_than(lambda: table_files(*table)):
+                raise SourceRewrittenError(f"{self.data_dir}/{self.name} was rewritten while it was being read")

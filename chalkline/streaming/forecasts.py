@@ -7,8 +7,9 @@ from chalkline.functions.clock import slot_after, snap_to_slot
 from chalkline.operators.observations import usable_readings
 from chalkline.plans.forecast.prediction import STANDARD_MODEL, stored_model
 from chalkline.sources.scratch import output_folder
-from chalkline.sources.store import StoredTable
-from chalkline.streaming.batches import CATCH_UP, Batch, Pace, feed_table
+from chalkline.sources.store import GrowingTable
+from chalkline.sources.tables import LOG
+from chalkline.streaming.batches import CATCH_UP, Batch, Pace, Source
 
 
 def stream_forecasts(
@@ -25,11 +26,12 @@ def stream_forecasts(
     """
     out_dir = output_folder(spark, out_dir)
     saved = stored_model(spark, data_dir, out_dir, model)
-    table = StoredTable(spark, f"{out_dir}/forecasts")
+    table = GrowingTable(spark, f"{out_dir}/forecasts")
     prediction = saved.predict(model_inputs("target_ts")).try_cast("int")
 
     def append_forecasts(batch: Batch) -> None:
         targets = usable_readings(batch.rows).withColumn("target_ts", slot_after(snap_to_slot("ts")))
         batch.append(table, targets.select("row_id", "gym_name", "target_ts", prediction.alias("prediction")))
 
-    return feed_table(pace.read(spark, data_dir, "occupancy_log"), table, append_forecasts, pace).read()
+    Source(spark, data_dir, LOG, pace).feed([table], append_forecasts)
+    return table.read()

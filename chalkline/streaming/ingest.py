@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.clock import to_local
@@ -12,9 +12,9 @@ from chalkline.plans.scraping.ingest import during_opening_hours, worth_logging
 from chalkline.scrapers import BUILT_IN, Scraper
 from chalkline.scrapers.dispatch import combine_pages, read_pages
 from chalkline.sources.scratch import output_folder
-from chalkline.sources.store import StoredTable
+from chalkline.sources.store import NULL_PARTITION, GrowingTable
 from chalkline.sources.tables import read_table
-from chalkline.streaming.batches import CATCH_UP, Batch, Pace, feed_table
+from chalkline.streaming.batches import CATCH_UP, Batch, Pace, Source
 
 
 def stream_ingest_scrapes(
@@ -31,22 +31,37 @@ def stream_ingest_scrapes(
     void a reading. So what was found in each page is kept in ``page_findings``, and
     every slot that a batch touches is worked out again from there. No page is read
     twice, and each batch sees the registry and the weather as they are then.
+
+    The newest date is divided by ``hour``, so that a batch rewrites little of it. Past dates are one folder each.
     """
     out_dir = output_folder(spark, out_dir)
-    findings = StoredTable(spark, f"{out_dir}/page_findings", "obs_date", "hour")
-    table = StoredTable(spark, f"{out_dir}/live_readings", "obs_date", "hour")
-    keys, hour = ["slot", "gym_name"], F.hour("slot").alias("hour")
+    findings = GrowingTable(spark, f"{out_dir}/page_findings", "obs_date")
+    table = GrowingTable(spark, f"{out_dir}/live_readings", "obs_date", "hour")
+    keys = ["slot", "gym_name"]
     columns = ("gym_name", "slot", "run_at", "occupancy", "weather_temp", "weather_status")
 
     def redo_touched_slots(batch: Batch) -> None:
         gyms, reports = read_table(spark, data_dir, "gyms"), read_table(spark, data_dir, "weather_reports")
+        arrived = batch.cache(during_opening_hours(read_pages(batch.rows, gyms, scrapers), to_local("run_at")))
+        hour = _join_past_hours(table, findings.partitions_of(arrived)).alias("hour")
 
         def read_slots(pages: DataFrame) -> DataFrame:
             latest = batch.cache(keep_latest(worth_logging(combine_pages(pages, scrapers)), keys, by=["run_at"]))
             return with_weather(latest, gyms, reports, at="run_at").select(*columns, "obs_date", hour)
 
-        arrived = during_opening_hours(read_pages(batch.rows, gyms, scrapers), to_local("run_at"))
         batch.redo_groups(table, findings, arrived.select("*", hour), keys, read_slots)
 
-    feed_table(pace.read(spark, data_dir, "page_captures"), table, redo_touched_slots, pace)
+    Source(spark, data_dir, "page_captures", pace).feed([table, findings], redo_touched_slots)
     return table.read().select(*columns)
+
+
+def _join_past_hours(table: GrowingTable, arriving_dates: list[str]) -> Column:
+    """Put the hours of every date but the newest into one folder; return the ``hour`` that a row is now filed under."""
+    date_of = {partition: partition.partition("/")[0] for _, partition in table.pieces()}
+    hourly = [partition for partition in date_of if not partition.endswith(NULL_PARTITION)]
+    newest = max((*date_of.values(), *arriving_dates), default="")
+    if past := [partition for partition in hourly if date_of[partition] < newest]:
+        whole_dates = {f"{date_of[partition]}/hour={NULL_PARTITION}" for partition in past}
+        joined = [*past, *whole_dates]
+        table.replace_partitions(table.read(joined).withColumn("hour", F.lit(None).cast("int")), joined)
+    return F.when(F.col("obs_date").cast("string") == newest.removeprefix("obs_date="), F.hour("slot"))

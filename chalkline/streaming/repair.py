@@ -11,12 +11,12 @@ from chalkline.operators.observations import with_time, without_nans
 from chalkline.parallel import run_together
 from chalkline.plans.repair.series import as_log_rows, repair
 from chalkline.sources.scratch import output_folder
-from chalkline.sources.store import StoredTable
-from chalkline.streaming.batches import CATCH_UP, Batch, Pace, feed_table, gym_bucket
+from chalkline.sources.store import GrowingTable
+from chalkline.streaming.batches import CATCH_UP, Batch, Pace, Source, gym_bucket
 
 
-def _dated_rows(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return with_time(pace.read(spark, data_dir, "legacy_log")).withColumn("obs_date", F.to_date("ts"))
+def _dated_rows(log: DataFrame) -> DataFrame:
+    return with_time(log).withColumn("obs_date", F.to_date("ts"))
 
 
 def stream_off_grid_split(
@@ -39,13 +39,13 @@ def stream_off_grid_split(
     out_dir = output_folder(spark, out_dir)
     on_grid = grid.is_slot(minute_of_day("ts"))
     routes = {"on_grid": on_grid, "off_grid": ~on_grid, "bad_time": F.isnull("ts")}
-    tables = {sink: StoredTable(spark, f"{out_dir}/{sink}") for sink in routes}
+    tables = {sink: GrowingTable(spark, f"{out_dir}/{sink}") for sink in routes}
 
     def route(batch: Batch) -> None:
         rows = batch.cache(batch.rows)
         run_together(spark, *(partial(batch.append, tables[sink], rows.where(routes[sink])) for sink in routes))
 
-    feed_table(_dated_rows(spark, data_dir, pace), tables["on_grid"], route, pace)
+    Source(spark, data_dir, "legacy_log", pace).feed(list(tables.values()), route, through=_dated_rows)
     main, side, quarantine = (
         table.read().select("row_id", F.lit(sink).alias("sink"), "gym_name", "ts") for sink, table in tables.items()
     )
@@ -71,9 +71,9 @@ def stream_repair_days(
     grid = SlotGrid.of(interval, start, end)
     grid.require_daily()
     out_dir = output_folder(spark, out_dir)
-    arrived = StoredTable(spark, f"{out_dir}/arrived_rows", "obs_date")
-    rejects = StoredTable(spark, f"{out_dir}/arrived_rows_rejects")
-    table = StoredTable(spark, f"{out_dir}/repaired_days", "obs_date", "bucket")
+    arrived = GrowingTable(spark, f"{out_dir}/arrived_rows", "obs_date")
+    rejects = GrowingTable(spark, f"{out_dir}/arrived_rows_rejects")
+    table = GrowingTable(spark, f"{out_dir}/repaired_days", "obs_date", "bucket")
 
     def repair_days(rows: DataFrame) -> DataFrame:
         return repair(rows, grid).withColumns({"obs_date": F.to_date("ts"), "bucket": gym_bucket()})
@@ -83,4 +83,5 @@ def stream_repair_days(
         timed = without_nans(batch.rows.where("ts IS NOT NULL")).drop("obs_time").withColumn("bucket", gym_bucket())
         batch.redo_groups(table, arrived, timed, ["obs_date", "gym_name"], repair_days)
 
-    return as_log_rows(feed_table(_dated_rows(spark, data_dir, pace), table, redo_touched_days, pace).read())
+    Source(spark, data_dir, "legacy_log", pace).feed([table, arrived, rejects], redo_touched_days, through=_dated_rows)
+    return as_log_rows(table.read())

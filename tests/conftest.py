@@ -6,6 +6,8 @@ import pytest
 
 from chalkline.session import build_session
 from chalkline.sources import files
+from chalkline.sources.store import StoredTable
+from chalkline.streaming.batches import Batch
 from tests.odd_tables import ODD_TABLES
 from tests.support import Stopped, write_tables
 
@@ -56,30 +58,42 @@ def out_dir(tmp_path) -> str:
 def stop_during_write(monkeypatch):
     """Make a job stop once, in write number ``write_no`` to a table, just before that write's rename ``step``.
 
-    Steps count from 0. With ``None`` it stops earlier, when the files are written but the renames not yet noted down.
+    Writes count from 1 and their renames from 0.
     """
-    create_text, rename = files.create_text, files.rename
+    new_place, rename = StoredTable._new_place, files.rename
 
-    def arrange(table: str, write_no: int, step: int | None = None) -> None:
+    def arrange(table: str, write_no: int, step: int = 0) -> None:
         work_folder, steps = f"/_work/{table}/", []
 
-        def stop_if(is_due: bool) -> None:
-            if is_due and len(steps) == write_no:
-                monkeypatch.setattr(files, "create_text", create_text)
-                monkeypatch.setattr(files, "rename", rename)
-                raise Stopped(table)
-
-        def noting(spark, path, text):
-            if path.endswith(f"{work_folder}pending.json"):
+        def placing(writer, folder):
+            if folder == "drafts" and writer.path.endswith(f"/{table}"):
                 steps.append(count())
-                stop_if(step is None)
-            create_text(spark, path, text)
+            return new_place(writer, folder)
 
         def renaming(spark, source, target):
-            stop_if(work_folder in source + target and next(steps[-1]) == step)
+            if len(steps) == write_no and work_folder in source + target and next(steps[-1]) == step:
+                monkeypatch.setattr(files, "rename", rename)
+                raise Stopped(table)
             rename(spark, source, target)
 
-        monkeypatch.setattr(files, "create_text", noting)
+        monkeypatch.setattr(StoredTable, "_new_place", placing)
         monkeypatch.setattr(files, "rename", renaming)
 
     return arrange
+
+
+@pytest.fixture
+def stop_after_batch(monkeypatch):
+    """Make a stream stop once, when it has stored a batch but Spark has not yet noted that batch as done."""
+    close = Batch.__exit__
+
+    def arrange(number: int) -> None:
+        def closing(batch, *error):
+            close(batch, *error)
+            if batch.number == number:
+                monkeypatch.setattr(Batch, "__exit__", close)
+                raise Stopped(batch.label)
+
+        monkeypatch.setattr(Batch, "__exit__", closing)
+
+    return arrange

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -32,13 +33,16 @@ def at(text: str) -> datetime.datetime:
     return datetime.datetime.fromisoformat(text)
 
 
-def add_file(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
-    """Add one Parquet file to the input table ``name``."""
+def add_file(folder: Path, name: str, rows: Iterable[Sequence], written: int | None = None) -> None:
+    """Add one Parquet file to the input table ``name``. Streams take files in the order of the second ``written``."""
     schema = pa.schema([(column.split()[0], _ARROW_TYPES[column.split()[1]]) for column in SCHEMAS[name].split(", ")])
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(content, table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    path = table / f"part-{len(list(table.iterdir())):04d}.parquet"
+    pq.write_table(content, path)
+    if written is not None:
+        os.utime(path, (1e9 + written, 1e9 + written))
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from chalkline.operators import areas
 from chalkline.operators.asof import join_as_of
-from chalkline.operators.charts import day_chart, to_long, weekday_chart
 from chalkline.operators.fragments import match_fragments
 from chalkline.operators.lookup import lookup
 from chalkline.operators.numbering import number_rows
 from chalkline.operators.upsert import upsert
-from chalkline.sources.tables import read_table
+from chalkline.plans.dashboard.gym_page import one_gym_page
 from tests.odd_tables import AREA_RULES, DUO
 from tests.support import assert_rows_equal, at, configured, tuples, write_tables
 
@@ -128,16 +127,14 @@ def test_one_gyms_charts(spark, tmp_path):
     readings = [("2024/10/25 9:0", "40/31"), ("2024/10/25 08:00", "1/2"), ("2024/10/18 09:00", "41/30"), ("bad", "1/1")]
     rows = [(number, time, DUO, reading, 0, "") for number, (time, reading) in enumerate(readings)]
     data_dir = write_tables(tmp_path, occupancy_log=rows, area_rules=AREA_RULES)
-    log, rules = read_table(spark, data_dir, "occupancy_log"), read_table(spark, data_dir, "area_rules")
-
-    day = day_chart(log, rules, DUO, datetime.date(2024, 10, 25))
-    assert day.columns == ["time_of_day", "blocks", "ropes"]
-    assert [tuple(row) for row in day.collect()] == [("08:00", 1.0, 2.0), ("09:00", 40.0, 31.0)]
-    assert tuples(to_long(weekday_chart(log, rules, DUO, 4))) == [
-        ("08:00", "blocks", 1),
-        ("08:00", "ropes", 2),
-        ("09:00", "blocks", 40),
-        ("09:00", "ropes", 30),
+    assert tuples(one_gym_page(spark, data_dir, gym=DUO).select("chart", "time_of_day", "area", "occupancy")) == [
+        ("day", "08:00", "blocks", 1.0),
+        ("day", "08:00", "ropes", 2.0),
+        ("day", "09:00", "blocks", 40.0),
+        ("day", "09:00", "ropes", 31.0),
+        ("weekday", "08:00", "blocks", 1.0),
+        ("weekday", "08:00", "ropes", 2.0),
+        ("weekday", "09:00", "blocks", 40.0),
+        ("weekday", "09:00", "ropes", 30.0),
     ]
-    assert weekday_chart(log, rules, DUO, 0).isEmpty()
-    assert day_chart(log, rules, "Unknown", datetime.date(2024, 10, 25)).columns == ["time_of_day", "occupancy"]
+    assert one_gym_page(spark, data_dir, gym="Unknown").isEmpty()

@@ -1,21 +1,26 @@
 import datetime
+import shutil
+from contextlib import nullcontext
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from chalkline.plans.forecast.examples import build_feature_vocabulary
 from chalkline.plans.history.transfer import export_log_csv
+from chalkline.plans.registry.upkeep import upsert_gym_registry
 from chalkline.plans.repair.series import repair_series
 from chalkline.scrapers import BUILT_IN
 from chalkline.sources.csv_logs import read_csv_lines
 from chalkline.sources.imports import read_feature_list, read_log_csv, read_registry
 from chalkline.sources.registry_files import parse_registry_files, read_registry_files
 from chalkline.sources.scratch import scratch_folder, shared_folder
-from chalkline.sources.store import StoredTable
+from chalkline.sources.store import GrowingTable, StoredTable, UnfinishedWriteError, read_notes, read_stored
+from chalkline.sources.tables import read_table
 from tests.odd_tables import entry
-from tests.support import Stopped, configured, tuples, write_tables
+from tests.support import Stopped, at, configured, tuples, write_tables
 
-FIRST, SECOND = datetime.date(2024, 10, 1), datetime.date(2024, 10, 2)
+FIRST, SECOND, THIRD = (datetime.date(2024, 10, day) for day in (1, 2, 3))
 
 
 def dated(spark, *rows):
@@ -23,50 +28,93 @@ def dated(spark, *rows):
 
 
 def test_appending_and_replacing_partitions(spark, out_dir):
-    table = StoredTable(spark, out_dir, "day")
+    table = GrowingTable(spark, out_dir, "day")
     first, second, undated = (table.partitions_of(dated(spark, (day, 0))) for day in (FIRST, SECOND, None))
-    table.replace(dated(spark, (FIRST, 1), (SECOND, 2), (None, 3)), label="start")
-    assert tuples(table.append(dated(spark, (FIRST, 4))).read(first)) == [(FIRST, 1), (FIRST, 4)]
+    table.append(dated(spark, (FIRST, 1), (SECOND, 2), (None, 3)), label="start")
+    assert tuples(table.append(dated(spark, (FIRST, 4)), label="more").read(first)) == [(FIRST, 1), (FIRST, 4)]
     assert tuples(table.read(first + undated).select("value")) == [(1,), (3,), (4,)]
 
     untouched = table.read(second).inputFiles()
-    table.replace_partitions(dated(spark, (FIRST, 5)), first + undated)
-    assert tuples(spark.read.parquet(out_dir)) == [(2, SECOND), (5, FIRST)]
+    table.replace_partitions(dated(spark, (FIRST, 5)), first + undated, label="swap")
+    assert tuples(spark.read.parquet(out_dir)) == [(2, "start", SECOND), (5, "swap", FIRST)]
     assert table.read(second).inputFiles() == untouched
-    assert table.has_written("start") and not table.has_written("other")
+    assert sorted(folder.name for folder in Path(out_dir).glob("batch=*")) == ["batch=start", "batch=swap"]
+    assert table.has_written("start") and table.has_written("more") and not table.has_written("other")
     with pytest.raises(ValueError, match="not being replaced"):
         table.replace_partitions(dated(spark, (SECOND, 6)), first)
 
 
-@pytest.mark.parametrize("step", [None, 0, 1, 2])
-def test_a_stopped_replacement_is_never_half_seen(spark, out_dir, stop_during_write, step):
-    path = f"{out_dir}/table"
-    StoredTable(spark, path, "day").replace(dated(spark, (FIRST, 1)))
-    stop_during_write("table", 1, step)
+OLD = [(FIRST, 1), (FIRST, 4), (SECOND, 2), (None, 3)]
+ADDED = [(FIRST, 5), (THIRD, 6)]
+WRITES = {
+    "append": (lambda table, rows: table.append(rows), OLD + ADDED),
+    "replace": (lambda table, rows: table.replace(rows), ADDED),
+    "replace_partitions": (
+        lambda table, rows: table.replace_partitions(rows, [f"day={day}" for day in (FIRST, SECOND, THIRD)]),
+        [(None, 3), *ADDED],
+    ),
+}
+
+
+@pytest.mark.parametrize(
+    "kind, outcomes",
+    [
+        ("append", [("old", "old")]),
+        ("replace", [("old", "old"), ("error", "old"), ("new", "new")]),
+        ("replace_partitions", [("old", "old"), ("error", "old"), *[("error", "new")] * 5]),
+    ],
+)
+def test_after_a_stop_at_any_rename_readers_get_all_old_rows_all_new_rows_or_an_error(
+    spark, tmp_path, stop_during_write, kind, outcomes
+):
+    """Each outcome is what a reader finds right after the stop, and once a writer has opened the table."""
+    write, new_rows = WRITES[kind]
+    names = {frozenset(OLD): "old", frozenset(new_rows): "new"}
+
+    def found_at(path: str) -> str:
+        try:
+            rows = tuples(read_stored(spark, path))
+        except UnfinishedWriteError:
+            assert not Path(path).exists()
+            return "error"
+        assert tuples(spark.read.parquet(path).select("day", "value")) == rows and len(rows) == len(set(rows))
+        return names[frozenset(rows)]
+
+    GrowingTable(spark, f"{tmp_path}/start/table", "day").append(dated(spark, OLD[0])).append(dated(spark, *OLD[1:]))
+    for step, outcome in enumerate([*outcomes, None]):
+        path = f"{shutil.copytree(tmp_path / 'start', tmp_path / str(step))}/table"
+        stop_during_write("table", 1, step)
+        with pytest.raises(Stopped) if outcome else nullcontext():
+            write(GrowingTable(spark, path, "day"), dated(spark, *ADDED))
+        assert (found_at(path), found_at(GrowingTable(spark, path).path)) == (outcome or ("new", "new"))
+
+
+def test_readers_do_not_fall_back_to_the_delivered_table_while_the_stored_one_is_switched(
+    spark, tmp_path, stop_during_write
+):
+    data_dir = write_tables(tmp_path, gym_files=[(1, at("2024-10-01"), f'{{"New": {entry()}}}')])
+    upsert_gym_registry(spark, data_dir, data_dir)
+    stop_during_write("gyms", 1, 1)
     with pytest.raises(Stopped):
-        StoredTable(spark, path, "day").replace(dated(spark, (FIRST, 2), (SECOND, 3)))
-    expected = [(FIRST, 1)] if step is None else [(FIRST, 2), (SECOND, 3)]
-    assert tuples(StoredTable(spark, path).read()) == expected
-    assert tuples(StoredTable(spark, path, "day").replace(dated(spark)).read()) == []
+        upsert_gym_registry(spark, data_dir, data_dir)
+    with pytest.raises(UnfinishedWriteError, match="run it again"):
+        read_table(spark, data_dir, "gyms")
+    upsert_gym_registry(spark, data_dir, data_dir)
+    assert tuples(read_table(spark, data_dir, "gyms").select("gym_name")) == [("New",)]
 
 
-@pytest.mark.parametrize("step", range(4))
-def test_a_write_that_stops_between_partitions_is_finished_by_the_next_job(spark, out_dir, stop_during_write, step):
-    table = StoredTable(spark, f"{out_dir}/table", "day").replace(dated(spark, (FIRST, 1), (SECOND, 2), (None, 3)))
-    stop_during_write("table", 1, step)
-    with pytest.raises(Stopped):
-        table.replace_partitions(dated(spark, (SECOND, 4)), [f"day={FIRST}", f"day={SECOND}"], label="merge")
-    with pytest.raises(FileExistsError):
-        table.append(dated(spark, (FIRST, 5)))
-    assert not table.has_written("merge")
-    assert tuples(StoredTable(spark, table.path).read()) == [(None, 3), (SECOND, 4)]
-    assert table.has_written("merge")
+def test_notes_outlast_the_rows_that_they_came_with(spark, out_dir):
+    table = GrowingTable(spark, out_dir, "day").append(dated(spark, (FIRST, 1)))
+    assert read_notes(spark, out_dir, "id bigint") is None
+    table.append(dated(spark, (FIRST, 2)), notes=spark.range(7, 8))
+    table.replace_partitions(dated(spark, (FIRST, 3)), [f"day={FIRST}"])
+    assert tuples(table.read()) == [(FIRST, 3)] and tuples(read_notes(spark, out_dir, "id bigint")) == [(7,)]
 
 
 def test_a_hot_date_is_written_by_many_tasks_without_adaptive_execution(spark, out_dir):
     rows = spark.range(9000).selectExpr("date_add('2024-10-01', int(if(id % 3 = 0, id % 5, 0))) AS day", "id")
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        table = StoredTable(spark, out_dir, "day").replace(rows)
+        table = GrowingTable(spark, out_dir, "day").replace(rows)
     assert len(table.read([f"day={FIRST}"]).inputFiles()) >= 5
 
 

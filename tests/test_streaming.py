@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -11,13 +12,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chalkline.catalog import JOBS
-from chalkline.sources.store import StoredTable
+from chalkline.plans.history.corrections import purge_zero_readings
+from chalkline.plans.history.stored_log import as_stored_rows, stored_log
+from chalkline.sources.schemas import SCHEMAS
+from chalkline.sources.store import GrowingTable
 from chalkline.sqltext import load_sql
+from chalkline.streaming import batches, readings
 from chalkline.streaming.batches import Pace
 from chalkline.streaming.ingest import stream_ingest_scrapes
-from chalkline.streaming.readings import stream_log_to_slots, stream_slot_means
+from chalkline.streaming.readings import stream_corrected_log, stream_log_to_slots, stream_slot_means
 from chalkline.streaming.repair import stream_off_grid_split, stream_repair_days
-from tests.odd_tables import DUO, ODD_TABLES
+from tests.odd_tables import DUO, ODD_TABLES, PLAIN
 from tests.support import add_file, assert_rows_equal, assert_same_rows, at, duckdb_over, tuples, write_tables
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -37,11 +42,11 @@ def run_with_a_stop(spark, job, source, folder, out_dir):
 @pytest.mark.parametrize(
     "name, source, stopped_table, step, statement",
     [
-        ("stream_ingest_scrapes", "page_captures", "live_readings", None, "stream_ingest_scrapes"),
-        ("stream_slot_means", "occupancy_log", "slot_means", 1, "stream_slot_means"),
-        ("stream_latest_reading", "occupancy_log", "latest_readings", None, "stream_latest_reading"),
+        ("stream_ingest_scrapes", "page_captures", "live_readings", 0, "stream_ingest_scrapes"),
+        ("stream_slot_means", "occupancy_log", "slot_means", 0, "stream_slot_means"),
+        ("stream_latest_reading", "occupancy_log", "latest_readings", 0, "stream_latest_reading"),
         ("stream_weekday_profile", "occupancy_log", "weekday_totals", 2, "publish_weekday_profile"),
-        ("stream_off_grid_split", "legacy_log", "off_grid", None, "stream_off_grid_split"),
+        ("stream_off_grid_split", "legacy_log", "off_grid", 0, "stream_off_grid_split"),
         ("stream_repair_days", "legacy_log", "repaired_days", 1, "repair_series"),
     ],
 )
@@ -63,21 +68,77 @@ def test_each_slot_gets_one_whole_row_whatever_the_batches(spark, tmp_path, out_
 
 
 @pytest.mark.parametrize("name", ["stream_slot_means", "stream_latest_reading"])
-def test_a_batch_stored_just_before_a_stop_is_not_added_again(spark, tmp_path, out_dir, monkeypatch, name):
-    replace_partitions, labels = StoredTable.replace_partitions, []
-
-    def store_then_stop(self, *arguments, label):
-        replace_partitions(self, *arguments, label=label)
-        labels.append(label)
-        if len(labels) == 2:
-            raise RuntimeError("Stopped")
-
-    monkeypatch.setattr(StoredTable, "replace_partitions", store_then_stop)
+def test_a_batch_stored_just_before_a_stop_is_not_added_again(spark, tmp_path, out_dir, stop_after_batch, name):
+    stop_after_batch(1)
     result = run_with_a_stop(spark, JOBS[name], "occupancy_log", tmp_path, out_dir)
-    assert len(labels) == 3
+    assert len({folder.name for folder in Path(out_dir).rglob("batch=*")}) == 3
     assert_same_rows(result, duckdb_over(str(tmp_path)), load_sql(name))
 
 
+def test_the_live_tables_follow_appends_imports_and_purges(spark, tmp_path, stop_during_write):
+    def rows(*log):
+        return as_stored_rows(spark.createDataFrame([(*row, 0, "") for row in log], SCHEMAS["occupancy_log"]))
+
+    def live() -> list[tuple]:
+        return tuples(stream_corrected_log(spark, folder, folder))
+
+    add_file(tmp_path, "area_rules", [])
+    folder, log = str(tmp_path), stored_log(spark, str(tmp_path))
+    first = [(1, "2024/10/26 10:00", PLAIN, "40"), (2, "2024/10/26 10:00", DUO, "0")]
+    log.replace(rows(*first))
+    assert live() == [(PLAIN, 1, 1, 40.0, 1, 1, 40.0, 1, 1), (DUO, 1, 1, 0.0, 1, 1, 0.0, 2, 1)]
+
+    first_sums = set(tmp_path.glob("slot_means/*/*/part-*"))
+    log.append(rows((3, "2024/10/26 10:00", PLAIN, "0")))
+    assert live()[0] == (PLAIN, 1, 2, 20.0, 1, 2, 20.0, 3, 2)
+    assert first_sums < set(tmp_path.glob("slot_means/*/*/part-*"))
+
+    log.replace(rows(*first, (3, "2024/10/26 10:00", PLAIN, "0")))
+    stop_during_write("slot_means", 1)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        live()
+    assert live()[0] == (PLAIN, 1, 2, 20.0, 1, 2, 20.0, 3, 2)
+
+    purge_zero_readings(spark, folder, folder)
+    assert live() == [(PLAIN, 1, 1, 40.0, 1, 1, 40.0, 1, 1)]
+
+
+def test_a_delivered_file_that_is_overwritten_counts_as_a_rewrite(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "the data", occupancy_log=[(1, "2024/10/26 10:00", DUO, "4", 0, "")])
+    stream_slot_means(spark, data_dir, out_dir)
+    first_sums = set(Path(out_dir).glob("slot_means/*/*/part-*"))
+    stream_slot_means(spark, data_dir, out_dir)
+    assert set(Path(out_dir).glob("slot_means/*/*/part-*")) == first_sums
+
+    add_file(tmp_path, "occupancy_log", [(1, "2024/10/26 10:00", DUO, "9", 0, "")])
+    shutil.copytree(tmp_path / "occupancy_log.parquet", f"{data_dir}/occupancy_log.parquet", dirs_exist_ok=True)
+    assert tuples(stream_slot_means(spark, data_dir, out_dir)) == [(DUO, at("2024-10-26 10:00"), 1, 9.0)]
+
+
+def test_past_dates_are_folded_into_one_folder(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(readings, "MAX_BATCHES_PER_DATE", 1)
+    for row_id, day in enumerate((25, 25, 26, 26)):
+        add_file(tmp_path, "occupancy_log", [(row_id, f"2024/10/{day} 10:00", DUO, str(row_id), 0, "")])
+    result = stream_slot_means(spark, str(tmp_path), out_dir, pace=FILE_BY_FILE)
+    assert tuples(result) == [(DUO, at("2024-10-25 10:00"), 2, 0.5), (DUO, at("2024-10-26 10:00"), 2, 2.5)]
+    assert sorted(folder.name[-2:] for folder in Path(out_dir).glob("slot_means/*/obs_date=*")) == ["25", "26", "26"]
+
+
+def test_only_the_newest_date_of_the_live_readings_is_divided_by_hour(spark, tmp_path, out_dir):
+    def run_with(*runs: str) -> list[str]:
+        captures = [(hash(run), DUO, at(run), 1, "https://bars.example", at(run), 200, "width: 5%") for run in runs]
+        add_file(tmp_path, "page_captures", captures)
+        stream_ingest_scrapes(spark, data_dir, out_dir)
+        folders = {path.parent for path in Path(out_dir, "live_readings").rglob("part-*")}
+        return sorted(f"{folder.parent.name[-2:]} {folder.name[-2:]}" for folder in folders)
+
+    data_dir = write_tables(tmp_path, gyms=ODD_TABLES["gyms"])
+    first_runs = [f"2024-10-{day} {hour}:00" for day in (24, 25) for hour in (10, 11)]
+    assert run_with(*first_runs) == ["24 __", "25 12", "25 13"]
+    assert run_with("2024-10-26 10:00", "2024-10-25 12:00") == ["24 __", "25 __", "26 12"]
+    assert spark.read.parquet(f"{out_dir}/live_readings").count() == 6
+
+
 def test_a_failed_retry_brings_back_the_slots_earlier_scrape_and_then_none(spark, tmp_path, out_dir):
     def capture(capture_id, run_at, status, percent):
         return capture_id, DUO, at(run_at), 1, "https://bars.example", at(run_at), status, f"width: {percent}%"
@@ -98,7 +159,7 @@ def test_a_correction_can_empty_a_repaired_day(spark, tmp_path, out_dir):
     late = [(9, "2024/08/12 10:0", DUO, None, 0.0, 9.0, "Sunny"), (10, "NaT", DUO, 5.0, 0.0, 9.0, "Sunny")]
     add_file(tmp_path, "legacy_log", late)
     assert {row.obs_time[:10] for row in stream_repair_days(spark, data_dir, out_dir).collect()} == {"2024/08/13"}
-    assert tuples(StoredTable(spark, f"{out_dir}/arrived_rows_rejects").read().select("row_id")) == [(10,)]
+    assert tuples(GrowingTable(spark, f"{out_dir}/arrived_rows_rejects").read().select("row_id")) == [(10,)]
 
 
 def test_a_batch_writes_no_more_in_the_evening_than_in_the_morning(spark, tmp_path, out_dir):
@@ -108,9 +169,8 @@ def test_a_batch_writes_no_more_in_the_evening_than_in_the_morning(spark, tmp_pa
         rows = [(slot * len(gyms) + number, time_text, gym, "5", 0, "") for number, gym in enumerate(gyms)]
         add_file(tmp_path, "occupancy_log", rows)
     assert stream_slot_means(spark, str(tmp_path), out_dir, pace=FILE_BY_FILE).count() == 21 * len(gyms)
-    # An hour is written with one, two and three slots, however much of the day has gone before.
     sizes = [pq.read_metadata(path).num_rows for path in Path(out_dir).rglob("part-*.parquet")]
-    assert sorted(sizes) == sorted([5, 10, 15] * 7)
+    assert sizes == [len(gyms)] * 21
 
 
 def test_a_stream_can_start_before_anything_has_arrived(spark, tmp_path, out_dir):
@@ -125,7 +185,7 @@ def test_a_stream_goes_on_after_its_table_was_compacted(spark, tmp_path, out_dir
     data_dir = write_tables(tmp_path, occupancy_log=rows[0::3])
     add_file(tmp_path, "occupancy_log", rows[1::3])
     stream_log_to_slots(spark, data_dir, out_dir, pace=FILE_BY_FILE)
-    table = StoredTable(spark, f"{out_dir}/slot_readings", "obs_date")
+    table = GrowingTable(spark, f"{out_dir}/slot_readings", "obs_date")
     n_files = len(table.read().inputFiles())
     assert len(table.replace(table.read()).read().inputFiles()) < n_files
 
@@ -135,25 +195,29 @@ def test_a_stream_goes_on_after_its_table_was_compacted(spark, tmp_path, out_dir
     assert_same_rows(result.select("gym_name", "slot"), duckdb_over(data_dir), slots)
 
 
-def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, out_dir):
-    def wait_for_batch(number):
+def test_a_running_stream_picks_up_new_files_and_a_rewrite_until_it_is_stopped(spark, tmp_path, out_dir, monkeypatch):
+    def wait_for(*commits: str) -> None:
         deadline = time.monotonic() + 120
-        while not Path(out_dir, "_work/slot_means/checkpoint/commits", str(number)).exists():
+        while not all(any(Path(out_dir, "_work/slot_means").glob(commit)) for commit in commits):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 
+    monkeypatch.setattr(batches, "_WATCH_SECONDS", 1)
     data_dir = write_tables(tmp_path, occupancy_log=[(1, "2024/10/26 10:00", DUO, "4", 0, "")])
     add_file(tmp_path / "incoming", "occupancy_log", [(2, "2024/10/26 10:01", DUO, "7", 0, "")])
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(stream_slot_means, spark, data_dir, out_dir, pace=Pace(every="200 milliseconds"))
         try:
-            wait_for_batch(0)
+            wait_for("checkpoint/commits/0")
             os.link(next(tmp_path.glob("incoming/*/*")), tmp_path / "occupancy_log.parquet" / "late.parquet")
-            wait_for_batch(1)
+            wait_for("checkpoint/commits/1")
+            assert tuples(readings.read_slot_means(spark, out_dir)) == [(DUO, at("2024-10-26 10:00"), 2, 5.5)]
+            (tmp_path / "occupancy_log.parquet" / "part-0000.parquet").unlink()
+            wait_for("replaced/checkpoint-*/commits/1", "checkpoint/commits/0")
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert tuples(running.result()) == [(DUO, at("2024-10-26 10:00"), 2, 5.5)]
+    assert tuples(running.result()) == [(DUO, at("2024-10-26 10:00"), 1, 7.0)]
 
 
 def test_a_file_that_was_written_long_before_it_arrives_is_not_skipped(spark, tmp_path, out_dir):

@@ -14,13 +14,17 @@ DESCRIPTION = "Occupancy analytics for climbing gyms."
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
-    """What a job takes besides the session and the data folder."""
+    """What a job takes besides the session and its input."""
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
     kind = next(iter(typing.get_args(annotation))) if type(None) in typing.get_args(annotation) else annotation
-    flag = f"--{name.replace('_', '-')}"
+    flag = _flag(name)
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif default is inspect.Parameter.empty:
@@ -37,7 +41,8 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS, description: str = DESCRIP
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(job=job)
-        command.add_argument("--data-dir", required=True, help="folder of the input tables")
+        source = list(inspect.signature(job).parameters)[1]
+        command.add_argument(_flag(source), dest="source", metavar="PATH", required=True, help="where the input lies")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print if it is not saved")
         for parameter in _parameters(job):
@@ -66,7 +71,7 @@ def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser
     options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("chalkline").setLevel(logging.INFO)
-    result = options.job(build_session(), options.data_dir, **job_arguments(options))
+    result = options.job(build_session(), options.source, **job_arguments(options))
     if options.save:
         result.write.parquet(options.save)
     elif options.show:

@@ -20,6 +20,8 @@ from chalkline.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+REPAIRED_CSV = "repaired_csv"
+
 
 def repair(rows: DataFrame, grid: SlotGrid) -> DataFrame:
     """Repair timed rows of the older log: ``gym_name``, ``ts`` and the four values at every slot that can be filled."""
@@ -63,7 +65,7 @@ def repair_series(
     stages = {"before": log.drop("row_id"), "after": result}
     _, counts = run_together(
         spark,
-        lambda: StoredTable(spark, f"{out_dir}/repaired_csv").export(newest_first, "csv", **CSV_OPTIONS),
+        lambda: StoredTable(spark, f"{out_dir}/{REPAIRED_CSV}").export(newest_first, "csv", **CSV_OPTIONS),
         lambda: StoredTable(spark, f"{out_dir}/repair_counts").replace(compare_missing("stage", stages)),
     )
     if logger.isEnabledFor(logging.INFO):

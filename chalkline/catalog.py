@@ -2,10 +2,12 @@
 
 from chalkline.plans.dashboard import from_files, gym_page, insights, publishing, requests, widgets
 from chalkline.plans.forecast import examples, prediction, training
-from chalkline.plans.history import audits, corrections, transfer
+from chalkline.plans.history import audits, compaction, corrections, transfer
 from chalkline.plans.registry import upkeep
+from chalkline.plans.repair import from_files as file_repair
 from chalkline.plans.repair import reports, series, steps
 from chalkline.plans.scraping import extraction, ingest, monitoring
+from chalkline.streaming import archive, windows
 from chalkline.streaming import forecasts as live_forecasts
 from chalkline.streaming import ingest as live_ingest
 from chalkline.streaming import readings as live_readings
@@ -39,6 +41,8 @@ JOBS = {
         transfer.export_log_csv,
         corrections.purge_zero_readings,
         corrections.backfill_failed_weather,
+        corrections.merge_gym_spellings,
+        compaction.compact_log,
         audits.duplicate_keys,
         audits.null_counts,
         audits.layout_mismatches,
@@ -46,6 +50,7 @@ JOBS = {
         audits.outage_spans,
         audits.stuck_gauges,
         series.repair_series,
+        file_repair.repair_from_files,
         series.resample_series,
         series.repair_area_series,
         steps.slot_grid,
@@ -82,6 +87,7 @@ JOBS = {
         insights.approx_reporting_gyms,
         examples.build_feature_vocabulary,
         examples.training_features,
+        examples.export_training_set,
         examples.forecast_features,
         examples.vocabulary_gaps,
         training.train_occupancy_model,
@@ -99,6 +105,10 @@ JOBS = {
         live_readings.stream_slot_means,
         live_readings.stream_latest_reading,
         live_readings.stream_weekday_profile,
+        live_readings.stream_corrected_log,
+        windows.stream_closed_windows,
+        archive.stream_archive_captures,
+        archive.replay_archive,
         live_repair.stream_off_grid_split,
         live_repair.stream_repair_days,
         live_forecasts.stream_forecasts,

@@ -65,18 +65,7 @@ class Vocabulary:
         categories = count_categories(examples).withColumnRenamed("category", "feature_name")
         kind_order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
         indicators, _ = number_rows(categories.orderBy(kind_order, "feature_name"), "feature_no", start=len(NUMBERS))
-        kinds = (
-            indicators.groupBy("kind")
-            .agg(
-                F.min("feature_no").alias("first"),
-                F.count("*").alias("length"),
-                F.sum(F.octet_length("feature_name") + _BYTES_PER_ENTRY).alias("n_bytes"),
-                F.sum("n_rows").alias("n_rows"),
-            )
-            .collect()
-        )
-        spans = dict.fromkeys(KINDS, Span()) | {row.kind: Span(row.first, row.length, row.n_bytes) for row in kinds}
-        n_examples = sum(row.n_rows for row in kinds if row.kind == "gym")
+        spans, n_examples = _measure_kinds(indicators)
         numbers = examples.sparkSession.range(0, len(NUMBERS), numPartitions=1).select(
             F.col("id").alias("feature_no"),
             F.lit(NUMBER).alias("kind"),
@@ -85,6 +74,11 @@ class Vocabulary:
         )
         return cls(numbers.unionByName(indicators), spans, n_examples)
 
+    @classmethod
+    def listed(cls, features: DataFrame) -> "Vocabulary":
+        """The vocabulary whose ``features`` were stored."""
+        return cls(features.orderBy("feature_no"), *_measure_kinds(features.where(F.col("kind") != NUMBER)))
+
     @property
     def n_features(self) -> int:
         """The length of the feature vector."""
@@ -99,3 +93,19 @@ class Vocabulary:
             named = examples.withColumn("feature_name", F.col(f"inputs.{kind}"))
             examples = lookup(named, numbers, ["feature_name"], spread_by=spread_by, n_bytes=span.n_bytes)
         return examples.drop("feature_name")
+
+
+def _measure_kinds(indicators: DataFrame) -> tuple[dict[str, Span], int]:
+    """Each kind's span, and the number of examples, every one of which has a gym."""
+    kinds = (
+        indicators.groupBy("kind")
+        .agg(
+            F.min("feature_no").alias("first"),
+            F.count("*").alias("length"),
+            F.sum(F.octet_length("feature_name") + _BYTES_PER_ENTRY).alias("n_bytes"),
+            F.sum("n_rows").alias("n_rows"),
+        )
+        .collect()
+    )
+    spans = dict.fromkeys(KINDS, Span()) | {row.kind: Span(row.first, row.length, row.n_bytes) for row in kinds}
+    return spans, sum(row.n_rows for row in kinds if row.kind == "gym")

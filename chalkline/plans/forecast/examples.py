@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.forecasting.encoder import load_encoder, save_encoder
 from chalkline.forecasting.features import KINDS, Vocabulary, count_categories, model_inputs
 from chalkline.functions.clock import slot_after, snap_to_slot
 from chalkline.functions.csvtext import on_one_line
 from chalkline.functions.readings import first_number, mean_number
-from chalkline.plans.history.readings import read_newest_readings, read_readings
+from chalkline.plans.history.readings import find_today, read_newest_readings, read_readings
 from chalkline.sources.scratch import output_folder
 from chalkline.sources.store import StoredTable
 from chalkline.sources.tables import read_table
@@ -56,6 +57,47 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    encoder_path: str | None = None,
+    test_days: int = 7,
+    strict: bool = False,
+) -> DataFrame:
+    """Store the log as examples that any Spark ML learner takes, with the encoder for new readings.
+
+    The latest ``test_days`` dates are the ``split`` "test" and the others "train". The encoder is
+    fitted on the training rows alone, saved as a ``PipelineModel`` at ``encoder_path`` (by default
+    ``<out_dir>/feature_encoder``), and loaded again to encode both splits. ``<out_dir>/training_set``
+    is replaced by their ``label`` and sparse ``features``. With ``strict``, a malformed reading
+    fails the job before anything is replaced.
+
+    Returns the stored examples with their vectors spelt out.
+    """
+    out_dir = output_folder(spark, out_dir)
+    encoder_path = encoder_path or f"{out_dir}/feature_encoder"
+    age = F.datediff(F.lit(find_today(spark, data_dir)), F.to_date("ts"))
+    split = F.when(age < test_days, "test").otherwise("train")
+    readings = read_readings(spark, data_dir, strict=strict).select(
+        "row_id", "ts", "gym_name", "weather_temp", "weather_status", first_number("occupancy").alias("label")
+    )
+    save_encoder(readings.where(split == "train"), encoder_path)
+    encoded = load_encoder(spark, encoder_path).transform(readings)
+    examples = encoded.select("row_id", "label", "features", "unseen_kinds", split.alias("split"))
+    stored = StoredTable(spark, f"{out_dir}/training_set", "split").replace(examples, arranged=True).read()
+    return stored.withColumn("vector", F.unwrap_udt("features")).selectExpr(
+        "row_id",
+        "split",
+        "label",
+        "vector.size AS n_features",
+        "vector.indices AS feature_nos",
+        "vector.values AS feature_values",
+        "unseen_kinds",
+    )
+
+
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gym's next-slot feature vector in the order of the stored feature list.
 

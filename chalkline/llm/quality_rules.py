@@ -7,8 +7,9 @@ between paragraphs stays content and a stray word amid a menu does not.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -65,10 +66,11 @@ def train_line_model(
 ) -> ChainCrf:
     """Fit the line model to at most ``max_documents`` documents that ``labels`` marks as good (1) or bad (0).
 
-    Every line with a word counts, and takes its document's label. The documents are dealt into
-    batches of about ``lines_per_batch`` lines and strung together, so that the model sees labels
-    change. A single batch is collected; several stay in Spark tasks, which sum their gradients.
-    Without labelled lines, ``PRIOR_MODEL`` stays as it is.
+    Every line with a word counts, and takes its document's label. The documents are strung
+    together, so that the model sees labels change, and cut into sequences. Whole sequences are then
+    dealt into batches of about ``lines_per_batch`` lines, which has no effect on the model. A single
+    batch is collected; several stay in Spark tasks, which sum their gradients.
+    Without labelled lines, as in an empty table, ``PRIOR_MODEL`` stays as it is.
     """
 
     def line_features(texts: pa.Array) -> pa.Array:
@@ -77,15 +79,27 @@ def train_line_model(
 
     sample = labelled_sample(docs, labels, max_documents, label, doc_id, text)
     table = settle(sample.select("draw", "label", over_texts(line_features, "array<double>", "text").alias("values")))
-    n_lines = (table.agg(F.sum(F.size("values"))).first()[0] or 0) // len(PRIOR_WEIGHTS)
-    if not n_lines:
+    width = len(PRIOR_WEIGHTS)
+    lengths = dict(sorted(table.selectExpr("draw", f"size(values) DIV {width}").collect()))
+    first_lines = dict(zip(lengths, accumulate(lengths.values(), initial=0)))
+    batch_length = math.ceil(lines_per_batch / _LINES_PER_SEQUENCE) * _LINES_PER_SEQUENCE
+    n_batches = math.ceil(sum(lengths.values()) / batch_length)
+    if not n_batches:
         return PRIOR_MODEL
-    n_batches = math.ceil(n_lines / lines_per_batch)
+
+    def stretches(document: Row) -> Iterator[tuple[int, tuple]]:
+        """The document's lines, cut where a batch ends, each stretch with the number of its batch."""
+        line, features = first_lines[document.draw], np.reshape(document["values"], (-1, width))
+        while len(features):
+            stretch, features = np.split(features, [batch_length - line % batch_length])
+            yield line // batch_length, (line, document.label, stretch)
+            line += len(stretch)
+
     if n_batches == 1:
-        sequences = _sequences(table.collect())
+        sequences = _sequences(stretch for document in table.collect() for _, stretch in stretches(document))
         return PRIOR_MODEL.fit(lambda model: sum(model.gradient(*each) for each in sequences))
 
-    batches = table.rdd.groupBy(lambda row: row.draw % n_batches, n_batches, partitionFunc=int)
+    batches = table.rdd.flatMap(stretches).groupByKey(n_batches, partitionFunc=int)
     spread = batches.values().flatMap(_sequences).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return PRIOR_MODEL.fit(lambda model: sum(spread.map(lambda each: model.gradient(*each)).collect()))
@@ -93,12 +107,11 @@ def train_line_model(
         spread.unpersist()
 
 
-def _sequences(documents: Iterable[Row]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The features and labels of all lines, in the order of the draws: the full sequences, and the shorter last one."""
-    rows, width = sorted(documents, key=lambda row: row.draw), len(PRIOR_WEIGHTS)
-    features = np.concatenate([row["values"] for row in rows]).reshape(-1, width)
-    targets = np.repeat([row.label for row in rows], [len(row["values"]) // width for row in rows])
-    cut = len(targets) - len(targets) % _LINES_PER_SEQUENCE
+def _sequences(stretches: Iterable[tuple[int, int, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Stretches of a first line, a label and features as the full sequences, and the shorter last one."""
+    _, labels, parts = zip(*sorted(stretches))
+    features, targets = np.concatenate(parts), np.repeat(labels, [len(part) for part in parts])
+    cut, width = len(targets) - len(targets) % _LINES_PER_SEQUENCE, len(PRIOR_WEIGHTS)
     full = features[:cut].reshape(-1, _LINES_PER_SEQUENCE, width), targets[:cut].reshape(-1, _LINES_PER_SEQUENCE)
     return [each for each in (full, (features[None, cut:], targets[None, cut:])) if each[1].size]
 
@@ -126,6 +139,7 @@ def apply_quality_rules(
 
     Every row is judged by itself, without a shuffle. A null or empty text has
     measures of 0 and fails. Other columns are kept, unless they have the new names.
+    An empty table gives an empty one.
     """
 
     def measure(texts: pa.Array) -> pa.Array:

@@ -100,6 +100,18 @@ def test_every_line_of_a_labelled_document_is_learnt_from(spark, monkeypatch, op
     assert train_line_model(docs, labels, **options)[0] == pytest.approx((100 + 33 + 1 - 12) / 2)
 
 
+def test_the_batches_do_not_change_the_model(spark, monkeypatch):
+    monkeypatch.setattr(ChainCrf.fit, "__kwdefaults__", ChainCrf.fit.__kwdefaults__ | {"n_steps": 4})
+    chance = random.Random(20)
+    texts = ["\n".join(prose(chance, chance.randint(1, 9)) for _ in range(chance.randrange(70))) for _ in range(12)]
+    docs = documents(spark, enumerate(texts))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")
+    whole, *batched = (train_line_model(docs, labels, lines_per_batch=size) for size in (10_000, 150, 50))
+    assert whole.switch_cost > 0
+    for model in batched:
+        assert [*model.weights, model.switch_cost] == pytest.approx([*whole.weights, whole.switch_cost], abs=1e-9)
+
+
 def test_the_first_and_the_last_line_of_a_long_document_both_shape_the_model(spark):
     def fitted(lines: list[str]) -> ChainCrf:
         docs = documents(spark, [(number, "\n".join(lines)) for number in range(5)])

@@ -21,10 +21,18 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # Elements, ARIA roles and words in class names or ids that mark the furniture of a page, or its article.
 _FURNITURE_ELEMENTS = frozenset("aside button canvas dialog footer form menu nav object select svg template".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright disclaimer footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply share sidebar social sponsor sponsored subscribe teaser toolbar widget".split()
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie cookies footer "
+    "masthead modal nav navbar newsletter pager pagination popup sidebar sponsored toolbar".split()
+)
+# These may also name a topic, as in "related-work". They count only beside words for the parts of a layout.
+_VAGUE_WORDS = frozenset(
+    "banner copyright disclaimer menu navigation notice promo related replies reply share social sponsor subscribe "
+    "teaser widget".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container content icons inner item left link links list "
+    "main page post posts reader right section site slot stories top user wrap wrapper".split()
 )
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)[-_]?(?:body|content|text)|article|story", re.IGNORECASE)
 _MAIN_NAME = re.compile(r"main[-_]?(?:body|content|text)", re.IGNORECASE)
@@ -70,6 +78,7 @@ class _Element(NamedTuple):
     in_main: bool = False
     furniture: int = 0
     is_link: bool = False
+    in_code: bool = False
 
 
 def page_blocks(page: str) -> Iterator[Block]:
@@ -99,7 +108,7 @@ def page_blocks(page: str) -> Iterator[Block]:
         if is_end:
             close(name)
         shared_depth = min(shared_depth, len(stack))
-        if name and not is_end and name not in _VOID and not attributes.endswith("/"):
+        if name and not is_end and name not in _VOID and not _closes_itself(attributes):
             stack.append(_open(name, attributes, number, stack[-1]))
             n_open[name] += 1
     if block := _block_of(pieces, shared_depth):
@@ -111,6 +120,11 @@ def _decoded(text: str) -> str:
     return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
+def _closes_itself(attributes: str) -> bool:
+    """The slash in ``<a href=/news/>`` belongs to the unquoted value."""
+    return attributes.endswith("/") and (attributes.endswith(('"/', "'/")) or "=" not in attributes.rsplit(None, 1)[-1])
+
+
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each stretch of text with the tag after it. Comments, scripts and the like are tags without a name."""
     place = 0
@@ -119,35 +133,50 @@ def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
         slash, name, attributes = tag.groups("")
         name = name.lower()
         if name in _RAW_TEXT_END:
-            if not slash and not attributes.endswith("/"):
+            if not slash and not _closes_itself(attributes):
                 place = _RAW_TEXT_END[name].search(page, place).end()
             name = ""
         yield text, bool(slash), name, attributes
     yield page[place:], False, "", ""
 
 
+def _words_of(name: str) -> set[str]:
+    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+
+
+def _names_furniture(name: str, is_style: bool) -> bool:
+    """An id is often made from a heading, so one word of it says nothing. One word of a style's name does."""
+    words = _words_of(name) - _LAYOUT_WORDS
+    if is_style and words & _FURNITURE_WORDS:
+        return True
+    return bool(words) and not words - _FURNITURE_WORDS - _VAGUE_WORDS
+
+
 def _open(name: str, attribute_text: str, number: int, around: _Element) -> _Element:
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
-    given = [] if name in _ROOTS else " ".join(attributes.get(key, "") for key in ("class", "id", "itemprop")).split()
-    names = [each for each in given if not _STATE_NAME.match(each)]
-    name_words = {word.lower() for each in names for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", each)}
-    role = attributes.get("role", "").lower()
+    # Within program code, names tell a highlighter what to colour.
+    keys = () if name in _ROOTS or around.in_code else ("class", "id", "itemprop")
+    names = {each: key for key in keys for each in attributes.get(key, "").split() if not _STATE_NAME.match(each)}
+    role, is_block = attributes.get("role", "").lower(), name not in _INLINE
+    is_named = any(_names_furniture(each, is_block and key != "id") for each, key in names.items())
+    is_header = name == "header" or any("header" in _words_of(each) for each in names)
     is_furniture = (
         name in _FURNITURE_ELEMENTS
         or role in _FURNITURE_ROLES
-        or not name_words.isdisjoint(_FURNITURE_NAMES)
-        or ("header" in (name, *name_words) and not (around.article or around.in_main))
+        or (is_named and name not in HEADINGS)
+        or (is_header and not (around.article or around.in_main))
         or "hidden" in attributes
         or bool(_HIDING_STYLE.search(attributes.get("style", "").lower()))
     )
     furniture = number if is_furniture else 0 if "main" in (name, role) else around.furniture
     is_link = around.is_link or (name == "a" and "href" in attributes)
-    if name in _INLINE:
-        return around._replace(name=name, furniture=furniture, is_link=is_link)
+    in_code = around.in_code or name in ("code", "pre")
+    if not is_block:
+        return around._replace(name=name, furniture=furniture, is_link=is_link, in_code=in_code)
     is_article = "article" in (name, role) or any(_ARTICLE_NAME.fullmatch(each) for each in names)
     in_main = around.in_main or "main" in (name, role) or any(_MAIN_NAME.fullmatch(each) for each in names)
     article = around.article or (number if is_article else 0)
-    return _Element(name, name, number, around.block_no, article, in_main, furniture, is_link)
+    return _Element(name, name, number, around.block_no, article, in_main, furniture, is_link, in_code)
 
 
 def _block_of(pieces: list[tuple[str, _Element]], shared_depth: int) -> Block | None:

@@ -2,16 +2,18 @@
 
 The first pass judges each block by itself, from its length, its share of stop
 words and its share of linked text. Blocks that say too little stay undecided. In
-the second pass they inherit the labels of the nearest decided blocks, because
+the second pass they inherit the label of the nearest decided block, because
 content and boilerplate both come in runs (Pomikálek, "Removing Boilerplate and
-Duplicate Content from Web Corpora", 2011). Where the article seems to be, by its
-mark or its headline, is a hint that tips the doubtful cases of both passes.
+Duplicate Content from Web Corpora", 2011).
+
+The passes alone cannot tell a reader's comment or a sidebar from the article, as all are
+prose. So between them, the page's outline corrects the labels that it knows better.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Container, Sequence
 from dataclasses import dataclass
-from itertools import compress, groupby, takewhile
+from itertools import accumulate, compress, pairwise, takewhile
 from operator import and_
 
 import pyarrow as pa
@@ -32,12 +34,17 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-_CONTENT, _LIKELY, _SHORT, _BOILERPLATE, _INSET = "content", "likely", "short", "boilerplate", "inset"
+_CONTENT, _HEADLINE, _BOILERPLATE = _DECIDED = "content", "headline", "boilerplate"
+# An inset, such as an advert within the article, is dropped but is nobody's neighbour.
+_LIKELY, _SHORT, _INSET = "likely", "short", "inset"
 
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Lengths are in characters; densities are shares of a block's words (stop words) or characters (links)."""
+    """Lengths are in characters; densities are shares of a block's words (stop words) or characters (links).
+
+    Without ``use_outline`` the two passes decide alone.
+    """
 
     short_length: int = 70
     long_length: int = 200
@@ -45,6 +52,7 @@ class BlockRules:
     high_stop_density: float = 0.18
     max_link_density: float = 0.5
     stop_words: frozenset[str] = STOP_WORDS
+    use_outline: bool = True
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), *, html: str = "html") -> DataFrame:
@@ -57,7 +65,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), *, htm
 
     Every row is read by itself and in full, without a shuffle. A null or empty
     page, or one without content, gives the empty text; a cut-off one gives what it
-    has. Other columns are kept, unless they have the three new names.
+    has. Other columns are kept, unless they have the three new names. An empty table gives an empty one.
     """
 
     def extract(page: str) -> dict:
@@ -72,30 +80,58 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), *, htm
 
 
 def label_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> list[bool]:
-    """Whether each block of a page is content.
+    """Whether each block of a page is content."""
+    labels, article = [first_pass(block, rules) for block in blocks], ()
+    if rules.use_outline:
+        labels, article = _corrected_by_outline(blocks, labels, rules)
+    return _second_pass(blocks, labels, article)
+
+
+def first_pass(block: Block, rules: BlockRules = BlockRules()) -> str:
+    """A block is ``content``, a ``headline`` or ``boilerplate``, or else ``likely`` content or too ``short`` to say."""
+    if block.link_density > rules.max_link_density or "©" in block.text:
+        return _BOILERPLATE
+    if block.element == "h1":
+        return _HEADLINE
+    if block.element in HEADINGS:
+        return _SHORT
+    if len(block.text) < rules.short_length:
+        return _BOILERPLATE if block.link_density else _SHORT
+    words = block.text.lower().split()
+    stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
+    if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
+        return _CONTENT
+    return _LIKELY if stop_density >= rules.low_stop_density else _BOILERPLATE
+
+
+def _second_pass(blocks: Sequence[Block], labels: Sequence[str], article: Container[int]) -> list[bool]:
+    """An undecided block follows the decided one before or after it with which it shares more enclosing elements.
 
-    The edges of the article count as content to the blocks inside it, so an article
-    of short lines, tables or text in another language is still kept.
+    If both are equally near and disagree, the content reaches as far as the last likely block, and
+    within the ``article`` right up to the boilerplate. A heading belongs to what follows it.
     """
-    blocks = _without_false_furniture(blocks)
-    insets = find_insets(blocks)
-    blocks = [block._replace(furniture=1) if place in insets else block for place, block in enumerate(blocks)]
-    alone = [_judge(block, rules) for block in blocks]
-    inside, nearby = _locate_article(blocks, alone, rules)
-    kept = []
-    for is_inside, run in groupby(range(len(blocks)), key=inside.__contains__):
-        if is_inside:
-            kept += _inherit(_judge_article([blocks[place] for place in run], rules), edge=_CONTENT)
-        else:
-            kept += _inherit([alone[place] if place in nearby else _BOILERPLATE for place in run], edge=_BOILERPLATE)
-    # A heading belongs to what follows it.
+    # The ends of the page are boilerplate, and as far away as anything on it.
+    depths = [block.shared_depth for block in blocks[1:]]
+    depths = [min(depths, default=0), *depths, min(depths, default=0)]
+    kept = [label in (_CONTENT, _HEADLINE) for label in labels] + [False]
+    decided = [-1, *(place for place, label in enumerate(labels) if label in _DECIDED), len(labels)]
+    for before, after in pairwise(decided):
+        run = range(before + 1, after)
+        likely = [place for place in run if labels[place] == _LIKELY]
+        near_before = accumulate((depths[place] for place in run), min)
+        near_after = list(accumulate((depths[place + 1] for place in reversed(run)), min))[::-1]
+        for place, back, forth in zip(run, near_before, near_after):
+            if back != forth or kept[before] == kept[after]:
+                kept[place] = kept[before if back > forth else after]
+            else:
+                is_reached = bool(likely) and (place <= likely[-1] if kept[before] else place >= likely[0])
+                kept[place] = is_reached or place in article
+            kept[place] &= labels[place] != _INSET
     last_kept = max((place for place, keep in enumerate(kept) if keep), default=0)
     for place in reversed(range(len(blocks) - 1)):
-        block, following = blocks[place], blocks[place + 1]
-        if block.element in HEADINGS and _may_be_content(block, rules):
-            heads_furniture = following.furniture and block.element != "h1" and place >= last_kept
-            kept[place] = kept[place + 1] or (kept[place] and not heads_furniture)
-    return kept
+        if blocks[place].element in HEADINGS and labels[place] == _SHORT:
+            kept[place] = kept[place + 1] or (kept[place] and place < last_kept)
+    return kept[:-1]
 
 
 def _may_be_content(block: Block, rules: BlockRules) -> bool:
@@ -103,62 +139,55 @@ def _may_be_content(block: Block, rules: BlockRules) -> bool:
     return not block.furniture and (block.link_density <= rules.max_link_density or is_headline)
 
 
-def _judge(block: Block, rules: BlockRules, in_article: bool = False) -> str:
-    """The first pass. Within the article, few stop words make a block content, and a lack leaves it undecided."""
-    if not _may_be_content(block, rules) or ("©" in block.text and not in_article):
-        return _INSET if in_article and block.furniture else _BOILERPLATE
-    if in_article and block.element == "h1":
-        return _CONTENT
-    if len(block.text) < rules.short_length:
-        return _BOILERPLATE if block.link_density and not in_article else _SHORT
-    words = block.text.lower().split()
-    stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
-    if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
-        return _CONTENT
-    if stop_density >= rules.low_stop_density:
-        return _CONTENT if in_article else _LIKELY
-    return _LIKELY if in_article else _BOILERPLATE
-
+def _corrected_by_outline(
+    blocks: Sequence[Block], labels: Sequence[str], rules: BlockRules
+) -> tuple[list[str], Container]:
+    """The labels with the outline's corrections, and the places of the article.
 
-def _judge_article(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
-    """An article that mostly lacks stop words is in another language, so their lack says nothing of a block."""
-    labels = [_judge(block, rules, in_article=True) for block in blocks]
+    What stands in furniture or apart from the article is boilerplate. Within the article a likely
+    block is content, and only links condemn one: a table or a quotation may well lack stop words.
+    If most of the article lacks them, it is in another language and is content all the same.
+    """
+    blocks = _without_false_furniture(blocks, labels)
+    insets = find_insets(blocks)
+    blocks = [block._replace(furniture=1) if place in insets else block for place, block in enumerate(blocks)]
+    article, nearby = _locate_article(blocks, labels, rules)
     lengths = Counter()
-    for block, label in zip(blocks, labels):
-        lengths[label] += len(block.text)
-    is_foreign = lengths[_LIKELY] > lengths[_CONTENT]
-    return [_CONTENT if is_foreign and label == _LIKELY else label for label in labels]
+    for place in article:
+        lengths[labels[place]] += len(blocks[place].text) * _may_be_content(blocks[place], rules)
+    n_prose = lengths[_CONTENT] + lengths[_LIKELY]
 
+    def corrected(place: int, block: Block, label: str) -> str:
+        if place not in article:
+            return _BOILERPLATE if block.furniture or place not in nearby else _SHORT if label == _HEADLINE else label
+        if not _may_be_content(block, rules):
+            return _INSET if block.furniture else _BOILERPLATE
+        if block.element == "h1":
+            return _HEADLINE
+        if label == _BOILERPLATE:
+            return _CONTENT if lengths[_BOILERPLATE] > n_prose else _SHORT
+        return _SHORT if label == _SHORT and lengths[_SHORT] < lengths.total() else _CONTENT
 
-def _inherit(labels: Sequence[str], edge: str) -> list[bool]:
-    """The second pass over a run of blocks, beyond whose ends the label is ``edge``.
+    return [corrected(place, *pair) for place, pair in enumerate(zip(blocks, labels))], article
 
-    Undecided blocks between two equal labels take that label. Between content and
-    boilerplate, the content reaches as far as the last likely block, and within the
-    article right up to the boilerplate. An inset, such as an advert, is nobody's neighbour.
+
+def _without_false_furniture(blocks: Sequence[Block], labels: Sequence[str]) -> Sequence[Block]:
+    """A form or a "sidebar layout" only wraps the page if it holds most of the paragraphs and a title or an article.
+
+    That is, unless there is an article outside it: text that is marked as one, or prose right under a headline.
     """
-    kept = [label == _CONTENT for label in labels]
-    before, waiting = edge, []
-    for place, label in enumerate([*labels, edge]):
-        if label in (_LIKELY, _SHORT):
-            waiting.append(place)
-        elif label != _INSET:
-            likely = [each for each in waiting if labels[each] == _LIKELY or edge == _CONTENT]
-            if before == label == _CONTENT or (likely and _CONTENT in (before, label)):
-                for each in waiting:
-                    kept[each] = (before == _CONTENT or each >= likely[0]) and (label == _CONTENT or each <= likely[-1])
-            before, waiting = label, []
-    return kept
-
-
-def _without_false_furniture(blocks: Sequence[Block]) -> Sequence[Block]:
-    """A form or a "sidebar layout" that itself holds the headline and most of the paragraphs only wraps the page."""
     paragraphs = Counter()
-    for block in blocks:
-        paragraphs[block.furniture] += len(block.text) * (block.element == "p" or not block.furniture)
-    headed = {block.furniture for block in blocks if block.element == "h1"}
-    wrapper = max(headed, key=paragraphs.get, default=0)
-    if 0 in headed or 2 * paragraphs[wrapper] <= paragraphs.total():
+    for block, label in zip(blocks, labels):
+        paragraphs[block.furniture] += len(block.text) * (block.element == "p" or label in (_CONTENT, _LIKELY))
+    titled = {block.furniture for block in blocks if block.element in ("h1", "h2") or block.article}
+    wrapper = max(titled, key=paragraphs.get, default=0)
+    has_rival = any(
+        (block.article and block.element not in HEADINGS and label != _BOILERPLATE)
+        or (label in (_CONTENT, _LIKELY) and earlier.element == "h1" and not earlier.furniture)
+        for earlier, block, label in zip([*blocks[:1], *blocks], blocks, labels)
+        if not block.furniture
+    )
+    if has_rival or 2 * paragraphs[wrapper] <= paragraphs.total():
         return blocks
     return [block._replace(furniture=0) if block.furniture == wrapper else block for block in blocks]
 

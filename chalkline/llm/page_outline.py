@@ -15,7 +15,6 @@ _THREAD_TITLE = re.compile(
 )
 _ADVERT_LABEL = re.compile(r"(?:advert(?:isement)?|sponsored|anzeige|werbung|publicité|publicidad):?", re.IGNORECASE)
 _SIGNATURE = re.compile(r"\b(?:wrote|says|said|schrieb|sagt|a écrit|dit|escribió|dice) ?:$")
-_DATE = re.compile(r"\d[-./]\d\d?[-./]\d|\d\d?,? \d{4}|\d \w+ \d{4}| ago$")
 
 _ENTRIES = frozenset("caption dt figcaption li td th".split())
 _LABEL_LENGTH = 60
@@ -138,12 +137,12 @@ def _is_thread_title(blocks: Sequence[Block], place: int) -> bool:
 
 
 def _signed_entries(blocks: Sequence[Block]) -> set[int]:
-    """The short lines that open a comment, by two of three signs: a linked name or a date, "wrote:", a twin.
+    """The short lines that open a comment, by two of three signs: a linked name or an age, "wrote:", a twin.
 
-    Twins open neighbouring elements that are nested equally deep.
+    Twins open neighbouring elements that are nested equally deep. A date is no sign, as a diary has them too.
     """
     signs = {
-        place: bool(block.link_density or _DATE.search(block.text)) + bool(_SIGNATURE.search(block.text))
+        place: bool(block.link_density or block.text.endswith(" ago")) + bool(_SIGNATURE.search(block.text))
         for place, block in enumerate(blocks)
         if len(block.text) <= _LABEL_LENGTH
         and block.element not in HEADINGS | _ENTRIES

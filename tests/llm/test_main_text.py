@@ -5,7 +5,7 @@ import re
 import pytest
 
 from chalkline.llm.html_blocks import page_blocks
-from chalkline.llm.main_text import extract_main_text, label_blocks
+from chalkline.llm.main_text import STOP_WORDS, BlockRules, extract_main_text, label_blocks
 from chalkline.llm.queries import page_texts
 from tests.llm.corpus import documents, in_id_order, prose
 from tests.llm.page_layouts import LAYOUTS, make_page
@@ -15,9 +15,59 @@ MEDIUM = "It is a sentence of the kind that is too short to be sure of and too l
 LINKS = '<div><a href="/a">Home</a> <a href="/b">News</a></div>'
 
 
-def main_text(page: str) -> str:
+def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     blocks = list(page_blocks(page))
-    return " ".join(block.text for block, keep in zip(blocks, label_blocks(blocks)) if keep)
+    return " ".join(block.text for block, keep in zip(blocks, label_blocks(blocks, rules)) if keep)
+
+
+def plain_two_passes(blocks: list[tuple[int, str, bool]]) -> str:
+    """The method on blocks of a box's number, a text and whether it is a link."""
+
+    def judged(text: str, is_link: bool) -> bool | str:
+        density = sum(word in STOP_WORDS for word in text.lower().split()) / len(text.split())
+        if is_link or len(text) < 70:
+            return not is_link and "short"
+        return (density >= 0.18 and len(text) >= 200) or (density >= 0.1 and "likely")
+
+    labels = [False, *(judged(*block[1:]) for block in blocks), False]
+    boxes = [None, *(block[0] for block in blocks), None]
+
+    def is_kept(place: int) -> bool:
+        before = max(other for other in range(place + 1) if labels[other] in (True, False))
+        after = min(other for other in range(place, len(labels)) if labels[other] in (True, False))
+        nearest = {labels[other] for other in (before, after) if boxes[other] == boxes[place]}
+        if len(nearest := nearest or {labels[before], labels[after]}) == 1:
+            return nearest.pop()
+        return "likely" in (labels[place:after] if labels[before] else labels[before : place + 1])
+
+    return " ".join(text for place, (_, text, _) in enumerate(blocks, 1) if is_kept(place))
+
+
+def test_the_passes_equal_a_plain_version_and_decide_pages_without_marks():
+    chance, texts = random.Random(8), [FIRST, SECOND, MEDIUM, "Short.", "Short.", "cheap shoes " * 9 + "now"]
+    for _ in range(2000):
+        boxes = [[(chance.choice(texts), chance.random() < 0.2) for _ in range(chance.randint(1, 4))] for _ in range(4)]
+        layouts = {False: "<div>{}</div>", True: "<div><a href=/next/>{}</a></div>"}
+        page = "".join(f"<div>{''.join(layouts[is_link].format(text) for text, is_link in box)}</div>" for box in boxes)
+        expected = plain_two_passes([(number, *block) for number, box in enumerate(boxes) for block in box])
+        assert main_text(page, BlockRules(use_outline=False)) == main_text(page) == expected
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form><article><h2>T</h2>{}</article></form>",
+        '<div class="content-sidebar-wrap"><article><h2>T</h2>{}</article><aside>About us</aside></div>',
+        "<h1>Site</h1><form><article><h1>T</h1>{}</article></form>",
+        '<article><h2 id="market-share">T</h2><section id="related-work">{}</section></article>',
+        '<article><h1>T</h1><section id="social-history" class="related-work">{}</section></article>',
+        '<article><h1>T</h1><section id="informed-consent">{}</section></article>',
+        "<article><h1>T</h1>{}<div><a href=/a/>Older post</a> <a href=/b/>Newer post</a></div></article>",
+        '<article><h1>T</h1>{}<div><p>Tell others</p><p><a href="/mail">By mail</a></div></article>',
+    ],
+)
+def test_no_wrapper_or_name_overrules_the_articles_prose_and_no_menu_stays(page):
+    assert main_text(page.format(f"<p>{FIRST}</p><p>{SECOND}</p><p>End.</p>")) == f"T {FIRST} {SECOND} End."
 
 
 @pytest.mark.parametrize(
@@ -107,6 +157,7 @@ def test_furniture_goes_even_if_it_reads_like_prose(furniture):
         ('<p>See <a href="/x">this</a> as well</p>', "See this as well"),
         ("<p>shown <span hidden>not</span>too", "shown too"),
         ("<ul><li class=ad>Buy<li>item</ul><table><tr><td>1<td>2</table>", "item 1 2"),
+        ('<pre>x = 1 <span class="hljs-comment"># one</span> <b class="comment">!</b></pre>', "x = 1 # one !"),
         ("<svg><title/></svg><p>after", "after"),
         (f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
         ('<p>cut off <a href="/x', "cut off"),
@@ -136,6 +187,7 @@ def test_an_article_comes_back_from_any_layout(layout):
         f"<div><h1>T</h1><p>{FIRST}<div><p>The mayor said:<blockquote>{SECOND}</blockquote></div></div>",
         f"<div><h1>T</h1><p>{FIRST}" + f'<div><p>See <a href="/">this</a> as well.<p>{SECOND}</div>' * 2 + "</div>",
         f"<div><h1>T</h1><p>{FIRST}<table><tr><td>2024-01-02<td>Sponsored<tr><td>2024-01-03<td>Free</table></div>",
+        f"<article><h1>T</h1><p>{FIRST}" + f"<div><p>3 May 2021<p>{SECOND}</div>" * 2 + "</article>",
         f"<h1>T</h1><div><p>{FIRST}<p>{SECOND}<ul><li>End</ul></div>",
     ],
 )

@@ -11,15 +11,42 @@ import math
 import re
 import string
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 Permutation = Callable[[int, int], int]
 
-_FIRST_DAY, _LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
-_MONTHS = "January February March April May June July August September October November December".split()
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_YEARS = range(1900, 2100)
+_MONTHS = {
+    "english": "January|February|March|April|May|June|July|August|September|October|November|December",
+    "german": "Januar|Februar|März|April|Mai|Juni|Juli|August|September|Oktober|November|Dezember",
+    "french": "janvier|février|mars|avril|mai|juin|juillet|août|septembre|octobre|novembre|décembre",
+    "spanish": "enero|febrero|marzo|abril|mayo|junio|julio|agosto|septiembre|octubre|noviembre|diciembre",
+}
+# The countries by the number of characters in their IBANs (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
 # Octets of an IPv4 address by their number of digits, and the fields of a US social security number.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SOCIAL_SECURITY_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -35,9 +62,11 @@ _SECRET_PIECE = 512
 # What announces an access token: the HTTP scheme, and the prefixes that common services give theirs.
 _TOKEN_PREFIXES = "Bearer |AKIA|gh[oprsu]_|[ps]k_(?:live|test)_|xox[abp]-"
 _SECRET_SYMBOLS = "!#$%&*?@^~"
+# A keyword argument that names a function, as in sorted(names, key=len), is program code.
+_NO_SORT_KEY = r"(?!(?:(?<=[(,])|(?<=, ))key=(?:lambda\b|[A-Za-z_.]+[(),]))"
 # "key" must be a word or a part of a name, so that a monkey or a turkey announces nothing.
 _ASSIGNMENT = re.compile(
-    r"(?:(?i:password|secret|token|(?:api|access|pass|private|secret|(?<![a-z]))key)|Key)"
+    rf"(?:(?i:password|secret|token|(?:api|access|pass|private|secret|(?<![a-z]){_NO_SORT_KEY})key)|Key)"
     r"""["']?\s*(?::=|=>|=(?!=+\s)|:(?!:))\s*""",
     re.ASCII,
 )
@@ -161,24 +190,50 @@ def _email(text: str, permute: Permutation) -> str:
     return f"{_permute_characters(address, permute)}.{top_level}"
 
 
-def _date(order: str, text: str, permute: Permutation) -> str | None:
-    """``order`` names the fields as they are written, such as ``dmy``."""
-    fields = dict(zip(order, re.findall(r"\w+", text)))
-    is_named = fields["m"] in _MONTHS
+def _permute_day(day: datetime.date, permute: Permutation) -> datetime.date:
+    """Days up to the 12th are permuted apart from the later ones.
+
+    So a date that can be read day first or month first gets a pseudonym that can too, and no other date does.
+    """
+    n_months, n_skipped = 12 * len(_YEARS), 12 * (day.day > 12)
+
+    def first_of(month_no: int) -> datetime.date:
+        return datetime.date(_YEARS.start + month_no // 12, month_no % 12 + 1, 1)
+
+    def n_alike_before(month_no: int) -> int:
+        return (first_of(month_no) - first_of(0)).days - 12 * month_no if n_skipped else 12 * month_no
+
+    number = n_alike_before(12 * (day.year - _YEARS.start) + day.month - 1) + day.day - 1 - n_skipped
+    number = permute(number, n_alike_before(n_months))
+    month_no = bisect_right(range(n_months), number, key=n_alike_before) - 1
+    return first_of(month_no) + datetime.timedelta(n_skipped + number - n_alike_before(month_no))
+
+
+def _date(order: str, text: str, permute: Permutation, months: str = "") -> str | None:
+    """``order`` names the fields as they are written, such as ``dmy``, and ``months`` their names, if any."""
+    pieces = re.split(rf"(\d+(?:er)?|{months or '(?!)'})", text)
+    fields, names = dict(zip(order, pieces[1::2])), months.split("|")
     try:
-        month = _MONTHS.index(fields["m"]) + 1 if is_named else int(fields["m"])
-        day = datetime.date(int(fields["y"]), month, int(fields["d"]))
+        month = names.index(fields["m"]) + 1 if months else int(fields["m"])
+        day = datetime.date(int(fields["y"]), month, int(fields["d"].removesuffix("er")))
     except ValueError:
         return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
+    if day.year not in _YEARS:
         return None
-    image = _FIRST_DAY + datetime.timedelta(permute((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1))
+    image = _permute_day(day, permute)
     written = {
         "y": str(image.year),
-        "m": _MONTHS[image.month - 1] if is_named else f"{image.month:02}",
-        "d": str(image.day) if is_named else f"{image.day:02}",
+        "m": names[image.month - 1] if months else f"{image.month:02}",
+        "d": str(image.day) if months else f"{image.day:02}",
     }
-    return re.sub(r"\w+", "{}", text).format(*(written[field] for field in order))
+    pieces[1::2] = [written[field] for field in order]
+    return "".join(pieces)
+
+
+def _named_date(language: str, order: str, layout: str) -> Format:
+    months = _MONTHS[language]
+    pattern = _standing_alone(layout.replace("MONTH", f"(?:{months})"))
+    return Format("date", pattern, partial(_date, order, months=months))
 
 
 def _standing_alone(pattern: str) -> re.Pattern:
@@ -192,7 +247,7 @@ FORMATS = {
     "prefixed_secret": Format("secret", re.compile(rf"\b(?:{_TOKEN_PREFIXES}){{1,2}}({_SECRET})", re.ASCII), _secret),
     "secret": Format(
         "secret",
-        re.compile(rf"""(?:key|password|secret|token)["']? ?[=:] ?["']?({_SECRET})""", re.ASCII | re.IGNORECASE),
+        re.compile(rf"""(?ai)(?:(?=key){_NO_SORT_KEY}key|password|secret|token)["']? ?[=:] ?["']?({_SECRET})"""),
         _secret,
     ),
     "ipv6": Format("ipv6", _standing_alone(rf"{_HEX}{{1,4}}(?:::?{_HEX}{{1,4}}){{2,7}}(?:::)?"), _ipv6),
@@ -201,24 +256,29 @@ FORMATS = {
         _standing_alone(rf"(?=[-:A-Fa-f]{{0,16}}\d)(?:(?:{_HEX}{{2}}:){{5}}|(?:{_HEX}{{2}}-){{5}}){_HEX}{{2}}"),
         partial(_permute_characters, alphabets=_ADDRESS_ALPHABETS),
     ),
-    "iban": Format("iban", _standing_alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d[A-Z\d]{0,2})?"), _iban),
+    "iban": Format("iban", _standing_alone(rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})"), _iban),
+    "unlisted_iban": Format("iban", _standing_alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d[A-Z\d]{0,2})?"), _iban),
     "north_american_phone": Format(
         "phone", _standing_alone(r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"), _phone
     ),
     "international_phone": Format("phone", _standing_alone(r"\+[1-9](?:[ -]?\(?\d\)?){6,13}[ -]?\d"), _phone),
     "card": Format("card", _standing_alone(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
+    "spaced_phone": Format("phone", _standing_alone(r"(?:[2-9]\d\d ){2}\d{4}"), _phone),
     "social_security": Format("social_security", _standing_alone(r"\d{3}-\d\d-\d{4}"), _social_security),
     "ipv4": Format("ipv4", _standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     "year_first_date": Format(
         "date", re.compile(r"(?<![0-9A-Za-z])(\d{4}([-/])\d\d\2\d\d)(?!\d)", re.ASCII), partial(_date, "ymd")
     ),
-    "month_first_date": Format(
-        "date", _standing_alone(rf"\d\d?/\d\d?/\d{{4}}|{_MONTH} \d\d?, \d{{4}}"), partial(_date, "mdy")
-    ),
-    "day_first_date": Format(
-        "date", _standing_alone(rf"\d\d?[./]\d\d?[./]\d{{4}}|\d\d? {_MONTH} \d{{4}}"), partial(_date, "dmy")
-    ),
+    "month_first_date": Format("date", _standing_alone(r"\d\d?/\d\d?/\d{4}"), partial(_date, "mdy")),
+    "day_first_date": Format("date", _standing_alone(r"\d\d?[./]\d\d?[./]\d{4}"), partial(_date, "dmy")),
+    "american_date": _named_date("english", "mdy", r"MONTH \d\d?, \d{4}"),
+    "english_date": _named_date("english", "dmy", r"\d\d? MONTH \d{4}"),
+    "german_date": _named_date("german", "dmy", r"\d\d?\.? MONTH \d{4}"),
+    "french_date": _named_date("french", "dmy", r"(?:\d\d?|1er) MONTH \d{4}"),
+    "spanish_date": _named_date("spanish", "dmy", r"\d\d? (?:de )?MONTH (?:del? )?\d{4}"),
 }
+# The same formats, but for reading 05/01/1950 as a day in January.
+DAY_FIRST_FORMATS = dict(sorted(FORMATS.items(), key=lambda named: named[0] == "month_first_date"))
 
 # Every format needs one of these, so a line without any is not searched.
 TELLTALE = re.compile(f"[0-9@=:]|{_TOKEN_PREFIXES}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.feistel import Feistel
 from chalkline.llm.frames import over_texts, spare_name
-from chalkline.llm.pii_formats import FORMATS, TELLTALE, assigned_secrets
+from chalkline.llm.pii_formats import DAY_FIRST_FORMATS, FORMATS, TELLTALE, Format, assigned_secrets
 from chalkline.operators.computed import with_computed
 
 _SPANS = "array<struct<kind: string, format: string, start: long, end: long>>"
@@ -24,7 +24,7 @@ _ARROW_RESULT = pa.struct({"text": pa.string(), "spans": pa.list_(_ARROW_SPAN)})
 _NOT_TAKEN = re.compile(b"\0+")
 
 
-def pseudonymise(docs: DataFrame, key: str, *, text: str = "text") -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str, *, day_first: bool = False, text: str = "text") -> DataFrame:
     """Replace the personal data in each whole text, and add or replace ``pii_spans``.
 
     Replaced are card numbers (Luhn), IBANs (modulo 97), US social security numbers,
@@ -32,7 +32,9 @@ def pseudonymise(docs: DataFrame, key: str, *, text: str = "text") -> DataFrame:
     access tokens with a known prefix, and values of any length assigned to a key, password,
     secret or token. A pseudonym is valid in its turn and keeps the separators, prefix,
     country code or top-level domain. Look-alikes that fail validation stay. Days and
-    months get a leading zero, except beside a month's name.
+    months get a leading zero, except beside a month's English, German, French or Spanish name.
+    05/01/1950 is linked to other spellings of 1 May, or with ``day_first`` of 5 January; either
+    way its pseudonym is its own and is valid in both orders.
 
     An assigned value ends at its closing quote, or unquoted at white space, and spans no lines.
     A part of it that has a format of its own is replaced as such, with its own span.
@@ -40,11 +42,13 @@ def pseudonymise(docs: DataFrame, key: str, *, text: str = "text") -> DataFrame:
     A span has the ``kind`` and ``format`` of a pseudonym and its ``start`` and exclusive ``end``
     in the new text, in code points from 0. A null text stays null and an empty one
     empty, both without spans. Every row is handled by itself, and other columns are kept.
+    An empty table gives an empty one.
     """
     cipher, result = Feistel(key), spare_name(docs, "pseudonymised")
+    formats = DAY_FIRST_FORMATS if day_first else FORMATS
 
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array([_pseudonymise_text(each, cipher) for each in texts.to_pylist()], _ARROW_RESULT)
+        return pa.array([_pseudonymise_text(each, cipher, formats) for each in texts.to_pylist()], _ARROW_RESULT)
 
     computed = with_computed(docs, result, over_texts(compute, f"text string, spans {_SPANS}", text))
     new_text = F.when(F.col(text).isNotNull(), F.col(result)["text"])
@@ -61,10 +65,10 @@ def restore(pseudonymised: DataFrame, key: str, *, text: str = "text") -> DataFr
     return pseudonymised.withColumn(text, F.arrow_udf(compute, "string")(text, "pii_spans")).drop("pii_spans")
 
 
-def _pseudonymise_text(text: str, cipher: Feistel) -> dict:
+def _pseudonymise_text(text: str, cipher: Feistel, formats: dict[str, Format]) -> dict:
     pieces, spans, line_start, copied, growth = [], [], 0, 0, 0
     for line in text.split("\n"):
-        for start, end, name, pseudonym in _replacements(line, cipher) if TELLTALE.search(line) else ():
+        for start, end, name, pseudonym in _replacements(line, cipher, formats) if TELLTALE.search(line) else ():
             pieces += [text[copied : line_start + start], pseudonym]
             new_start, copied = line_start + start + growth, line_start + end
             spans.append((FORMATS[name].kind, name, new_start, new_start + len(pseudonym)))
@@ -73,10 +77,10 @@ def _pseudonymise_text(text: str, cipher: Feistel) -> dict:
     return {"text": "".join([*pieces, text[copied:]]), "spans": spans}
 
 
-def _replacements(line: str, cipher: Feistel) -> list[tuple[int, int, str, str]]:
+def _replacements(line: str, cipher: Feistel, formats: dict[str, Format]) -> list[tuple[int, int, str, str]]:
     """The start, end, format and pseudonym of each valid value in a line, in order."""
     found, taken = [], bytearray(len(line))
-    for name, (kind, pattern, convert) in FORMATS.items():
+    for name, (kind, pattern, convert) in formats.items():
         place = 0
         while match := pattern.search(line, place):
             start, end = match.span(1)

@@ -2,11 +2,13 @@
 
 import datetime
 import ipaddress
+import random
 import re
 
 import pytest
 
 from chalkline.llm.feistel import Feistel
+from chalkline.llm.pii_formats import DAY_FIRST_FORMATS, FORMATS
 from chalkline.llm.pseudonyms import pseudonymise, restore
 from chalkline.llm.queries import PSEUDONYM_KEY_SETTING, pseudonymised_documents
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order
@@ -22,6 +24,7 @@ VALUES = {
     "219-09-9999": "social_security",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
+    "212 555 0147": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ipv4",
     "2001:db8::8a2e:370:7334": "ipv6",
@@ -102,6 +105,57 @@ def test_a_value_stays_linked_however_it_is_written(pseudonyms):
     assert pseudonyms["February 29, 2024"] == f"{day:%B} {day.day}, {day.year}"
 
 
+def test_months_are_read_and_written_in_four_languages(spark):
+    texts = ["1990-03-12", "12 March 1990", "12 März 1990", "12. März 1990", "12 mars 1990", "12 de marzo de 1990"]
+    docs = documents(spark, enumerate([*texts, "12/03/1990"]))
+    hidden = pseudonymise(docs, KEY, day_first=True)
+    iso, *named, slashed = (row["text"] for row in in_id_order(hidden))
+    day = datetime.date.fromisoformat(iso)
+    assert all(re.fullmatch(rf"{day.day}\.? \D+ {day.year}", text) for text in named) and slashed == f"{day:%d/%m/%Y}"
+    assert tuples(restore(hidden, KEY)) == tuples(docs)
+
+
+@pytest.mark.parametrize(
+    "layout, formats",
+    [
+        *((layout, FORMATS) for layout in ("%d/%m/%Y", "%m/%d/%Y", "%Y-%m-%d", "%d.%m.%Y", "%d %B %Y")),
+        ("%m/%d/%Y", DAY_FIRST_FORMATS),
+    ],
+)
+def test_all_days_map_one_to_one_and_stay_valid(layout, formats):
+    def pseudonym(text: str) -> str:
+        """By a cheap permutation: the network has its own test."""
+        return next(image for each in fitting if (image := each.convert(text, lambda no, bound: (no + 9999) % bound)))
+
+    days = [datetime.datetime(1900, 1, 1) + datetime.timedelta(number) for number in range(73_049)]
+    fitting = [each for each in formats.values() if each.pattern.fullmatch(f"{days[-1]:{layout}}")]
+    assert sorted(datetime.datetime.strptime(pseudonym(f"{day:{layout}}"), layout) for day in days) == days
+
+
+def test_no_substring_that_is_an_account_or_a_card_number_is_left(spark):
+    def is_account(text: str) -> bool:
+        number = int("".join(str(int(character, 36)) for character in text[4:] + text[:4]))
+        return bool(re.fullmatch(r"[A-Z]{2}\d\d[A-Z\d]{11,}", text)) and number % 97 == 1
+
+    def is_card(text: str) -> bool:
+        doubled = (str(int(digit) * (1 + place % 2)) for place, digit in enumerate(text[::-1]))
+        return text.isdigit() and len(text) == 16 and sum(map(int, "".join(doubled))) % 10 == 0
+
+    def valid_substrings(text: str) -> set[str]:
+        words = text.split()
+        joined = {"".join(words[start:end]) for end in range(len(words) + 1) for start in range(end)}
+        return {each for each in joined if is_account(each) or is_card(each)}
+
+    accounts = ["BE68 5390 0754 7034", "SC18 SSCB 1101 0000 0000 0000 1497 USD", "NO93 8601 1117 947"]
+    accounts += ["MT84 MALT 0110 0001 2345 MTLC AST0 01S", "AT611904300234573201", "4111 1111 1111 1111"]
+    chance, others = random.Random(6), ["100 EUR", "BANK", "2024", "IBAN", "to", "7", "AB12"]
+    texts = [f"{chance.choice(others)} {account} {after}" for account in accounts for after in others]
+    rows = in_id_order(pseudonymise(documents(spark, enumerate(texts)), KEY))
+    for text, row, after in zip(texts, rows, others * len(accounts), strict=True):
+        assert valid_substrings(text) and not valid_substrings(text) & valid_substrings(row["text"])
+        assert valid_substrings(row["text"]) and row["text"].endswith(f" {after}")
+
+
 def test_look_alikes_and_odd_texts_stay(spark):
     texts = [*LOOK_ALIKES, *ODD_TEXTS, "7" * 200_000, "a." * 50_000 + "@"]
     rows = in_id_order(pseudonymise(documents(spark, enumerate(texts)), KEY))
@@ -153,6 +207,7 @@ def test_an_assigned_value_is_replaced_whatever_its_length_and_characters(spark)
 
 def test_what_assigns_no_secret_stays(spark):
     texts = ["monkey: banana", 'password="" stays', "password:\nstays", "if token == other", "Token::new"]
+    texts += ["sorted(xs, key=len)", "xs.sort(key=lambda x: -x)", "max(rows, key=length_of_the_row)"]
     rows = in_id_order(pseudonymise(documents(spark, enumerate(texts)), KEY))
     assert [(row["text"], row["pii_spans"]) for row in rows] == [(text, []) for text in texts]
 

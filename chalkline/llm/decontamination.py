@@ -4,8 +4,9 @@ Of every few consecutive k-gram hashes of a text only the smallest is kept as a
 fingerprint (Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for
 Document Fingerprinting", 2003). Two texts that share a whole window of words
 select the same fingerprint in it, so joining fingerprints misses no window. Each
-fingerprint carries the words around it, and a hit is extended by comparing those,
-so a collision of hashes cannot make a false hit either.
+fingerprint carries the words around it. A hit is extended to the few windows that hold
+it, and these are looked up by their words, so a collision of hashes cannot make a false hit
+either. Both joins are to distinct values, so wording that many items share costs nothing more.
 
 The benchmark may be of any size. Only a bit table of fixed size is broadcast, by
 which a task drops nearly all fingerprints that no item has before they are shuffled.
@@ -53,6 +54,7 @@ def find_contamination(
 
     A null or empty text has no words, on either side. An item without an id hits
     words but is not listed. Rows with a null or repeated id are judged by their own text.
+    Other columns are not read, whatever their names. No documents give no rows, and no items no hits.
     """
     found = _find(docs, benchmark, window, min_percent, doc_id, item_id, text)
     return found.drop("row_key").withColumnRenamed("id", doc_id)
@@ -173,30 +175,35 @@ def _is_set(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _extend_hits(fingerprints: DataFrame, items: DataFrame) -> DataFrame:
     """The sorted ``hit_words`` and ``item_ids`` of each ``row_key`` that has any."""
-    items = items.withColumnsRenamed({"before": "item_before", "onwards": "item_onwards"})
-    matches = lookup(fingerprints, items, ["fingerprint", "width"], spread_by=["row_key", "place"], how="inner").select(
-        "row_key",
-        "item_id",
-        "width",
-        (F.col("place") - _n_equal(F.reverse("before"), F.reverse("item_before"))).alias("start"),
-        (F.col("place") + _n_equal(F.col("onwards"), F.col("item_onwards"))).alias("end"),
-    )
-    spans = F.collect_set(F.struct("start", "end"))
-    hit_words = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
+    spans = F.collect_set(F.struct("start", "width"))
+    hit_words = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["start"] + span["width"] - 1)))
     return (
-        matches.where(F.col("end") - F.col("start") >= F.col("width"))
+        _shared_windows(fingerprints, items)
         .groupBy("row_key")
         .agg(
             F.sort_array(F.array_distinct(hit_words)).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
     )
 
 
-def _n_equal(left: Column, right: Column) -> Column:
-    """For how many words two arrays agree from their start."""
-    agree = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
-    return F.array_position(F.array_append(agree, False), False) - 1
+def _shared_windows(fingerprints: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents' windows that items have too, each with those ``item_ids``."""
+    keys, spread_by = ["fingerprint", "width"], ["row_key", "place"]
+    hits = lookup(fingerprints, items.select(keys).distinct(), keys, spread_by=spread_by, how="left_semi")
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    known = settle(_windows_around(items).groupBy("window").agg(item_ids))
+    placed = _windows_around(hits).withColumn("start", F.col("place") - F.size("before") + F.col("skipped"))
+    return lookup(placed, known, ["window"], spread_by=spread_by, how="inner")
+
+
+def _windows_around(fingerprints: DataFrame) -> DataFrame:
+    """A row for each whole ``window`` that holds a fingerprint, with how many words before it are ``skipped``."""
+    return (
+        fingerprints.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.size("before"))))
+        .where("skipped + width <= size(before) + size(onwards)")
+        .withColumn("window", F.expr("array_join(slice(concat(before, onwards), skipped + 1, int(width)), ' ')"))
+    )
 
 
 def _runs(numbers: Column) -> Column:

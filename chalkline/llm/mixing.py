@@ -11,6 +11,7 @@ sequence is cut where the source's budget of tokens ends. Only the totals of the
 blocks are put in order, so no task sees more of a large source than single blocks.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -31,7 +32,8 @@ class Mixture:
     ``budget`` is the number of tokens as a multiple of those in the corpus. ``evenness``
     is the target entropy of the weights as a share of the highest possible.
     No source is passed over more than ``max_epochs`` times, even if the target is then
-    missed. Each source is cut into ``n_blocks`` blocks; ``seed`` picks the permutations.
+    missed. Each source is cut into ``n_blocks`` blocks, or into as many more as keep those of the
+    largest at ``block_tokens``. ``seed`` picks the permutations.
 
     With ``fill``, the budget is only the least to draw: once the weights are set, as many
     tokens are drawn as ``max_epochs`` allows.
@@ -41,12 +43,15 @@ class Mixture:
     evenness: float = 0.95
     max_epochs: float = 4.0
     n_blocks: int = 4096
+    block_tokens: int = 1 << 24
     seed: int = 0
     fill: bool = False
 
     def __post_init__(self):
-        if not (0 < self.budget <= self.max_epochs and 0 <= self.evenness <= 1 and self.n_blocks >= 1):
-            raise ValueError("needs 0 < budget <= max_epochs, 0 <= evenness <= 1 and n_blocks >= 1")
+        if not (0 < self.budget <= self.max_epochs and 0 <= self.evenness <= 1):
+            raise ValueError("needs 0 < budget <= max_epochs and 0 <= evenness <= 1")
+        if min(self.n_blocks, self.block_tokens) < 1:
+            raise ValueError("needs at least one block of at least one token")
 
 
 def count_words(text: str = "text") -> Column:
@@ -93,7 +98,7 @@ def mix_sources(
     Null is a source like any other. Rows without tokens, such as null and empty
     texts, are never drawn. Rows with null or repeated ids each count. The draw does not
     depend on the order or partitions of the rows, except among those equal in id, tokens
-    and text. Columns with the new names are replaced.
+    and text. Columns with the new names are replaced. An empty table gives an empty one.
     """
     key, block, size, plan, offset, turn = (
         spare_name(docs, name) for name in ("source", "block", "size", "plan", "offset", "turn")
@@ -101,18 +106,18 @@ def mix_sources(
     sized = with_computed(docs, size, F.greatest(F.col(tokens).cast("long"), F.lit(0)) if tokens else count_words(text))
     # The text spreads rows that share an id, or lack one, over the blocks.
     draw = F.xxhash64(F.lit(mixture.seed), doc_id, size, *([text] if text in docs.columns else []))
-    keyed = sized.withColumns(
-        {
-            key: F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")),
-            block: F.pmod(draw, F.lit(mixture.n_blocks)),
-        }
-    ).where(F.col(size) > 0)
-    blocks = settle(keyed.groupBy(key, block).sum(size).toDF("source", "block", "tokens"))
+    source_key = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+    keyed = sized.withColumn(key, source_key).where(F.col(size) > 0)
+    draws = settle(keyed.select(key, draw, size).toDF("source", "draw", "tokens"))
+    largest = draws.groupBy("source").agg(F.sum("tokens").alias("total")).agg(F.max("total")).first()[0] or 0
+    n_blocks = F.lit(max(mixture.n_blocks, math.ceil(largest / mixture.block_tokens)))
+    blocks = draws.groupBy("source", F.pmod("draw", n_blocks).alias("block")).agg(F.sum("tokens").alias("tokens"))
 
     in_block = Window.partitionBy(key, block).orderBy(draw).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle, budget = F.col(turn)["start"] + F.col(offset) + F.col(size) / 2, F.col(plan)["budget"]
     return (
-        keyed.join(_plan_blocks(blocks, mixture).toDF(key, block, plan), [key, block])
+        keyed.withColumn(block, F.pmod(draw, n_blocks))
+        .join(_plan_blocks(blocks, mixture).toDF(key, block, plan), [key, block])
         .withColumn(offset, F.sum(size).over(in_block) - F.col(size))
         .withColumn(turn, F.explode(F.col(plan)["turns"]))
         .where(middle < budget)

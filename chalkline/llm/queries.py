@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.llm.collocations import PhraseSettings, best_collocations, count_phrases, score_collocations
 from chalkline.llm.decontamination import find_contamination
 from chalkline.llm.frames import read_corpus_table, settle
 from chalkline.llm.jaccard_join import near_duplicate_classes
@@ -12,6 +13,8 @@ from chalkline.llm.license_templates import FAMILY_NAMES
 from chalkline.llm.licenses import scan_licenses
 from chalkline.llm.main_text import extract_main_text
 from chalkline.llm.mixing import Mixture, count_words, mix_sources
+from chalkline.llm.neighbours import SearchSettings, build_index, nearest_neighbours
+from chalkline.llm.prefix_trie import PrefixTrie, build_prefix_trie, digest_ends
 from chalkline.llm.pseudonyms import pseudonymise
 from chalkline.llm.quality_classifier import score_quality, train_quality_model
 from chalkline.llm.quality_rules import apply_quality_rules, train_line_model
@@ -129,8 +132,8 @@ def similarity_components(
     return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), settings)
 
 
-def source_mixture(spark: SparkSession, data_dir: str, mixture: Mixture = Mixture()) -> DataFrame:
-    """The draws of a training mixture: a row for each time that a document is used. Tokens are counted as words."""
+def source_mixture(spark: SparkSession, data_dir: str, mixture: Mixture = Mixture(evenness=0.9999)) -> DataFrame:
+    """The draws of a nearly even mixture: a row for each time that a document is used. Tokens are counted as words."""
     docs = read_corpus_table(spark, data_dir, "documents")
     counted = settle(docs.select("doc_id", "source", count_words().alias("n_tokens")))
     return mix_sources(counted, mixture, tokens="n_tokens")
@@ -151,6 +154,33 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_collocations(
+    spark: SparkSession, data_dir: str, settings: PhraseSettings = PhraseSettings(), top: int = 2000
+) -> DataFrame:
+    """Each language's phrases that hold together best, of those that no longer phrase accounts for."""
+    counts = count_phrases(read_corpus_table(spark, data_dir, "documents"), settings)
+    return best_collocations(score_collocations(counts), top)
+
+
+def similar_vectors(
+    spark: SparkSession, data_dir: str, settings: SearchSettings = SearchSettings(), query_step: int = 20
+) -> DataFrame:
+    """The largest inner products, among all ``embeddings``, of each row whose id is divisible by ``query_step``."""
+    rows = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(rows, settings), rows.where(F.col("vec_id") % query_step == 0))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beginnings that ``conversations`` have in common, and the tokens that sharing them saves."""
+    return trie_report(build_prefix_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes, which ``conv_id`` and ``depth`` name, each with a digest of the ids of the members that end there."""
+    nodes = trie.nodes.join(digest_ends(trie.ends), "node", "left").drop("node", "parent")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -164,5 +194,8 @@ QUERIES = {
         similarity_components,
         source_mixture,
         pseudonymised_documents,
+        top_collocations,
+        similar_vectors,
+        conversation_trie,
     )
 }

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from chalkline.llm.mixing import Mixture, mix_sources, solve_exponent
+from chalkline.llm.queries import source_mixture
 from tests.llm.corpus import ODD_TEXTS, documents, spaced_words
 from tests.support import assert_rows_equal, configured, tuples
 
@@ -57,6 +58,28 @@ def test_each_source_gets_its_budget_evenly_over_documents_and_positions(docs, m
             assert sum(row.n_tokens for row in own if row.epoch == epoch) == total
 
 
+def test_the_draw_equals_laying_out_the_documents_one_by_one(docs):
+    mixture, totals = Mixture(n_blocks=1, block_tokens=5000), dict(tuples(docs.groupBy("source").sum("n_tokens")))
+    n_blocks = math.ceil(totals["web"] / mixture.block_tokens)
+    hashed = docs.selectExpr("*", "xxhash64(0, doc_id, n_tokens) AS draw", "explode(sequence(0, 3)) AS epoch")
+    turn = f"xxhash64(0, coalesce('=' || source, ''), epoch, pmod(draw, {n_blocks})) AS turn"
+    laid_out = sorted(hashed.selectExpr("*", turn).collect(), key=lambda row: (row.epoch, row.turn, row.draw))
+    expected, weights = [], weights_of([*totals.values()], solve_exponent(Counter(totals.values()), mixture))
+    for source, weight in zip(totals, weights):
+        budget, taken = round(weight * sum(totals.values())), 0
+        for row in (row for row in laid_out if row.source == source):
+            if taken + row.n_tokens / 2 < budget:
+                expected.append((row.doc_id, row.epoch, (taken + row.n_tokens / 2) / budget))
+            taken += row.n_tokens
+    drawn = mix_sources(docs, mixture, tokens="n_tokens")
+    assert_rows_equal(tuples(drawn.select("doc_id", "epoch", "position")), expected)
+
+
+def test_the_sample_is_mixed_by_repeating_small_sources_and_thinning_large_ones(spark, sample_dir):
+    draws = Counter(row.doc_id for row in source_mixture(spark, sample_dir).collect())
+    assert max(draws.values()) > 1 and len(draws) < spark.read.parquet(f"{sample_dir}/documents.parquet").count()
+
+
 def test_the_seed_alone_decides_the_draw(spark, docs):
     drawn = tuples(mix_sources(docs, tokens="n_tokens"))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chalkline.llm import queries
+from chalkline.llm.decontamination import find_contamination
+from chalkline.llm.jaccard_join import near_duplicate_classes
 from chalkline.llm.licenses import scan_licenses
 from chalkline.llm.main_text import extract_main_text
 from chalkline.llm.mixing import mix_sources
 from chalkline.llm.pseudonyms import pseudonymise
-from chalkline.llm.quality_classifier import ClassifierSettings, QualityModel, score_quality
+from chalkline.llm.quality_classifier import ClassifierSettings, QualityModel, score_quality, train_quality_model
 from chalkline.llm.quality_rules import apply_quality_rules
 from chalkline.llm.sharding import assign_shards
 from chalkline.llm.token_counts import count_tokens
 from chalkline.sqltext import load_sql
 from tests.llm.corpus import ODD_TEXTS, documents, junk, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_rows_equal, assert_same_rows, tuples
 
 # Names that the operators use for their results or along the way, and one that needs quoting.
 CLASHING = (
@@ -57,8 +59,21 @@ def test_an_operator_replaces_its_own_columns_and_keeps_all_others(spark, name):
     assert {column for column, value in rows.to_pylist()[0].items() if value == "mine"} == {*CLASHING} - replaced
 
 
+def test_operators_that_return_new_tables_ignore_other_columns(spark):
+    def results(dress) -> list:
+        docs = dress(documents(spark, enumerate(["the same words", "The same words", "other ones"])))
+        items = dress(documents(spark, [(7, "other ones")], "item_id"))
+        labels = dress(docs.selectExpr("doc_id", "int(doc_id = 2) AS quality"))
+        scores = score_quality(docs, train_quality_model(docs, labels, ClassifierSettings(bits=4)))
+        tables = find_contamination(docs, items), near_duplicate_classes(docs), scores.select("doc_id", "score")
+        return [row for table in tables for row in tuples(table)]
+
+    with ThreadPoolExecutor(2) as pool:
+        assert_rows_equal(*pool.map(results, (with_clashing_columns, lambda docs: docs)))
+
+
 def test_empty_tables_give_empty_results(spark, tiny_dir, tmp_path):
-    for table in ("documents", "labels", "benchmark", "pages"):
+    for table in ("documents", "labels", "benchmark", "pages", "embeddings", "conversations"):
         spark.read.parquet(f"{tiny_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     with ThreadPoolExecutor(4) as pool:
         assert not any(pool.map(lambda query: query(spark.newSession(), str(tmp_path)).collect(), QUERIES))

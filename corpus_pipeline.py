@@ -33,12 +33,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are linked by a Jaccard similarity of 0.8 in five-word shingles, keep the smallest id."""
+    """Of documents that are linked by a Jaccard similarity of 0.8 in five-word shingles, keep the smallest id.
+
+    Null and empty texts link to nothing and stay. Of rows that repeat both id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more stands in 13-word windows of the benchmark."""
+    """Drop documents of which a twentieth or more stands in 13-word windows of the benchmark.
+
+    Null and empty texts have no words and stay. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -48,7 +54,10 @@ def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``size``, ``shard`` and ``slot`` for ``N_SHARDS`` shards of nearly equal bytes. Every row is kept."""
+    """Add ``size``, ``shard`` and ``slot`` for ``N_SHARDS`` shards of nearly equal bytes.
+
+    Columns of those names are replaced. Every row is kept, be it repeated or without text.
+    """
     return assign_shards(docs, N_SHARDS)
 
 

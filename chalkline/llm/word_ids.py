@@ -52,13 +52,12 @@ def encode_corpus(texts: DataFrame, min_count: int, shard_bytes: int) -> Encoded
     listed = shards.select("shard", F.posexplode("words").alias("place", "entry")).select("shard", "place", "entry.*")
     counts = settle(listed.groupBy("lang", "word").agg(F.sum("count").alias("count")))
     vocabulary, n_ids = number_rows(counts.where(F.col("count") >= min_count), "word_id")
-    ids = (
-        listed.join(vocabulary.drop("count"), ["lang", "word"])
-        .groupBy("shard")
-        .agg(F.collect_list(F.struct("place", "word_id")).alias("ids"))
-        .select("shard", F.col("ids.place").alias("places"), F.col("ids.word_id").alias("word_ids"))
-    )
-    encoded = settle(shards.drop("words").join(ids.hint("merge"), "shard"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.zeroifnull("word_id").alias("word_id"))))
+    # Shards are large rows, so there is a task for each, whatever the session's number of partitions.
+    n_tasks = max(shards.count(), 1)
+    answered = listed.join(vocabulary.drop("count"), ["lang", "word"], "left").repartition(n_tasks, "shard")
+    ids = answered.groupBy("shard").agg(in_order["word_id"].alias("word_ids"))
+    encoded = settle(shards.drop("words").repartition(n_tasks, "shard").join(ids.hint("merge"), "shard"))
     return EncodedCorpus(encoded, vocabulary, n_ids, counts.groupBy("lang").agg(F.sum("count").alias("n")))
 
 
@@ -67,8 +66,7 @@ def read_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarra
     for batch in batches:
         for shard in batch.to_struct_array():
             numbers = from_planes(shard["stream"].as_buffer(), shard["length"].as_py()).view(np.int64)
-            id_of = np.zeros(numbers.max() + 1, np.uint64)
-            id_of[shard["places"].values.to_numpy() + 1] = shard["word_ids"].values.to_numpy()
+            id_of = np.append(0, shard["word_ids"].values.to_numpy()).view(np.uint64)
             yield shard["shard"].as_py(), id_of[numbers]
 
 

@@ -42,6 +42,7 @@ def near_duplicate_classes(
     with fewer words than a shingle is one shingle. A text without words, or null,
     has none and links to nothing. Rows with a null or repeated id are judged by their
     own text, and a component has a null id only if none of its rows has another.
+    Other columns are not read, whatever their names. An empty table gives an empty one.
     """
     sets = ShingleSets(docs, settings, doc_id, text)
     components = _components(sets)

@@ -87,7 +87,8 @@ def train_quality_model(
     """Learn the labels 0 and 1 from the texts alone.
 
     Null labels and ids, and ids that have both labels, are ignored; a repeated
-    document counts once. Without any example the model scores every text 0.5.
+    document counts once. Other columns are not read, whatever their names. Without
+    any example, as from an empty table, the model scores every text 0.5.
     """
     sample = settle(labelled_sample(docs, labels, settings.max_examples, label, doc_id, text))
     n_shards = max(1, math.ceil(sample.count() / settings.examples_per_shard))
@@ -112,7 +113,7 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text") -
     """Add or replace ``score``, the model's probability of label 1 for each whole text.
 
     Every row is scored by itself, without a shuffle. A null or empty text has only
-    the bias, and so all of them get the same score.
+    the bias, and so all of them get the same score. An empty table gives an empty one.
     """
     settings, weights = model.settings, docs.sparkSession.sparkContext.broadcast(model.weights())
 

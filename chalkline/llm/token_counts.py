@@ -38,6 +38,8 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, *, text: str =
     ``$TOKENIZER_DIR``. It is broadcast, and so may not exceed ``MAX_VOCABULARY_BYTES``.
     No special tokens are added, and their spellings in a text are ordinary text.
     """
+    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a vocabulary file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
     path = Path(vocabulary) if vocabulary else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     if path.suffix not in _LOADERS or path.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} must be one of {', '.join(_LOADERS)} and at most {MAX_VOCABULARY_BYTES} bytes")

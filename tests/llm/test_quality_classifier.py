@@ -1,13 +1,52 @@
 import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from chalkline.llm import quality_classifier
 from chalkline.llm.quality_classifier import ClassifierSettings, QualityModel, score_quality, train_quality_model
 from chalkline.llm.queries import quality_scores
-from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, junk, prose
+from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, junk, prose, windows
+
+
+def plain_features(text: str) -> dict[tuple, float]:
+    """The tokens, their shapes and the pairs of either, without hashing."""
+
+    def case(character: str) -> str:
+        return "capital" if "A" <= character <= "Z" else "digit" if character.isdigit() else "small"
+
+    tokens = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+|[!-/:-@\[-`{-~]+", text)
+    seen = Counter(windows(tokens, 4))
+    repeated = {at + step for at, each in enumerate(windows(tokens, 4)) if seen[each] > 1 for step in range(4)}
+    shapes = [
+        (case(token[0]), case(token[-1]), tokens[at - 1 : at] == [token], at in repeated) if token.isalnum() else token
+        for at, token in enumerate(tokens)
+    ]
+    streams = enumerate((tokens, shapes))
+    grams = Counter((kind, gram) for kind, stream in streams for n in (1, 2) for gram in windows(stream, n))
+    return {gram: math.sqrt(count / (grams.total() + 1)) for gram, count in grams.items()} | {"bias": 1.0}
+
+
+def test_features_and_scores_equal_a_plain_version(spark):
+    chance, settings = random.Random(25), ClassifierSettings(bits=22)
+    texts = [*(make(chance, 12) for make in (prose, junk) * 3), "Buy 2 now! " * 3, ""]
+    rows = [{} for _ in texts]
+    for owner, feature, value in zip(*quality_classifier._sparse_rows(pa.array(texts), settings)):
+        rows[owner][feature] = value
+
+    def products(vectors: list[dict]) -> list[float]:
+        return [sum(value * other.get(key, 0) for key, value in one.items()) for one in vectors for other in vectors]
+
+    assert products(rows) == pytest.approx(products([plain_features(text) for text in texts]))
+    model = QualityModel(settings, np.arange(2**22 + 1) % 7 - 3.0, np.ones(2**22 + 1))
+    logits = [model.weights(np.array([*row])) @ [*row.values()] for row in rows]
+    scores = [row["score"] for row in in_id_order(score_quality(documents(spark, enumerate(texts)), model))]
+    assert scores == pytest.approx([1 / (1 + math.exp(-logit)) for logit in logits], abs=1e-8)
 
 
 def test_the_update_is_the_published_one():

@@ -89,3 +89,9 @@ def test_other_vocabulary_formats(spark, texts, lengths):
 
 def test_millions_of_spaces_in_a_row(spark):
     assert count_tokens(documents(spark, [(1, " " * 1_200_000 + "x")])).first().n_tokens == 1_200_000
+
+
+def test_without_any_vocabulary_the_error_says_what_to_set(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        count_tokens(documents(spark, []))

@@ -84,7 +84,8 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
 
 def save_encoder(readings: DataFrame, path: str) -> None:
     """Fit a pipeline with a ``FeatureEncoder`` to the readings, and make it the one at ``path``."""
-    StoredTable(readings.sparkSession, path).replace_by(Pipeline(stages=[FeatureEncoder()]).fit(readings).save)
+    spark, fitted = readings.sparkSession, Pipeline(stages=[FeatureEncoder()]).fit(readings)
+    StoredTable(spark, path).replace_by(fitted.write().session(spark).save)
 
 
 def load_encoder(spark: SparkSession, path: str) -> PipelineModel:

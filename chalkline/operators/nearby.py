@@ -32,6 +32,7 @@ def nearest_lower(places: DataFrame, top: int, max_km: float) -> DataFrame:
     special. The search starts with small cubes and only places that have not found
     enough go on to larger ones, so a crowded city is never compared with itself.
     Places with equal position and value search once, and at most ``top`` of them are offered.
+    A cube that has no lower value is skipped, so places that tie for the lowest are not paired at all.
     """
     offered = _first(places, top, "name").select(*(F.col(name).alias(f"other_{name}") for name in places.columns))
     distance = great_circle_km(*map(F.col, ("lat", "lon", "other_lat", "other_lon")))
@@ -43,13 +44,11 @@ def nearest_lower(places: DataFrame, top: int, max_km: float) -> DataFrame:
         corner = [F.round(axis / side).cast("bigint") for axis in _in_space("lat", "lon")]
         around = (F.array(*(axis - step for axis, step in zip(corner, steps))) for steps in product((0, 1), repeat=3))
         own_cube = F.array(*(F.floor(axis / side) for axis in _in_space("other_lat", "other_lon")))
-        pairs = lookup(
-            searching.withColumn("cube", F.explode(F.array(*around))),
-            offered.withColumn("cube", own_cube),
-            ["cube"],
-            spread_by=_SPOT,
-            how="inner",
-        ).withColumn("distance_km", distance)
+        hosts = offered.withColumn("cube", own_cube)
+        lowest = hosts.groupBy("cube").agg(F.min("other_value").alias("lowest"))
+        visits = lookup(searching.withColumn("cube", F.explode(F.array(*around))), lowest, ["cube"], spread_by=_SPOT)
+        hopeful = visits.where(F.col("lowest") < F.col("value"))
+        pairs = lookup(hopeful, hosts, ["cube"], spread_by=_SPOT, how="inner").withColumn("distance_km", distance)
         near = pairs.where((F.col("other_value") < F.col("value")) & (F.col("distance_km") <= reach))
         found = materialize(
             _first(near.select(*_SPOT, "other_name", "other_value", "distance_km"), top, "distance_km", "other_name")

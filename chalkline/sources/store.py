@@ -89,8 +89,8 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self.work_folder = work_folder(path)
-        self._withdrawn = f"{self.work_folder}/withdrawn"
+        self._work = work_folder(path)
+        self._withdrawn = f"{self._work}/withdrawn"
         if files.exists(spark, self._withdrawn):
             self._put_back()
 
@@ -105,7 +105,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, *, arranged: bool = False) -> "StoredTable":
         """Make ``rows`` the whole table."""
-        return self._switch(self._draft(rows, arranged))
+        return self.replace_by(lambda draft: self._write_table(rows, arranged, draft, draft))
 
     def export(self, rows: DataFrame, file_format: str, **options) -> "StoredTable":
         """Replace the table by one CSV or text file per partition of ``rows``."""
@@ -113,9 +113,8 @@ class StoredTable:
 
     def replace_by(self, write: Callable[[str], None]) -> "StoredTable":
         """Replace the table by whatever folder ``write`` makes at the path that it is given."""
-        draft = self._new_place("drafts")
-        write(draft)
-        return self._switch(draft)
+        write(draft := self._new_place("drafts"))
+        return self._switch(draft, self.path)
 
     def set_aside(self) -> None:
         """Move the table, if there is one, among its replaced rows."""
@@ -123,35 +122,51 @@ class StoredTable:
             files.rename(self.spark, self.path, self._new_place("replaced"))
 
     def _new_place(self, folder: str) -> str:
-        return f"{self.work_folder}/{folder}/{uuid4().hex}"
+        return f"{self._work}/{folder}/{uuid4().hex}"
 
-    def _draft(self, rows: DataFrame, arranged: bool, folder: str = "") -> str:
-        """Write a whole table that has ``rows`` in its ``folder``."""
+    def _write_table(self, rows: DataFrame, arranged: bool, folder: str, root: str | None = None) -> None:
+        """Write ``rows`` to ``folder`` and, if they begin a table, their types to its ``root``."""
         if self.partition_by and not arranged:
             if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
                 rows = rows.hint("rebalance", _WRITE_PIECES, *self.partition_by)
             else:
                 # Nothing would split a large partition now, so the rows' hashes cut it into even ranges.
                 rows = rows.repartitionByRange(*self.partition_by, F.xxhash64(*rows.columns))
-        draft = self._new_place("drafts")
-        rows.write.partitionBy(*self.partition_by).parquet(f"{draft}/{folder}")
-        files.create_text(self.spark, f"{draft}/_schema.json", rows.schema.json())
-        return draft
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        if root:
+            files.create_text(self.spark, f"{root}/_schema.json", rows.schema.json())
 
-    def _switch(self, draft: str, target: str | None = None) -> "StoredTable":
-        if self.exists:
+    def _switch(self, draft: str, target: str) -> "StoredTable":
+        """Move a draft to the table's place, or to where a batch waits for ``_put_back``."""
+        if was_there := self.exists:
             files.rename(self.spark, self.path, self._withdrawn)
-            files.rename(self.spark, draft, target or self.path)
+        files.rename(self.spark, draft, target)
+        if was_there:
             self._put_back()
-        else:
-            files.rename(self.spark, draft, self.path)
         logger.info("wrote %s", self.path)
         return self
 
     def _put_back(self) -> None:
+        """A batch that waits in the work folder first takes the place of every partition that it has a folder for."""
+        for waiting in files.find(self.spark, self._work, "batch=*"):
+            depth = 1
+            while _pieces(self.spark, self._work, depth + 1):
+                depth += 1
+            self._clear({partition for _, partition in _pieces(self.spark, self._work, depth)}, depth)
+            files.rename(self.spark, f"{self._work}/{waiting}", f"{self._withdrawn}/{waiting}")
         is_replaced = files.exists(self.spark, self.path)
         files.rename(self.spark, self._withdrawn, self._new_place("replaced") if is_replaced else self.path)
 
+    def _clear(self, partitions: set[str], depth: int) -> None:
+        """Move partitions out of the withdrawn table; a batch that holds nothing else goes in one rename."""
+        held = {batch: set() for batch in files.find(self.spark, self._withdrawn, "batch=*")}
+        noted = [found.split("/", 1) for found in note_folders(self.spark, self._withdrawn)]
+        for batch, folder in (*_pieces(self.spark, self._withdrawn, depth), *noted):
+            held[batch].add(folder)
+        for batch, folders in held.items():
+            for folder in [""] if folders <= partitions else folders & partitions:
+                files.rename(self.spark, f"{self._withdrawn}/{batch}/{folder}", self._new_place(f"replaced/{batch}"))
+
 
 class GrowingTable(StoredTable):
     """A table to which every write adds one folder, ``batch=<label>``, with the partitions inside it.
@@ -160,8 +175,8 @@ class GrowingTable(StoredTable):
     """
 
     def has_written(self, label: str) -> bool:
-        """Whether the write with this label is complete, even if its rows have been replaced since."""
-        places = (self.path, f"{self.work_folder}/replaced")
+        """Whether the write with this label is complete, even if its partitions have been replaced since."""
+        places = (self.path, f"{self._work}/replaced")
         return self.exists and any(files.exists(self.spark, f"{place}/batch={label}") for place in places)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -173,7 +188,7 @@ class GrowingTable(StoredTable):
 
     def pieces(self) -> list[tuple[str, str]]:
         """The batch and the partition of each folder of files."""
-        return self._pieces(self.path, len(self.partition_by)) if self.exists else []
+        return _pieces(self.spark, self.path, len(self.partition_by)) if self.exists else []
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or only those of the given partitions, until a write replaces their files."""
@@ -184,19 +199,18 @@ class GrowingTable(StoredTable):
 
     def replace(self, rows: DataFrame, *, arranged: bool = False) -> "GrowingTable":
         """Make ``rows`` the whole table, as one batch."""
-        return self._switch(self._draft(rows, arranged, _batch_folder(None)))
+        return self.replace_by(lambda draft: self._write_table(rows, arranged, f"{draft}/{_batch_folder()}", draft))
 
     def append(
         self, rows: DataFrame, *, arranged: bool = False, label: str | None = None, notes: DataFrame | None = None
     ) -> "GrowingTable":
         """Add ``rows`` by one rename. The side table ``notes`` appears with them, and outlasts their replacement."""
-        batch = _batch_folder(label)
-        draft = self._draft(rows, arranged, batch)
+        batch, draft, is_first = _batch_folder(label), self._new_place("drafts"), not self.exists
+        folder = f"{draft}/{batch}" if is_first else draft
+        self._write_table(rows, arranged, folder, draft if is_first else None)
         if notes is not None:
-            notes.write.parquet(f"{draft}/{batch}/{_NOTES}")
-        if not self.exists:
-            return self._switch(draft)
-        files.rename(self.spark, f"{draft}/{batch}", f"{self.path}/{batch}")
+            notes.write.parquet(f"{folder}/{_NOTES}")
+        files.rename(self.spark, draft, self.path if is_first else f"{self.path}/{batch}")
         logger.info("appended to %s", self.path)
         return self
 
@@ -206,39 +220,19 @@ class GrowingTable(StoredTable):
         """Swap the content of ``partitions`` for ``rows``; a partition without rows is left empty."""
         if not self.exists:
             return self.append(rows, arranged=arranged, label=label)
-        batch = _batch_folder(label)
-        draft = self._draft(rows, arranged, batch)
-        written = {partition for _, partition in self._pieces(draft, len(self.partition_by))}
+        self._write_table(rows, arranged, draft := self._new_place("drafts"))
+        written = set(files.find(self.spark, draft, "/".join(f"{name}=*" for name in self.partition_by)))
         if strays := written - set(partitions):
             raise ValueError(f"rows were written for {sorted(strays)}, which are not being replaced")
         for emptied in set(partitions) - written:
-            files.create_folder(self.spark, f"{draft}/{batch}/{emptied}")
-        return self._switch(f"{draft}/{batch}", f"{self.work_folder}/{batch}")
+            files.create_folder(self.spark, f"{draft}/{emptied}")
+        return self._switch(draft, f"{self._work}/{_batch_folder(label)}")
 
-    def _pieces(self, root: str, depth: int) -> list[tuple[str, str]]:
-        return [found.partition("/")[::2] for found in files.find(self.spark, root, "batch=*" + "/*=*" * depth)]
 
-    def _put_back(self) -> None:
-        """A batch that waits in the work folder first takes the place of every partition that it has a folder for."""
-        for waiting in files.find(self.spark, self.work_folder, "batch=*"):
-            depth = 1
-            while self._pieces(self.work_folder, depth + 1):
-                depth += 1
-            self._clear({partition for _, partition in self._pieces(self.work_folder, depth)}, depth)
-            files.rename(self.spark, f"{self.work_folder}/{waiting}", f"{self._withdrawn}/{waiting}")
-        super()._put_back()
-
-    def _clear(self, partitions: set[str], depth: int) -> None:
-        """Move partitions out of the withdrawn table; a batch that holds nothing else goes in one rename."""
-        held = {batch: set() for batch in files.find(self.spark, self._withdrawn, "batch=*")}
-        noted = [found.split("/", 1) for found in files.find(self.spark, self._withdrawn, f"batch=*/{_NOTES}")]
-        for batch, folder in (*self._pieces(self._withdrawn, depth), *noted):
-            held[batch].add(folder)
-        for batch, folders in held.items():
-            for folder in [""] if folders <= partitions else folders & partitions:
-                files.rename(self.spark, f"{self._withdrawn}/{batch}/{folder}", self._new_place(f"replaced/{batch}"))
+def _pieces(spark: SparkSession, root: str, depth: int) -> list[tuple[str, str]]:
+    return [found.partition("/")[::2] for found in files.find(spark, root, "batch=*" + "/*=*" * depth)]
 
 
-def _batch_folder(label: str | None) -> str:
+def _batch_folder(label: str | None = None) -> str:
     # The word keeps Spark from reading the digits as a number.
     return f"batch={label or f'write-{uuid4().hex}'}"

@@ -3,6 +3,8 @@
 import datetime
 import inspect
 import re
+from collections import defaultdict
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -51,10 +53,32 @@ def plans_of(spark, plan_of, monkeypatch):
     return explain
 
 
+@pytest.fixture(scope="module")
+def plans_without_broadcasts(request, spark, odd_dir) -> dict[str, Future]:
+    """Like ``plans_of`` for the selected jobs. They run side by side, each in a session that bears its name."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    selected = [test.callspec.params["name"] for test in tests]
+    written, make_writer = defaultdict(list), DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        written[rows.sparkSession.conf.get("job.name")].append(rows)
+        make_writer(writer, rows)
+
+    def explain(name: str) -> str:
+        session = spark.newSession()
+        for key, value in (NO_BROADCAST | {"job.name": name}).items():
+            session.conf.set(key, value)
+        frames = [JOBS[name](session, odd_dir), *written[name]]
+        return "".join(rows._jdf.queryExecution().simpleString() for rows in frames)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(DataFrameWriter, "__init__", recording)
+        return {name: pool.submit(explain, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", PLAIN_JOBS)
-def test_no_cross_join_forced_broadcast_global_window_or_python(spark, odd_dir, plans_of, name):
-    with configured(spark, NO_BROADCAST):
-        plan = plans_of(JOBS[name], odd_dir)
+def test_no_cross_join_forced_broadcast_global_window_or_python(plans_without_broadcasts, name):
+    plan = plans_without_broadcasts[name].result()
     assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python|InPandas", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 

@@ -86,7 +86,7 @@ def test_after_a_stop_at_any_rename_readers_get_all_old_rows_all_new_rows_or_an_
         stop_during_write("table", 1, step)
         with pytest.raises(Stopped) if outcome else nullcontext():
             write(GrowingTable(spark, path, "day"), dated(spark, *ADDED))
-        assert (found_at(path), found_at(GrowingTable(spark, path).path)) == (outcome or ("new", "new"))
+        assert (found_at(path), found_at(StoredTable(spark, path).path)) == (outcome or ("new", "new"))
 
 
 def test_readers_do_not_fall_back_to_the_delivered_table_while_the_stored_one_is_switched(

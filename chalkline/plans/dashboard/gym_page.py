@@ -2,15 +2,19 @@
 
 import datetime
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.clock import WEEKDAY_NAMES, clock_text, minute_of_day
-from chalkline.operators.areas import split_areas
+from chalkline.forecasting.model import Model
+from chalkline.functions.clock import WEEKDAY_NAMES, clock_text, minute_of_day, parse_moment, wall_clock
+from chalkline.operators.areas import split_areas, with_layout
 from chalkline.operators.numbering import number_rows
+from chalkline.operators.observations import newest_per_gym
 from chalkline.operators.profiles import weekday_profile
 from chalkline.plans.dashboard.publishing import SELECTABLE_DAYS
+from chalkline.plans.forecast.prediction import predict_remaining_slots
 from chalkline.plans.history.readings import find_today, read_readings
 from chalkline.sources.tables import read_table
 
@@ -25,12 +29,16 @@ def one_gym_page(
     as_of: str | None = None,
     date: str | None = None,
     weekday: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """A gym's two charts, with its link: the readings of one date, and the means of one weekday.
 
     ``date`` (``2024-10-18``) and ``weekday`` (``Tuesday``) default to those of now, and the
     date must be selectable. ``point_no`` numbers the points of each ``chart`` and area in
     time order. A chart without data has no rows, and a warning says so.
+
+    With the ``model_path`` of a saved model, today's page has a third chart: the forecast for the
+    remaining slots. It belongs to the gym's first area, which is what models learn by default.
     """
     today = find_today(spark, data_dir, as_of) or datetime.date.today()
     day = datetime.date.fromisoformat(date) if date else today
@@ -52,13 +60,32 @@ def one_gym_page(
     )
     means = weekday_profile(numbers(as_of, weekday=WEEKDAY_NAMES.index(weekday) if weekday else today.weekday()))
     weekday_chart = means.selectExpr("'weekday'", "area", "time_of_day", "bigint(NULL)", "double(mean_occupancy)")
-    points, _ = number_rows(day_chart.union(weekday_chart).orderBy("chart", "area", "time_of_day", "row_id"), "place")
+    charts = {"day": day_chart, "weekday": weekday_chart}
+    if model_path and day == today:
+        charts["forecast"] = _forecast_chart(spark, data_dir, Model.load(spark, model_path), gym, today, as_of)
+    in_order = reduce(DataFrame.union, charts.values()).orderBy("chart", "area", "time_of_day", "row_id")
+    points, _ = number_rows(in_order, "place")
 
     curves = points.groupBy("chart", "area").agg(F.min("place").alias("first_place"))
-    for chart in sorted({"day", "weekday"} - {curve.chart for curve in curves.collect()}):
+    for chart in sorted(charts.keys() - {curve.chart for curve in curves.collect()}):
         logger.warning("there is no data for the %s chart of %s", chart, gym)
     url = read_table(spark, data_dir, "gyms").where(F.col("gym_name") == gym).agg(F.max("url")).scalar()
     point_no = (F.col("place") - F.col("first_place") + 1).alias("point_no")
     return points.join(curves, ["chart", "area"]).select(
         "chart", "area", point_no, "time_of_day", "row_id", "occupancy", url.alias("url")
     )
+
+
+def _forecast_chart(
+    spark: SparkSession, data_dir: str, saved: Model, gym: str, today: datetime.date, as_of: str | None
+) -> DataFrame:
+    latest = read_readings(spark, data_dir, first=today).agg(F.max("ts")).scalar()
+    newest = newest_per_gym(read_readings(spark, data_dir, as_of).where(F.col("gym_name") == gym))
+    timed = newest.withColumn("now", wall_clock(parse_moment(as_of)) if as_of else latest)
+    return with_layout(predict_remaining_slots(timed, saved), read_table(spark, data_dir, "area_rules")).select(
+        F.lit("forecast"),
+        F.get("area_names", 0),
+        clock_text(minute_of_day("target_ts")),
+        F.lit(None).cast("bigint"),
+        F.col("prediction").cast("double"),
+    )

@@ -53,10 +53,14 @@ def forecast_rest_of_day(
 ) -> DataFrame:
     """Predict every gym's occupancy, truncated, for today's remaining opening hours, if its latest weather holds."""
     saved = stored_model(spark, data_dir, output_folder(spark, out_dir), model)
+    return predict_remaining_slots(read_newest_readings(spark, data_dir, as_of), saved)
+
+
+def predict_remaining_slots(newest: DataFrame, saved: Model) -> DataFrame:
+    """For each gym's ``newest`` reading, a prediction for every slot of the opening hours after that of its ``now``."""
     minutes = F.sequence(F.lit(OPENING_HOURS.first), F.lit(OPENING_HOURS.last), F.lit(SLOT_MINUTES))
     return (
-        read_newest_readings(spark, data_dir, as_of)
-        .withColumn("minute", F.explode(minutes))
+        newest.withColumn("minute", F.explode(minutes))
         .withColumn("target_ts", at_minute("now", "minute"))
         .where(F.col("target_ts") > snap_to_slot("now"))
         .select("gym_name", "target_ts", F.zeroifnull("weather_temp").alias("weather_temp"), "weather_status")

@@ -10,6 +10,10 @@ frequent prefix shingle, and groups are cut into *blocks* of bounded size. A set
 visits the blocks of each group with which it shares a prefix shingle, and a task
 takes one *tile*: a block of hosts with a block of their visitors.
 
+Where texts consist of stock passages, even the rarest shingles are *crowded*, and no
+order of them keeps a set from visiting every block. Such sets find their way by the
+keys of ``set_parts`` instead, before any tile is formed.
+
 Components need far fewer comparisons than pairs do. A first pass, linear in the
 sets, links each to similar ones in two blocks chosen by min-hash. That connects
 nearly all of a large family of near copies, and the exact pass then skips every
@@ -19,12 +23,13 @@ shingle and group that lies within one component.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.components import connected_components, relabel
 from chalkline.llm.frames import row_key, settle, spare_name
 from chalkline.llm.jaccard_tiles import spanning_stars, tile_links
+from chalkline.llm.set_parts import MIN_PERCENT, part_postings
 from chalkline.llm.shingle_sets import JaccardSettings, ShingleSets
 from chalkline.operators.lookup import lookup
 
@@ -145,7 +150,8 @@ def _prefixes(linkable: DataFrame) -> DataFrame:
 
 def _exact_tiles(linkable: DataFrame, prefixes: DataFrame, settings: JaccardSettings) -> DataFrame:
     """Tiles in which every two linked sets of different components meet."""
-    hosts = settle(_cut_into_blocks(_gather_groups(prefixes, settings), ["group"], settings))
+    groups = _gather_groups(_choose_probes(linkable, prefixes, settings), settings)
+    hosts = settle(_cut_into_blocks(groups, ["group"], settings))
     visitors = settle(_cut_into_blocks(settle(_visits(hosts)), ["group", "host_block"], settings))
 
     tile = ["group", "host_block", "block"]
@@ -156,39 +162,64 @@ def _exact_tiles(linkable: DataFrame, prefixes: DataFrame, settings: JaccardSett
     return seats.join(linkable, "set_no").repartitionByRange("tile")
 
 
-def _gather_groups(prefixes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The sets that share prefix shingles with another component, with those ``probes`` and their ``group``.
+def _undecided_keys(postings: DataFrame) -> DataFrame:
+    """Each set's ``keys`` that another component has too, with the ``n_sets`` that have them."""
+    undecided = settle(
+        postings.groupBy("key")
+        .agg(F.count("*").alias("n_sets"), (F.min("component") != F.max("component")).alias("is_mixed"))
+        .where("is_mixed")
+    )
+    keys = F.collect_list(F.struct("n_sets", "key", "largest_partner")).alias("keys")
+    return settle(postings.join(undecided, "key").groupBy("set_no", "n_shingles", "component").agg(keys))
 
-    A component that fills a block is a group of its own, which ``is_connected``.
+
+def _choose_probes(linkable: DataFrame, prefixes: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The sets that may link to another component, the keys that they ``offer``, and those that they ``probe``.
+
+    Keys are prefix shingles. Two sets that both have crowded ones must also share a key of their
+    parts. They offer both kinds, so each is free to probe with the kind that leads to fewer sets.
     """
     # If a shingle is the first that two sets share, only it and the later ones can overlap.
     n_onwards = (F.col("n_shared") - F.col("place")).cast("long")
     largest_partner = F.floor(n_onwards * (100 + settings.percent) / settings.percent) - F.col("n_shingles")
-    postings = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
-        "set_no", "n_shingles", "component", "shingle", largest_partner.alias("largest_partner")
-    )
-    undecided = settle(
-        postings.groupBy("shingle")
-        .agg(F.count("*").alias("n_sets"), (F.min("component") != F.max("component")).alias("is_mixed"))
-        .where("is_mixed")
-    )
-    probing = settle(
-        postings.join(undecided, "shingle")
-        .groupBy("set_no", "n_shingles", "component")
-        .agg(
-            F.collect_list(F.struct("shingle", "largest_partner")).alias("probes"),
-            F.max(F.struct("n_sets", "shingle"))["shingle"].alias("most_frequent"),
-        )
-    )
+    postings = prefixes.select("*", F.posexplode("prefix").alias("place", "key"))
+    by_shingle = _undecided_keys(postings.withColumn("largest_partner", largest_partner))
+
+    def is_crowded(key: Column) -> Column:
+        return key["n_sets"] > settings.crowd_size
+
+    def cost(keys: Column) -> Column:
+        return F.aggregate(keys["n_sets"], F.lit(0).cast("long"), lambda total, n_sets: total + n_sets)
+
+    in_crowds = by_shingle.where(F.exists("keys", is_crowded)).select("set_no", "component")
+    if settings.percent < MIN_PERCENT or in_crowds.isEmpty():
+        return by_shingle.withColumns({"offer": F.col("keys"), "probe": F.col("keys")}).drop("keys")
+    whole_sets = settle(in_crowds.join(linkable.drop("n_prefix"), "set_no"))
+    by_part = _undecided_keys(part_postings(whole_sets, settings.percent)).selectExpr("set_no", "keys AS parts")
+
+    rare, crowded, parts = F.filter("keys", lambda key: ~is_crowded(key)), F.filter("keys", is_crowded), F.col("parts")
+    cheaper = F.when(cost(parts) < cost(crowded), parts).otherwise(crowded)
+    offer = F.when(parts.isNull(), rare).otherwise(F.concat("keys", parts))
+    probe = F.when(parts.isNull(), rare).otherwise(F.concat(rare, cheaper))
+    chosen = by_shingle.join(by_part, "set_no", "left").withColumns({"offer": offer, "probe": probe})
+    return settle(chosen.drop("keys", "parts").where(F.size("probe") > 0))
+
+
+def _gather_groups(probing: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Give each set its most frequent probe as its ``group``.
+
+    A component that fills a block is a group of its own, which ``is_connected``.
+    """
     large = probing.groupBy("component").count().where(F.col("count") >= settings.block_size)
     is_connected = F.col("count").isNotNull()
     return settle(
         lookup(probing, large, ["component"], spread_by=["set_no"]).select(
             "set_no",
             "n_shingles",
-            "probes",
+            "offer",
+            "probe",
             is_connected.alias("is_connected"),
-            F.when(is_connected, F.col("component")).otherwise(F.col("most_frequent")).alias("group"),
+            F.when(is_connected, F.col("component")).otherwise(F.array_max("probe")["key"]).alias("group"),
         )
     )
 
@@ -199,16 +230,19 @@ def _visits(hosts: DataFrame) -> DataFrame:
     Of two groups, the smaller visits the larger. Within a group, a set visits its
     own block and the later ones.
     """
-    probes = hosts.select("*", F.inline("probes")).withColumn("rank", F.struct("n_sets", "group"))
+    rank = F.struct("n_sets", "group").alias("rank")
+    may_link_at_home = ((F.col("n_sets") > 1) & ~F.col("is_connected")).alias("may_link_at_home")
+    ranked = hosts.select("*", rank, may_link_at_home).drop("n_sets")
+    offered, probes = (ranked.select("*", F.inline(keys)) for keys in ("offer", "probe"))
     offers = settle(
-        probes.groupBy("shingle", F.col("rank").alias("host_rank"), F.col("n_blocks").alias("host_blocks")).agg(
+        offered.groupBy("key", F.col("rank").alias("host_rank"), F.col("n_blocks").alias("host_blocks")).agg(
             F.min("n_shingles").alias("smallest_host"), F.max("largest_partner").alias("largest_visitor")
         )
     )
     is_home = F.col("host_rank") == F.col("rank")
     return (
-        probes.join(offers, "shingle")
-        .where((F.col("host_rank") > F.col("rank")) | (is_home & ~F.col("is_connected")))
+        probes.join(offers, "key")
+        .where((F.col("host_rank") > F.col("rank")) | (is_home & F.col("may_link_at_home")))
         .where("smallest_host <= largest_partner AND n_shingles <= largest_visitor")
         .select(
             "set_no",

@@ -25,14 +25,16 @@ _SCREEN_MARGIN = 1.5
 class JaccardSettings:
     """Sets of ``shingle_words`` words link if their intersection is at least ``percent`` percent of their union.
 
-    Candidates must pass the prefix filter under ``n_orders`` orders of the shingles.
-    A task compares blocks of about ``block_size`` sets. Neither changes the result.
+    Candidates must pass the prefix filter under ``n_orders`` orders of the shingles. A shingle is
+    crowded if more than ``crowd_size`` prefixes have it, and a task compares blocks of about
+    ``block_size`` sets. None of these changes the result.
     """
 
     shingle_words: int = 5
     percent: int = 80
     n_orders: int = 3
     block_size: int = 128
+    crowd_size: int = 8
 
     def __post_init__(self):
         if not 1 <= self.percent <= 100 or min(self.shingle_words, self.n_orders, self.block_size) < 1:

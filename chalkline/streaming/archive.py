@@ -18,6 +18,7 @@ from chalkline.sources.store import GrowingTable
 from chalkline.sources.tables import read_table
 from chalkline.streaming.batches import CATCH_UP, Pace, Source
 from chalkline.streaming.checkpoint import Checkpoint
+from chalkline.streaming.watermarks import with_watermark
 
 logger = logging.getLogger(__name__)
 
@@ -26,31 +27,38 @@ _COUNTS = pa.schema(dict.fromkeys(("batch_no", "n_arrived", "n_too_late", "n_cop
 
 
 def stream_archive_captures(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, horizon: str = "72 hours", pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    horizon: str = "72 hours",
+    trust_future: bool = False,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each arriving capture once to ``<out_dir>/capture_archive``, by its UTC ``fetch_date``; return them all.
 
     Redelivered captures are recognised by their id in Spark's state, not by reading the
     archive. An id is forgotten once copies of it would be too late anyway: a capture that was
-    fetched ``horizon`` or more before one that arrived earlier may be dropped.
+    fetched ``horizon`` or more before one that arrived earlier may be dropped. One that is dated
+    after its own arrival is archived too, but makes no other late unless you ``trust_future``.
 
     ``<out_dir>/capture_archive_counts`` tells for each batch how many rows arrived, were too
-    late or were copies, and how many ids are remembered. These are Spark's metrics, so
-    an application that is killed loses those of its last half minute.
+    late or were copies, and how many ids are remembered. If the application was killed before
+    it could note a batch, the next run counts the first two again from the files that are left.
     """
     out_dir = output_folder(spark, out_dir)
+    arrivals = Source(spark, data_dir, "page_captures", pace).read()
     first_copies = (
-        Source(spark, data_dir, "page_captures", pace)
-        .read()
-        .withColumn("event_time", event_time("fetched_at"))
-        .withWatermark("event_time", horizon)
+        with_watermark(arrivals, "fetched_at", horizon, zone="UTC", trust_future=trust_future)
         .dropDuplicatesWithinWatermark(["capture_id"])
         .drop("event_time")
         .withColumn("fetch_date", F.to_date("fetched_at"))
     )
     path = f"{out_dir}/{ARCHIVE}"
+    checkpoint, counts = Checkpoint(spark, path), _BatchCounts(GrowingTable(spark, f"{path}_counts"))
+    counts.recover(checkpoint, data_dir)
     writer = first_copies.writeStream.format("parquet").partitionBy("fetch_date").option("path", path)
-    pace.run(writer, Checkpoint(spark, path), _BatchCounts(GrowingTable(spark, f"{path}_counts")).record)
+    pace.run(writer, checkpoint, counts.record)
     return read_archive(spark, out_dir)
 
 
@@ -99,6 +107,23 @@ class _BatchCounts:
             if progress.batchId > self.last_recorded and "addBatch" in progress.durationMs
             for state in progress.stateOperators
         ]
+        self._append(counts)
+
+    def recover(self, checkpoint: Checkpoint, data_dir: str) -> None:
+        """Append the batches that an earlier run finished but did not record."""
+        if not (finished := checkpoint.finished_batches):
+            return
+        if self.table.exists:
+            self.last_recorded = self.table.read().agg(F.coalesce(F.max("batch_no"), F.lit(-1))).first()[0]
+        for number in finished:
+            # Rows are late by the watermark of the batch before theirs.
+            if number > self.last_recorded and (number == 0 or number - 1 in finished):
+                rows = checkpoint.rows_of(number, read_table(self.table.spark, data_dir, "page_captures"))
+                is_late = F.unix_micros(event_time("fetched_at")) <= 1000 * checkpoint.watermark(number - 1)
+                n_arrived, n_too_late = rows.agg(F.count("*"), F.count_if(is_late)).first()
+                self._append([{"batch_no": number, "n_arrived": n_arrived, "n_too_late": n_too_late}])
+
+    def _append(self, counts: list[dict[str, int]]) -> None:
         if counts or not self.table.exists:
             self.table.append(self.table.spark.createDataFrame(pa.Table.from_pylist(counts, _COUNTS)).coalesce(1))
         self.last_recorded = max((batch["batch_no"] for batch in counts), default=self.last_recorded)

@@ -161,7 +161,7 @@ class Source:
             for table in tables:
                 table.set_aside()
 
-        if checkpoint.has_batches and not all(table.exists for table in tables):
+        if checkpoint.finished_batches and not all(table.exists for table in tables):
             set_tables_aside()
             checkpoint.set_aside()
         for attempt in count():

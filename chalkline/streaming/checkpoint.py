@@ -25,9 +25,9 @@ class Checkpoint:
         return f"{work_folder(self.table_path)}/checkpoint"
 
     @property
-    def has_batches(self) -> bool:
-        """Whether the stream has finished a batch."""
-        return bool(files.find(self.spark, self.path, "commits/[0-9]*"))
+    def finished_batches(self) -> list[int]:
+        """The numbers of the batches that the stream has finished, in order. Spark keeps the last hundred."""
+        return sorted(int(found.partition("/")[2]) for found in files.find(self.spark, self.path, "commits/[0-9]*"))
 
     def label(self, batch_number: int) -> str:
         """A name for a batch that is the same when a restart replays it, and another when the stream starts anew."""
@@ -36,10 +36,7 @@ class Checkpoint:
 
     def watermark(self, batch_number: int) -> int:
         """The watermark, in milliseconds, up to which that batch closed windows; 0 before the first batch."""
-        if batch_number < 0:
-            return 0
-        _, settings, *_ = files.read_text(self.spark, f"{self.path}/offsets/{batch_number}").splitlines()
-        return json.loads(settings)["batchWatermarkMs"]
+        return self._noted_for(batch_number).get("batchWatermarkMs", 0)
 
     def began_with(self, state: object) -> bool:
         """Whether ``state``, plain data about the source, is what this was first asked about."""
@@ -52,16 +49,33 @@ class Checkpoint:
         """Whether the stream has read a file that a ``files.listing`` lacks, or has with another time of writing."""
         if not files.find(self.spark, self.path, "sources/0/[0-9]*"):
             return False
-        # Spark folds old lists into newer ones while the stream runs.
-        reader = self.spark.read.schema("path string, timestamp bigint").option("ignoreMissingFiles", True)
-        seen = reader.json(f"{self.path}/sources/0").dropna().select(_without_scheme("path"), "timestamp")
         present = listing().select(_without_scheme("file_path"), F.unix_millis("file_modification_time"))
-        return not seen.subtract(present).isEmpty()
+        return not self._files_read().drop("batchId").subtract(present).isEmpty()
+
+    def rows_of(self, batch_number: int, source: DataFrame) -> DataFrame:
+        """The rows of ``source``, a scan of the stream's files, that a batch read. Older files are not opened."""
+        # The source numbers its lists of files by itself, since a batch may come without one.
+        before, last = (self._noted_for(number).get("logOffset", -1) for number in (batch_number - 1, batch_number))
+        read = self._files_read().where(F.col("batchId").between(before + 1, last))
+        oldest = F.lit(read.agg(F.min("timestamp")).first()[0]).cast("bigint")
+        recent = source.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(oldest))
+        return recent.withColumn("path", _without_scheme("_metadata.file_path")).join(read, "path", "semi").drop("path")
 
     def set_aside(self) -> None:
         """Make the stream start from the beginning the next time."""
         files.rename(self.spark, self.path, f"{work_folder(self.table_path)}/replaced/checkpoint-{uuid4().hex}")
 
+    def _noted_for(self, batch_number: int) -> dict:
+        if batch_number < 0:
+            return {}
+        _, settings, source, *_ = files.read_text(self.spark, f"{self.path}/offsets/{batch_number}").splitlines()
+        return json.loads(settings) | json.loads(source)
+
+    def _files_read(self) -> DataFrame:
+        # Spark folds old lists into newer ones while the stream runs.
+        reader = self.spark.read.schema("path string, timestamp long, batchId long").option("ignoreMissingFiles", True)
+        return reader.json(f"{self.path}/sources/0").dropna().withColumn("path", _without_scheme("path"))
+
 
 def _without_scheme(address: str) -> Column:
     """Spark writes both ``file:/data`` and ``file:///data``."""

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.clock import SLOT_MINUTES, event_time, floor_to_slot, slot_after, wall_clock
+from chalkline.functions.clock import LOCAL_ZONE, SLOT_MINUTES, event_time, floor_to_slot, slot_after, wall_clock
 from chalkline.functions.readings import first_number
 from chalkline.operators.observations import usable_readings
 from chalkline.sources.scratch import output_folder
@@ -11,6 +11,7 @@ from chalkline.sources.store import GrowingTable, read_notes
 from chalkline.sources.tables import LOG
 from chalkline.streaming.batches import CATCH_UP, Batch, Pace, Source
 from chalkline.streaming.checkpoint import Checkpoint
+from chalkline.streaming.watermarks import with_watermark
 
 _KEYS = ["gym_name", "window_start"]
 
@@ -21,6 +22,7 @@ def stream_closed_windows(
     out_dir: str | None = None,
     *,
     lateness: str = "20 minutes",
+    trust_future: bool = True,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each gym's mean load per 20-minute window to ``<out_dir>/closed_windows``, once and for good.
@@ -28,14 +30,15 @@ def stream_closed_windows(
     A reading of any gym closes the windows that ended ``lateness`` or more before it. Spark
     then emits and forgets them, so its state holds only the open ones. A reading whose window
     an earlier batch has closed goes to ``<out_dir>/late_readings`` instead, and changes no mean.
-    One with a time far in the future closes everything before it, so check the scrapers' clocks.
+    One with a time far in the future closes everything before it. With ``trust_future`` off, a
+    reading that arrives before its own time closes nothing, and waits in its window.
 
     Published windows outlast a rewrite of the log: the stream then works out only the later ones anew.
 
     Returns each closed window with ``n_rows``, late or not, its ``late_row_ids`` and the
     ``mean_load`` of the other rows, which is null if all came late.
     """
-    windows = _Windows(spark, output_folder(spark, out_dir), lateness)
+    windows = _Windows(spark, output_folder(spark, out_dir), lateness, trust_future)
     Source(spark, data_dir, LOG, pace).feed(
         [windows.closed, windows.late], windows.store, through=windows.emit, if_rewritten=windows.keep_published
     )
@@ -51,9 +54,10 @@ def stream_closed_windows(
 class _Windows:
     """The steps of the stream and the two tables that it appends to."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, lateness: str):
+    def __init__(self, spark: SparkSession, out_dir: str, lateness: str, trust_future: bool):
         self.spark = spark
         self.lateness = lateness
+        self.trust_future = trust_future
         self.closed = GrowingTable(spark, f"{out_dir}/closed_windows", "obs_date")
         self.late = GrowingTable(spark, f"{out_dir}/late_readings", "obs_date")
 
@@ -62,10 +66,9 @@ class _Windows:
         window_start, load = floor_to_slot("ts").alias("window_start"), first_number("occupancy").alias("load")
         readings = usable_readings(log).select("row_id", "gym_name", "ts", window_start, load)
         is_published, was_seen = self._before_rewrite()
+        unpublished = readings.where(~is_published)
         means = (
-            readings.where(~is_published)
-            .withColumn("event_time", event_time("ts"))
-            .withWatermark("event_time", self.lateness)
+            with_watermark(unpublished, "ts", self.lateness, zone=LOCAL_ZONE, trust_future=self.trust_future)
             .groupBy(F.window("event_time", f"{SLOT_MINUTES} minutes"), *_KEYS)
             .agg(*map(F.expr, ("count(*) AS n_readings", "avg(load) AS mean_load", "max(row_id) AS last_row_id")))
         )

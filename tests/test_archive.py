@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from chalkline.streaming.archive import replay_archive, stream_archive_captures
+from chalkline.streaming.archive import _BatchCounts, replay_archive, stream_archive_captures
 from tests.odd_tables import DUO, GYMS
 from tests.support import add_file, at, configured, tuples, write_tables
 
@@ -68,6 +68,24 @@ def test_ids_are_forgotten_and_their_copies_still_do_not_return(spark, arrive, o
     assert counts(spark, out_dir, "n_remembered")[-1] == 10
 
 
+def test_a_capture_with_a_mistyped_year_is_archived_once_and_makes_no_other_late(spark, arrive, out_dir):
+    mistyped = capture(9, "2204-10-11 12:00")
+    for day in (11, 20, 29):
+        archive = arrive(mistyped, capture(day, f"2024-10-{day} 12:00"), capture(-day, "2024-10-11 12:00"))
+    assert sorted(tuples(archive.select("capture_id"))) == [(-20,), (-11,), (9,), (11,), (20,), (29,)]
+    assert counts(spark, out_dir, "n_remembered")[-1] == 2
+
+
+def test_batches_that_a_killed_run_did_not_record_are_counted_from_their_files(spark, arrive, out_dir, monkeypatch):
+    with monkeypatch.context() as killed:
+        killed.setattr(_BatchCounts, "record", lambda counts, query: None)
+        arrive(capture(1, "2024-10-28 12:00"))
+        arrive(capture(2, "2024-10-25 12:00"), capture(3, "2024-10-25 12:00:00.000001"))
+    arrive(capture(4, "2024-10-01 12:00"))
+    assert counts(spark, out_dir, "batch_no") == [0, 1, 2, 3]
+    assert counts(spark, out_dir, "n_arrived") == [1, 0, 2, 1] and counts(spark, out_dir, "n_too_late") == [0, 0, 1, 1]
+
+
 def test_a_batch_that_was_archived_just_before_a_stop_is_not_archived_again(spark, tmp_path, arrive, out_dir):
     with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
         arrive(capture(1, "2024-10-26 12:00"))

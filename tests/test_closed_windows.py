@@ -49,6 +49,13 @@ def test_the_lateness_is_a_parameter_and_no_time_is_too_early_or_skipped(arrive)
     assert closed == [("A", at("1960-01-01 10:00"), 1, [], 5.0), ("A", at("2024-03-31 02:00"), 1, [], 5.0)]
 
 
+def test_a_mistyped_year_closes_no_window_if_the_future_is_not_trusted(spark, arrive, out_dir):
+    assert arrive((1, "2024/10/26 10:00", "A", "4"), (2, "2204/10/26 10:00", "A", "9"), trust_future=False) == []
+    closed = arrive((3, "2024/10/26 10:10", "A", "6"), (4, "2024/10/26 10:40", "A", "1"), trust_future=False)
+    assert closed == [("A", at("2024-10-26 10:00"), 2, [], 5.0)]
+    assert spark.read.format("statestore").load(Checkpoint(spark, f"{out_dir}/closed_windows").path).count() == 2
+
+
 @pytest.mark.parametrize("stopped_table", ["late_readings", "closed_windows", None])
 def test_every_row_counts_or_is_late_across_a_stop_and_the_state_stays_small(
     spark, tmp_path, out_dir, stop_during_write, stop_after_batch, stopped_table

@@ -1,7 +1,10 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +18,8 @@ from chalkline.sources.scratch import materialize
 # A task works on this much text at a time, which bounds its arrays and keeps them in the processor's cache.
 _SLICE_BYTES = 1 << 19
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For each session in which that setting was turned on here, the steps that still need it.
+_n_freeing, _freeing_lock = Counter(), Lock()
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,13 +81,26 @@ def settle(rows: DataFrame) -> DataFrame:
     A job of many steps then needs local disk for its largest step only, and a
     lost executor costs no more than the step that is running.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark offers this for whole sessions only, so of steps that overlap, the last to end turns it off again."""
+    with _freeing_lock:
+        if is_borrowed := spark in _n_freeing or spark.conf.get(_FREE_SHUFFLES).lower() != "true":
+            spark.conf.set(_FREE_SHUFFLES, "true")
+            _n_freeing[spark] += 1
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        if is_borrowed:
+            with _freeing_lock:
+                _n_freeing[spark] -= 1
+                if not _n_freeing[spark]:
+                    del _n_freeing[spark]
+                    spark.conf.set(_FREE_SHUFFLES, "false")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, label: str, doc_id: str, text: str) -> DataFrame:

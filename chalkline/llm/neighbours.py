@@ -111,9 +111,7 @@ def nearest_neighbours(
 
     Queries take part on the same terms as rows, and of several with one id the largest vector does.
     """
-    coder, wanted = index.coder, index.settings.n_neighbours
-    asked = _usable(queries, vec_id, vector).withColumn("vector", F.slice("vector", 1, coder.width))
-    waiting = settle(_with_codes(keep_latest(asked, ["id"], by=["vector"]), coder.query_codes, coder.width))
+    waiting, wanted = _coded_queries(index, queries, vec_id, vector), index.settings.n_neighbours
     radius = _measure_radius(index, waiting) if radius is None else min(max(radius, 0), CODE_BITS)
     answers = []
     while True:
@@ -127,6 +125,37 @@ def nearest_neighbours(
         waiting, radius = settle(waiting), min(2 * radius + N_TABLES, CODE_BITS)
 
 
+def measure_recall(
+    index: VectorIndex, queries: DataFrame, found: DataFrame, *, vec_id: str = "vec_id", vector: str = "embedding"
+) -> DataFrame:
+    """Hold a result of ``nearest_neighbours`` against brute force, which compares ``queries`` with all rows in tiles.
+
+    Returns each ``query_id`` with its ``n_true`` neighbours, the ``n_found`` of them and their share as
+    ``recall``, and the ``needed_radius`` at which a search finds them all. Queries take part as they do in a
+    search; one without any candidate has no row. Other queries in ``found``, and repeated rows, are ignored.
+    """
+    all_matches = _probe(index, _coded_queries(index, queries, vec_id, vector), 0, CODE_BITS)
+    hits = found.select("query_id", "vec_id", F.lit(True).alias("is_found")).distinct()
+    n_true, n_found = F.count("*"), F.count("is_found")
+    return (
+        _ranked(all_matches, index.settings.n_neighbours)
+        .join(hits, ["query_id", "vec_id"], "left")
+        .groupBy("query_id")
+        .agg(
+            n_true.alias("n_true"),
+            n_found.alias("n_found"),
+            (n_found / n_true).alias("recall"),
+            F.max("hamming").alias("needed_radius"),
+        )
+    )
+
+
+def _coded_queries(index: VectorIndex, queries: DataFrame, vec_id: str, vector: str) -> DataFrame:
+    coder = index.coder
+    asked = _usable(queries, vec_id, vector).withColumn("vector", F.slice("vector", 1, coder.width))
+    return settle(_with_codes(keep_latest(asked, ["id"], by=["vector"]), coder.query_codes, coder.width))
+
+
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     kind = "array<float>" if dict(rows.dtypes)[vector] == "array<float>" else "array<double>"
     named = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast(kind).alias("vector"))

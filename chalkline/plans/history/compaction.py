@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.plans.history.stored_log import open_stored_log
+from chalkline.sources.compactions import note_compaction
 from chalkline.sources.scratch import materialize, output_folder
 from chalkline.sources.store import NULL_PARTITION, GrowingTable, StoredTable
 from chalkline.sources.tables import LOG, column_names
@@ -25,6 +26,8 @@ def compact_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     files that its size calls for. Rows without a date count as one more date. No row changes,
     the other dates are not touched, and all switch at once. Delivered files stay as they are.
     ``<out_dir>/compaction_report`` gets each date's files, bytes and rows before and after.
+
+    Live tables that have caught up with the log go on afterwards without reading it again.
     """
     if target_mb <= 0:
         raise ValueError(f"the target file size must be positive, not {target_mb}")
@@ -37,7 +40,8 @@ def compact_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         if _is_scattered(date, needed := math.ceil(date.n_bytes / (target_mb * _MEGABYTE)))
     }
     if n_files:
-        log.replace_partitions(_dealt_into_files(log.read(n_files), n_files), list(n_files), arranged=True)
+        merged = _dealt_into_files(log.read(n_files), n_files)
+        log.replace_partitions(merged, list(n_files), arranged=True, label=note_compaction(log, n_files))
 
     stages = before.withColumn("stage", F.lit("before")).union(measure_dates(log).withColumn("stage", F.lit("after")))
     report = StoredTable(spark, f"{out_dir}/compaction_report").replace(stages.drop("partition"))

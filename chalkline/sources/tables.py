@@ -65,8 +65,13 @@ def stored_log_dates(spark: SparkSession, data_dir: str) -> list[datetime.date]:
     return sorted({datetime.date.fromisoformat(folder.rpartition("=")[2]) for folder in folders})
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files of a table, delivered or stored, and those that are added to it, as a stream."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, wanted: Column | None = None
+) -> DataFrame:
+    """Read the Parquet files of a table, delivered or stored, and those that are added to it, as a stream.
+
+    ``wanted`` is a condition on ``_metadata``; files that fail it are not opened.
+    """
     places = _places(spark, data_dir, name)
     # By default Spark would skip a file that was written a week before the newest it has seen.
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", recursiveFileLookup=True)
@@ -74,6 +79,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     names = f"{name},{name}.parquet" if name == LOG else places[0].rpartition("/")[2]
     rows = reader.parquet(f"{data_dir}/{{{names}}}")
+    if wanted is not None:
+        rows = rows.where(wanted)
     taken = _taken_over(spark, data_dir) if name == LOG else None
     return rows if taken is None else _of_files(rows, taken, "left_anti").drop("name")
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chalkline.operators.lookup import lookup
 from chalkline.parallel import run_together
+from chalkline.sources.compactions import Compactions, compacted_batches
 from chalkline.sources.store import GrowingTable, no_rows
 from chalkline.sources.tables import LOG, stream_table, table_files, takeovers
 from chalkline.streaming.checkpoint import Checkpoint
@@ -134,9 +135,9 @@ class Source:
     name: str
     pace: Pace = CATCH_UP
 
-    def read(self) -> DataFrame:
-        """The table as a stream."""
-        return stream_table(self.spark, self.data_dir, self.name, self.pace.files_per_batch)
+    def read(self, wanted: Column | None = None) -> DataFrame:
+        """The table, or its ``wanted`` files, as a stream."""
+        return stream_table(self.spark, self.data_dir, self.name, self.pace.files_per_batch, wanted)
 
     def feed(
         self,
@@ -151,9 +152,10 @@ class Source:
 
         If nothing has arrived yet, an empty batch creates the tables. A log counts as
         rewritten when a file that the stream has read is gone or has changed, as after an
-        import, a correction or a compaction. The stream then reads it from the beginning,
-        after setting the tables aside, or after calling ``if_rewritten`` instead. It also
-        starts anew when one of its tables has been removed.
+        import or a correction. The stream then reads it from the beginning, after setting
+        the tables aside, or after calling ``if_rewritten`` instead. It also starts anew when
+        one of its tables has been removed. A compaction is passed over, unless it has
+        merged a file that the stream had not yet finished.
         """
         checkpoint = Checkpoint(self.spark, tables[0].path)
 
@@ -167,7 +169,8 @@ class Source:
         for attempt in count():
             try:
                 self._require_unchanged(checkpoint)
-                return self._follow(through(self.read()), mode, tables, apply, checkpoint)
+                wanted = self._compactions(checkpoint).is_wanted() if self.name in HISTORIES else None
+                return self._follow(through(self.read(wanted)), mode, tables, apply, checkpoint)
             except SourceRewrittenError:
                 if attempt and not self.pace.every:
                     raise
@@ -185,7 +188,7 @@ class Source:
         checkpoint: Checkpoint,
     ) -> None:
         def run_batch(rows: DataFrame, number: int) -> None:
-            if number > 0:
+            if number > 0 or self._compactions(checkpoint).later:
                 self._require_unchanged(checkpoint)
             with Batch(rows, number, checkpoint.label(number)) as batch:
                 apply(batch)
@@ -204,8 +207,22 @@ class Source:
             run_batch(no_rows(self.spark, stream.schema), -1)
 
     def _require_unchanged(self, checkpoint: Checkpoint) -> None:
-        if self.name in HISTORIES:
-            table = (self.spark, self.data_dir, self.name)
-            was_taken_over = not checkpoint.began_with(takeovers(*table))
-            if was_taken_over or checkpoint.has_read_other_than(lambda: table_files(*table)):
-                raise SourceRewrittenError(f"{self.data_dir}/{self.name} was rewritten while it was being read")
+        if self.name in HISTORIES and not self._is_unchanged(checkpoint):
+            raise SourceRewrittenError(f"{self.data_dir}/{self.name} was rewritten while it was being read")
+
+    def _is_unchanged(self, checkpoint: Checkpoint) -> bool:
+        table = (self.spark, self.data_dir, self.name)
+        taken_over, compactions = takeovers(*table), self._compactions(checkpoint)
+        if checkpoint.first_value("began_with", taken_over) != taken_over:
+            return False
+        if not checkpoint.has_files:
+            return not compactions.later
+        present = table_files(*table)
+        missing = checkpoint.files_missing_from(present)
+        if compactions.later:
+            return compactions.may_be_skipped(checkpoint.finished_files(), missing, present)
+        return missing.isEmpty()
+
+    def _compactions(self, checkpoint: Checkpoint) -> Compactions:
+        path = f"{self.data_dir}/{self.name}"
+        return Compactions(self.spark, path, checkpoint.first_value("compactions", compacted_batches(self.spark, path)))

@@ -1,7 +1,6 @@
 """What Spark has noted in a stream's checkpoint."""
 
 import json
-from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -38,19 +37,27 @@ class Checkpoint:
         """The watermark, in milliseconds, up to which that batch closed windows; 0 before the first batch."""
         return self._noted_for(batch_number).get("batchWatermarkMs", 0)
 
-    def began_with(self, state: object) -> bool:
-        """Whether ``state``, plain data about the source, is what this was first asked about."""
-        note = f"{self.path}/began_with.json"
+    def first_value(self, name: str, value: list[str]) -> list[str]:
+        """The ``value``, a fact about the source, that was given when ``name`` was first asked for."""
+        note = f"{self.path}/{name}.json"
         if not files.exists(self.spark, note):
-            files.create_text(self.spark, note, json.dumps(state))
-        return json.loads(files.read_text(self.spark, note)) == state
-
-    def has_read_other_than(self, listing: Callable[[], DataFrame]) -> bool:
-        """Whether the stream has read a file that a ``files.listing`` lacks, or has with another time of writing."""
-        if not files.find(self.spark, self.path, "sources/0/[0-9]*"):
-            return False
-        present = listing().select(_without_scheme("file_path"), F.unix_millis("file_modification_time"))
-        return not self._files_read().drop("batchId").subtract(present).isEmpty()
+            files.create_text(self.spark, note, json.dumps(value))
+        return json.loads(files.read_text(self.spark, note))
+
+    @property
+    def has_files(self) -> bool:
+        """Whether the stream has taken up any file."""
+        return bool(files.find(self.spark, self.path, "sources/0/[0-9]*"))
+
+    def finished_files(self) -> DataFrame:
+        """The ``file_path`` of each file of the finished batches."""
+        last = self._noted_for(max(self.finished_batches, default=-1)).get("logOffset", -1)
+        return self._files_read().where(F.col("batchId") <= last).selectExpr("path AS file_path")
+
+    def files_missing_from(self, listing: DataFrame) -> DataFrame:
+        """The ``file_path`` of each file taken up that a ``files.listing`` lacks, or shows as written anew."""
+        present = listing.select(_without_scheme("file_path"), F.unix_millis("file_modification_time"))
+        return self._files_read().drop("batchId").subtract(present).selectExpr("path AS file_path")
 
     def rows_of(self, batch_number: int, source: DataFrame) -> DataFrame:
         """The rows of ``source``, a scan of the stream's files, that a batch read. Older files are not opened."""

@@ -2,7 +2,7 @@
 
 from chalkline.plans.dashboard import from_files, gym_page, insights, publishing, requests, widgets
 from chalkline.plans.forecast import examples, prediction, training
-from chalkline.plans.history import audits, compaction, corrections, transfer
+from chalkline.plans.history import audits, compaction, corrections, lateness, transfer
 from chalkline.plans.registry import upkeep
 from chalkline.plans.repair import from_files as file_repair
 from chalkline.plans.repair import reports, series, steps
@@ -49,6 +49,7 @@ JOBS = {
         audits.overnight_window_rows,
         audits.outage_spans,
         audits.stuck_gauges,
+        lateness.lateness_profile,
         series.repair_series,
         file_repair.repair_from_files,
         series.resample_series,
@@ -88,6 +89,7 @@ JOBS = {
         examples.build_feature_vocabulary,
         examples.training_features,
         examples.export_training_set,
+        examples.export_libsvm,
         examples.forecast_features,
         examples.vocabulary_gaps,
         training.train_occupancy_model,

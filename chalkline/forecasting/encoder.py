@@ -82,6 +82,13 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
 
 
+def libsvm_line(label: str, features: str) -> Column:
+    """A label and a sparse vector as ``label index:value ...``, with indices from 1 and digits that lose nothing."""
+    vector = F.unwrap_udt(features)
+    entries = F.zip_with(vector["indices"], vector["values"], lambda no, value: F.concat_ws(":", no + 1, value))
+    return F.concat_ws(" ", F.col(label).cast("string"), entries)
+
+
 def save_encoder(readings: DataFrame, path: str) -> None:
     """Fit a pipeline with a ``FeatureEncoder`` to the readings, and make it the one at ``path``."""
     spark, fitted = readings.sparkSession, Pipeline(stages=[FeatureEncoder()]).fit(readings)

@@ -1,20 +1,24 @@
 """The log as training examples and forecast inputs, and the feature lists that go with them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.forecasting.encoder import load_encoder, save_encoder
+from chalkline.forecasting.encoder import libsvm_line, load_encoder, save_encoder
 from chalkline.forecasting.features import KINDS, Vocabulary, count_categories, model_inputs
 from chalkline.functions.clock import slot_after, snap_to_slot
 from chalkline.functions.csvtext import on_one_line
 from chalkline.functions.readings import first_number, mean_number
 from chalkline.plans.history.readings import find_today, read_newest_readings, read_readings
-from chalkline.sources.scratch import output_folder
+from chalkline.sources.scratch import output_folder, scratch_folder
 from chalkline.sources.store import StoredTable
 from chalkline.sources.tables import read_table
 
 # What the model learns of a reading with several areas.
 LABELS = {"first": first_number, "mean": mean_number}
+SPLITS = ("train", "test")
+# By default Spark would trim names, and escape quotes in a way that other readers do not know.
+_EXACT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_examples(spark: SparkSession, data_dir: str, label: str = "first") -> DataFrame:
@@ -77,25 +81,57 @@ def export_training_set(
     Returns the stored examples with their vectors spelt out.
     """
     out_dir = output_folder(spark, out_dir)
-    encoder_path = encoder_path or f"{out_dir}/feature_encoder"
+    _, examples = _encode_log(spark, data_dir, encoder_path or f"{out_dir}/feature_encoder", test_days, strict)
+    stored = StoredTable(spark, f"{out_dir}/training_set", "split").replace(examples, arranged=True).read()
+    return stored.select("row_id", "split", "label", *_spelt_out("features"), "unseen_kinds")
+
+
+def export_libsvm(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, test_days: int = 7, strict: bool = False
+) -> DataFrame:
+    """Write the examples of ``export_training_set`` as LIBSVM text, for learners outside Spark.
+
+    ``<out_dir>/libsvm`` is replaced as a whole, so its parts always belong together: the folders ``train``
+    and ``test``, the ``encoder`` for new readings, and ``features``, CSV files that give the kind and name
+    of each index. Indices start at 1, as the format demands.
+
+    Returns the examples as Spark's own LIBSVM reader finds them in the files, with features counted from 0.
+    """
+    table = StoredTable(spark, f"{output_folder(spark, out_dir)}/libsvm")
+    encoder, examples = _encode_log(spark, data_dir, f"{scratch_folder(spark)}/encoder", test_days, strict)
+    vocabulary = encoder.stages[0].vocabulary
+
+    def write(folder: str) -> None:
+        for split in SPLITS:
+            lines = examples.where(F.col("split") == split).select(libsvm_line("label", "features"))
+            lines.write.text(f"{folder}/{split}")
+        names = vocabulary.features.selectExpr("feature_no + 1 AS index", "kind", "feature_name")
+        names.write.csv(f"{folder}/features", **_EXACT_CSV)
+        encoder.write().session(spark).save(f"{folder}/encoder")
+
+    table.replace_by(write)
+    reader = spark.read.format("libsvm").option("numFeatures", vocabulary.n_features)
+    train, test = (reader.load(f"{table.path}/{split}").withColumn("split", F.lit(split)) for split in SPLITS)
+    return train.union(test).select("split", "label", *_spelt_out("features"))
+
+
+def _encode_log(
+    spark: SparkSession, data_dir: str, encoder_path: str, test_days: int, strict: bool
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit and save the encoder; return it as loaded again, and the examples that it makes of both splits."""
     age = F.datediff(F.lit(find_today(spark, data_dir)), F.to_date("ts"))
-    split = F.when(age < test_days, "test").otherwise("train")
+    split = F.when(age < test_days, "test").otherwise("train").alias("split")
     readings = read_readings(spark, data_dir, strict=strict).select(
-        "row_id", "ts", "gym_name", "weather_temp", "weather_status", first_number("occupancy").alias("label")
-    )
-    save_encoder(readings.where(split == "train"), encoder_path)
-    encoded = load_encoder(spark, encoder_path).transform(readings)
-    examples = encoded.select("row_id", "label", "features", "unseen_kinds", split.alias("split"))
-    stored = StoredTable(spark, f"{out_dir}/training_set", "split").replace(examples, arranged=True).read()
-    return stored.withColumn("vector", F.unwrap_udt("features")).selectExpr(
-        "row_id",
-        "split",
-        "label",
-        "vector.size AS n_features",
-        "vector.indices AS feature_nos",
-        "vector.values AS feature_values",
-        "unseen_kinds",
+        "row_id", "ts", "gym_name", "weather_temp", "weather_status", first_number("occupancy").alias("label"), split
     )
+    save_encoder(readings.where("split = 'train'"), encoder_path)
+    encoder = load_encoder(spark, encoder_path)
+    return encoder, encoder.transform(readings).select("row_id", "label", "features", "unseen_kinds", "split")
+
+
+def _spelt_out(features: str) -> list[Column]:
+    names = {"size": "n_features", "indices": "feature_nos", "values": "feature_values"}
+    return [F.unwrap_udt(features)[field].alias(name) for field, name in names.items()]
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:

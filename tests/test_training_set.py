@@ -1,5 +1,6 @@
 """Examples and an encoder for other learners, and the strict reading of numbers."""
 
+import csv
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 
 from chalkline.catalog import JOBS
 from chalkline.forecasting.encoder import FeatureEncoder, load_encoder, save_encoder
-from chalkline.plans.forecast.examples import export_training_set, training_features
+from chalkline.plans.forecast.examples import export_libsvm, export_training_set, training_features
 from chalkline.plans.history.readings import read_readings
 from tests.support import add_file, tuples, write_tables
 
@@ -66,6 +67,26 @@ def test_a_learner_of_spark_takes_the_stored_examples_and_can_be_saved_with_the_
     assert PipelineModel.load(f"{out_dir}/both").transform(readings).where("abs(prediction - label) > 0.01").isEmpty()
 
 
+def test_libsvm_files_hold_the_examples_with_the_names_and_the_encoder_that_belong_to_them(spark, tmp_path, out_dir):
+    def lines(folder: str) -> list[list[str]]:
+        return [path.read_text("utf-8").splitlines() for path in Path(out_dir, "libsvm", folder).glob("part-*")]
+
+    odd_name = ' A, "B" '
+    data_dir = write_tables(tmp_path, occupancy_log=[*LOG, (6, "2024/10/19 1:0", odd_name, "0.00001", 0, None)])
+    export_libsvm(spark, data_dir, out_dir, test_days=1)
+    assert ("train", 1e-5, 8, [1, 2, 6], [1.0, 1.0, 1.0]) in tuples(export_libsvm(spark, data_dir, out_dir))
+    with pytest.raises(SparkRuntimeException, match="row_id 5"):
+        export_libsvm(spark, data_dir, out_dir, strict=True)
+
+    train, test = (sorted(line for part in lines(split) for line in part) for split in ("train", "test"))
+    assert train == ["0.0 4:1.0 7:1.0", "1.0E-5 2:1.0 3:1.0 7:1.0", "40.0 1:7.0 2:10.33 5:1.0 6:1.0 8:1.0"]
+    assert test == ["1.5 1:-2.0 2:12.0 4:1.0", "9.0 2:12.0 7:1.0"]
+    names = {int(row["index"]): row["feature_name"] for part in lines("features") for row in csv.DictReader(part)}
+    assert names == dict(enumerate(["weather_temp", "time", odd_name, "Ｋoa", "🧗", "Friday", "Saturday", "Sunny"], 1))
+    encoded = load_encoder(spark, f"{out_dir}/libsvm/encoder").transform(read_readings(spark, data_dir))
+    assert encoded.where("row_id = 4").first().features == SparseVector(8, {1: 12.0, 6: 1.0})
+
+
 @pytest.mark.parametrize(
     "job, table, reading, shown",
     [

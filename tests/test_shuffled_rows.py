@@ -4,6 +4,8 @@ from uuid import uuid4
 
 import pytest
 
+from chalkline.plans.history.corrections import purge_zero_readings
+from chalkline.plans.history.stored_log import open_stored_log
 from chalkline.plans.history.transfer import load_occupancy_log
 from tests.support import configured, write_tables
 
@@ -48,3 +50,8 @@ def times_shuffled(spark, log_dir):
 
 def test_loading_shuffles_the_log_once(times_shuffled):
     assert times_shuffled(load_occupancy_log, N_ROWS) == 1
+
+
+def test_a_purge_shuffles_only_its_counts(spark, log_dir, out_dir, times_shuffled):
+    open_stored_log(spark, log_dir, out_dir)
+    assert times_shuffled(lambda spark, _: purge_zero_readings(spark, out_dir, out_dir), 40) < 0.5

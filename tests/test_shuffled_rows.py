@@ -4,7 +4,7 @@ from uuid import uuid4
 
 import pytest
 
-from chalkline.plans.history.corrections import purge_zero_readings
+from chalkline.plans.history.corrections import backfill_failed_weather, purge_zero_readings
 from chalkline.plans.history.stored_log import open_stored_log
 from chalkline.plans.history.transfer import load_occupancy_log
 from tests.support import configured, write_tables
@@ -55,3 +55,8 @@ def test_loading_shuffles_the_log_once(times_shuffled):
 def test_a_purge_shuffles_only_its_counts(spark, log_dir, out_dir, times_shuffled):
     open_stored_log(spark, log_dir, out_dir)
     assert times_shuffled(lambda spark, _: purge_zero_readings(spark, out_dir, out_dir), 40) < 0.5
+
+
+def test_a_backfill_shuffles_only_the_rows_without_weather(spark, log_dir, out_dir, times_shuffled):
+    open_stored_log(spark, log_dir, out_dir)
+    assert times_shuffled(lambda spark, data_dir: backfill_failed_weather(spark, data_dir, out_dir), 2) < 0.1

@@ -7,6 +7,7 @@ import pytest
 from chalkline.plans.history.corrections import backfill_failed_weather, purge_zero_readings
 from chalkline.plans.history.stored_log import open_stored_log
 from chalkline.plans.history.transfer import load_occupancy_log
+from chalkline.streaming.readings import stream_slot_means
 from tests.support import configured, write_tables
 
 N_ROWS = 2_400
@@ -60,3 +61,7 @@ def test_a_purge_shuffles_only_its_counts(spark, log_dir, out_dir, times_shuffle
 def test_a_backfill_shuffles_only_the_rows_without_weather(spark, log_dir, out_dir, times_shuffled):
     open_stored_log(spark, log_dir, out_dir)
     assert times_shuffled(lambda spark, data_dir: backfill_failed_weather(spark, data_dir, out_dir), 2) < 0.1
+
+
+def test_slot_means_are_shuffled_once_to_be_stored_and_once_to_be_read(times_shuffled):
+    assert times_shuffled(stream_slot_means, N_ROWS - 2) <= 2

@@ -10,7 +10,7 @@ from chalkline.functions.readings import is_nonzero
 from chalkline.operators.computed import with_computed
 from chalkline.operators.latest import keep_latest
 from chalkline.operators.numbering import number_rows
-from chalkline.operators.observations import last_written, timed_rows, untimed_rows
+from chalkline.operators.observations import DATE_PIECE, in_date_pieces, last_written, timed_rows, untimed_rows
 from chalkline.operators.upsert import upsert
 from chalkline.operators.weather import with_weather
 from chalkline.parallel import run_together
@@ -102,7 +102,7 @@ def merge_scrapes_into_log(
         if not table.exists:
             log = read_table(spark, data_dir, "occupancy_log")
             StoredTable(spark, f"{out_dir}/merged_log_rejects").replace(untimed_rows(log))
-            table.replace(last_written(timed_rows(log)).withColumn("obs_date", F.to_date("ts")).select(columns))
+            table.replace(last_written(in_date_pieces(timed_rows(log)), *DATE_PIECE).select(columns), arranged=True)
 
     _, kept = run_together(spark, import_history, lambda: _kept_scrapes(spark, data_dir, scrapers))
     keys = ["ts", "gym_name"]

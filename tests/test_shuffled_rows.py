@@ -7,6 +7,7 @@ import pytest
 from chalkline.plans.history.corrections import backfill_failed_weather, purge_zero_readings
 from chalkline.plans.history.stored_log import open_stored_log
 from chalkline.plans.history.transfer import load_occupancy_log
+from chalkline.plans.scraping.ingest import merge_scrapes_into_log
 from chalkline.streaming.readings import stream_slot_means
 from tests.support import configured, write_tables
 
@@ -65,3 +66,7 @@ def test_a_backfill_shuffles_only_the_rows_without_weather(spark, log_dir, out_d
 
 def test_slot_means_are_shuffled_once_to_be_stored_and_once_to_be_read(times_shuffled):
     assert times_shuffled(stream_slot_means, N_ROWS - 2) <= 2
+
+
+def test_a_merge_shuffles_the_history_once(times_shuffled):
+    assert times_shuffled(merge_scrapes_into_log, N_ROWS - 2) < 1.9

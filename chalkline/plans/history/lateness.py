@@ -21,12 +21,14 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     # Nearly all readings are on time, and those need only be counted.
     late_window = F.when(needed > 0, F.struct("gym_name", "window_start")).alias("late_window")
     readings = read_readings(spark, data_dir).select("row_id", "gym_name", "ts")
-    counts = materialize(with_needed_lateness(readings).groupBy(needed, late_window).agg(F.count("*").alias("n_rows")))
-    n_readings = counts.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
-
-    windows = counts.where(needed > 0).groupBy("late_window").agg(F.max(needed).alias("lateness_minutes"))
-    both = counts.unionByName(windows.withColumn("n_windows", F.lit(1)), allowMissingColumns=True)
-    steps = materialize(both.groupBy(needed).agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_windows"))))
+    judged = with_needed_lateness(readings).select(needed, needed.alias("step"), late_window)
+    # One aggregation counts the readings of each step and finds the highest step of each late window.
+    groups = judged.groupingSets([["step"], ["late_window"]], "step", "late_window").agg(
+        F.max(needed).alias("lateness_minutes"), F.when(F.grouping("step") == 0, F.count("*")).alias("n_rows")
+    )
+    totals = F.sum("n_rows").alias("n_rows"), F.count("late_window").alias("n_windows")
+    steps = materialize(groups.groupBy(needed).agg(*totals))
+    n_readings = steps.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
     return with_earlier_sum(steps, -needed, n_late="n_rows", n_short_windows="n_windows").select(
         needed,
         "n_rows",
@@ -37,8 +39,23 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_needed_lateness(readings: DataFrame) -> DataFrame:
-    """Add ``window_start`` and ``lateness_minutes``: how far it lies behind the newest window of a lower ``row_id``."""
+    """Add ``window_start`` and ``lateness_minutes``: how far it lies behind the newest window of a lower ``row_id``.
+
+    Only a window's first reading can raise the newest window. So the calendar bounds the list of
+    these rises, at 72 a day, and each reading finds its place in it by bisection, without a shuffle.
+    """
     minute = (F.unix_seconds(event_time("window_start")) / 60).cast("bigint")
     windowed = readings.withColumn("window_start", floor_to_slot("ts"))
-    behind = F.greatest(F.col("lateness_minutes") - minute, F.lit(0))
-    return with_earlier_max(windowed, "row_id", lateness_minutes=minute).withColumn("lateness_minutes", behind)
+    firsts = materialize(windowed.groupBy("window_start").agg(F.min("row_id").alias("row_id")))
+    compared = with_earlier_max(firsts.select("row_id", minute.alias("minute")), "row_id", newest="minute")
+    rises = materialize(compared.where("newest IS NULL OR minute > newest"))
+    in_order = F.sort_array(F.collect_list(F.struct("row_id", "minute")))
+    listed = rises.agg(F.struct(*(in_order[name].alias(name) for name in ("row_id", "minute")))).scalar()
+
+    placed, place = windowed.withColumn("_rise", F.lit(-1)), F.col("_rise")
+    for bit in reversed(range(rises.count().bit_length())):
+        further = place + (1 << bit)
+        is_earlier = F.get(listed["row_id"], further) < F.col("row_id")
+        placed = placed.withColumn("_rise", F.when(is_earlier, further).otherwise(place))
+    behind = F.greatest(F.get(listed["minute"], place) - minute, F.lit(0))
+    return placed.withColumn("lateness_minutes", behind).drop("_rise")

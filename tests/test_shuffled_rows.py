@@ -5,6 +5,7 @@ from uuid import uuid4
 import pytest
 
 from chalkline.plans.history.corrections import backfill_failed_weather, purge_zero_readings
+from chalkline.plans.history.lateness import lateness_profile
 from chalkline.plans.history.stored_log import open_stored_log
 from chalkline.plans.history.transfer import load_occupancy_log
 from chalkline.plans.scraping.ingest import merge_scrapes_into_log
@@ -70,3 +71,7 @@ def test_slot_means_are_shuffled_once_to_be_stored_and_once_to_be_read(times_shu
 
 def test_a_merge_shuffles_the_history_once(times_shuffled):
     assert times_shuffled(merge_scrapes_into_log, N_ROWS - 2) < 1.9
+
+
+def test_readings_that_are_on_time_are_not_shuffled(times_shuffled):
+    assert times_shuffled(lateness_profile, 1) < 0.5

@@ -75,3 +75,7 @@ def test_a_merge_shuffles_the_history_once(times_shuffled):
 
 def test_readings_that_are_on_time_are_not_shuffled(times_shuffled):
     assert times_shuffled(lateness_profile, 1) < 0.5
+
+
+def test_copying_the_log_shuffles_nothing(out_dir, times_shuffled):
+    assert times_shuffled(lambda spark, data_dir: open_stored_log(spark, data_dir, out_dir).read(), N_ROWS) < 0.1

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.forecasting.boosting import DEEP, STANDARD, fit_model
+from chalkline.forecasting.boosting import DEEP, STANDARD, fit_candidates, fit_model
 from chalkline.forecasting.features import model_inputs
 from chalkline.forecasting.model import Model
 from chalkline.functions.clock import OPENING_HOURS, SLOT_MINUTES, at_minute, slot_after, snap_to_slot
 from chalkline.operators.asof import join_as_of
-from chalkline.parallel import run_together
 from chalkline.plans.forecast.examples import read_examples, read_next_slot_inputs
 from chalkline.plans.forecast.training import TEST_DAYS, hold_out_latest
 from chalkline.plans.history.readings import read_newest_readings, read_readings
@@ -85,7 +84,7 @@ def forecast_with_best_model(
     out_dir = output_folder(spark, out_dir)
     examples = materialize(read_examples(spark, data_dir))
     training, test = hold_out_latest(examples, test_days)
-    standard, deep = run_together(spark, lambda: fit_model(training, STANDARD), lambda: fit_model(training, DEEP))
+    standard, deep = fit_candidates(training, STANDARD, DEEP)
     guesses = {"standard": standard.predict(), "deep": deep.predict(), "baseline": F.lit(standard.mean_label)}
     errors = test.agg(*(F.avg(F.abs(F.col("label") - guess)).alias(name) for name, guess in guesses.items())).first()
     deep_wins = errors.deep is not None and errors.deep < errors.standard

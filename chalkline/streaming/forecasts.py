@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.forecasting.features import model_inputs
 from chalkline.functions.clock import slot_after, snap_to_slot
+from chalkline.operators.computed import with_computed
 from chalkline.operators.observations import usable_readings
 from chalkline.plans.forecast.prediction import STANDARD_MODEL, stored_model
 from chalkline.sources.scratch import output_folder
@@ -30,7 +31,7 @@ def stream_forecasts(
     prediction = saved.predict(model_inputs("target_ts")).try_cast("int")
 
     def append_forecasts(batch: Batch) -> None:
-        targets = usable_readings(batch.rows).withColumn("target_ts", slot_after(snap_to_slot("ts")))
+        targets = with_computed(usable_readings(batch.rows), "target_ts", slot_after(snap_to_slot("ts")))
         batch.append(table, targets.select("row_id", "gym_name", "target_ts", prediction.alias("prediction")))
 
     Source(spark, data_dir, LOG, pace).feed([table], append_forecasts)

@@ -58,8 +58,10 @@ def forecast_rest_of_day(
 def predict_remaining_slots(newest: DataFrame, saved: Model) -> DataFrame:
     """For each gym's ``newest`` reading, a prediction for every slot of the opening hours after that of its ``now``."""
     minutes = F.sequence(F.lit(OPENING_HOURS.first), F.lit(OPENING_HOURS.last), F.lit(SLOT_MINUTES))
+    # A row per gym is so little that one task would read, and then score, nearly all of them.
     return (
-        newest.withColumn("minute", F.explode(minutes))
+        newest.repartition(newest.sparkSession.sparkContext.defaultParallelism, "gym_name")
+        .withColumn("minute", F.explode(minutes))
         .withColumn("target_ts", at_minute("now", "minute"))
         .where(F.col("target_ts") > snap_to_slot("now"))
         .select("gym_name", "target_ts", F.zeroifnull("weather_temp").alias("weather_temp"), "weather_status")

@@ -4,6 +4,8 @@ import pytest
 
 from chalkline.forecasting.boosting import Boosting, fit_model
 from chalkline.plans.forecast.examples import read_examples
+from chalkline.plans.forecast.prediction import predict_remaining_slots
+from chalkline.plans.history import readings
 from chalkline.sources.store import StoredTable
 from chalkline.streaming.forecasts import stream_forecasts
 from tests.support import write_tables
@@ -46,3 +48,9 @@ def test_a_streamed_reading_is_snapped_to_its_slot_once(spark, log_dir, out_dir,
     model.save(f"{out_dir}/model")
     assert stream_forecasts(spark, log_dir, out_dir).where("prediction = 40").count() == 2 * N_GYMS * N_DAYS
     assert written_plans[-1].count("least(") == 1
+
+
+def test_the_remaining_slots_are_scored_by_several_tasks(spark, log_dir, model):
+    forecasts = predict_remaining_slots(readings.read_newest_readings(spark, log_dir), model)
+    assert forecasts.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert forecasts.count() == N_GYMS * 39

@@ -8,6 +8,7 @@ from chalkline.forecasting.features import model_inputs
 from chalkline.forecasting.model import Model
 from chalkline.functions.clock import OPENING_HOURS, SLOT_MINUTES, at_minute, slot_after, snap_to_slot
 from chalkline.operators.asof import join_as_of
+from chalkline.operators.observations import narrow_to_days
 from chalkline.plans.forecast.examples import read_examples, read_next_slot_inputs
 from chalkline.plans.forecast.training import TEST_DAYS, hold_out_latest
 from chalkline.plans.history.readings import read_newest_readings, read_readings
@@ -107,8 +108,9 @@ def answer_forecast_requests(
     saved = stored_model(spark, data_dir, output_folder(spark, out_dir), model)
     visits = materialize(read_table(spark, data_dir, "view_requests").drop("picked_weekday").distinct())
     is_today = F.col("picked_date").eqNullSafe(F.to_date("requested_at"))
-    weather = read_readings(spark, data_dir).select("gym_name", "ts", "row_id", "weather_temp", "weather_status")
     asking = visits.where(is_today)
+    candidates = _on_answering_days(read_readings(spark, data_dir), asking)
+    weather = materialize(candidates.select("gym_name", "ts", "row_id", "weather_temp", "weather_status"))
     informed = join_as_of(
         asking, weather, key="gym_name", at="requested_at", event_time="ts", tie_break="row_id", name="last"
     ).select("request_id", slot_after(snap_to_slot("requested_at")).alias("target_ts"), "last.*")
@@ -124,6 +126,14 @@ def answer_forecast_requests(
     return answered.unionByName(refused, allowMissingColumns=True)
 
 
+def _on_answering_days(readings: DataFrame, visits: DataFrame) -> DataFrame:
+    """Thin out the readings. The last one before a visit lies on its gym's last day that had begun by then."""
+    days = readings.groupBy("gym_name", F.to_date("ts")).agg(F.min("ts").alias("ts"))
+    starts, asking = materialize(days.select("gym_name", "ts")), visits.select("gym_name", "requested_at")
+    begun = join_as_of(asking, starts, key="gym_name", at="requested_at", event_time="ts", tie_break="ts", name="day")
+    return narrow_to_days(readings, begun.select("day.*"))
+
+
 def score_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model: str = STANDARD_MODEL
 ) -> DataFrame:

@@ -54,3 +54,11 @@ def test_the_remaining_slots_are_scored_by_several_tasks(spark, log_dir, model):
     forecasts = predict_remaining_slots(readings.read_newest_readings(spark, log_dir), model)
     assert forecasts.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert forecasts.count() == N_GYMS * 39
+
+
+def test_only_the_last_day_of_each_gym_is_sorted_for_its_newest_reading(spark, log_dir, monkeypatch):
+    counts, newest_per_gym = [], readings.newest_per_gym
+    monkeypatch.setattr(readings, "newest_per_gym", lambda rows: counts.append(rows.count()) or newest_per_gym(rows))
+    newest = readings.read_newest_readings(spark, log_dir, "2024-10-11 09:30").collect()
+    assert sorted(row.row_id for row in newest) == list(range(20 * N_GYMS, 21 * N_GYMS))
+    assert counts == [N_GYMS]

@@ -6,6 +6,7 @@ import pytest
 
 from chalkline.forecasting.boosting import Boosting, fit_model
 from chalkline.operators.membership import MIN_WORDS
+from chalkline.plans.dashboard.publishing import publish_weekday_profile
 from chalkline.plans.forecast.examples import read_examples
 from chalkline.plans.forecast.prediction import answer_forecast_requests
 from chalkline.plans.history.corrections import backfill_failed_weather, purge_zero_readings
@@ -110,3 +111,7 @@ def test_only_the_days_that_answer_a_visit_are_shuffled(spark, tmp_path, out_dir
 
 def test_slot_means_of_dates_in_one_batch_are_read_without_a_shuffle(times_shuffled):
     assert times_shuffled(stream_slot_means, N_ROWS - 2) == 1
+
+
+def test_the_weekday_profile_is_summed_and_ordered_in_one_shuffle(times_shuffled):
+    assert times_shuffled(publish_weekday_profile, N_ROWS - 2) == 1

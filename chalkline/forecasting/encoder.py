@@ -4,12 +4,13 @@
 feature list stays a table, which is saved with the stage and joined to the rows.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chalkline.forecasting.features import KINDS, NUMBERS, Vocabulary, model_inputs
 from chalkline.sources.store import StoredTable, is_stored
@@ -44,18 +45,16 @@ class FeatureEncoderModel(Model, MLReadable, MLWritable):
 
     def _transform(self, readings: DataFrame) -> DataFrame:
         n_features = self.vocabulary.n_features
-        numbers = (f"named_struct('no', {no}L, 'value', inputs.{name})" for no, name in enumerate(NUMBERS))
-        indicators = (f"named_struct('no', {kind}_no, 'value', 1D)" for kind in KINDS)
-        entries = f"filter(array({', '.join((*numbers, *indicators))}), it -> it.no IS NOT NULL AND it.value != 0)"
-        unseen = (F.when(F.isnotnull(f"inputs.{kind}") & F.isnull(f"{kind}_no"), kind) for kind in KINDS)
+        numbers, indicators = [f"inputs.{name}" for name in NUMBERS], [f"{kind}_no" for kind in KINDS]
+        is_unseen = {kind: F.isnotnull(f"inputs.{kind}") & F.isnull(f"{kind}_no") for kind in KINDS}
+        unseen = (F.when(is_unseen[kind], F.lit([kind])).otherwise(F.array()) for kind in KINDS)
         described = readings.drop("features", "unseen_kinds").select(F.struct("*").alias("reading"), model_inputs("ts"))
         return (
             self.vocabulary.encode(described)
-            .withColumn("entries", F.expr(entries))
             .select(
                 "reading.*",
-                sparse_vector(n_features, F.col("entries.no"), F.col("entries.value")).alias("features"),
-                F.array_compact(F.array(*unseen)).alias("unseen_kinds"),
+                sparse_vector(n_features, numbers, indicators).alias("features"),
+                F.concat(*unseen).alias("unseen_kinds"),
             )
             .withMetadata("features", {"ml_attr": {"num_attrs": n_features}})
         )
@@ -72,14 +71,26 @@ class _Reader(MLReader):
         return FeatureEncoderModel(Vocabulary.listed(self.sparkSession.read.parquet(f"{path}/features")))
 
 
-def sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """A Spark ML vector from ascending indices and their values.
+def sparse_vector(size: int, numbers: list[str], indicators: list[str]) -> Column:
+    """A Spark ML vector that starts with the columns ``numbers``, and is 1 at the ascending places ``indicators``.
 
-    Spark has no function that builds one, but its JSON reader does, and without Python workers.
+    Zeros and nulls are left out. Spark has no function that builds a vector, so Arrow lays out whole batches of them.
     """
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+    @F.arrow_udf(VectorUDT())
+    def assemble(*columns: pa.Array) -> pa.Array:
+        n_rows, shape = len(columns[0]), (len(columns[0]), len(columns))
+        indices, values = np.empty(shape, np.int32), np.empty(shape)
+        for place, column in enumerate(columns):
+            given, is_set = column.fill_null(0).to_numpy(), column.is_valid().to_numpy(zero_copy_only=False)
+            indices[:, place], values[:, place] = (place, given) if place < len(numbers) else (given, is_set)
+        kept = values != 0
+        offsets = np.append(0, kept.sum(axis=1).cumsum()).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, entries[kept]) for entries in (indices, values))
+        fields = [np.zeros(n_rows, np.int8), np.full(n_rows, size, np.int32), *lists]
+        return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
+
+    return assemble(*numbers, *indicators)
 
 
 def libsvm_line(label: str, features: str) -> Column:

@@ -12,6 +12,7 @@ from chalkline.functions.clock import decimal_hour, weekday_name
 from chalkline.functions.columns import empty_as_null
 from chalkline.operators.lookup import lookup
 from chalkline.operators.numbering import number_rows
+from chalkline.operators.sizing import fits_broadcast
 
 # The feature list starts with the numbers; then each kind has one indicator per category.
 NUMBER = "number"
@@ -91,6 +92,9 @@ class Vocabulary:
         for kind in reversed(kinds):
             span = self.spans[kind]
             numbers = self.features.where(F.col("kind") == kind).selectExpr("feature_name", f"feature_no AS {kind}_no")
+            if not fits_broadcast(numbers, span.n_bytes):
+                # A task's share of the list is small, so the examples need not be sorted by name.
+                numbers = numbers.hint("shuffle_hash")
             named = examples.withColumn("feature_name", F.col(f"inputs.{kind}"))
             examples = lookup(named, numbers, ["feature_name"], spread_by=spread_by, n_bytes=span.n_bytes)
         return examples.drop("feature_name")

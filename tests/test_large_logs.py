@@ -3,7 +3,7 @@
 import pytest
 
 from chalkline.forecasting.boosting import Boosting, fit_model
-from chalkline.plans.forecast.examples import read_examples
+from chalkline.plans.forecast.examples import export_training_set, read_examples
 from chalkline.plans.forecast.prediction import predict_remaining_slots
 from chalkline.plans.history import readings
 from chalkline.sources.store import StoredTable
@@ -62,3 +62,9 @@ def test_only_the_last_day_of_each_gym_is_sorted_for_its_newest_reading(spark, l
     newest = readings.read_newest_readings(spark, log_dir, "2024-10-11 09:30").collect()
     assert sorted(row.row_id for row in newest) == list(range(20 * N_GYMS, 21 * N_GYMS))
     assert counts == [N_GYMS]
+
+
+def test_feature_vectors_do_not_pass_through_text(spark, log_dir, written_plans):
+    first = export_training_set(spark, log_dir).where("row_id = 0").first()
+    assert (first.feature_nos, first.feature_values) == ([0, 1, 2, N_GYMS + 7, N_GYMS + 9], [9, 9, 1, 1, 1])
+    assert "json" not in written_plans[-1].lower()

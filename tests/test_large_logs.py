@@ -6,9 +6,10 @@ from chalkline.forecasting.boosting import Boosting, fit_model
 from chalkline.plans.forecast.examples import export_training_set, read_examples
 from chalkline.plans.forecast.prediction import predict_remaining_slots
 from chalkline.plans.history import readings
+from chalkline.sources.registry_files import read_registry_files
 from chalkline.sources.store import StoredTable
 from chalkline.streaming.forecasts import stream_forecasts
-from tests.support import write_tables
+from tests.support import configured, write_tables
 
 N_GYMS, N_DAYS = 30, 20
 
@@ -68,3 +69,12 @@ def test_feature_vectors_do_not_pass_through_text(spark, log_dir, written_plans)
     first = export_training_set(spark, log_dir).where("row_id = 0").first()
     assert (first.feature_nos, first.feature_values) == ([0, 1, 2, N_GYMS + 7, N_GYMS + 9], [9, 9, 1, 1, 1])
     assert "json" not in written_plans[-1].lower()
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(5 * cores):
+        (tmp_path / f"{number}.json").write_text("{}")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        documents = read_registry_files(spark, str(tmp_path))
+        assert (documents.count(), documents.rdd.getNumPartitions()) == (5 * cores, 2 * cores)

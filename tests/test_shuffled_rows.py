@@ -15,7 +15,7 @@ from chalkline.plans.history.stored_log import open_stored_log
 from chalkline.plans.history.transfer import load_occupancy_log
 from chalkline.plans.scraping.ingest import merge_scrapes_into_log
 from chalkline.sources.tables import column_names
-from chalkline.streaming.readings import stream_slot_means
+from chalkline.streaming.readings import stream_log_to_slots, stream_slot_means
 from tests.support import at, configured, write_tables
 
 N_ROWS = 2_400
@@ -115,3 +115,7 @@ def test_slot_means_of_dates_in_one_batch_are_read_without_a_shuffle(times_shuff
 
 def test_the_weekday_profile_is_summed_and_ordered_in_one_shuffle(times_shuffled):
     assert times_shuffled(publish_weekday_profile, N_ROWS - 2) == 1
+
+
+def test_slots_are_filled_and_stored_in_one_shuffle(times_shuffled):
+    assert times_shuffled(stream_log_to_slots, N_ROWS - 4) <= 1

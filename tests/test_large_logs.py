@@ -6,6 +6,7 @@ from chalkline.forecasting.boosting import Boosting, fit_model
 from chalkline.plans.forecast.examples import export_training_set, read_examples
 from chalkline.plans.forecast.prediction import predict_remaining_slots
 from chalkline.plans.history import readings
+from chalkline.plans.history.transfer import export_log_csv
 from chalkline.sources.registry_files import read_registry_files
 from chalkline.sources.store import StoredTable
 from chalkline.streaming.forecasts import stream_forecasts
@@ -78,3 +79,9 @@ def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
         documents = read_registry_files(spark, str(tmp_path))
         assert (documents.count(), documents.rdd.getNumPartitions()) == (5 * cores, 2 * cores)
+
+
+def test_exported_fields_are_quoted_without_a_regular_expression(spark, log_dir):
+    lines = export_log_csv(spark, log_dir)
+    assert "RLIKE" not in plan_of(lines)
+    assert lines.where(f"line_no = {N_GYMS + 1}").first().line_text == "2024/10/20 09:00,gym 0,40,9,Sunny"

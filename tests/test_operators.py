@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.operators import areas
+from chalkline.operators import areas, salting
 from chalkline.operators.asof import join_as_of
 from chalkline.operators.fragments import match_fragments
 from chalkline.operators.lookup import lookup
@@ -41,6 +41,18 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, hot_rows):
     assert max(sizes) < 4 * sum(sizes) / 64
 
 
+def test_a_lookup_with_many_keys_counts_them_only_if_one_may_be_hot(spark, hot_rows, monkeypatch):
+    found, count_salts = [], salting._count_salts
+    monkeypatch.setattr(salting, "_count_salts", lambda *given: found.append(count_salts(*given)) or found[-1])
+    table = spark.range(500).toDF("key")
+    with configured(spark, NO_BROADCAST):
+        lookup(hot_rows.withColumn("key", F.col("id")), table, ["key"], spread_by=["id"], many_keys=True)
+        assert not found
+        for many_keys in (True, False):
+            lookup(hot_rows, table, ["key"], spread_by=["id"], many_keys=many_keys)
+    assert found[0] and found[0] == found[1]
+
+
 def test_as_of_join_spreads_a_key_that_asks_at_one_instant(spark, hot_rows):
     rows = hot_rows.withColumn("asked_at", F.expr("TIMESTAMP_NTZ '2024-10-26 10:00:00'"))
     events = spark.range(500).selectExpr("id AS key", "TIMESTAMP_NTZ '2020-01-01 00:00:00' AS happened_at", "id AS no")
